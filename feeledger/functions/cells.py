@@ -18,8 +18,8 @@ OPTIONAL_TEXT = ("notes", "file_link")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 # Written as _xHHHH_: characters that XML forbids, and underscores that could start that spelling.
-_NEEDS_CODE = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]|_(?=x[0-9A-Fa-f]{4})"
-_MAY_NEED_ESCAPE = r"[\x00-\x08\x0B-\x1F&<>￾￿]"
+_NEEDS_CODE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]|_(?=x[0-9A-Fa-f]{4})"
+_MAY_NEED_ESCAPE = r"[\x00-\x08\x0B-\x1F&<>\uFFFE\uFFFF]"
 
 
 def ledger_values(cells: Column) -> list[Column]:

@@ -70,7 +70,8 @@ def workbook_monthly_archive(
 
     files = workbooks.read_exported(spark, out_dir, manifest.select("period", "chunk", "path"))
     columns = ["period", "chunk", "sheet_row", *schemas.LEDGER_VALUES.names]
-    archived = materialize(sheets.ledger_rows(workbooks.read_sheets(files)).select(*columns))
+    opened = workbooks.read_sheets(files, keep_empty_rows=True)
+    archived = materialize(sheets.ledger_rows(opened).select(*columns))
     expected = placed.withColumns(as_stored_in_cells()).select(*columns)
     require_same_rows(archived, expected, f"the archive in {out_dir}")
     return archived

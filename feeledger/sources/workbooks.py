@@ -36,7 +36,7 @@ def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, folder).withColumnRenamed("name", "source_file")
 
 
-def read_sheets(files: DataFrame) -> DataFrame:
+def read_sheets(files: DataFrame, keep_empty_rows: bool = False) -> DataFrame:
     """Open every file of a table with ``source_file`` and ``content``; other columns are repeated.
 
     Each file gives one record with its ``status`` (ok, not_a_ledger or unreadable) and, if it is
@@ -59,7 +59,8 @@ def read_sheets(files: DataFrame) -> DataFrame:
             yield {**file, "status": "not_a_ledger", "problem": f"row 1 lacks {ID_HEADING!r}"}
             return
         yield {**file, "status": "ok", "headings": list(columns)}
-        for rank, (number, row) in enumerate(sorted(rows.items()), start=1):
+        kept = ((number, row) for number, row in sorted(rows.items()) if row or keep_empty_rows)
+        for rank, (number, row) in enumerate(kept, start=1):
             cells = [(heading, row[column]) for heading, column in columns.items() if column in row]
             yield {**file, "sheet_row": number, "row_pos": rank, "cells": cells}
 

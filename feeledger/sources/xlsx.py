@@ -79,8 +79,7 @@ def read_first_sheet(content: bytes) -> dict[int, dict[int, str]]:
             number = int(row.get("r", number + 1))
             if not 0 < number < 2**31:
                 raise ValueError(f"row number {number} is out of range")
-            if cells := dict(_cells(row, shared)):
-                rows[number] = cells
+            rows[number] = dict(_cells(row, shared))
         return rows
 
 
