@@ -38,7 +38,7 @@ def learn_completions(baskets: DataFrame, fees: DataFrame) -> DataFrame:
     """
     added = baskets.groupBy(F.col("last_fee").alias("fee_no")).count()
     counted = fees.join(added, "fee_no", "left").selectExpr("*", "nvl(count, 0) + 1 AS weight")
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
+    share = F.col("weight") / counted.select(F.sum("weight")).scalar()
     popularity = materialize(counted.select("fee_no", *FEE_KEY, share.alias("share")))
     together = (
         baskets.selectExpr(f"explode({_CLUES}) AS clue", "last_fee AS fee_no")
@@ -55,7 +55,8 @@ def learn_completions(baskets: DataFrame, fees: DataFrame) -> DataFrame:
 
 def suggest(baskets: DataFrame, completions: DataFrame, top: int) -> DataFrame:
     """The ``top`` absent fees with the most evidence for each order's ``customer`` and ``basket``."""
-    clues = baskets.selectExpr(
+    # Partitioning by order first keeps the many candidates of an order out of any shuffle.
+    clues = baskets.repartition("work_order_id").selectExpr(
         "work_order_id", "basket", f"explode(array_append({_CLUES}, NULL)) AS clue"
     )
     best_first = Window.partitionBy("work_order_id").orderBy(F.desc("score"), "fee_no")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feeledger.functions.fees import FEE_KEY
 from feeledger.operators.joins import lookup
 from feeledger.operators.register import fold_orders, order_rows
-from feeledger.operators.scans import row_count, scan
+from feeledger.operators.scans import row_number, scan
 from feeledger.sources.scratch import materialize
 
 # The habits of all customers weigh as much as this many observations of a customer's own.
@@ -106,5 +106,4 @@ def _ranked(scored: DataFrame) -> DataFrame:
             f"greatest({largest}).part AS main_reason",
         )
     )
-    ranked = scan(summed, ["score", "work_order_id"]).after(review_rank=row_count()).rows
-    return ranked.withColumn("review_rank", F.expr("review_rank + 1"))
+    return scan(summed, ["score", "work_order_id"]).after(review_rank=row_number()).rows

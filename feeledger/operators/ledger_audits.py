@@ -8,7 +8,7 @@ from feeledger.operators import validation
 from feeledger.operators.catalogs import Catalogs
 from feeledger.operators.joins import lookup
 from feeledger.operators.register import order_rows
-from feeledger.operators.scans import highest, nearest, row_count, scan
+from feeledger.operators.scans import highest, nearest, row_number, scan
 from feeledger.sources.scratch import materialize
 
 # Each problem that a stored row can have, with the condition for it.
@@ -101,10 +101,8 @@ def work_order_id_collisions(ledger: DataFrame) -> DataFrame:
     contested = materialize(lookup(claims, shared, ["work_order_id"], "left_semi"))
     return (
         scan(contested, ["first_ledger_seq"], by=["work_order_id"])
-        .before(earlier=row_count())
-        .rows.selectExpr(
-            "work_order_id", "earlier + 1 AS claim_rank", *header, "first_ledger_seq", "line_count"
-        )
+        .before(claim_rank=row_number())
+        .rows.select("work_order_id", "claim_rank", *header, "first_ledger_seq", "line_count")
     )
 
 

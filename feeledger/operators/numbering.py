@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feeledger.functions.fees import department_rank
 from feeledger.functions.ids import format_id, parse_id
-from feeledger.operators.scans import row_count, scan, total
+from feeledger.operators.scans import Scan, row_number, scan, total
 
 SUBMIT_ORDER = ("submitted_at", "submission_id")
 ARRIVAL_ORDER = ("arrived_at", "submission_id")
@@ -62,8 +62,8 @@ def assign_work_order_ids(
     Adds ``work_order_id`` and ``first_ledger_seq``. Both come from one scan of the orders and
     their ``line_count``, so the far more numerous lines never need a global sort.
     """
-    counted = scan(orders, order).before(_orders=row_count(), _lines=total(F.col("line_count")))
-    number = F.col("_orders").cast("decimal(20,0)") + position.last_number + 1
+    counted = scan(orders, order).before(_orders=row_number(), _lines=total(F.col("line_count")))
+    number = F.col("_orders").cast("decimal(20,0)") + position.last_number
     return counted.rows.withColumns(
         {
             "work_order_id": format_id(number),
@@ -74,19 +74,17 @@ def assign_work_order_ids(
 
 def order_lines(
     lines: DataFrame, key: Sequence[str] = ("submission_id",), like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``line_no``, from 1 within each order: by department, then by ``add_seq``.
+) -> Scan:
+    """The lines with ``line_no``, from 1 within each order: by department, then by ``add_seq``.
 
     ``like`` is an optional superset of the lines that is cheaper to read.
     """
     rank = department_rank(F.col("department"))
-    sample = None if like is None else like.withColumn("_rank", rank)
-    ordered = scan(lines.withColumn("_rank", rank), ["_rank", "add_seq"], by=key, like=sample)
-    counted = ordered.before(line_no=row_count()).rows
-    return counted.withColumn("line_no", F.expr("line_no + 1")).drop("_rank")
+    sample = None if like is None else like.withColumn("department_rank", rank)
+    ranked = lines.withColumn("department_rank", rank)
+    return scan(ranked, ["department_rank", "add_seq"], key, sample).before(line_no=row_number())
 
 
 def sequence_ledger(rows: DataFrame, last_seq: int, order: Sequence[str]) -> DataFrame:
     """Add ``ledger_seq``, continuing from ``last_seq`` in the given order without gaps."""
-    counted = scan(rows, order).before(ledger_seq=row_count()).rows
-    return counted.withColumn("ledger_seq", F.col("ledger_seq") + (last_seq + 1))
+    return scan(rows, order).before(ledger_seq=row_number(last_seq + 1)).rows

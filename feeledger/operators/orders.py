@@ -11,7 +11,6 @@ from feeledger.functions.times import whole_seconds
 from feeledger.operators.attachments import link_attachment
 from feeledger.operators.baskets import BASKET_COLUMNS, unnest_baskets
 from feeledger.operators.catalogs import Catalogs
-from feeledger.operators.joins import lookup
 from feeledger.operators.numbering import (
     EMPTY_LEDGER,
     SUBMIT_ORDER,
@@ -25,6 +24,9 @@ from feeledger.sources.scratch import materialize
 
 LEDGER_ROW = ("ledger_seq", *LEDGER_VALUES.names)
 
+# About 64 MB as a hash table.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 class Posting(NamedTuple):
     """What one batch of input comes to: new ledger rows, and rejects with their ``status``."""
@@ -42,10 +44,13 @@ def submit_work_orders(
     order: Sequence[str] = SUBMIT_ORDER,
 ) -> Posting:
     """The rows that entering the submissions one by one, in ``order``, would add to a ledger."""
-    verdicts = materialize(validate_submissions(submissions, fee_lines, catalogs))
-    orders = link_attachment(assign_work_order_ids(accepted(verdicts), position, order), uploads)
-    lines = order_lines(distinct_lines(fee_lines), like=fee_lines)
-    return Posting(project_ledger_rows(expand_lines(orders, lines)), rejected(verdicts))
+    # Headers, line counts and links all meet in one partitioning by submission.
+    verdicts = materialize(
+        link_attachment(validate_submissions(submissions, fee_lines, catalogs), uploads)
+    )
+    orders = assign_work_order_ids(accepted(verdicts), position, order)
+    expanded = expand_lines(orders, distinct_lines(fee_lines), like=fee_lines)
+    return Posting(project_ledger_rows(expanded), rejected(verdicts))
 
 
 def submit_selection(
@@ -59,14 +64,18 @@ def submit_selection(
     """``submit_work_orders`` for a small part of the submissions that the other tables cover.
 
     The selection's range of IDs reaches the Parquet scans of lines and uploads, so that most of
-    them are skipped rather than shuffled.
+    them are skipped. If the IDs are few enough to broadcast, they filter out the rest as well.
     """
-    low, high = selected.selectExpr("min(submission_id)", "max(submission_id)").first()
+    size, low, high = selected.selectExpr(
+        "count(*)", "min(submission_id)", "max(submission_id)"
+    ).first()
     in_range = F.col("submission_id").between(low, high)
-    ids = selected.select("submission_id").distinct()
-    own_lines = fee_lines.where(in_range).join(ids, "submission_id", "left_semi")
-    own_uploads = uploads.where(in_range).join(ids, "submission_id", "left_semi")
-    return submit_work_orders(selected, own_lines, own_uploads, catalogs, position, order)
+    fee_lines, uploads = fee_lines.where(in_range), uploads.where(in_range)
+    if size <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(selected.select("submission_id"))
+        fee_lines = materialize(fee_lines.join(ids, "submission_id", "left_semi"))
+        uploads = uploads.join(ids, "submission_id", "left_semi")
+    return submit_work_orders(selected, fee_lines, uploads, catalogs, position, order)
 
 
 def submit_nested_baskets(
@@ -76,17 +85,21 @@ def submit_nested_baskets(
 
     The nested lists are already in ledger order, so the rows need no join and no sort of lines.
     """
-    fee_lines = unnest_baskets(basket_orders.select("submission_id", *BASKET_COLUMNS.values()))
+    lines = unnest_baskets(basket_orders.select("submission_id", *BASKET_COLUMNS.values()))
+    fee_lines = lines.withColumnRenamed("line_no", "add_seq")
     verdicts = materialize(validate_submissions(basket_orders, fee_lines, catalogs))
     orders = assign_work_order_ids(accepted(verdicts), position)
     return Posting(project_ledger_rows(unnest_baskets(orders)), rejected(verdicts))
 
 
 def expand_lines(
-    orders: DataFrame, lines: DataFrame, key: Sequence[str] = ("submission_id",)
+    orders: DataFrame,
+    lines: DataFrame,
+    key: Sequence[str] = ("submission_id",),
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Repeat each order's header on every one of its lines."""
-    return lookup(lines, orders, key)
+    """Number each order's lines and repeat its header on them, in one shuffle of the lines."""
+    return order_lines(lines, key, like).join(orders)
 
 
 def project_ledger_rows(expanded: DataFrame) -> DataFrame:

@@ -21,60 +21,65 @@ DEFAULT_MIN_SLICE_ROWS = 25_000
 
 # Several slices per task even out the collisions of hashing slices to tasks.
 SLICES_PER_TASK = 4
-# Bounds the sample, the list of cuts and the carries, which have at most two rows per slice.
+# Bounds the sample, the list of cuts and the carries.
 MAX_SLICES = 32_768
 SAMPLED_ROWS_PER_SLICE = 32
 
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 _POSITION = "_position"
 _SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """The positions that cut an order into slices, and hashes of the groups they fall in."""
+    """The positions that cut an order into slices, and hashes of the groups they fall in.
 
-    positions: Column
-    group_hashes: list[int]
+    The positions form a binary search tree, with one constant array for each of its ``levels``.
+    """
+
+    levels: list[Column]
+    group_hashes: set[int]
 
     @classmethod
-    def sample(cls, positions: DataFrame, size: int, slices: int) -> "Cuts":
-        """Pick evenly spaced values of the position column from a sample of its ``size`` rows."""
-        drawn = positions.sample(min(1.0, slices * SAMPLED_ROWS_PER_SLICE / size), seed=0).agg(
-            F.sort_array(F.collect_list(_POSITION)).alias("drawn")
-        )
-        evenly_spaced = F.transform(
-            F.sequence(F.lit(1), F.lit(slices - 1)),
-            lambda cut: F.get("drawn", (cut / slices * F.size("drawn")).cast("int")),
-        )
-        as_json, group_hashes = (
-            drawn.select(evenly_spaced.alias("cuts"))
-            .select(
-                F.to_json("cuts", _EXACT_JSON),
-                F.transform("cuts", lambda cut: F.xxhash64(cut["group"])),
-            )
-            .first()
+    def sample(cls, rows: DataFrame, position: Column, size: int, slices: int) -> "Cuts":
+        """Pick evenly spaced positions from a sample of the ``size`` rows."""
+        positions = rows.select(position.alias(_POSITION))
+        evenly_spaced = f"cut -> get(drawn, int(cut / {slices} * size(drawn)))"
+        cuts = (
+            positions.sample(min(1.0, slices * SAMPLED_ROWS_PER_SLICE / size), seed=0)
+            .selectExpr(f"sort_array(collect_list({_POSITION})) AS drawn")
+            .selectExpr(f"explode(transform(sequence(1, {slices - 1}), {evenly_spaced})) AS cut")
+            .select(F.to_json("cut", _EXACT_JSON).alias("json"), F.xxhash64("cut.group").alias("hash"))
+            .collect()
         )
         kind = ArrayType(positions.schema[_POSITION].dataType)
-        return cls(F.from_json(F.lit(as_json), kind, _EXACT_JSON), group_hashes)
+        levels = []
+        for height in reversed(range(len(cuts).bit_length())):
+            nodes = ",".join(cut.json for cut in cuts[2**height - 1 :: 2 ** (height + 1)])
+            levels.append(F.from_json(F.lit(f"[{nodes}]"), kind, _EXACT_JSON))
+        return cls(levels, {cut.hash for cut in cuts})
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Replace each row's position by its slice: the number of cuts at or before it.
+    def count(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
+        """Add a column with the number of leading cuts that each row has passed.
 
-        The binary search is one projection per step. A lambda over the array would be shorter,
-        but Spark interprets lambdas instead of compiling them.
+        The search is one projection per level. A lambda over the levels would be shorter, but
+        Spark interprets lambdas instead of compiling them.
         """
-        passed = F.col(_SLICE)
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for bit in reversed(range(len(self.group_hashes).bit_length())):
-            further = passed + (1 << bit)
-            reached = F.try_element_at(self.positions, further) <= F.col(_POSITION)
-            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
-        return rows.drop(_POSITION)
+        node = F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for level in self.levels:
+            turn = F.when(is_passed(F.get(level, node)), 1).otherwise(0)
+            rows = rows.withColumn(name, node * 2 + turn)
+        return rows
+
+    def assign(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
+        """Add each row's slice: the number of cuts at or before its position."""
+        placed, own = rows.withColumn(_POSITION, position), F.col(_POSITION)
+        return self.count(placed, name, lambda cut: cut <= own).drop(_POSITION)
 
     def divides(self, keys: Sequence[str]) -> Column:
         """True on the rows of every group that a cut falls in."""
-        hashes = ", ".join(f"{value}L" for value in set(self.group_hashes))
+        hashes = ", ".join(f"{value}L" for value in sorted(self.group_hashes))
         return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})") if keys else F.lit(True)
 
 
@@ -100,16 +105,17 @@ def row_count() -> Fold:
     return total(F.lit(1))
 
 
+def row_number(start: int = 1) -> Fold:
+    """The row's own number, if the first row passed has the number ``start``."""
+    passed = row_count()
+    return replace(passed, merge=lambda here, carried: passed.merge(here, carried) + start)
+
+
 def highest(value: Column) -> Fold:
     """The highest non-null value."""
     return Fold(value, F.max, F.greatest)
 
 
-def lowest(value: Column) -> Fold:
-    """The lowest non-null value."""
-    return Fold(value, F.min, F.least)
-
-
 def nearest(value: Column) -> Fold:
     """The value of the closest row where it is not null."""
     return Fold(value, lambda column: F.last(column, True), F.coalesce, follows_order=True)
@@ -137,42 +143,67 @@ class Scan:
         """Add columns that fold the rows of the group strictly after each row."""
         return self._run(folds, forward=False)
 
+    def join(self, table: DataFrame) -> DataFrame:
+        """Inner-join the rows to a table that has one row per group, without moving them again.
+
+        A table row is sent to every slice that its group spans, so a hot group stays divided.
+        """
+        if self.cuts is None:
+            return self.rows.join(table, list(self.keys))
+        group = F.expr(_group(self.keys))
+        spanning = (
+            table.transform(self.cuts.count, "_first", lambda cut: cut["group"] < group)
+            .transform(self.cuts.count, "_last", lambda cut: cut["group"] <= group)
+            .withColumn(_SLICE, F.expr("explode(sequence(_first, _last))"))
+        )
+        return self.sliced.join(spanning, [*self.keys, _SLICE]).drop(_SLICE, "_first", "_last")
+
     def _run(self, folds: dict[str, Fold], forward: bool) -> "Scan":
         window = _passed_rows([*self.keys, _SLICE], self.order, forward)
         here = {name: fold.reduce(fold.value).over(window) for name, fold in folds.items()}
         if self.cuts is None:
-            alone = {name: fold.merge(here[name], F.lit(None)) for name, fold in folds.items()}
+            nothing = F.lit(None)
+            alone = {name: fold.merge(here[name], nothing) for name, fold in folds.items()}
             return replace(self, sliced=self.sliced.withColumns(alone))
 
-        same_part = (F.col(_SLICE) == F.col("_to_slice")) & (_group(self.keys) == F.col("_group"))
+        carries = self._carries(folds, forward)
+        same_part = F.expr(f"{_SLICE} = _to_slice AND {_group(self.keys)} = _to_group")
         merged = {
-            name: fold.merge(F.col("_here")[name], F.col("_carried")[name])
-            for name, fold in folds.items()
+            name: fold.merge(F.col(name), F.col(f"_carried_{name}")) for name, fold in folds.items()
         }
         sliced = (
-            self.sliced.withColumn("_here", _named_struct(here))
-            .join(F.broadcast(self._carries(folds, forward)), same_part, "left")
+            self.sliced.withColumns(here)
+            .join(F.broadcast(carries), same_part, "left")
             .withColumns(merged)
-            .drop("_here", "_group", "_to_slice", "_carried")
+            .drop(*carries.columns)
         )
         return replace(self, sliced=sliced)
 
     def _carries(self, folds: dict[str, Fold], forward: bool) -> DataFrame:
-        """For each part of a divided group, the folds over its parts in the slices passed."""
+        """For each part of a divided group, the folds over its parts in the slices passed.
+
+        Only the groups at its two edges can reach beyond a slice, so this has at most
+        ``2 * MAX_SLICES`` rows whatever the size of the table.
+        """
         parts = (
             self.sliced.where(self.cuts.divides(self.keys))
-            .groupBy(_group(self.keys).alias("_group"), F.col(_SLICE).alias("_to_slice"))
+            .groupBy(_SLICE, *self.keys)
             .agg(*(self._summary(fold, forward).alias(name) for name, fold in folds.items()))
+            .selectExpr(f"{_SLICE} AS _to_slice", f"{_group(self.keys)} AS _to_group", *folds)
+        )
+        window = _passed_rows(["_to_group"], ["_to_slice"], forward)
+        carried = (
+            fold.reduce(F.col(name)).over(window).alias(f"_carried_{name}")
+            for name, fold in folds.items()
         )
-        window = _passed_rows(["_group"], ["_to_slice"], forward)
-        carried = {name: fold.reduce(F.col(name)).over(window) for name, fold in folds.items()}
-        return parts.select("_group", "_to_slice", _named_struct(carried).alias("_carried"))
+        return parts.select("_to_slice", "_to_group", *carried)
 
     def _summary(self, fold: Fold, forward: bool) -> Column:
         if not fold.follows_order:
             return fold.reduce(fold.value)
         last_passed = F.max_by if forward else F.min_by
-        return last_passed(fold.value, F.when(fold.value.isNotNull(), F.struct(*self.order)))
+        place = F.expr(f"({', '.join(self.order)})")
+        return last_passed(fold.value, F.when(fold.value.isNotNull(), place))
 
 
 def scan(
@@ -190,8 +221,8 @@ def scan(
     if slices < 2:
         return Scan(rows.withColumn(_SLICE, F.lit(0)), keys, order, None)
     position = _position(keys, order)
-    cuts = Cuts.sample(source.select(position), size, slices)
-    return Scan(cuts.assign(rows.select("*", position)), keys, order, cuts)
+    cuts = Cuts.sample(source, position, size, slices)
+    return Scan(cuts.assign(rows, position, _SLICE), keys, order, cuts)
 
 
 def split_in_order(rows: DataFrame, order: Sequence[str], parts: int, name: str) -> DataFrame:
@@ -200,8 +231,7 @@ def split_in_order(rows: DataFrame, order: Sequence[str], parts: int, name: str)
     if parts < 2 or size == 0:
         return rows.withColumn(name, F.lit(0))
     position = _position((), order)
-    cuts = Cuts.sample(rows.select(position), size, min(parts, MAX_SLICES))
-    return cuts.assign(rows.select("*", position)).withColumnRenamed(_SLICE, name)
+    return Cuts.sample(rows, position, size, min(parts, MAX_SLICES)).assign(rows, position, name)
 
 
 def _slice_count(rows: DataFrame, size: int) -> int:
@@ -211,20 +241,15 @@ def _slice_count(rows: DataFrame, size: int) -> int:
     return min(tasks * SLICES_PER_TASK, MAX_SLICES, size // smallest)
 
 
-def _group(keys: Sequence[str]) -> Column:
-    """The keys as one value. Inside a struct, null keys equal each other."""
-    return F.struct(*keys) if keys else F.lit(0)
+def _group(keys: Sequence[str]) -> str:
+    """SQL for the keys as one value. Inside a struct, null keys equal each other."""
+    return f"struct({', '.join(keys)})" if keys else "0"
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(_group(keys).alias("group"), *order).alias(_POSITION)
-
-
-def _named_struct(fields: dict[str, Column]) -> Column:
-    return F.struct(*(column.alias(name) for name, column in fields.items()))
+    return F.expr(f"struct({_group(keys)} AS group, {', '.join(order)})")
 
 
 def _passed_rows(keys: Sequence[str], order: Sequence[str], forward: bool) -> WindowSpec:
-    direction = F.asc if forward else F.desc
-    ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
+    ordered = Window.partitionBy(*keys).orderBy(*(order if forward else map(F.desc, order)))
     return ordered.rowsBetween(Window.unboundedPreceding, -1)

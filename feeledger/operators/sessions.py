@@ -7,7 +7,7 @@ running values therefore give the state at every event, and a session that never
 over tasks like any other rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.fees import PARCEL, department_rank, total_quantity
@@ -15,8 +15,8 @@ from feeledger.functions.text import has_text
 from feeledger.operators.baskets import basket_text
 from feeledger.operators.catalogs import Catalogs, default_customer
 from feeledger.operators.joins import lookup
-from feeledger.operators.numbering import LedgerPosition, assign_work_order_ids, order_lines
-from feeledger.operators.orders import Posting, expand_lines, project_ledger_rows
+from feeledger.operators.numbering import LedgerPosition, assign_work_order_ids
+from feeledger.operators.orders import expand_lines, project_ledger_rows
 from feeledger.operators.scans import Fold, highest, nearest, scan, total
 from feeledger.operators.validation import (
     OK,
@@ -54,7 +54,7 @@ _BAD_EVENTS = {
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """Each event once, however often it was delivered."""
-    return events.distinct()
+    return events.dropDuplicates(["event_seq", "session_id"])
 
 
 def screen_events(events: DataFrame, catalogs: Catalogs) -> DataFrame:
@@ -69,6 +69,11 @@ def kept_events(events: DataFrame, catalogs: Catalogs) -> DataFrame:
     return accepted(screen_events(distinct_events(events), catalogs)).drop("status")
 
 
+def invalid_events(events: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """The distinct events that fail screening, with their ``status``."""
+    return distinct_events(rejected(screen_events(events, catalogs)))
+
+
 def sticky_header(events: DataFrame, customer_catalog: DataFrame) -> DataFrame:
     """The header in force at every submit, accepted or not."""
     relevant = events.where(f"{IS_EDIT} OR {IS_SUBMIT}").select(
@@ -116,20 +121,27 @@ def replay_log(events: DataFrame, catalogs: Catalogs) -> DataFrame:
     return replay(kept_events(events, catalogs), catalogs.default_customer, like=events)
 
 
-def submit_sessions(screened: DataFrame, replayed: DataFrame, position: LedgerPosition) -> Posting:
-    """The ledger rows of the replayed orders; rejects are invalid events and refused submits."""
-    submits = accepted(replayed).selectExpr(
+def submitted(replayed: DataFrame) -> DataFrame:
+    """The accepted submits as orders. A submit's ``event_seq`` is its ``submission_id``."""
+    return accepted(replayed).selectExpr(
         *BASKET_KEY,
         *HEADER_FIELDS,
         "line_count",
         "event_seq AS submission_id",
         "event_ts AS submitted_at",
     )
-    added = replayed.where(IS_LINE).selectExpr(*BASKET_KEY, *LINE_FIELDS, "event_seq AS add_seq")
-    orders = assign_work_order_ids(submits, position, ["submission_id"])
-    rows = project_ledger_rows(expand_lines(orders, order_lines(added, BASKET_KEY), BASKET_KEY))
-    refused = rejected(replayed).select(*screened.columns)
-    return Posting(rows, rejected(screened).unionByName(refused))
+
+
+def session_rows(orders: DataFrame, replayed: DataFrame, position: LedgerPosition) -> DataFrame:
+    """The ledger rows of ``submitted`` orders, numbered in the order of their submits."""
+    numbered = assign_work_order_ids(orders, position, ["submission_id"])
+    lines = replayed.where(IS_LINE).selectExpr(*BASKET_KEY, *LINE_FIELDS, "event_seq AS add_seq")
+    return project_ledger_rows(expand_lines(numbered, lines, BASKET_KEY))
+
+
+def with_refused_submits(invalid: DataFrame, replayed: DataFrame) -> DataFrame:
+    """The invalid events followed by the submits that were refused, all with their ``status``."""
+    return invalid.unionByName(rejected(replayed).select(*invalid.columns))
 
 
 def submits_with_lines(replayed: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from feeledger.sources.scratch import materialize
 
 def fee_line_checks(fee_lines: DataFrame, fee_catalog: DataFrame) -> DataFrame:
     """Each distinct line with its place in its order and the state of its fee and quantity."""
-    lines = order_lines(distinct_lines(fee_lines), like=fee_lines)
+    lines = order_lines(distinct_lines(fee_lines), like=fee_lines).rows
     labels = fee_catalog.select("fee_type").distinct()
     checked = flag_listed(check_fee_allowed(lines, fee_catalog), labels, ["fee_type"], "fee_known")
     fee_status = (

@@ -70,12 +70,26 @@ def flag_listed(rows: DataFrame, entries: DataFrame, key: list[str], flag: str)
 
 
 def require_fees(submissions: DataFrame, fee_lines: DataFrame, fee_catalog: DataFrame) -> DataFrame:
-    """Add ``line_count``, ``has_fees`` and the numbers of lines that fail each line check."""
-    checked = check_quantity(check_fee_allowed(distinct_lines(fee_lines), fee_catalog))
-    counts = checked.groupBy("submission_id").agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("count_if(NOT fee_allowed) AS disallowed_lines"),
-        F.expr("count_if(NOT quantity_ok) AS bad_quantity_lines"),
+    """Add ``line_count``, ``has_fees`` and the numbers of lines that fail each line check.
+
+    A line may be delivered several times. Instead of shuffling all lines to drop the repeats, each
+    sets the bit of its ``add_seq`` in a 64-bit block, so that about one row per order is shuffled.
+    """
+    counts = (
+        check_quantity(check_fee_allowed(fee_lines, fee_catalog))
+        .selectExpr("*", "add_seq >> 6 AS block", "1L << int(add_seq & 63) AS bit")
+        .groupBy("submission_id", "block")
+        .agg(
+            F.expr("bit_count(bit_or(bit)) AS lines"),
+            F.expr("bit_count(bit_or(if(fee_allowed, 0, bit))) AS disallowed"),
+            F.expr("bit_count(bit_or(if(quantity_ok, 0, bit))) AS bad_quantities"),
+        )
+        .groupBy("submission_id")
+        .agg(
+            F.expr("sum(lines) AS line_count"),
+            F.expr("sum(disallowed) AS disallowed_lines"),
+            F.expr("sum(bad_quantities) AS bad_quantity_lines"),
+        )
     )
     return (
         submissions.join(counts, "submission_id", "left")

@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger import schemas
 from feeledger.functions.times import month_number
 from feeledger.operators import baskets, catalogs, orders, submission_reviews, validation
-from feeledger.sources.ledger import Ledger
-from feeledger.sources.stores import BatchTable, output_folder, publish
+from feeledger.operators.joins import lookup
+from feeledger.operators.numbering import SUBMIT_ORDER, LedgerPosition
+from feeledger.plans.feeds import order_feed
+from feeledger.sources.ledger import OrderFeed
+from feeledger.sources.stores import output_folder, publish
 from feeledger.sources.tables import Tables
 
 
@@ -20,18 +22,22 @@ def submit_work_orders(
 
     Orders are numbered by time of submission, continuing from the ledger's last row, and give one
     row per fee line with the link of their latest upload. The first run copies the ``ledger`` table
-    to ``out_dir/ledger``; each new batch of input then adds one batch there, and its rejects to
-    ``out_dir/rejects``. Returns the batch's rows. Running the same input again adds nothing.
+    to ``out_dir/ledger``. Each new input then adds one batch there, and its rejects to
+    ``out_dir/rejected_submissions``. Returns the batch's rows. Running the same input again adds
+    nothing, and input that overlaps an earlier batch adds only the orders that are new.
     """
-    tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
-    submissions = tables.submissions
-    ledger = Ledger(spark, f"{out_dir}/ledger").adopt(tables.ledger)
-    prepare = partial(
-        orders.submit_work_orders, submissions, tables.fee_lines, tables.uploads, tables.catalogs
-    )
-    rejects = BatchTable(spark, f"{out_dir}/rejects", schemas.REJECTED_SUBMISSIONS)
-    batch_id = ledger.post(submissions.select("submission_id", "submitted_at"), prepare, rejects)
-    return ledger.read([batch_id]).select(*orders.LEDGER_ROW)
+    tables = Tables(spark, tables_dir)
+    feed = order_feed(spark, output_folder(spark, out_dir), "submissions")
+
+    def prepare(position: LedgerPosition) -> orders.Posting:
+        fresh = lookup(tables.submissions, feed.posted(position), ["submission_id"], "left_anti")
+        return orders.submit_work_orders(
+            fresh, tables.fee_lines, tables.uploads, tables.catalogs, position
+        )
+
+    feed.ledger.adopt(tables.ledger)
+    batch_id = feed.post(_identity(tables.submissions), prepare)
+    return feed.ledger.read([batch_id]).select(*orders.LEDGER_ROW)
 
 
 def submit_nested_baskets(
@@ -39,16 +45,19 @@ def submit_nested_baskets(
 ) -> DataFrame:
     """Submit orders that arrive with their three department baskets nested.
 
-    Appends to ``out_dir/ledger``, which is created if absent, and to ``out_dir/basket_rejects``.
-    Returns the new ledger rows.
+    Appends to ``out_dir/ledger``, which is created if absent, and to
+    ``out_dir/rejected_basket_orders``. Returns the new ledger rows.
     """
-    tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
-    basket_orders = tables.basket_orders
-    ledger = Ledger(spark, f"{out_dir}/ledger").create()
-    prepare = partial(orders.submit_nested_baskets, basket_orders, tables.catalogs)
-    rejects = BatchTable(spark, f"{out_dir}/basket_rejects", schemas.REJECTED_BASKET_ORDERS)
-    batch_id = ledger.post(basket_orders.select("submission_id", "submitted_at"), prepare, rejects)
-    return ledger.read([batch_id]).select(*orders.LEDGER_ROW)
+    tables = Tables(spark, tables_dir)
+    feed = order_feed(spark, output_folder(spark, out_dir), "basket_orders")
+
+    def prepare(position: LedgerPosition) -> orders.Posting:
+        fresh = lookup(tables.basket_orders, feed.posted(position), ["submission_id"], "left_anti")
+        return orders.submit_nested_baskets(fresh, tables.catalogs, position)
+
+    feed.ledger.create()
+    batch_id = feed.post(_identity(tables.basket_orders), prepare)
+    return feed.ledger.read([batch_id]).select(*orders.LEDGER_ROW)
 
 
 def submit_in_batches(
@@ -63,12 +72,9 @@ def submit_in_batches(
     tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
     arrivals = tables.submissions.select(month_number(F.col("arrived_at"))).distinct()
     months = sorted(month for (month,) in arrivals.collect())
-    ledger = Ledger(spark, f"{out_dir}/ledger").create()
-    rejects = BatchTable(spark, f"{out_dir}/rejects", schemas.REJECTED_SUBMISSIONS)
-    for month in months:
-        submit_month(tables, month, ledger, rejects)
-    for month in months[-1:]:
-        submit_month(tables, month, Ledger(spark, ledger.path), rejects)
+    ledger = order_feed(spark, out_dir, "submissions").ledger.create()
+    for month in months + months[-1:]:
+        submit_month(tables, month, order_feed(spark, out_dir, "submissions"))
     return (
         ledger.read()
         .groupBy("submission_id", "batch_id", "work_order_id")
@@ -76,13 +82,20 @@ def submit_in_batches(
     )
 
 
-def submit_month(tables: Tables, month: int, ledger: Ledger, rejects: BatchTable) -> None:
+def submit_month(tables: Tables, month: int, feed: OrderFeed) -> None:
     """Post the submissions that arrived in a month, given as year * 100 + month, as that batch."""
-    arrived = tables.submissions.where(month_number(F.col("arrived_at")) == month)
+    start = f"make_timestamp_ntz({month // 100}, {month % 100}, 1, 0, 0, 0)"
+    arrived = tables.submissions.where(
+        f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 1 MONTH"
+    )
     prepare = partial(
         orders.submit_selection, arrived, tables.fee_lines, tables.uploads, tables.catalogs
     )
-    ledger.post(arrived.select("submission_id", "submitted_at"), prepare, rejects, batch_id=month)
+    feed.post(_identity(arrived), prepare, batch_id=month)
+
+
+def _identity(submissions: DataFrame) -> DataFrame:
+    return submissions.select(*SUBMIT_ORDER).distinct()
 
 
 def validate_submissions(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feeledger.operators import estimates, fee_patterns, register, related_orders, reports
 from feeledger.operators.validation import accepted, rejected
-from feeledger.sources.stores import output_folder, publish
+from feeledger.sources.stores import gathered, output_folder, publish
 from feeledger.sources.tables import Tables
 
 
@@ -25,7 +25,7 @@ def customer_fee_statement(
     judged = reports.billing_status(tables.ledger, tables.catalogs)
     publish(rejected(judged), f"{out_dir}/unbillable_rows")
     statements = reports.customer_fee_statement(accepted(judged))
-    stored = publish(statements, f"{out_dir}/statements", ["month_start"])
+    stored = publish(gathered(statements, "month_start"), f"{out_dir}/statements", ["month_start"])
     return stored.select(*statements.columns)
 
 

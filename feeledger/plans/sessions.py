@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger import schemas
 from feeledger.operators import session_reviews, sessions
 from feeledger.operators.numbering import LedgerPosition
 from feeledger.operators.orders import LEDGER_ROW, Posting
-from feeledger.operators.validation import OK, accepted
-from feeledger.sources.ledger import Ledger
+from feeledger.operators.validation import OK
+from feeledger.plans.feeds import order_feed
 from feeledger.sources.scratch import materialize
-from feeledger.sources.stores import BatchTable, output_folder, publish
+from feeledger.sources.stores import output_folder, publish
 from feeledger.sources.tables import Tables
 
 
@@ -21,20 +20,26 @@ def replay_sessions_to_ledger(
 
     The first run copies the ``ledger`` table to ``out_dir/ledger``. The log's orders follow it in
     the order of their submits, and invalid events and refused submits go to
-    ``out_dir/event_rejects``. Returns the new rows. Running the same log again adds nothing.
+    ``out_dir/rejected_form_events``. Returns the new rows. Running the same log again adds nothing,
+    and a log that has grown adds only its new orders.
     """
-    tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
+    tables = Tables(spark, tables_dir)
     events, catalogs = tables.form_events, tables.catalogs
+    feed = order_feed(spark, output_folder(spark, out_dir), "form_events")
 
     def prepare(position: LedgerPosition) -> Posting:
-        screened = materialize(sessions.screen_events(sessions.distinct_events(events), catalogs))
-        replayed = materialize(sessions.replay(accepted(screened), catalogs.default_customer))
-        return sessions.submit_sessions(screened, replayed, position)
-
-    ledger = Ledger(spark, f"{out_dir}/ledger").adopt(tables.ledger)
-    rejects = BatchTable(spark, f"{out_dir}/event_rejects", schemas.SCREENED_EVENTS)
-    batch_id = ledger.post(events.select("event_seq", "event_ts"), prepare, rejects)
-    return ledger.read([batch_id]).select(*LEDGER_ROW)
+        replayed = materialize(sessions.replay_log(events, catalogs))
+        fresh = sessions.submitted(replayed).join(
+            feed.posted(position), "submission_id", "left_anti"
+        )
+        return Posting(
+            sessions.session_rows(fresh, replayed, position),
+            sessions.with_refused_submits(sessions.invalid_events(events, catalogs), replayed),
+        )
+
+    feed.ledger.adopt(tables.ledger)
+    batch_id = feed.post(events.select("event_seq", "event_ts").distinct(), prepare)
+    return feed.ledger.read([batch_id]).select(*LEDGER_ROW)
 
 
 def screen_form_events(

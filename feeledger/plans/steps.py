@@ -58,10 +58,17 @@ def check_fee_allowed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each fee line its place in its order: by department, then as entered."""
     tables = Tables(spark, tables_dir)
-    numbered = numbering.order_lines(_lines(tables), like=tables.fee_lines)
+    numbered = numbering.order_lines(_lines(tables), like=tables.fee_lines).rows
     return numbered.select(*LINE_KEY, "department", "line_no")
 
 
+def tag_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stamp each nested line with its basket's department and its place in the order."""
+    nested = validation.distinct_submissions(Tables(spark, tables_dir).basket_orders)
+    lines = baskets.unnest_baskets(nested)
+    return lines.select("submission_id", "line_no", "department", "fee_type", "quantity")
+
+
 def union_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the nested baskets into one table shaped like ``fee_lines``, tagged by department."""
     nested = validation.distinct_submissions(Tables(spark, tables_dir).basket_orders)
@@ -91,6 +98,18 @@ def parse_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).ledger.select("ledger_seq", "work_order_id", number)
 
 
+def format_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spell the order number on each ledger row in the standard way."""
+    standard = ids.format_id(ids.parse_id("work_order_id")).alias("standard_id")
+    return Tables(spark, tables_dir).ledger.select("ledger_seq", "work_order_id", standard)
+
+
+def sequence_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number the ledger's rows from 1 in their stored order, closing any gaps."""
+    rows = Tables(spark, tables_dir).ledger.selectExpr("ledger_seq AS stored_seq", "work_order_id")
+    return numbering.sequence_ledger(rows, 0, ["stored_seq"])
+
+
 def last_work_order_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the ledger's last row, from which numbering continues."""
     return numbering.last_work_order_id(Tables(spark, tables_dir).ledger)
@@ -108,7 +127,8 @@ def assign_work_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expand_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeat each submission's header on its fee lines, valid or not."""
     tables = Tables(spark, tables_dir)
-    return orders.expand_lines(_submissions(tables), _lines(tables))
+    expanded = orders.expand_lines(_submissions(tables), _lines(tables), like=tables.fee_lines)
+    return expanded.drop("department_rank", "line_no")
 
 
 def project_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,6 +45,14 @@ SELECT submission_id, add_seq, fee.fee_type, fee.quantity, department
 FROM (SELECT *, unnest(fees) AS fee, generate_subscripts(fees, 1) AS add_seq FROM lists)
 """
 
+TAGGED_LINES = f"""
+SELECT submission_id,
+       row_number() OVER (
+           PARTITION BY submission_id ORDER BY {DEPARTMENT_RANK}, add_seq) AS line_no,
+       department, fee_type, quantity
+FROM ({FLATTENED_BASKETS})
+"""
+
 UPLOAD_LINKS = f"SELECT upload_id, {UPLOAD_LINK} AS file_link FROM uploads"
 
 LINKED_SUBMISSIONS = f"""
@@ -60,6 +68,15 @@ FROM submissions
 
 ROW_NUMBERS = f"SELECT ledger_seq, work_order_id, {ID_NUMBER} AS id_number FROM ledger"
 
+STANDARD_IDS = f"""
+SELECT ledger_seq, work_order_id, printf('WO-%06d', {ID_NUMBER}) AS standard_id FROM ledger
+"""
+
+ROW_POSITIONS = """
+SELECT stored_seq, work_order_id, row_number() OVER (ORDER BY stored_seq) AS ledger_seq
+FROM (SELECT ledger_seq AS stored_seq, work_order_id FROM ledger)
+"""
+
 LAST_ROW = """
 SELECT count(*) AS row_count, max(ledger_seq) AS last_seq,
        arg_max_null(work_order_id, ledger_seq) AS last_id

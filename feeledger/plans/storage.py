@@ -1,5 +1,7 @@
 """Keeping the stored ledger and the tables derived from it."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,35 @@ from feeledger.operators import reports
 from feeledger.operators.checksums import require_same_rows
 from feeledger.sources.ledger import Ledger
 from feeledger.sources.scratch import materialize, scratch_scope
-from feeledger.sources.stores import UpsertTable, output_folder, publish
+from feeledger.sources.stores import UpsertTable, gathered, output_folder, publish
 from feeledger.sources.tables import Tables
 
 
+def ledger_init(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set up ``out_dir/ledger`` with the ``ledger`` table as its history, unless that is done.
+
+    Streams that post there afterwards continue its numbering. Returns what each batch holds.
+    """
+    ledger = Ledger(spark, f"{output_folder(spark, out_dir)}/ledger")
+    return _batch_contents(ledger.adopt(Tables(spark, tables_dir).ledger).scan())
+
+
+def ledger_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the batches of the ``ledger`` table that ``out_dir/ledger`` lacks, as they are.
+
+    Returns what each added batch holds.
+    """
+    ledger = Ledger(spark, f"{output_folder(spark, out_dir)}/ledger").create()
+    stored = set(ledger.batch_ids())
+    ledger.append_batches(Tables(spark, tables_dir).ledger)
+    return _batch_contents(ledger.scan(sorted(set(ledger.batch_ids()) - stored)))
+
+
+def ledger_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the whole ledger with its declared columns and types."""
+    return Tables(spark, tables_dir).ledger
+
+
 def ledger_append_and_scan(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, runs: int = 3
 ) -> DataFrame:
@@ -40,9 +67,8 @@ def ledger_compaction(
     """
     dated = Tables(spark, tables_dir).ledger.withColumn("month_start", month_start(F.col("ts")))
     path = f"{output_folder(spark, out_dir)}/monthly_ledger"
-    monthly = publish(
-        dated, path, ["month_start"], check=lambda written: require_same_rows(written, dated, path)
-    )
+    matches_source = partial(require_same_rows, source=dated, what=path)
+    monthly = publish(gathered(dated, "month_start"), path, ["month_start"], matches_source)
     return monthly.groupBy("month_start").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("batch_id").alias("batch_count"),
@@ -79,5 +105,13 @@ def batch_ranges(ledger: DataFrame, runs: int) -> list[tuple[int, int]]:
     return [(batches[start], batches[end - 1]) for start, end in zip(starts, starts[1:])]
 
 
+def _batch_contents(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("batch_id").agg(
+        F.count("*").alias("row_count"),
+        F.min("ledger_seq").alias("first_ledger_seq"),
+        F.max("ledger_seq").alias("last_ledger_seq"),
+    )
+
+
 def _in_batches(first: int, last: int) -> Column:
     return F.col("batch_id").between(first, last)

@@ -2,6 +2,12 @@
 
 WHOLE_LEDGER = "SELECT * FROM ledger"
 
+BATCH_CONTENTS = """
+SELECT batch_id, count(*) AS row_count, min(ledger_seq) AS first_ledger_seq,
+       max(ledger_seq) AS last_ledger_seq
+FROM ledger GROUP BY batch_id
+"""
+
 MONTHLY_CONTENTS = """
 SELECT date_trunc('month', ts)::DATE AS month_start, count(*) AS row_count,
        count(DISTINCT batch_id) AS batch_count, min(ledger_seq) AS first_ledger_seq,

@@ -13,32 +13,52 @@ from feeledger.operators.numbering import ARRIVAL_ORDER
 from feeledger.operators.orders import LEDGER_ROW
 from feeledger.operators.sessions import describe_submits, session_snapshot
 from feeledger.operators.sheets import COPY_ORDER
-from feeledger.sources.ledger import Ledger
+from feeledger.plans.feeds import order_feed
 from feeledger.sources.stores import BatchTable, GroupUpsertTable, UpsertTable, output_folder
 from feeledger.sources.tables import Tables
 from feeledger.streaming import monitors, sessions, submissions, workbooks
 from feeledger.streaming.backfill import Backlog, backfill
 from feeledger.streaming.monitors import EVENT_ARRIVAL_ORDER
+from feeledger.streaming.runner import read_inbox
 
 DELIVERIES = 3
 
 
+def follow_form_events(
+    spark: SparkSession,
+    source_dir: str,
+    tables_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+) -> DataFrame:
+    """Post orders live from the Parquet files of form events that appear under ``source_dir``.
+
+    Only the catalogs are read from ``tables_dir``. The ledger is ``out_dir/ledger``, and the stream
+    resumes from ``checkpoint_dir``. With an ``interval`` such as "1 minute" it runs until it is
+    stopped; without one it takes what has arrived and returns the ledger.
+    """
+    events = read_inbox(spark, source_dir, schemas.FORM_EVENTS)
+    catalogs, feed = Tables(spark, tables_dir).catalogs, order_feed(spark, out_dir, "form_events")
+    sessions.stream_to_ledger(events, catalogs, feed, checkpoint_dir, interval).awaitTermination()
+    return feed.ledger.scan()
+
+
 def stream_to_ledger(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Turn the form events of all sessions into numbered rows of ``out_dir/ledger``.
 
-    Invalid events and refused submits go to ``out_dir/event_rejects``. Returns the ledger.
+    Invalid events and refused submits go to ``out_dir/rejected_form_events``. Returns the ledger.
     """
     tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
-    catalogs, ledger = tables.catalogs, Ledger(spark, f"{out_dir}/ledger")
-    rejects = BatchTable(spark, f"{out_dir}/event_rejects", schemas.SCREENED_EVENTS)
+    catalogs, feed = tables.catalogs, order_feed(spark, out_dir, "form_events")
 
     def start(events: DataFrame) -> StreamingQuery:
-        return sessions.stream_to_ledger(events, catalogs, ledger, rejects, _checkpoint(out_dir))
+        return sessions.stream_to_ledger(events, catalogs, feed, _checkpoint(out_dir))
 
     backfill(start, [Backlog(tables.form_events, ["event_seq"], _inbox(out_dir))], deliveries)
-    return ledger.read().select(*LEDGER_ROW)
+    return feed.ledger.read().select(*LEDGER_ROW)
 
 
 def stream_basket_state(
@@ -125,18 +145,17 @@ def stream_submissions_to_ledger(
 ) -> DataFrame:
     """Number and append submissions to ``out_dir/ledger`` as they arrive, each exactly once.
 
-    A late submission gets the next ID on arrival. Rejects go to ``out_dir/rejects``. Returns the
-    ledger.
+    A late submission gets the next ID on arrival. Rejects go to ``out_dir/rejected_submissions``.
+    Returns the ledger.
     """
     tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
-    ledger, checkpoint = Ledger(spark, f"{out_dir}/ledger"), _checkpoint(out_dir)
-    rejects = BatchTable(spark, f"{out_dir}/rejects", schemas.REJECTED_SUBMISSIONS)
+    feed = order_feed(spark, out_dir, "submissions")
 
-    def start(feed: DataFrame) -> StreamingQuery:
-        return submissions.stream_submissions_to_ledger(feed, tables, ledger, rejects, checkpoint)
+    def start(arrived: DataFrame) -> StreamingQuery:
+        return submissions.stream_submissions_to_ledger(arrived, tables, feed, _checkpoint(out_dir))
 
     backfill(start, [Backlog(tables.submissions, ARRIVAL_ORDER, _inbox(out_dir))], deliveries)
-    return ledger.read().select(*LEDGER_ROW)
+    return feed.ledger.read().select(*LEDGER_ROW)
 
 
 def stream_reference_reuse(
@@ -149,8 +168,8 @@ def stream_reference_reuse(
     tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
     warnings = BatchTable(spark, f"{out_dir}/warnings", schemas.REUSE_WARNINGS)
 
-    def start(feed: DataFrame) -> StreamingQuery:
-        return submissions.stream_reference_reuse(feed, warnings, _checkpoint(out_dir))
+    def start(arrived: DataFrame) -> StreamingQuery:
+        return submissions.stream_reference_reuse(arrived, warnings, _checkpoint(out_dir))
 
     backfill(start, [Backlog(tables.submissions, ARRIVAL_ORDER, _inbox(out_dir))], deliveries)
     return warnings.read().drop("batch_id")

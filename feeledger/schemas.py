@@ -94,6 +94,9 @@ LEDGER_VALUES = record(
 # A table has no row order, so ledger_seq records it. batch_id names the append that stored a row.
 LEDGER = record(StructField("ledger_seq", LONG), *LEDGER_VALUES, batch_id=LONG)
 
+# Posted rows also name the submission they came from. Adopted history has none.
+STORED_LEDGER = record(*LEDGER, submission_id=LONG)
+
 # The heading of each ledger column in a workbook, in sheet order.
 SHEET_HEADINGS = {
     "ts": "Timestamp",
@@ -110,7 +113,7 @@ SHEET_HEADINGS = {
 
 # Rejects and totals
 
-REJECTED_SUBMISSIONS = record(*SUBMISSIONS, line_count=LONG, status=TEXT)
+REJECTED_SUBMISSIONS = record(*SUBMISSIONS, line_count=LONG, status=TEXT, file_link=TEXT)
 
 REJECTED_BASKET_ORDERS = record(*BASKET_ORDERS, line_count=LONG, status=TEXT)
 
@@ -189,9 +192,6 @@ BURSTS = record(
     session_id=LONG, started_at=TIME, ended_at=TIME, event_count=LONG, submit_count=LONG
 )
 
-# submission_id is the first submission that used the reference.
-REFERENCE_USES = record(customer=TEXT, reference_number=TEXT, submission_id=LONG, uses=LONG)
-
 REUSE_WARNINGS = record(
     submission_id=LONG,
     customer=TEXT,

@@ -27,6 +27,13 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}"
 
 
+def spread(files: DataFrame, name: str) -> DataFrame:
+    """Deal files out by name over all tasks, however few bytes they are, since each is real work."""
+    spark = files.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(max(tasks, spark.sparkContext.defaultParallelism), name)
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under a folder, with its ``name`` relative to the folder and its ``content``.
 
@@ -54,9 +61,5 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         if read:
             yield pa.RecordBatch.from_pylist(read)
 
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(list_names, "name string")
-        .repartition(spark.sparkContext.defaultParallelism, "name")
-        .mapInArrow(read_contents, "name string, content binary")
-    )
+    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "name string")
+    return spread(names, "name").mapInArrow(read_contents, "name string, content binary")

@@ -1,20 +1,19 @@
 """The stored ledger: a Parquet table that only ever grows by whole batches."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feeledger.operators.checksums import checksum
 from feeledger.operators.numbering import EMPTY_LEDGER, LedgerPosition, ledger_position
 from feeledger.operators.orders import Posting
-from feeledger.schemas import LEDGER, LONG, record
+from feeledger.schemas import LEDGER, STORED_LEDGER
 from feeledger.sources import folders
 from feeledger.sources.scratch import scratch_scope
 from feeledger.sources.stores import BatchTable
 
-# Posted rows also name the submission they came from. Adopted history has none.
-STORED_LEDGER = record(*LEDGER, submission_id=LONG)
-
 
 class Ledger(BatchTable):
     """The ledger at ``path``. It has one writer at a time, who issues all work order IDs."""
@@ -41,14 +40,20 @@ class Ledger(BatchTable):
         Raises before writing anything if numbering could not continue from the history.
         """
         done = f"{self.path}/_adopted"
-        if not folders.exists(self.spark, done):
-            ledger_position(history)
-            self.create().append_batches(history)
-            folders.make_marker(self.spark, done)
+        if folders.exists(self.spark, done):
+            return self
+        if self.batch_ids(_input_marker("*", "*")):
+            raise ValueError(f"{self.path} has issued IDs of its own, so no history can precede it")
+        position = ledger_position(history)
+        was_empty = not self.batch_ids()
+        self.create().append_batches(history)
+        folders.make_marker(self.spark, done)
+        if was_empty:
+            self._scanned, self._position = set(self.batch_ids()), position
         return self
 
     def position(self, before: int) -> LedgerPosition:
-        """Where numbering stood before a batch. Batches seen by the last call are not read again."""
+        """Where numbering stood before a batch. What the last call read is not read again."""
         earlier = {batch for batch in self.batch_ids() if batch < before}
         if not self._scanned <= earlier:
             self._scanned, self._position = set(), EMPTY_LEDGER
@@ -57,37 +62,56 @@ class Ledger(BatchTable):
             self._scanned = earlier
         return self._position
 
+
+@dataclass(frozen=True)
+class OrderFeed:
+    """One source of a ledger's orders, with its own submission IDs and its own table of rejects."""
+
+    name: str
+    ledger: Ledger
+    rejects: BatchTable
+
     def post(
         self,
         identity: DataFrame,
         prepare: Callable[[LedgerPosition], Posting],
-        rejects: BatchTable,
         batch_id: int | None = None,
     ) -> int:
         """Append one batch of orders and store its rejects, exactly once. Returns the batch's ID.
 
-        ``identity`` holds the IDs and times of the batch's input. Their checksum is stored with
-        the batch, so the same input is recognised when it is posted again, even after other
+        ``identity`` holds the distinct IDs and times of the batch's input. Their checksum is stored
+        with the batch, so the same input is recognised when it is posted again, even after other
         batches. ``prepare`` numbers the orders from the position it is given.
         """
-        marker = f"_input-{checksum(identity)}"
+        marker = _input_marker(self.name, checksum(identity))
         batch_id = self._batch_for(marker, batch_id)
-        if not (self.has(batch_id) and rejects.has(batch_id)):
-            with scratch_scope(self.spark):
-                posting = prepare(self.position(before=batch_id))
-                self.append(posting.rows, batch_id, marker)
-                rejects.append(posting.rejects, batch_id)
+        if not (self.ledger.has(batch_id) and self.rejects.has(batch_id)):
+            with scratch_scope(self.ledger.spark):
+                posting = prepare(self.ledger.position(before=batch_id))
+                # The rows go first, because they are what claims the batch ID for this input.
+                self.ledger.append(posting.rows, batch_id, marker)
+                self.rejects.append(posting.rejects, batch_id)
         return batch_id
 
+    def posted(self, position: LedgerPosition) -> DataFrame:
+        """The ``submission_id`` of each order that this feed had posted by that position."""
+        batches = self.ledger.batch_ids(_input_marker(self.name, "*"))
+        rows = self.ledger.read(batches).where(F.col("ledger_seq") <= position.last_seq)
+        return rows.select("submission_id").distinct()
+
     def _batch_for(self, marker: str, wanted: int | None) -> int:
-        if posted := self.batch_ids(marker):
+        if posted := self.ledger.batch_ids(marker):
             return posted[0]
-        stored = self.batch_ids()
         if wanted is None:
-            return max(stored, default=0) + 1
+            return self.ledger.next_batch_id()
+        stored = self.ledger.batch_ids()
         if stored and wanted <= stored[-1]:
             raise ValueError(
-                f"batch {wanted} holds input that was never posted, but {self.path} is already "
-                f"closed through batch {stored[-1]}"
+                f"batch {wanted} holds input that was never posted, but {self.ledger.path} is "
+                f"already closed through batch {stored[-1]}"
             )
         return wanted
+
+
+def _input_marker(feed: str, digest: str) -> str:
+    return f"_input-{feed}@{digest}"

@@ -33,15 +33,18 @@ def publish(
     ``check`` is given the written rows before they become visible, and may raise to refuse them.
     """
     spark = rows.sparkSession
-    # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
     with next_run(spark, path) as draft:
-        arranged.write.partitionBy(*partition_by).parquet(draft)
+        rows.write.partitionBy(*partition_by).parquet(draft)
         if check:
             check(spark.read.schema(rows.schema).parquet(draft))
     return spark.read.schema(rows.schema).parquet(latest_run(spark, path))
 
 
+def gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a partitioned write: one file for a small partition, many for a large one."""
+    return rows.hint("rebalance", column)
+
+
 def next_run(spark: SparkSession, path: str) -> AbstractContextManager[str]:
     """A folder to fill, which becomes the latest run under ``path`` if the block succeeds."""
     run = max(_partition_values(spark, path, "run"), default=0) + 1
@@ -105,7 +108,7 @@ class BatchTable:
         if stored:
             rows = rows.where(f"batch_id NOT IN ({', '.join(map(str, stored))})")
         with folders.own_folder(self.spark, self.path) as draft:
-            rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(draft)
+            gathered(rows, "batch_id").write.partitionBy("batch_id").parquet(draft)
             for batch_id in _partition_values(self.spark, draft, "batch_id"):
                 name = f"batch_id={batch_id}"
                 folders.rename(self.spark, f"{draft}/{name}", f"{self.path}/{name}")

@@ -17,7 +17,7 @@ from feeledger.functions.fees import total_quantity
 from feeledger.operators.scans import row_count, scan
 from feeledger.schemas import SHEET_HEADINGS, SHEET_RECORD, record
 from feeledger.sources import folders, xlsx
-from feeledger.sources.files import arrow_uri, read_folder
+from feeledger.sources.files import arrow_uri, read_folder, spread
 from feeledger.sources.stores import publish
 
 # Tasks get this module with their code, so executors need not have the package installed.
@@ -69,15 +69,7 @@ def read_sheets(files: DataFrame, keep_empty_rows: bool = False) -> DataFrame:
         while chunk := list(islice(found, _RECORDS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return _spread(files).mapInArrow(open_files, schema)
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Use all cores even for few bytes, since opening a file costs far more than moving it."""
-    if files.isStreaming:
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, files.rdd.getNumPartitions()), "source_file")
+    return spread(files, "source_file").mapInArrow(open_files, schema)
 
 
 def place_rows(

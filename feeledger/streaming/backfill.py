@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feeledger.operators.scans import split_in_order
 from feeledger.sources import folders
-from feeledger.streaming.runner import read_feed
+from feeledger.streaming.runner import read_inbox
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class Backlog:
 
     def stream(self) -> DataFrame:
         """What has been delivered to the inbox, and whatever is added to it later."""
-        return read_feed(self.rows.sparkSession, self.inbox, self.rows.schema)
+        return read_inbox(self.rows.sparkSession, self.inbox, self.rows.schema)
 
     def pending(self, deliveries: int) -> list[str]:
         """The folders still to be delivered, in order. The first call divides the rows into them."""

@@ -17,7 +17,7 @@ from feeledger.operators.sessions import IS_LINE, IS_SUBMIT, screen_events
 from feeledger.operators.validation import OK, accepted, rejected
 from feeledger.sources.scratch import materialize
 from feeledger.sources.stores import BatchTable, GroupUpsertTable, UpsertTable
-from feeledger.streaming.runner import start_batches
+from feeledger.streaming.runner import side_by_side, start_batches
 from feeledger.streaming.sessions import LATE
 
 EVENT_ARRIVAL_ORDER = ("arrived_at", "event_seq")
@@ -48,10 +48,13 @@ def stream_late_events(
             .rows.where("arrived_at IS NOT NULL")
             .withColumn("status", F.expr(f"if(last_applied_seq > event_seq, '{LATE}', '{OK}')"))
         )
-        applied.append(accepted(judged), batch_id)
-        late.append(rejected(judged), batch_id)
         furthest = F.max(F.greatest("event_seq", "last_applied_seq")).alias("event_seq")
-        positions.upsert(judged.groupBy("session_id").agg(furthest), batch_id)
+        side_by_side(
+            events.sparkSession,
+            lambda: applied.append(accepted(judged), batch_id),
+            lambda: late.append(rejected(judged), batch_id),
+            lambda: positions.upsert(judged.groupBy("session_id").agg(furthest), batch_id),
+        )
 
     kept = accepted(screen_events(events, catalogs)).dropDuplicates(["event_seq"])
     return start_batches(kept, handle, checkpoint, interval)

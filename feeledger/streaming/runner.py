@@ -1,7 +1,10 @@
 """Reading folders as streams and handling their micro-batches."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -9,7 +12,7 @@ from pyspark.sql.types import StructType
 from feeledger.sources.scratch import materialize, scratch_scope
 
 
-def read_feed(
+def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear under a folder, oldest first, as a stream."""
@@ -49,3 +52,18 @@ def start_batches(
         .foreachBatch(run)
         .start()
     )
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run a micro-batch's independent writes at once, since one alone seldom fills the cluster.
+
+    Waits for all of them, then raises the first failure. They keep the caller's job group, so
+    stopping the stream cancels them.
+    """
+    with ThreadPoolExecutor(len(writes)) as threads:
+        running = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(write))
+            for write in writes
+        ]
+    for write in running:
+        write.result()

@@ -10,6 +10,7 @@ since that would discard unsubmitted fees.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,24 @@ from feeledger import schemas
 from feeledger.operators import sessions
 from feeledger.operators.catalogs import Catalogs
 from feeledger.operators.joins import lookup
-from feeledger.operators.validation import OK, accepted
-from feeledger.sources.ledger import Ledger
+from feeledger.operators.numbering import LedgerPosition
+from feeledger.operators.orders import Posting
+from feeledger.operators.validation import OK, accepted, rejected
+from feeledger.sources.ledger import OrderFeed
 from feeledger.sources.scratch import materialize
 from feeledger.sources.stores import BatchTable, GroupUpsertTable
-from feeledger.streaming.runner import start_batches
+from feeledger.streaming.runner import side_by_side, start_batches
 
 LATE = "late_event"
 
-Sink = Callable[[DataFrame, DataFrame, int], None]
+
+class SessionBatch(NamedTuple):
+    """One micro-batch: its distinct events, the invalid and late ones, and the replay of the rest."""
+
+    batch_id: int
+    events: DataFrame
+    invalid: DataFrame
+    replayed: DataFrame
 
 
 def session_table(spark: SparkSession, checkpoint: str) -> GroupUpsertTable:
@@ -39,24 +49,24 @@ def track_sessions(
     events: DataFrame,
     catalogs: Catalogs,
     checkpoint: str,
-    sink: Sink | None = None,
     interval: str | None = None,
+    sink: Callable[[SessionBatch], None] = lambda batch: None,
 ) -> StreamingQuery:
-    """Keep the ``session_table`` current from a stream of form events.
-
-    ``sink`` gets each micro-batch's screened events, their replay, and the batch's ID.
-    """
-    state = session_table(events.sparkSession, checkpoint)
+    """Keep the ``session_table`` current from a stream of events, passing each batch to a sink."""
+    spark, first_customer = events.sparkSession, catalogs.default_customer
+    state = session_table(spark, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        restored = state.read(before=batch_id, keys_of=batch)
+        restored = materialize(state.read(before=batch_id, keys_of=batch))
         screened = _reject_late(batch, restored)
         resumed = restored.unionByName(accepted(screened), allowMissingColumns=True)
         unscreened = restored.unionByName(batch, allowMissingColumns=True)
-        replayed = materialize(sessions.replay(resumed, catalogs.default_customer, unscreened))
-        if sink:
-            sink(screened, replayed, batch_id)
-        state.upsert(sessions.condense(replayed, catalogs.default_customer), batch_id)
+        replayed = materialize(sessions.replay(resumed, first_customer, like=unscreened))
+        side_by_side(
+            spark,
+            lambda: sink(SessionBatch(batch_id, batch, rejected(screened), replayed)),
+            lambda: state.upsert(sessions.condense(replayed, first_customer), batch_id),
+        )
 
     screened_once = sessions.screen_events(events.dropDuplicates(["event_seq"]), catalogs)
     return start_batches(screened_once, handle, checkpoint, interval)
@@ -65,22 +75,23 @@ def track_sessions(
 def stream_to_ledger(
     events: DataFrame,
     catalogs: Catalogs,
-    ledger: Ledger,
-    rejects: BatchTable,
+    feed: OrderFeed,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Number and append orders as they are submitted; all that is refused goes to ``rejects``."""
-    ledger.create()
-
-    def post(screened: DataFrame, replayed: DataFrame, _: int) -> None:
-        ledger.post(
-            screened.select("event_seq", "event_ts"),
-            lambda position: sessions.submit_sessions(screened, replayed, position),
-            rejects,
-        )
+    """Number orders and post them to the feed's ledger as they are submitted."""
+    feed.ledger.create()
+
+    def post(batch: SessionBatch) -> None:
+        def prepare(position: LedgerPosition) -> Posting:
+            return Posting(
+                sessions.session_rows(sessions.submitted(batch.replayed), batch.replayed, position),
+                sessions.with_refused_submits(batch.invalid, batch.replayed),
+            )
+
+        feed.post(batch.events.select("event_seq", "event_ts"), prepare)
 
-    return track_sessions(events, catalogs, checkpoint, post, interval)
+    return track_sessions(events, catalogs, checkpoint, interval, post)
 
 
 def stream_submits(
@@ -92,10 +103,10 @@ def stream_submits(
 ) -> StreamingQuery:
     """Append every submit to ``submits`` with its verdict and its basket's lines nested."""
 
-    def append(_: DataFrame, replayed: DataFrame, batch_id: int) -> None:
-        submits.append(sessions.submits_with_lines(replayed), batch_id)
+    def append(batch: SessionBatch) -> None:
+        submits.append(sessions.submits_with_lines(batch.replayed), batch.batch_id)
 
-    return track_sessions(events, catalogs, checkpoint, append, interval)
+    return track_sessions(events, catalogs, checkpoint, interval, append)
 
 
 def _reject_late(screened: DataFrame, restored: DataFrame) -> DataFrame:

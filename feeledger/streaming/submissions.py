@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feeledger import schemas
 from feeledger.functions.text import has_text
 from feeledger.operators.attachments import with_link
-from feeledger.operators.numbering import ARRIVAL_ORDER
+from feeledger.operators.numbering import ARRIVAL_ORDER, SUBMIT_ORDER
 from feeledger.operators.orders import submit_selection
-from feeledger.operators.scans import lowest, scan, total
-from feeledger.sources.ledger import Ledger
-from feeledger.sources.scratch import materialize
+from feeledger.operators.scans import row_count, scan
+from feeledger.sources.ledger import OrderFeed
 from feeledger.sources.stores import BatchTable, UpsertTable
 from feeledger.sources.tables import Tables
 from feeledger.streaming.runner import start_batches
@@ -24,8 +22,7 @@ REFERENCE_KEY = ("customer", "reference_number")
 def stream_submissions_to_ledger(
     submissions: DataFrame,
     tables: Tables,
-    ledger: Ledger,
-    rejects: BatchTable,
+    feed: OrderFeed,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -34,12 +31,12 @@ def stream_submissions_to_ledger(
     Lines, uploads and catalogs are read from ``tables`` afresh for each micro-batch, so a
     submission's lines must be there by the time it arrives.
     """
-    ledger.create()
+    feed.ledger.create()
 
     def handle(batch: DataFrame, _: int) -> None:
         details = (tables.fee_lines, tables.uploads, tables.catalogs)
         prepare = partial(submit_selection, batch, *details, order=ARRIVAL_ORDER)
-        ledger.post(batch.select("submission_id", "submitted_at"), prepare, rejects)
+        feed.post(batch.select(*SUBMIT_ORDER), prepare)
 
     distinct = submissions.dropDuplicates(["submission_id"])
     return start_batches(distinct, handle, checkpoint, interval)
@@ -48,38 +45,35 @@ def stream_submissions_to_ledger(
 def stream_reference_reuse(
     submissions: DataFrame, warnings: BatchTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append a row to ``warnings`` whenever a customer's reference number is submitted again."""
-    references = UpsertTable(
-        submissions.sparkSession, f"{checkpoint}/references", schemas.REFERENCE_USES, REFERENCE_KEY
+    """Append a row to ``warnings`` whenever a customer's reference number is submitted again.
+
+    A streaming aggregate keeps each reference's first use and its uses so far. A micro-batch holds
+    the new submissions and the totals that they changed, and counts back from those totals.
+    """
+    uses = (
+        submissions.where(F.col("customer").isNotNull() & has_text("reference_number"))
+        .select(*ARRIVAL_ORDER, *REFERENCE_KEY)
+        .dropDuplicates(["submission_id"])
     )
+    so_far = F.struct(F.count("*").alias("uses"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+    totals = uses.groupBy(*REFERENCE_KEY).agg(so_far.alias("so_far")).where("so_far.uses > 1")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A stored row stands for all earlier uses. Having no time of arrival, it sorts first.
-        known = references.read(before=batch_id, keys_of=batch)
-        uses = batch.withColumn("uses", F.lit(1)).unionByName(known, allowMissingColumns=True)
-        numbered = materialize(
-            scan(uses, ARRIVAL_ORDER, by=REFERENCE_KEY, like=batch)
-            .before(earlier=total(F.col("uses")), first=lowest(F.struct(*ARRIVAL_ORDER)))
-            .rows.where("arrived_at IS NOT NULL")
+        reused = (
+            scan(batch.where("so_far IS NULL").drop("so_far"), ARRIVAL_ORDER, by=REFERENCE_KEY)
+            .after(later_uses=row_count())
+            .join(batch.where("so_far IS NOT NULL").select(*REFERENCE_KEY, "so_far"))
             .selectExpr(
                 "submission_id",
                 *REFERENCE_KEY,
-                "coalesce(first.submission_id, submission_id) AS first_submission_id",
-                "earlier + 1 AS use_number",
+                "so_far.first.submission_id AS first_submission_id",
+                "so_far.uses - later_uses AS use_number",
             )
         )
-        warnings.append(numbered.where("use_number > 1"), batch_id)
-        counted = numbered.groupBy(*REFERENCE_KEY).agg(
-            F.expr("min(first_submission_id) AS submission_id"), F.expr("max(use_number) AS uses")
-        )
-        references.upsert(counted, batch_id)
+        warnings.append(reused.where("use_number > 1"), batch_id)
 
-    referenced = (
-        submissions.where(F.col("customer").isNotNull() & has_text("reference_number"))
-        .select(*ARRIVAL_ORDER, *REFERENCE_KEY)
-        .dropDuplicates(["submission_id"])
-    )
-    return start_batches(referenced, handle, checkpoint, interval)
+    both = uses.unionByName(totals, allowMissingColumns=True)
+    return start_batches(both, handle, checkpoint, interval, output_mode="update")
 
 
 def stream_link_attachments(

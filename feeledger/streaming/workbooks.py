@@ -10,7 +10,7 @@ from feeledger.operators import sheets
 from feeledger.sources.scratch import materialize
 from feeledger.sources.stores import BatchTable, GroupUpsertTable, UpsertTable
 from feeledger.sources.workbooks import read_sheets
-from feeledger.streaming.runner import start_batches
+from feeledger.streaming.runner import side_by_side, start_batches
 
 
 def stream_workbook_import(
@@ -30,15 +30,18 @@ def stream_workbook_import(
     )
 
     def handle(opened: DataFrame, batch_id: int) -> None:
-        skipped.append(sheets.skipped_files(opened), batch_id)
         arrived = sheets.ledger_files(opened)
         newest = sheets.newest_copies(
             current.read(before=batch_id, keys_of=arrived).unionByName(arrived)
         )
         newer = materialize(newest.join(arrived, "source_file", "left_semi"))
         rows = sheets.ledger_rows(opened).join(newer, "source_file", "left_semi")
-        site_rows.upsert(rows.unionByName(newer, allowMissingColumns=True), batch_id)
-        current.upsert(newer, batch_id)
+        side_by_side(
+            files.sparkSession,
+            lambda: site_rows.upsert(rows.unionByName(newer, allowMissingColumns=True), batch_id),
+            lambda: current.upsert(newer, batch_id),
+            lambda: skipped.append(sheets.skipped_files(opened), batch_id),
+        )
 
     opened_once = read_sheets(files.dropDuplicates(["source_file", "saved_at"]))
     return start_batches(opened_once, handle, checkpoint, interval)

@@ -31,6 +31,9 @@ STATEMENTS = {
     intake.fee_label_repair: intake_sql.LABEL_REPAIRS,
     intake.daily_reject_rates: intake_sql.DAILY_REJECT_RATES,
     intake.rejected_order_recovery: intake_sql.RECOVERED_REJECTS,
+    storage.ledger_init: storage_sql.BATCH_CONTENTS,
+    storage.ledger_append: storage_sql.BATCH_CONTENTS,
+    storage.ledger_scan: storage_sql.WHOLE_LEDGER,
     storage.ledger_append_and_scan: storage_sql.WHOLE_LEDGER,
     storage.ledger_compaction: storage_sql.MONTHLY_CONTENTS,
     storage.fee_totals_upsert: storage_sql.DAILY_FEE_TOTALS,
@@ -81,11 +84,14 @@ STATEMENTS = {
     steps.check_quantity: steps_sql.QUANTITY_CHECKS,
     steps.check_fee_allowed: steps_sql.FEE_CHECKS,
     steps.order_lines: steps_sql.LINE_NUMBERS,
+    steps.tag_department: steps_sql.TAGGED_LINES,
     steps.union_baskets: steps_sql.FLATTENED_BASKETS,
     steps.attachment_path: steps_sql.UPLOAD_LINKS,
     steps.link_attachment: steps_sql.LINKED_SUBMISSIONS,
     steps.format_timestamp: steps_sql.TIMESTAMP_TEXTS,
     steps.parse_id: steps_sql.ROW_NUMBERS,
+    steps.format_id: steps_sql.STANDARD_IDS,
+    steps.sequence_ledger: steps_sql.ROW_POSITIONS,
     steps.last_work_order_id: steps_sql.LAST_ROW,
     steps.assign_work_order_ids: steps_sql.ASSIGNED_IDS,
     steps.expand_lines: steps_sql.EXPANDED_LINES,

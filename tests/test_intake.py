@@ -45,14 +45,16 @@ REJECTS = [(2, "missing_reference", 5), (3, "no_fees", 5)]
 
 
 def stored_rejects(spark, out_dir: str):
-    return spark.read.parquet(f"{out_dir}/rejects").select("submission_id", "status", "batch_id")
+    return spark.read.parquet(f"{out_dir}/rejected_submissions").select("submission_id", "status", "batch_id")
 
 
 def test_batches_continue_the_ledger_and_are_posted_once(spark, tmp_path):
     out = f"{tmp_path}/out"
     first = write_tables(tmp_path / "first", ledger=HISTORY, **BATCH)
     second = write_tables(
-        tmp_path / "second", ledger=HISTORY, submissions=[submission(0)], fee_lines=[line(0)]
+        tmp_path / "second",
+        submissions=[submission(0), BATCH["submissions"][0]],
+        fee_lines=[line(0), *BATCH["fee_lines"]],
     )
     assert_same_rows(intake.submit_work_orders(spark, first, out), ROWS)
     added = intake.submit_work_orders(spark, second, out)
@@ -64,7 +66,7 @@ def test_batches_continue_the_ledger_and_are_posted_once(spark, tmp_path):
     assert_same_rows(stored_rejects(spark, out), REJECTS)
 
 
-@pytest.mark.parametrize("folder", ["ledger/batch_id=4", "ledger/batch_id=5", "rejects/batch_id=5"])
+@pytest.mark.parametrize("folder", ["ledger/batch_id=4", "ledger/batch_id=5", "submissions/batch_id=5"])
 def test_a_run_that_stopped_is_completed_by_the_next(spark, tmp_path, folder):
     tables, out = write_tables(tmp_path / "in", ledger=HISTORY, **BATCH), f"{tmp_path}/out"
     with stopped_before_commit(folder):
@@ -127,7 +129,7 @@ def test_a_closed_month_refuses_new_submissions(spark, tmp_path):
 def test_every_nested_order_is_either_posted_or_rejected(spark, odd_dir, tmp_path):
     intake.submit_nested_baskets(spark, odd_dir, str(tmp_path))
     posted = spark.read.parquet(f"{tmp_path}/ledger").select("submission_id").distinct()
-    rejected = spark.read.parquet(f"{tmp_path}/basket_rejects").select("submission_id")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_basket_orders").select("submission_id")
     submitted = {(order["submission_id"],) for order in odd_tables(seed=1)["basket_orders"]}
     assert_same_rows(posted.union(rejected), list(submitted))
 

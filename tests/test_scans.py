@@ -18,8 +18,7 @@ ROWS = st.lists(
 
 def folded(passed: list[int | None]) -> tuple:
     values = [value for value in passed if value is not None]
-    extremes = max(values, default=None), min(values, default=None)
-    return len(passed), sum(values), *extremes, values[-1] if values else None
+    return len(passed), sum(values), max(values, default=None), values[-1] if values else None
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
@@ -36,7 +35,7 @@ def test_folds_match_a_loop(spark, tiny_slices, by, rows):
         expected.append((place, key, value, *folded(before), *folded(after)))
 
     def folds(side: str) -> dict[str, scans.Fold]:
-        kinds = (scans.total, scans.highest, scans.lowest, scans.nearest)
+        kinds = (scans.total, scans.highest, scans.nearest)
         chosen = [scans.row_count(), *(kind(F.col("value")) for kind in kinds)]
         return {f"{side}{number}": fold for number, fold in enumerate(chosen)}
 

@@ -8,10 +8,9 @@ import pytest
 from feeledger import schemas
 from feeledger.functions.fees import DEPARTMENTS
 from feeledger.plans import sessions, streams
-from feeledger.sources.ledger import Ledger
-from feeledger.sources.stores import BatchTable
+from feeledger.plans.feeds import order_feed
 from feeledger.sources.tables import Tables
-from feeledger.streaming.runner import read_feed
+from feeledger.streaming.runner import read_inbox
 from feeledger.streaming.sessions import stream_to_ledger
 from tests.builders import CUSTOMERS, FEES, event, ledger_row, write_rows, write_tables
 from tests.compare import assert_same_rows
@@ -74,10 +73,28 @@ def test_ledger_and_rejects_equal_those_of_the_form(spark, tmp_path, job):
     tables = write_tables(tmp_path / "in", form_events=events)
     for _ in range(2):
         assert_same_rows(job(spark, tables, f"{tmp_path}/out"), rows)
-    rejects = spark.read.parquet(f"{tmp_path}/out/event_rejects")
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejected_form_events")
     assert_same_rows(rejects.select("event_seq", "status"), refused)
 
 
+def test_a_log_that_has_grown_adds_only_its_new_orders(spark, tmp_path):
+    events = odd_tables(seed=3)["form_events"]
+    early = [action for action in events if action["event_seq"] < 2500]
+    for name, log in {"early": early, "whole": events}.items():
+        tables = write_tables(tmp_path / name, form_events=log)
+        added = sessions.replay_sessions_to_ledger(spark, tables, f"{tmp_path}/out")
+    assert_same_rows(added, enter_one_by_one(events)[0][len(enter_one_by_one(early)[0]) :])
+
+
+def test_following_a_folder_posts_what_has_arrived(spark, empty_dir, tmp_path):
+    events = odd_tables(seed=4)["form_events"]
+    write_rows(tmp_path / "events" / "today" / "all.parquet", schemas.FORM_EVENTS, events)
+    ledger = streams.follow_form_events(
+        spark, f"{tmp_path}/events", empty_dir, f"{tmp_path}/out", f"{tmp_path}/restart"
+    )
+    assert_same_rows(ledger.drop("batch_id"), enter_one_by_one(events)[0])
+
+
 def test_a_live_stream_continues_a_ledger_through_repeats_and_late_events(spark, tmp_path):
     def add(event_seq: int, department: str, fee_type: str) -> dict:
         return event(event_seq, "add_fee", department=department, fee_type=fee_type, quantity=1)
@@ -89,12 +106,12 @@ def test_a_live_stream_continues_a_ledger_through_repeats_and_late_events(spark,
         [event(70, "submit"), add(80, "Crossdock", "Transfer"), event(90, "submit")],
     ]
     tables = Tables(spark, write_tables(tmp_path / "in", ledger=[ledger_row(7, "WO-999999")]))
-    ledger = Ledger(spark, f"{tmp_path}/ledger").adopt(tables.ledger)
-    rejects = BatchTable(spark, f"{tmp_path}/rejects", schemas.SCREENED_EVENTS)
+    feed = order_feed(spark, str(tmp_path), "form_events")
+    ledger, rejects = feed.ledger.adopt(tables.ledger), feed.rejects
     (tmp_path / "inbox").mkdir()
-    events = read_feed(spark, f"{tmp_path}/inbox", schemas.FORM_EVENTS)
+    events = read_inbox(spark, f"{tmp_path}/inbox", schemas.FORM_EVENTS)
     running = stream_to_ledger(
-        events, tables.catalogs, ledger, rejects, f"{tmp_path}/checkpoint", "100 milliseconds"
+        events, tables.catalogs, feed, f"{tmp_path}/checkpoint", "100 milliseconds"
     )
     try:
         for number, delivery in enumerate(deliveries):

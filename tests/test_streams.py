@@ -21,8 +21,8 @@ from tests.statements import STATEMENTS
         (streams.stream_late_events, "late_events/batch_id=1"),
         (streams.stream_hourly_fee_activity, "hours/changes/batch_id=1"),
         (streams.stream_session_bursts, "bursts/changes/batch_id=1"),
-        (streams.stream_submissions_to_ledger, "rejects/batch_id=2"),
-        (streams.stream_reference_reuse, "references/changes/batch_id=0"),
+        (streams.stream_submissions_to_ledger, "rejected_submissions/batch_id=2"),
+        (streams.stream_reference_reuse, "warnings/batch_id=1"),
         (streams.stream_link_attachments, "links/changes/batch_id=1"),
     ],
     ids=lambda value: getattr(value, "__name__", "stop"),
