@@ -35,7 +35,7 @@ def ledger_values(cells: Column) -> list[Column]:
 def as_stored_in_cells() -> dict[str, Column]:
     """The text columns as a workbook gives them back, which cannot tell '' from null."""
     texts = [name for name in SHEET_HEADINGS if name not in ("ts", "quantity")]
-    return {name: or_empty(name) if name in OPTIONAL_TEXT else null_if_empty(name) for name in texts}
+    return {name: (or_empty if name in OPTIONAL_TEXT else null_if_empty)(name) for name in texts}
 
 
 def heading_markup(headings: Sequence[str]) -> str:

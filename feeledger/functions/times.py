@@ -7,8 +7,7 @@ moves the times that a zone skips in spring. Nothing here does.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How a time is written in a workbook, and the exact shape of such text.
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# How a time is written in a workbook: yyyy-MM-dd HH:mm:ss.
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 

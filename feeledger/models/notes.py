@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from feeledger.functions.fees import FEE_KEY
 from feeledger.models.inputs import hold_out_latest, numbered_fees
+from feeledger.operators.fee_patterns import fees_held
 from feeledger.operators.joins import lookup
-from feeledger.operators.register import fold_orders, order_rows
+from feeledger.operators.register import fold_orders
 from feeledger.sources.scratch import materialize
 
 # Added to a term's orders, so that a term seen once cannot outweigh one seen often.
@@ -16,7 +17,7 @@ TERM_DOUBT = 3
 # Typed notes separate remarks by punctuation, and dictated ones by spoken connectives.
 _REMARK_BREAK = r"[.,;:!?\n\r。、，]+|\b(?:and then|and also|after that)\b"
 
-# A theme counts as billed if this share of its orders hold one fee, this much more often than usual.
+# A theme is billed if this share of its orders hold one fee, this much more often than usual.
 BILLED_SHARE = 0.5
 BILLED_LIFT = 1.5
 
@@ -41,7 +42,7 @@ def fees_from_notes(ledger: DataFrame, fee_catalog: DataFrame) -> DataFrame:
 
 
 def learn_terms(orders: DataFrame, fees: DataFrame) -> DataFrame:
-    """A decision list: each term with the fee that its orders hold most, and that rule's strength."""
+    """A decision list: each term with the fee its orders hold most, and that rule's strength."""
     # One null fee per order counts the term's orders in the same pass.
     counts = (
         _with_terms(orders)
@@ -98,21 +99,7 @@ def notes_themes(ledger: DataFrame, min_orders: int = 5) -> DataFrame:
         F.min_by("work_order_id", "position").alias("example_order_id"),
     )
     themes = materialize(names.where(F.col("order_count") >= min_orders).join(reach, "theme_key"))
-
-    held = order_rows(ledger).select("work_order_id", "fee_type").dropna().distinct()
-    usual = held.groupBy("fee_type").agg(F.try_divide(F.count("*"), F.lit(orders.count())).alias("usual"))
-    together = (
-        mentions.join(themes, "theme_key", "left_semi")
-        .join(held, "work_order_id")
-        .groupBy("theme_key", "fee_type")
-        .count()
-    )
-    closest = (
-        lookup(lookup(together, themes, ["theme_key"]), usual, ["fee_type"])
-        .withColumn("share", F.expr("count / order_count"))
-        .groupBy("theme_key")
-        .agg(F.expr("max(struct(share - usual, fee_type, share, share / usual AS lift)) AS fee"))
-    )
+    closest = _closest_fees(ledger, orders.count(), mentions, themes)
     return themes.join(closest, "theme_key", "left").selectExpr(
         "theme",
         "order_count",
@@ -125,6 +112,25 @@ def notes_themes(ledger: DataFrame, min_orders: int = 5) -> DataFrame:
     )
 
 
+def _closest_fees(
+    ledger: DataFrame, all_orders: int, mentions: DataFrame, themes: DataFrame
+) -> DataFrame:
+    """For each theme, the ``fee`` whose share of its orders most exceeds that of all orders."""
+    held = fees_held(ledger).where("fee_type IS NOT NULL")
+    usual = held.groupBy("fee_type").agg(F.expr(f"try_divide(count(*), {all_orders}) AS usual"))
+    recurring = lookup(mentions, themes.select("theme_key", "order_count"), ["theme_key"])
+    shares = (
+        recurring.join(held, "work_order_id")
+        .groupBy("theme_key", "order_count", "fee_type")
+        .agg(F.expr("count(*) / order_count AS share"))
+    )
+    return (
+        lookup(shares, usual, ["fee_type"])
+        .groupBy("theme_key")
+        .agg(F.expr("max(struct(share - usual, fee_type, share, share / usual AS lift)) AS fee"))
+    )
+
+
 def _mentions(orders: DataFrame) -> DataFrame:
     """Each order's distinct themes, with the wording that it uses."""
     remarks = orders.withColumn("remark", F.explode(F.split(F.lower("notes"), _REMARK_BREAK)))

@@ -30,7 +30,7 @@ def segment_customers(ledger: DataFrame, catalogs: Catalogs, segments: int = 6)
     """Group the catalog's customers by the share of their lines that each catalog fee has."""
     fees = numbered_fees(catalogs.fees)
     mixes = materialize(_fee_mixes(ledger.join(catalogs.customers, "customer", "left_semi"), fees))
-    assigned = _assign(mixes.withColumn("features", array_to_vector("mix")), segments)
+    assigned = _assign(_with_features(mixes), segments)
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     means = materialize(assigned.groupBy("segment").agg(mean))
     squares = "zip_with(mix, mean, (own, usual) -> pow(own - usual, 2))"
@@ -47,7 +47,8 @@ def segment_customers(ledger: DataFrame, catalogs: Catalogs, segments: int = 6)
 
 
 def _fee_mixes(ledger: DataFrame, fees: DataFrame) -> DataFrame:
-    shares = f"transform(array_repeat(0, {fees.count()}), (_, fee) -> nvl(lines[fee], 0) / line_count)"
+    share = "(_, fee_no) -> nvl(lines[fee_no], 0) / line_count"
+    shares = f"transform(array_repeat(0, {fees.count()}), {share})"
     return (
         ledger.join(fees, FEE_KEY)
         .groupBy("customer", "fee_no")
@@ -61,13 +62,17 @@ def _fee_mixes(ledger: DataFrame, fees: DataFrame) -> DataFrame:
     )
 
 
+def _with_features(mixes: DataFrame) -> DataFrame:
+    return mixes.withColumn("features", array_to_vector("mix"))
+
+
 def _assign(mixes: DataFrame, segments: int) -> DataFrame:
     # Equal mixes become one weighted point, so that no two centres can start in the same place.
-    points = materialize(mixes.groupBy("mix").count()).withColumn("features", array_to_vector("mix"))
+    points = materialize(mixes.groupBy("mix").count())
     possible = min(segments, points.count())
     if possible < 2:
         return mixes.withColumn("segment", F.lit(0).cast("long"))
-    assigned = _best_model(points, possible).transform(mixes)
+    assigned = _best_model(_with_features(points), possible).transform(mixes)
     return assigned.withColumn("segment", F.col("prediction").cast("long"))
 
 

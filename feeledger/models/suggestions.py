@@ -1,18 +1,22 @@
-"""Suggesting the next fee for a basket, from how often fees and customers go together."""
+"""Suggesting the next fee for a basket, with naive Bayes on its fees and its customer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.fees import FEE_KEY
 from feeledger.models.inputs import hold_out_latest, numbered_fees
-from feeledger.operators.joins import lookup
 from feeledger.operators.register import fold_orders
 from feeledger.sources.scratch import materialize
 
-# A clue that has been seen this often is trusted half; a rarer one leans on plain popularity.
-PRIOR_ORDERS = 20
+# Clues are hashed into this many features, which bounds the model however many customers there are.
+FEATURES = 1 << 12
+SMOOTHING = 0.2
 
-_CLUES = "array_append(transform(basket, fee -> xxhash64(fee)), xxhash64('customer', customer))"
+_CLUES = "array_append(CAST(basket AS ARRAY<STRING>), concat_ws(' ', 'for', customer)) AS clues"
 
 
 def fee_suggestions(ledger: DataFrame, fee_catalog: DataFrame, top: int = 3) -> DataFrame:
@@ -27,45 +31,29 @@ def fee_suggestions(ledger: DataFrame, fee_catalog: DataFrame, top: int = 3) ->
     baskets = materialize(orders.selectExpr("*", "array_remove(fees, last_fee) AS basket"))
     earlier, latest = (part.where("size(fees) > 1") for part in hold_out_latest(baskets))
     asking = latest.select("work_order_id", "customer", "basket")
-    return suggest(asking, learn_completions(earlier, fees), top)
+    return suggest(fit_suggester(earlier, fees), asking, fees, top)
 
 
-def learn_completions(baskets: DataFrame, fees: DataFrame) -> DataFrame:
-    """For each clue and catalog fee, the ``evidence`` that the clue gives for adding that fee.
+def fit_suggester(baskets: DataFrame, fees: DataFrame) -> PipelineModel:
+    """Learn which ``last_fee`` completes a customer's ``basket``, both as ``numbered_fees``."""
+    examples = baskets.selectExpr("last_fee AS label", _CLUES)
+    # One example without clues per fee gives every fee a probability, at the place of its number.
+    every_fee = baskets.sparkSession.range(max(fees.count(), 1))
+    stages = [
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES),
+        NaiveBayes(smoothing=SMOOTHING),
+    ]
+    return Pipeline(stages=stages).fit(examples.union(every_fee.selectExpr("id", "array()")))
 
-    A clue is a fee in the basket or the customer. Each order teaches one completion, its last fee,
-    so learning is linear in the lines. Rows with a null clue hold each fee's popularity.
-    """
-    added = baskets.groupBy(F.col("last_fee").alias("fee_no")).count()
-    counted = fees.join(added, "fee_no", "left").selectExpr("*", "nvl(count, 0) + 1 AS weight")
-    share = F.col("weight") / counted.select(F.sum("weight")).scalar()
-    popularity = materialize(counted.select("fee_no", *FEE_KEY, share.alias("share")))
-    together = (
-        baskets.selectExpr(f"explode({_CLUES}) AS clue", "last_fee AS fee_no")
-        .groupBy("clue", "fee_no")
-        .count()
-    )
-    # The log of the smoothed lift, less a term that is the same for all fees and cannot rank them.
-    lifts = together.join(popularity, "fee_no").selectExpr(
-        "clue", "fee_no", *FEE_KEY, f"log1p(count / ({PRIOR_ORDERS} * share)) AS evidence"
-    )
-    priors = popularity.selectExpr("fee_no", *FEE_KEY, "ln(share) AS evidence")
-    return materialize(lifts.unionByName(priors, allowMissingColumns=True))
 
-
-def suggest(baskets: DataFrame, completions: DataFrame, top: int) -> DataFrame:
-    """The ``top`` absent fees with the most evidence for each order's ``customer`` and ``basket``."""
-    # Partitioning by order first keeps the many candidates of an order out of any shuffle.
-    clues = baskets.repartition("work_order_id").selectExpr(
-        "work_order_id", "basket", f"explode(array_append({_CLUES}, NULL)) AS clue"
-    )
-    best_first = Window.partitionBy("work_order_id").orderBy(F.desc("score"), "fee_no")
+def suggest(model: PipelineModel, baskets: DataFrame, fees: DataFrame, top: int) -> DataFrame:
+    """The ``top`` likeliest fees that are absent from each order's ``basket``."""
+    by_chance = "sort_array(transform(chances, (chance, fee_no) -> struct(-chance, fee_no))).fee_no"
+    best = f"slice(array_except({by_chance}, basket), 1, {top})"
     return (
-        lookup(clues, completions, ["clue"])
-        .where("NOT array_contains(basket, fee_no)")
-        .groupBy("work_order_id", "fee_no", *FEE_KEY)
-        .agg(F.round(F.sum("evidence"), 9).alias("score"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= top)
-        .selectExpr("work_order_id", "bigint(place) AS suggestion_rank", *FEE_KEY)
+        model.transform(baskets.selectExpr("work_order_id", "basket", _CLUES))
+        .withColumn("chances", vector_to_array("rawPrediction"))
+        .selectExpr("work_order_id", f"posexplode({best}) AS (place, fee_no)")
+        .join(fees, "fee_no")
+        .selectExpr("work_order_id", "place + 1L AS suggestion_rank", *FEE_KEY)
     )

@@ -68,7 +68,7 @@ def content_savings(index: DataFrame) -> DataFrame:
 
 
 def link_collisions(uploads: DataFrame) -> DataFrame:
-    """The links shared by different contents, and what a folder keeping only the last would lose."""
+    """The links shared by different contents, and what keeping only the last would lose."""
     index = materialize(upload_index(uploads).drop("file_name"))
     survivor = F.max_by(F.struct("upload_id", "sha256"), save_order())
     contested = (

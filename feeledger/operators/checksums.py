@@ -6,15 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns. Null flags are hashed too, because ``xxhash64`` skips nulls."""
+    values = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return F.expr(f"xxhash64({seed}, {values})")
+
+
 def rows_digest(columns: Sequence[str]) -> Column:
     """Aggregate: text that is equal for groups holding the same rows equally often.
 
-    It is the row count and the sums of two independent 64-bit row hashes, so its state has a fixed
-    size however large the group. Null flags are hashed too, because ``xxhash64`` skips nulls.
+    It is the row count and the sums of two independent row hashes, so its state has a fixed size
+    however large the group.
     """
-    values = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
-    sums = (f"sum(CAST(xxhash64({seed}, {values}) AS DECIMAL(28, 0)))" for seed in (1, 2))
-    return F.expr(f"concat_ws('_', count(*), {', '.join(sums)})")
+    sums = (F.sum(row_hash(columns, seed).cast("decimal(28,0)")) for seed in (1, 2))
+    return F.concat_ws("_", F.count("*"), *sums)
 
 
 def checksum(rows: DataFrame) -> str:

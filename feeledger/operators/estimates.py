@@ -1,4 +1,4 @@
-"""Estimates from summaries of a fixed size, for questions whose exact answer needs a large shuffle."""
+"""Estimates from summaries of a fixed size, where the exact answer needs a large shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def quantity_percentiles(ledger: DataFrame) -> DataFrame:
     estimates = lines.groupBy(*FEE_KEY).agg(
         F.count("*").alias("line_count"), levels.alias("levels")
     )
-    # The summary holds doubles, which round huge quantities. Look up one that was recorded.
+    # The summary holds doubles, which blur huge quantities. Look up one that was recorded.
     recorded = (
         lines.where(F.col("quantity") >= _LARGEST_EXACT_DOUBLE)
         .groupBy(*FEE_KEY, F.col("quantity").cast("double").alias("rounded"))

@@ -133,7 +133,7 @@ def frequent_fee_bundles(
         .where("size(items) > 1")
         .select("items")
     )
-    # The miner takes a share and rounds it up to a count; half an order less is safe from that.
+    # The miner takes the ceiling of a share; half an order less keeps float error out of it.
     miner = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed))
     return (
         miner.fit(baskets)

@@ -18,7 +18,7 @@ def order_rows(ledger: DataFrame) -> DataFrame:
 
 
 def fold_orders(ledger: DataFrame, header: Sequence[str], *measures: Column) -> DataFrame:
-    """One row per order: its ID, ``position``, the ``header`` columns and aggregates of its rows."""
+    """One row per order: its ID, ``position``, ``header`` columns and aggregates of its rows."""
     first_row = F.min_by(F.struct(F.col("ledger_seq").alias("position"), *header), "ledger_seq")
     folded = order_rows(ledger).groupBy("work_order_id").agg(first_row.alias("first"), *measures)
     return folded.select("work_order_id", "first.*", *folded.columns[2:])

@@ -49,7 +49,8 @@ class Cuts:
             positions.sample(min(1.0, slices * SAMPLED_ROWS_PER_SLICE / size), seed=0)
             .selectExpr(f"sort_array(collect_list({_POSITION})) AS drawn")
             .selectExpr(f"explode(transform(sequence(1, {slices - 1}), {evenly_spaced})) AS cut")
-            .select(F.to_json("cut", _EXACT_JSON).alias("json"), F.xxhash64("cut.group").alias("hash"))
+            .select(F.to_json("cut", _EXACT_JSON), F.xxhash64("cut.group"))
+            .toDF("json", "hash")
             .collect()
         )
         kind = ArrayType(positions.schema[_POSITION].dataType)

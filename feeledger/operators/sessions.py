@@ -236,4 +236,4 @@ def _default_header(first_customer: str | None) -> dict[str, str | None]:
 
 def _with_default_header(headers: DataFrame, first_customer: str | None) -> DataFrame:
     defaults = _default_header(first_customer).items()
-    return headers.withColumns({field: F.coalesce(field, F.lit(value)) for field, value in defaults})
+    return headers.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults})

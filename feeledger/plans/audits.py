@@ -56,5 +56,5 @@ def quantity_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_companion_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find likely unbilled work: orders lacking a fee that nearly always goes with one they have."""
+    """Find likely unbilled work: orders that lack the usual companion of a fee they have."""
     return fee_patterns.missing_companion_fees(Tables(spark, tables_dir).ledger)

@@ -92,7 +92,8 @@ QUALIFY row_number() OVER (
 ORDER_GROUPS = f"""
 WITH RECURSIVE {WORK_ORDERS},
 ties AS (
-    SELECT ledger_seq AS one, min(ledger_seq) OVER (PARTITION BY customer, reference_number) AS other
+    SELECT ledger_seq AS one,
+           min(ledger_seq) OVER (PARTITION BY customer, reference_number) AS other
     FROM work_orders WHERE customer IS NOT NULL AND reference_number <> ''
     UNION
     SELECT ledger_seq, min(ledger_seq) OVER (PARTITION BY customer, file_link)

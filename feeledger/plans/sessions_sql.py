@@ -118,7 +118,8 @@ WITH {SESSIONS},
 successions AS (
     SELECT *, lag(event_seq) OVER in_turn AS previous_seq,
            lag(customer) OVER in_turn AS previous_customer
-    FROM submits WHERE status = 'ok' WINDOW in_turn AS (PARTITION BY session_id ORDER BY event_seq)),
+    FROM submits WHERE status = 'ok'
+    WINDOW in_turn AS (PARTITION BY session_id ORDER BY event_seq)),
 fields AS (
     SELECT *, unnest(['reference_number', 'notes', 'file_link']) AS field_name,
            unnest([reference_number, notes, file_link]) AS field_value

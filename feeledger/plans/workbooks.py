@@ -13,7 +13,7 @@ from feeledger import schemas
 from feeledger.functions.cells import as_stored_in_cells
 from feeledger.functions.times import month_label
 from feeledger.operators import sheets
-from feeledger.operators.checksums import require_same_rows
+from feeledger.operators.checksums import require_same_rows, row_hash
 from feeledger.operators.numbering import sequence_ledger
 from feeledger.operators.orders import union_ledgers
 from feeledger.sources import workbooks
@@ -64,16 +64,17 @@ def workbook_monthly_archive(
     """
     out_dir = output_folder(spark, out_dir)
     period = F.coalesce(month_label(F.col("ts")), F.lit("undated"))
-    ledger = Tables(spark, tables_dir).ledger.withColumn("period", period)
-    placed = workbooks.place_rows(ledger, ["period"], rows_per_sheet)
+    values = row_hash(schemas.LEDGER_VALUES.names).alias("values")
+    ledger = Tables(spark, tables_dir).ledger.withColumns(as_stored_in_cells())
+    dated = ledger.select("*", period.alias("period"), values)
+    placed = workbooks.place_rows(dated, ["period"], rows_per_sheet)
     manifest = workbooks.write_workbooks(placed, out_dir, ["period"])
 
     files = workbooks.read_exported(spark, out_dir, manifest.select("period", "chunk", "path"))
-    columns = ["period", "chunk", "sheet_row", *schemas.LEDGER_VALUES.names]
-    opened = workbooks.read_sheets(files, keep_empty_rows=True)
-    archived = materialize(sheets.ledger_rows(opened).select(*columns))
-    expected = placed.withColumns(as_stored_in_cells()).select(*columns)
-    require_same_rows(archived, expected, f"the archive in {out_dir}")
+    rows = sheets.ledger_rows(workbooks.read_sheets(files, keep_empty_rows=True))
+    place = ["period", "chunk", "sheet_row"]
+    archived = materialize(rows.select(*place, *schemas.LEDGER_VALUES.names))
+    require_same_rows(archived.select(*place, values), placed.select(*place, "values"), out_dir)
     return archived
 
 
@@ -137,7 +138,7 @@ def workbook_copy_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workbook_intake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tell for every collected file whether it is a usable ledger, and the ID it would issue next."""
+    """Tell for every file whether it is a usable ledger, and the ID it would issue next."""
     return sheets.intake_report(workbooks.read_sheets(Tables(spark, tables_dir).workbook_files))
 
 
@@ -146,7 +147,7 @@ def workbook_union_by_heading(
 ) -> DataFrame:
     """Combine workbooks whose columns have drifted into one table, keeping the columns sites added.
 
-    Publishes ``out_dir/combined_rows`` with all cells as text, and returns how each heading is used.
+    Publishes ``out_dir/combined_rows`` with all cells as text. Returns how each heading is used.
     """
     out_dir = output_folder(spark, out_dir)
     opened = _opened(Tables(spark, tables_dir).workbook_files)

@@ -28,7 +28,7 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
 
 
 def spread(files: DataFrame, name: str) -> DataFrame:
-    """Deal files out by name over all tasks, however few bytes they are, since each is real work."""
+    """Deal files out by name over all tasks. Their few bytes would understate their work."""
     spark = files.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return files.repartition(max(tasks, spark.sparkContext.defaultParallelism), name)

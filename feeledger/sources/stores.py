@@ -41,7 +41,7 @@ def publish(
 
 
 def gathered(rows: DataFrame, column: str) -> DataFrame:
-    """Arrange rows for a partitioned write: one file for a small partition, many for a large one."""
+    """Arrange rows for a partitioned write: one file per small partition, many per large one."""
     return rows.hint("rebalance", column)
 
 

@@ -1,7 +1,7 @@
 """Ledger workbooks in bulk: one task per file, any number of files."""
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 from uuid import uuid4
 
@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 # A sheet has 1,048,576 rows, of which the first holds the headings.
 ROWS_PER_SHEET = 1_048_575
+FIRST_DATA_ROW = 2
 
 ID_HEADING = SHEET_HEADINGS["work_order_id"]
 
@@ -75,16 +76,12 @@ def read_sheets(files: DataFrame, keep_empty_rows: bool = False) -> DataFrame:
 def place_rows(
     ledger: DataFrame, by: Sequence[str], rows_per_sheet: int = ROWS_PER_SHEET
 ) -> DataFrame:
-    """Add the ``chunk``, ``file_name`` and ``sheet_row`` of each row, group by group."""
+    """Add the ``chunk`` of its group that each row falls in, and its ``sheet_row`` there."""
     numbered = scan(ledger, ["ledger_seq"], by=by).before(earlier=row_count()).rows
-    return (
-        numbered.selectExpr(
-            "*",
-            f"earlier DIV {rows_per_sheet} + 1 AS chunk",
-            f"earlier % {rows_per_sheet} + 2 AS sheet_row",
-        )
-        .withColumn("file_name", _file_name(by))
-        .drop("earlier")
+    return numbered.selectExpr(
+        "* EXCEPT (earlier)",
+        f"earlier DIV {rows_per_sheet} + 1 AS chunk",
+        f"earlier % {rows_per_sheet} + {FIRST_DATA_ROW} AS sheet_row",
     )
 
 
@@ -105,7 +102,7 @@ def write_workbooks(placed: DataFrame, out_dir: str, by: Sequence[str]) -> DataF
     spark = placed.sparkSession
     folder = f"{out_dir}/workbooks"
     folders.make_folder(spark, folder)
-    contents = placed.groupBy(*by, "chunk", "file_name").agg(
+    contents = placed.groupBy(*by, "chunk").agg(
         F.count("*").alias("row_count"),
         F.min("ledger_seq").alias("first_ledger_seq"),
         F.max("ledger_seq").alias("last_ledger_seq"),
@@ -113,9 +110,9 @@ def write_workbooks(placed: DataFrame, out_dir: str, by: Sequence[str]) -> DataF
     )
     with folders.own_folder(spark, out_dir) as drafts:
         folders.make_folder(spark, drafts)
-        _save_files(placed, arrow_uri(spark, drafts), arrow_uri(spark, folder))
-    path = F.concat(F.lit(f"{folder}/"), "file_name")
-    return publish(contents.withColumn("path", path).drop("file_name"), f"{out_dir}/manifest")
+        _save_files(_sheet_markup(placed, by), arrow_uri(spark, drafts), arrow_uri(spark, folder))
+    path = F.concat(F.lit(f"{folder}/"), _file_name(by))
+    return publish(contents.withColumn("path", path), f"{out_dir}/manifest")
 
 
 def export_workbooks(
@@ -125,34 +122,43 @@ def export_workbooks(
     return write_workbooks(place_rows(ledger, by, rows_per_sheet), out_dir, by)
 
 
-def _save_files(placed: DataFrame, drafts_uri: str, folder_uri: str) -> None:
+def _sheet_markup(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows as XML, each file's together and in order. A file's first row has its name."""
+    sheet_row = F.col("sheet_row")
+    return (
+        placed.repartition(*by, "chunk")
+        .sortWithinPartitions(*by, "chunk", "sheet_row")
+        .select(
+            F.when(sheet_row == FIRST_DATA_ROW, _file_name(by)).alias("file_name"),
+            row_markup(sheet_row).cast("binary").alias("markup"),
+        )
+    )
+
+
+def _save_files(markup: DataFrame, drafts_uri: str, folder_uri: str) -> None:
     headings = heading_markup(list(SHEET_HEADINGS.values())).encode()
 
-    def markup(rows: Iterator[tuple[str, bytes]]) -> Iterator[bytes]:
-        yield headings
-        while chunk := b"".join(row for _, row in islice(rows, _RECORDS_PER_BATCH)):
-            yield chunk
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        """The markup of runs of rows, each with the name of its file."""
+        current = None
+        for batch in batches:
+            names, rows = batch.to_pydict().values()
+            starts = [place for place, name in enumerate(names) if name or place == 0]
+            for start, end in pairwise([*starts, len(rows)]):
+                current = names[start] or current
+                yield current, b"".join(rows[start:end])
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, drafts = fs.FileSystem.from_uri(drafts_uri)
         _, folder = fs.FileSystem.from_uri(folder_uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for name, sheet in groupby(rows, itemgetter(0)):
+        for name, sheet in groupby(pieces(batches), itemgetter(0)):
             draft = f"{drafts}/{uuid4().hex}"
             with files.open_output_stream(draft) as stream:
-                stream.write(xlsx.write_workbook(markup(sheet)))
+                stream.write(xlsx.write_workbook(chain([headings], map(itemgetter(1), sheet))))
             files.move(draft, f"{folder}/{name}")
             yield pa.record_batch({"file_name": [name]})
 
-    (
-        placed.repartition("file_name")
-        .sortWithinPartitions("file_name", "sheet_row")
-        .select("file_name", row_markup(F.col("sheet_row")).cast("binary").alias("markup"))
-        .mapInArrow(save, "file_name string")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
+    markup.mapInArrow(save, "file_name string").write.format("noop").mode("append").save()
 
 
 def read_exported(spark: SparkSession, out_dir: str, manifest: DataFrame) -> DataFrame:

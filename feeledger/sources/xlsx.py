@@ -11,7 +11,6 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal
-from functools import reduce
 from itertools import chain
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -61,6 +60,8 @@ _FIXED_PARTS = {
 # Some spreadsheet programs refuse ZIP64, so it is used only for sheets that outgrow this size.
 _PLAIN_ZIP_BYTES = 256 << 20
 
+_CHUNK_BYTES = 16 << 10
+
 _ESCAPED_CHARACTERS = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
 
@@ -73,9 +74,9 @@ def read_first_sheet(content: bytes) -> dict[int, dict[int, str]]:
         (tab_id,) = (value for name, value in first_tab.items() if name.endswith("}id"))
         shared = []
         if "sharedStrings" in parts:
-            shared = [_string(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+            shared = [_string(item) for item in _items(archive, parts["sharedStrings"], "si")]
         rows, number = {}, 0
-        for row in _elements(archive, parts[tab_id], "row"):
+        for row in _items(archive, parts[tab_id], "row", within="*/{*}sheetData"):
             number = int(row.get("r", number + 1))
             if not 0 < number < 2**31:
                 raise ValueError(f"row number {number} is out of range")
@@ -112,24 +113,34 @@ def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """The elements with a tag, each freed after use so that a large part is never held whole."""
+def _items(archive: zipfile.ZipFile, part: str, tag: str, within: str = "*") -> Iterator[Element]:
+    """The items of a part's one long list, freed as they are used so that it is never held whole.
+
+    Taking finished items off the growing tree is several times faster than ``iterparse``, which
+    reports every nested element as well.
+    """
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if (items := document.find(within)) is not None:
+                yield from (item for item in items[:-1] if item.tag.rpartition("}")[2] == tag)
+                del items[:-1]
+    parser.close()
+    yield from document.iterfind(f"{within}/{{*}}{tag}")
 
 
 def _cells(row: Element, shared: list[str]) -> Iterator[tuple[int, str]]:
     namespace, column = row.tag.removesuffix("row"), 0
+    value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
     for cell in row.findall(f"{namespace}c"):
-        letters = cell.get("r", "").rstrip("0123456789")
-        column = reduce(lambda n, letter: n * 26 + ord(letter) - 64, letters, 0) or column + 1
-        kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-        if kind == "inlineStr":
-            text = "".join(map(_string, cell.findall(f"{namespace}is")))
-        elif not value:
+        column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+        kind = cell.get("t", "n")
+        if kind == "inlineStr" and (inline := cell.find(inline_tag)) is not None:
+            text = _string(inline)
+        elif not (value := cell.findtext(value_tag)):
             continue
         elif kind == "s":
             text = shared[int(value)]
@@ -139,11 +150,23 @@ def _cells(row: Element, shared: list[str]) -> Iterator[tuple[int, str]]:
             yield column, text
 
 
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
 def _string(item: Element) -> str:
     """The text of a string item: plain or in formatted runs, without phonetic hints."""
-    namespace = item.tag[:-2]
-    runs = [item, *item.findall(f"{namespace}r")]
-    return "".join(_unescape(run.findtext(f"{namespace}t", "")) for run in runs)
+    text = ""
+    for child in item:
+        kind = child.tag.rpartition("}")[2]
+        if kind == "t":
+            text += _unescape(child.text or "")
+        elif kind == "r":
+            text += _string(child)
+    return text
 
 
 def _unescape(text: str) -> str:

@@ -14,7 +14,7 @@ from feeledger.streaming.runner import read_inbox
 
 @dataclass(frozen=True)
 class Backlog:
-    """Stored rows, the order in which they are due, and the folder that a stream reads them from."""
+    """Stored rows, the order in which they are due, and the folder a stream reads them from."""
 
     rows: DataFrame
     order: Sequence[str]
@@ -25,7 +25,7 @@ class Backlog:
         return read_inbox(self.rows.sparkSession, self.inbox, self.rows.schema)
 
     def pending(self, deliveries: int) -> list[str]:
-        """The folders still to be delivered, in order. The first call divides the rows into them."""
+        """The folders still to be delivered, in order. The first call writes them."""
         spark = self.rows.sparkSession
         if not folders.exists(spark, f"{self.inbox}/_pending"):
             divided = split_in_order(self.rows, self.order, deliveries, "delivery")

@@ -33,7 +33,7 @@ def stream_late_events(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Sort valid events into ``applied`` and ``late``: overtaken by a later one of their session."""
+    """Sort valid events into ``applied`` and ``late``: overtaken within their session."""
     positions = UpsertTable(
         events.sparkSession, f"{checkpoint}/positions", schemas.SESSION_POSITIONS, ["session_id"]
     )

@@ -32,7 +32,7 @@ LATE = "late_event"
 
 
 class SessionBatch(NamedTuple):
-    """One micro-batch: its distinct events, the invalid and late ones, and the replay of the rest."""
+    """One micro-batch: its events, the invalid and late ones, and the replay of the rest."""
 
     batch_id: int
     events: DataFrame

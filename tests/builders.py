@@ -52,7 +52,7 @@ def write_rows(file: Path, schema: StructType, rows: list[dict]) -> None:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write a folder of all tables. Catalogs default to the lists above, other tables to no rows."""
+    """Write all tables. Catalogs default to the lists above, other tables to no rows."""
     catalogs = {
         "customer_catalog": [
             {"customer": code, "list_pos": place} for place, code in enumerate(CUSTOMERS, 3)

@@ -18,7 +18,9 @@ def spark() -> Iterator[SparkSession]:
         "feeledger tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny queries finish sooner without the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # This zone skips an hour in March, which must not move any wall-clock time.

@@ -10,7 +10,7 @@ from feeledger.sources import folders
 
 @contextmanager
 def stopped_before_commit(folder: str) -> Iterator[None]:
-    """Expect the block to fail, as the folder whose path ends like this is about to be committed."""
+    """Make the block fail as the folder whose path ends like this is about to be committed."""
     rename = folders.rename
 
     def rename_or_stop(spark, source: str, target: str) -> None:
@@ -18,6 +18,6 @@ def stopped_before_commit(folder: str) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         rename(spark, source, target)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(folders, "rename", rename_or_stop)
         yield

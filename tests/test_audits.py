@@ -51,7 +51,9 @@ def test_one_keystroke_within_exactly_a_day(spark, tmp_path):
         "long": (f"{long}1", 0),
         "long too": (f"{long}2", 0),
     }
-    orders = {name: [{"reference_number": text, "ts": at(when)}] for name, (text, when) in typed.items()}
+    orders = {
+        name: [{"reference_number": text, "ts": at(when)}] for name, (text, when) in typed.items()
+    }
     pairs = audits.mistyped_references(spark, ledger_of(tmp_path, orders))
     assert_same_rows(
         pairs.select("first_id", "second_id"),

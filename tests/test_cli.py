@@ -17,9 +17,10 @@ def test_every_job_is_listed_with_a_description(capsys):
 
 
 def test_a_job_stores_its_output_and_saves_its_result(spark, small_dir, tmp_path):
-    cli.main(["catalog_load", small_dir, "--out-dir", str(tmp_path), "--save", f"{tmp_path}/result"])
+    result = f"{tmp_path}/result"
+    cli.main(["catalog_load", small_dir, "--out-dir", str(tmp_path), "--save", result])
     assert (tmp_path / "pick_lists" / "run=1" / "list_name=customers").is_dir()
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), intake_sql.PICK_LISTS, small_dir)
+    assert_matches_sql(spark.read.parquet(result), intake_sql.PICK_LISTS, small_dir)
 
 
 def test_job_parameters_become_options():

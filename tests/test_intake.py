@@ -45,7 +45,8 @@ REJECTS = [(2, "missing_reference", 5), (3, "no_fees", 5)]
 
 
 def stored_rejects(spark, out_dir: str):
-    return spark.read.parquet(f"{out_dir}/rejected_submissions").select("submission_id", "status", "batch_id")
+    rejects = spark.read.parquet(f"{out_dir}/rejected_submissions")
+    return rejects.select("submission_id", "status", "batch_id")
 
 
 def test_batches_continue_the_ledger_and_are_posted_once(spark, tmp_path):
@@ -66,7 +67,9 @@ def test_batches_continue_the_ledger_and_are_posted_once(spark, tmp_path):
     assert_same_rows(stored_rejects(spark, out), REJECTS)
 
 
-@pytest.mark.parametrize("folder", ["ledger/batch_id=4", "ledger/batch_id=5", "submissions/batch_id=5"])
+@pytest.mark.parametrize(
+    "folder", ["ledger/batch_id=4", "ledger/batch_id=5", "rejected_submissions/batch_id=5"]
+)
 def test_a_run_that_stopped_is_completed_by_the_next(spark, tmp_path, folder):
     tables, out = write_tables(tmp_path / "in", ledger=HISTORY, **BATCH), f"{tmp_path}/out"
     with stopped_before_commit(folder):

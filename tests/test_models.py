@@ -16,7 +16,7 @@ from feeledger.plans.reports_sql import DAILY_WORKLOAD
 from feeledger.sources.stores import latest_run
 from feeledger.sources.tables import Tables
 from tests.builders import FEES, MORNING, ledger_row, write_tables
-from tests.compare import as_rows, assert_same_rows, query
+from tests.compare import assert_same_rows, query
 
 
 def read(tables_dir: str, table: str) -> list[dict]:
@@ -36,7 +36,8 @@ def split_orders(tables_dir: str, usable=lambda header: True) -> tuple[dict, dic
     orders = defaultdict(list)
     for row in sorted(read(tables_dir, "ledger"), key=lambda row: row["ledger_seq"]):
         orders[row["work_order_id"]].append(row)
-    used = [(order, rows) for order, rows in orders.items() if order is not None and usable(rows[0])]
+    orders.pop(None, None)
+    used = [(order, rows) for order, rows in orders.items() if usable(rows[0])]
     cut = len(used) - len(used) // 5
     return dict(used[:cut]), dict(used[cut:])
 
@@ -218,13 +219,13 @@ def test_every_order_gets_a_finite_score_and_its_rank(spark, tables_dir, tiny_sl
 
 
 def test_orders_that_break_a_customers_habits_rank_first(spark, tmp_path):
-    night_transfer = {"department": "Crossdock", "fee_type": "Transfer", "ts": MORNING.replace(hour=2)}
-    rows = [ledger_row(n, f"day-{n}", quantity=2 + n % 3) for n in range(200)]
-    rows += [ledger_row(n, f"night-{n}", customer="ZED300", **night_transfer) for n in range(200, 400)]
-    rows += [
+    night, transfer = MORNING.replace(hour=2), {"department": "Crossdock", "fee_type": "Transfer"}
+    rows = [
+        *(ledger_row(n, str(n), quantity=2 + n % 3) for n in range(200)),
+        *(ledger_row(n, str(n), customer="ZED300", ts=night, **transfer) for n in range(200, 400)),
         ledger_row(401, "quantity", quantity=900),
-        ledger_row(402, "fee", department="Crossdock", fee_type="Transfer"),
-        ledger_row(403, "timing", quantity=3, ts=night_transfer["ts"]),
+        ledger_row(402, "fee", **transfer),
+        ledger_row(403, "timing", quantity=3, ts=night),
     ]
     ranked = learning.unusual_order_scores(spark, write_tables(tmp_path, ledger=rows))
     assert_same_rows(
@@ -240,7 +241,9 @@ def test_themes_tell_billed_work_from_work_without_a_fee(spark, tmp_path):
     notes = [(wrapping[n % 3], "Wrap") for n in range(9)]
     notes += [(sweeping[n % 3], f"Fee {n % 4}") for n in range(12)]
     notes += [(None, f"Fee {n % 4}") for n in range(20)]
-    rows = [ledger_row(n, f"WO-{n}", notes=text, fee_type=fee) for n, (text, fee) in enumerate(notes)]
+    rows = [
+        ledger_row(n, f"WO-{n}", notes=text, fee_type=fee) for n, (text, fee) in enumerate(notes)
+    ]
     themes = learning.notes_themes(spark, write_tables(tmp_path, ledger=rows))
     assert_same_rows(
         themes.select("theme", "order_count", "example_order_id", "has_fee"),

@@ -58,10 +58,10 @@ def enter_one_by_one(events: list[dict]) -> tuple[list[tuple], list[tuple]]:
             form.basket.append(action)
         else:
             orders += 1
-            order = {"ts": action["event_ts"].replace(microsecond=0), "work_order_id": f"WO-{orders:06}"}
+            ts = action["event_ts"].replace(microsecond=0)
             for fee in sorted(form.basket, key=lambda fee: DEPARTMENTS.index(fee["department"])):
-                values = fee | vars(form) | order
-                rows.append((len(rows) + 1, *(values[name] for name in schemas.LEDGER_VALUES.names)))
+                values = fee | vars(form) | {"ts": ts, "work_order_id": f"WO-{orders:06}"}
+                rows.append((len(rows) + 1, *map(values.get, schemas.LEDGER_VALUES.names)))
             form.basket = []
     return rows, refused
 
@@ -99,10 +99,11 @@ def test_a_live_stream_continues_a_ledger_through_repeats_and_late_events(spark,
     def add(event_seq: int, department: str, fee_type: str) -> dict:
         return event(event_seq, "add_fee", department=department, fee_type=fee_type, quantity=1)
 
+    carton = add(20, "Shipping", "Carton")
     deliveries = [
-        [event(10, "set_header", notes="fragile"), add(20, "Shipping", "Carton"), event(30, "submit")],
+        [event(10, "set_header", notes="fragile"), carton, event(30, "submit")],
         [event(40, "set_header", reference_number="PO-1"), add(50, "Receiving", "Unload")],
-        [add(20, "Shipping", "Carton"), add(45, "Shipping", "Forklift"), event(60, "submit")],
+        [carton, add(45, "Shipping", "Forklift"), event(60, "submit")],
         [event(70, "submit"), add(80, "Crossdock", "Transfer"), event(90, "submit")],
     ]
     tables = Tables(spark, write_tables(tmp_path / "in", ledger=[ledger_row(7, "WO-999999")]))

@@ -21,7 +21,8 @@ PAIR = record(key=LONG, value=LONG)
 
 
 def pairs(spark, *rows: tuple[int, int]):
-    return spark.sql(f"SELECT bigint(col1) key, bigint(col2) value FROM VALUES {str(list(rows))[1:-1]}")
+    values = ", ".join(f"({key}L, {value}L)" for key, value in rows)
+    return spark.sql(f"VALUES {values} AS pairs(key, value)")
 
 
 def failing(spark):

@@ -45,7 +45,13 @@ def test_a_late_event_joins_two_bursts(spark, tmp_path):
     early = [event(0, "submit"), event(3600, "undo"), event(5401, "submit")]
     late = [event(1800, None), early[0]]
     bursts = after_late_input(
-        spark, tmp_path, streams.stream_session_bursts, "inbox", schemas.FORM_EVENTS, late, form_events=early
+        spark,
+        tmp_path,
+        streams.stream_session_bursts,
+        "inbox",
+        schemas.FORM_EVENTS,
+        late,
+        form_events=early,
     )
     assert_same_rows(bursts, [(1, at(0), at(3600), 3, 1), (1, at(5401), at(5401), 1, 1)])
 
@@ -97,5 +103,10 @@ def test_only_a_newer_workbook_replaces_a_sites_rows(spark, tmp_path):
     )
     assert_same_rows(
         sites.select("source_file", "row_count", "last_work_order_id"),
-        [("1/5.xlsx", 2, "b"), ("2/6.xlsx", 0, None), ("3/5.xlsx", 1, "same"), ("4/1.xlsx", 1, "new")],
+        [
+            ("1/5.xlsx", 2, "b"),
+            ("2/6.xlsx", 0, None),
+            ("3/5.xlsx", 1, "same"),
+            ("4/1.xlsx", 1, "new"),
+        ],
     )

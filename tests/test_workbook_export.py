@@ -66,7 +66,7 @@ def test_a_rerun_replaces_its_files_and_leaves_others(spark, tmp_path):
     [file] = manifest.collect()
     assert (file.department, file.customer) == ("Shipping", "ACE100")
     assert read_grid(Path(file.path).read_bytes()) == grid_of(rows)
-    assert {path.name for path in (out / "workbooks").iterdir()} == {"mine.txt", Path(file.path).name}
+    assert set((out / "workbooks").iterdir()) == {out / "workbooks" / "mine.txt", Path(file.path)}
     assert {path.name for path in out.iterdir()} == {"workbooks", "manifest"}
 
 

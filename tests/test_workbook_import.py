@@ -144,7 +144,9 @@ def test_intake_report(spark, tables_dir):
 def test_migration_appends_the_newest_copies_once(spark, tables_dir, tmp_path):
     newest = sorted((copies[-1] for copies in copies_by_site(tables_dir)), key=lambda b: b.name)
     rows = [(book.name, at, *row.values()) for book in newest for at, row in book.rows.items()]
-    [(old_rows, last)] = query(tables_dir, "SELECT count(*), coalesce(max(ledger_seq), 0) FROM ledger")
+    [(old_rows, last)] = query(
+        tables_dir, "SELECT count(*), coalesce(max(ledger_seq), 0) FROM ledger"
+    )
     expected = [(ledger_seq, *row) for ledger_seq, row in enumerate(rows, start=last + 1)]
     for _ in range(2):
         assert_same_rows(workbooks.workbook_migration(spark, tables_dir, str(tmp_path)), expected)
@@ -196,11 +198,12 @@ def test_union_by_heading_keeps_every_cell(spark, tables_dir, tmp_path):
     books = books_in(tables_dir)
     rows = {(book.name, at): cells for book in books for at, cells in book.cells.items()}
     files = Counter(heading for book in books for heading in book.headings)
+    standard = SHEET_HEADINGS.values()
     filled = Counter(heading for cells in rows.values() for heading in cells)
     assert_same_rows(
         workbooks.workbook_union_by_heading(spark, tables_dir, str(tmp_path)),
         [
-            (title, title in SHEET_HEADINGS.values(), count, filled[title], len(rows) - filled[title])
+            (title, title in standard, count, filled[title], len(rows) - filled[title])
             for title, count in files.items()
         ],
     )
