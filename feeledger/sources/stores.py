@@ -61,8 +61,9 @@ def latest_run(spark: SparkSession, path: str) -> str:
 
 def _partition_values(spark: SparkSession, path: str, column: str, holding: str = "") -> list[int]:
     pattern = f"{column}=*/{holding}" if holding else f"{column}=*"
-    found = (match.removesuffix(f"/{holding}") for match in folders.matching(spark, path, pattern))
-    return sorted(int(folder.rpartition("=")[2]) for folder in found)
+    found = folders.matching(spark, path, pattern)
+    names = (match.split("/")[-2 if holding else -1] for match in found)
+    return sorted(int(name.removeprefix(f"{column}=")) for name in names)
 
 
 class BatchTable:

@@ -11,22 +11,28 @@ from feeledger.session import build_session
 from tests.builders import settings, write_tables
 from tests.odd_tables import odd_tables
 
+# Thousands of tiny queries finish sooner on a JVM that is tuned to start fast.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
+TEST_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+    # This zone skips an hour in March, which must not move any wall-clock time.
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "feeledger tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
-            # Thousands of tiny queries finish sooner without the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # This zone skips an hour in March, which must not move any wall-clock time.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        },
-    )
+    session = build_session("feeledger tests", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
