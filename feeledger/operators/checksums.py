@@ -25,9 +25,3 @@ def rows_digest(columns: Sequence[str]) -> Column:
 def checksum(rows: DataFrame) -> str:
     """The digest of a whole table, whatever the order of its rows and columns."""
     return rows.agg(rows_digest(sorted(rows.columns))).first()[0]
-
-
-def require_same_rows(written: DataFrame, source: DataFrame, what: str) -> None:
-    """Raise unless both tables hold the same rows. Costs a scan of each and no shuffle of rows."""
-    if checksum(written) != checksum(source):
-        raise ValueError(f"{what} does not match its source")

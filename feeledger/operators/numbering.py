@@ -38,15 +38,14 @@ def last_work_order_id(ledger: DataFrame) -> DataFrame:
     )
 
 
-def ledger_position(ledger: DataFrame, after: LedgerPosition = EMPTY_LEDGER) -> LedgerPosition:
+def ledger_position(ledger: DataFrame) -> LedgerPosition:
     """Where numbering continues: from the last row, which need not hold the highest ID.
 
-    ``after`` is the position of any rows that were read earlier and are left out of ``ledger``.
     An unreadable last ID raises, since starting again at 1 would issue IDs twice.
     """
     last = last_work_order_id(ledger).withColumn("last_number", parse_id("last_id")).first()
-    if last.row_count == 0 or (after is not EMPTY_LEDGER and last.last_seq < after.last_seq):
-        return after
+    if last.row_count == 0:
+        return EMPTY_LEDGER
     if last.last_number is None:
         raise UnnumberedLedgerError(
             f"the last ledger row ({last.last_seq}) has the ID {last.last_id!r}, without a number"

@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-MIN_SLICE_ROWS_SETTING = "spark.feeledger.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+from feeledger.session import task_count
+
+# Up to this many rows, one task per group is faster than sampling cuts and passing carries.
+UNSLICED_ROWS_SETTING = "spark.feeledger.maxUnslicedRows"
+DEFAULT_UNSLICED_ROWS = 100_000
 
 # Several slices per task even out the collisions of hashing slices to tasks.
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
 # Bounds the sample, the list of cuts and the carries.
 MAX_SLICES = 32_768
 SAMPLED_ROWS_PER_SLICE = 32
@@ -237,9 +240,9 @@ def split_in_order(rows: DataFrame, order: Sequence[str], parts: int, name: str)
 
 def _slice_count(rows: DataFrame, size: int) -> int:
     settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return min(tasks * SLICES_PER_TASK, MAX_SLICES, size // smallest)
+    if size <= int(settings.get(UNSLICED_ROWS_SETTING, str(DEFAULT_UNSLICED_ROWS))):
+        return 1
+    return min(task_count(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES, size)
 
 
 def _group(keys: Sequence[str]) -> str:

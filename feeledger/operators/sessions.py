@@ -195,16 +195,17 @@ def condense(replayed: DataFrame, first_customer: str | None) -> DataFrame:
     last ``event_seq``, and its ``order_count`` so far, which ``replayed`` carries in from the
     previous condensed state.
     """
-    latest = [
-        F.expr(f"max_by({field}, if({IS_EDIT} AND {field} IS NOT NULL, event_seq, NULL)) {field}")
+    latest = (
+        F.expr(f"max_by({field}, nvl2({field}, event_seq, NULL)) AS {field}")
         for field in HEADER_FIELDS
-    ]
-    headers = replayed.groupBy("session_id").agg(
+    )
+    progress = replayed.groupBy("session_id").agg(
         F.max("event_seq").alias("event_seq"),
         F.lit("set_header").alias("action"),
         F.expr(f"count_if(status = '{OK}') + coalesce(sum(order_count), 0) AS order_count"),
-        *latest,
     )
+    edited = replayed.where(IS_EDIT).groupBy("session_id").agg(*latest)
+    headers = progress.join(edited, "session_id", "left")
     lines = open_lines(replayed).select("session_id", "event_seq", "action", *LINE_FIELDS)
     return _with_default_header(headers, first_customer).unionByName(
         lines, allowMissingColumns=True

@@ -1,7 +1,5 @@
 """Keeping the stored ledger and the tables derived from it."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,9 @@ from feeledger import schemas
 from feeledger.functions.fees import total_quantity
 from feeledger.functions.times import month_start
 from feeledger.operators import reports
-from feeledger.operators.checksums import require_same_rows
 from feeledger.sources.ledger import Ledger
 from feeledger.sources.scratch import materialize, scratch_scope
-from feeledger.sources.stores import UpsertTable, gathered, output_folder, publish
+from feeledger.sources.stores import UpsertTable, output_folder, publish_copy
 from feeledger.sources.tables import Tables
 
 
@@ -63,12 +60,11 @@ def ledger_compaction(
     """Rewrite a ledger of many small batches by month, so that billing reads one month only.
 
     The copy in ``out_dir/monthly_ledger`` becomes visible only if its rows match the source, which
-    is never changed. Returns what each month holds.
+    is never changed. An unchanged ledger is not copied again. Returns what each month holds.
     """
     dated = Tables(spark, tables_dir).ledger.withColumn("month_start", month_start(F.col("ts")))
     path = f"{output_folder(spark, out_dir)}/monthly_ledger"
-    matches_source = partial(require_same_rows, source=dated, what=path)
-    monthly = publish(gathered(dated, "month_start"), path, ["month_start"], matches_source)
+    monthly = publish_copy(dated, path, "month_start")
     return monthly.groupBy("month_start").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("batch_id").alias("batch_count"),

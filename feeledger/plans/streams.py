@@ -81,7 +81,10 @@ def stream_basket_state(
 def stream_session_snapshot(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep each session's current header, number of orders and open basket up to date."""
+    """Keep each session's current header, number of orders and open basket up to date.
+
+    The sessions that a micro-batch changes are upserted into ``out_dir/checkpoint/sessions``.
+    """
     tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
     catalogs = tables.catalogs
 

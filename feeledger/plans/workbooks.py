@@ -13,7 +13,7 @@ from feeledger import schemas
 from feeledger.functions.cells import as_stored_in_cells
 from feeledger.functions.times import month_label
 from feeledger.operators import sheets
-from feeledger.operators.checksums import require_same_rows, row_hash
+from feeledger.operators.checksums import checksum, row_hash
 from feeledger.operators.numbering import sequence_ledger
 from feeledger.operators.orders import union_ledgers
 from feeledger.sources import workbooks
@@ -74,7 +74,8 @@ def workbook_monthly_archive(
     rows = sheets.ledger_rows(workbooks.read_sheets(files, keep_empty_rows=True))
     place = ["period", "chunk", "sheet_row"]
     archived = materialize(rows.select(*place, *schemas.LEDGER_VALUES.names))
-    require_same_rows(archived.select(*place, values), placed.select(*place, "values"), out_dir)
+    if checksum(archived.select(*place, values)) != checksum(placed.select(*place, "values")):
+        raise ValueError(f"the archive in {out_dir} does not match the ledger")
     return archived
 
 

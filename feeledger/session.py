@@ -1,9 +1,12 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session, and reading and changing its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs the next operator a shuffle.
@@ -28,3 +31,35 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for work that adaptive execution cannot merge, such as stream state.
+
+    This is the number of shuffle partitions, unless one machine has left it at Spark's default of
+    200. Then it is the number of cores.
+    """
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

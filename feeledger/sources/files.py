@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from feeledger.session import task_count
 from feeledger.sources import folders
 
 # Hadoop's names for file systems that Arrow knows under another.
@@ -29,9 +30,7 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
 
 def spread(files: DataFrame, name: str) -> DataFrame:
     """Deal files out by name over all tasks. Their few bytes would understate their work."""
-    spark = files.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(max(tasks, spark.sparkContext.defaultParallelism), name)
+    return files.repartition(task_count(files.sparkSession), name)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

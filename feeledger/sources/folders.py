@@ -32,7 +32,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern."""
     files, location = _locate(spark, f"{folder}/{pattern}")
-    return [status.getPath().toString() for status in files.globStatus(location) or ()]
+    found = files.globStatus(location)
+    if not found:
+        return []
+    # The paths are joined in the JVM, since fetching them one by one takes three calls each.
+    jvm, count = spark._jvm, len(found)
+    paths = spark.sparkContext._gateway.new_array(jvm.Object, count)
+    jvm.System.arraycopy(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found), 0, paths, 0, count)
+    return jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0\0").split("\0\0")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

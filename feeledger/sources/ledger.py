@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,16 @@ from feeledger.sources import folders
 from feeledger.sources.scratch import scratch_scope
 from feeledger.sources.stores import BatchTable
 
+# How far back to look for the last row before reading the whole ledger, if batches are empty.
+_RECENT_BATCHES = 1_000
+
 
 class Ledger(BatchTable):
     """The ledger at ``path``. It has one writer at a time, who issues all work order IDs."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_LEDGER)
-        self._scanned: set[int] = set()
-        self._position = EMPTY_LEDGER
+        self._positions: dict[tuple[int, ...], LedgerPosition] = {(): EMPTY_LEDGER}
 
     def create(self) -> "Ledger":
         """Create the ledger with its columns and no rows. An existing one is left alone."""
@@ -42,25 +45,33 @@ class Ledger(BatchTable):
         done = f"{self.path}/_adopted"
         if folders.exists(self.spark, done):
             return self
-        if self.batch_ids(_input_marker("*", "*")):
+        if self._posted_batches():
             raise ValueError(f"{self.path} has issued IDs of its own, so no history can precede it")
         position = ledger_position(history)
         was_empty = not self.batch_ids()
         self.create().append_batches(history)
         folders.make_marker(self.spark, done)
         if was_empty:
-            self._scanned, self._position = set(self.batch_ids()), position
+            self._positions[tuple(self.batch_ids())] = position
         return self
 
     def position(self, before: int) -> LedgerPosition:
-        """Where numbering stood before a batch. What the last call read is not read again."""
-        earlier = {batch for batch in self.batch_ids() if batch < before}
-        if not self._scanned <= earlier:
-            self._scanned, self._position = set(), EMPTY_LEDGER
-        if unseen := sorted(earlier - self._scanned):
-            self._position = ledger_position(self.read(unseen), after=self._position)
-            self._scanned = earlier
-        return self._position
+        """Where numbering stood before a batch.
+
+        In adopted history the last row can be in any batch. A posted batch continues everything
+        before it, so once one with rows ends the ledger, the rest need not be read.
+        """
+        earlier = [batch for batch in self.batch_ids() if batch < before]
+        posted = self._posted_batches()
+        latest = list(takewhile(lambda batch: batch in posted, reversed(earlier)))
+        for batches in (latest[:1], latest[1:_RECENT_BATCHES], earlier):
+            position = self._positions.get(tuple(batches)) or ledger_position(self.read(batches))
+            if position is not EMPTY_LEDGER:
+                return position
+        return EMPTY_LEDGER
+
+    def _posted_batches(self) -> set[int]:
+        return set(self.batch_ids(_input_marker("*", "*")))
 
 
 @dataclass(frozen=True)

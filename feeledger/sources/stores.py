@@ -5,13 +5,14 @@ by one rename, so readers see all of it or none. Like a streaming checkpoint, th
 system with atomic rename and one writer per table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feeledger.operators.checksums import checksum
 from feeledger.schemas import LONG, record
 from feeledger.sources import folders
 from feeledger.sources.scratch import scratch_folder
@@ -22,24 +23,30 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_folder(spark)
 
 
-def publish(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    check: Callable[[DataFrame], None] | None = None,
-) -> DataFrame:
-    """Store a complete result as the next ``run=N`` folder of ``path``, and read it back.
-
-    ``check`` is given the written rows before they become visible, and may raise to refuse them.
-    """
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store a complete result as the next ``run=N`` folder of ``path``, and read it back."""
     spark = rows.sparkSession
     with next_run(spark, path) as draft:
         rows.write.partitionBy(*partition_by).parquet(draft)
-        if check:
-            check(spark.read.schema(rows.schema).parquet(draft))
     return spark.read.schema(rows.schema).parquet(latest_run(spark, path))
 
 
+def publish_copy(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Like ``publish``, for a large table that is only rearranged.
+
+    The copy becomes visible only if it matches the rows, and none is made if the latest run does.
+    """
+    spark, expected = rows.sparkSession, checksum(rows)
+    read = spark.read.schema(rows.schema).parquet
+    has_run = bool(_partition_values(spark, path, "run"))
+    if not has_run or checksum(read(latest_run(spark, path))) != expected:
+        with next_run(spark, path) as draft:
+            gathered(rows, partition_by).write.partitionBy(partition_by).parquet(draft)
+            if checksum(read(draft)) != expected:
+                raise ValueError(f"{path} does not match its source")
+    return read(latest_run(spark, path))
+
+
 def gathered(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows for a partitioned write: one file per small partition, many per large one."""
     return rows.hint("rebalance", column)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feeledger.session import SHUFFLE_PARTITIONS, changed_settings, task_count
 from feeledger.sources.scratch import materialize, scratch_scope
 
 
@@ -45,13 +46,10 @@ def start_batches(
             handle(materialize(batch, spark), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(run)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    # The first start fixes the number of state stores for as long as the checkpoint is used.
+    with changed_settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark))}):
+        return writer.trigger(**trigger).foreachBatch(run).start()
 
 
 def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:

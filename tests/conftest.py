@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from feeledger.operators.scans import MIN_SLICE_ROWS_SETTING
-from feeledger.session import build_session
-from tests.builders import settings, write_tables
+from feeledger.operators.scans import UNSLICED_ROWS_SETTING
+from feeledger.session import build_session, changed_settings
+from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
 # Thousands of tiny queries finish sooner on a JVM that is tuned to start fast.
@@ -41,7 +41,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make scans cut even a handful of rows into slices, as they cut large tables."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
+    with changed_settings(spark, {UNSLICED_ROWS_SETTING: "0"}):
         yield
 
 

@@ -88,6 +88,18 @@ def test_nothing_is_written_after_an_unnumbered_last_row(spark, tmp_path, job, l
     assert not (tmp_path / "out").exists()
 
 
+def test_numbering_looks_past_batches_without_orders(spark, tmp_path):
+    for number, fee_lines in enumerate([[], [line(1)], [], [line(3)]]):
+        tables = write_tables(
+            tmp_path / str(number),
+            ledger=HISTORY,
+            submissions=[submission(number)],
+            fee_lines=fee_lines,
+        )
+        added = intake.submit_work_orders(spark, tables, f"{tmp_path}/out")
+    assert_same_rows(added.select("ledger_seq", "work_order_id"), [(4, "WO-000043")])
+
+
 def test_only_the_first_failure_is_reported(spark, tmp_path):
     bad_lines = [{"quantity": 0}, {"fee_type": "Unload"}]
     cases = {

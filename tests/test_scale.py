@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from feeledger.operators import orders
 from feeledger.operators.joins import lookup
-from feeledger.operators.scans import MIN_SLICE_ROWS_SETTING
+from feeledger.operators.scans import UNSLICED_ROWS_SETTING
 from feeledger.plans import audits, intake, intake_sql, sessions, steps
-from tests.builders import settings
+from feeledger.session import changed_settings
 from tests.compare import assert_matches_sql
 
 ROWS = 90_000
@@ -23,7 +23,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    MIN_SLICE_ROWS_SETTING: "1000",
+    UNSLICED_ROWS_SETTING: "1000",
 }
 
 
@@ -54,7 +54,7 @@ def plan_of(capsys):
 
 def test_a_huge_order_is_numbered_and_joined_by_many_tasks(spark, hot_lines):
     headers = hot_lines.groupBy("submission_id").count()
-    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+    with changed_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
         expanded = orders.expand_lines(headers, hot_lines)
         assert busiest_task_share(expanded) < 0.1
         numbers = expanded.where("submission_id = 0").toArrow()["line_no"].to_pylist()
@@ -63,7 +63,7 @@ def test_a_huge_order_is_numbered_and_joined_by_many_tasks(spark, hot_lines):
 
 def test_a_lookup_splits_a_hot_key(spark, hot_lines):
     totals = hot_lines.groupBy("submission_id").count()
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         assert busiest_task_share(lookup(hot_lines, totals, ["submission_id"])) < 0.1
 
 

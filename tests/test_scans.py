@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feeledger.operators import scans
-from tests.builders import settings
 from tests.compare import assert_same_rows
 
 ROWS = st.lists(
@@ -52,14 +51,13 @@ def test_cuts_from_other_rows_change_nothing(spark, tiny_slices):
     assert_same_rows(counted.rows, [(n, n % 3, place // 3) for place, n in enumerate(kept)])
 
 
-def test_a_hot_group_with_tied_times_is_spread_evenly(spark):
-    rows = spark.range(90_000).selectExpr(
+def test_a_hot_group_with_tied_times_is_spread_evenly(spark, tiny_slices):
+    rows = spark.range(96_000).selectExpr(
         "id", "if(id % 3 = 0, -1, id DIV 5) AS key", "TIMESTAMP_NTZ '2024-03-10 02:30:00.000001' ts"
     )
-    with settings(spark, {scans.MIN_SLICE_ROWS_SETTING: "3000"}):
-        sliced = scans.scan(rows, ["ts", "id"], ["key"]).sliced
+    sliced = scans.scan(rows, ["ts", "id"], ["key"]).sliced
     sizes = [row["count"] for row in sliced.groupBy(sliced.columns[-1]).count().collect()]
-    assert len(sizes) == 30 and max(sizes) < 2 * 3000
+    assert len(sizes) == 64 and max(sizes) < 2 * 1500
 
 
 def test_parts_follow_the_order_and_keep_copies_together(spark):

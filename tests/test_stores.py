@@ -9,10 +9,10 @@ from feeledger import schemas
 from feeledger.operators.checksums import checksum
 from feeledger.plans import storage, storage_sql
 from feeledger.schemas import LONG, record
-from feeledger.sources import folders
+from feeledger.sources import folders, stores
 from feeledger.sources.ledger import Ledger
 from feeledger.sources.scratch import materialize, scratch_root, scratch_scope
-from feeledger.sources.stores import BatchTable, GroupUpsertTable, UpsertTable, latest_run, publish
+from feeledger.sources.stores import BatchTable, GroupUpsertTable, UpsertTable, latest_run
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_tables import odd_tables
@@ -56,16 +56,14 @@ def test_a_failed_append_leaves_nothing_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(table.read(), [(1, 1, 1)])
 
 
-def test_a_refused_result_is_never_visible(spark, tmp_path):
-    def refuse(_):
-        raise ValueError("mismatch")
-
-    publish(pairs(spark, (1, 1)), str(tmp_path))
-    with pytest.raises(ValueError, match="mismatch"):
-        publish(pairs(spark, (2, 2)), str(tmp_path), check=refuse)
+def test_a_copy_is_published_only_if_it_is_new_and_matches(spark, tmp_path, monkeypatch):
+    for _ in range(2):
+        stores.publish_copy(pairs(spark, (1, 1)), str(tmp_path), "value")
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="does not match"):
+        patch.setattr(stores, "gathered", lambda rows, _: rows.limit(1))
+        stores.publish_copy(pairs(spark, (2, 2), (2, 2)), str(tmp_path), "value")
     assert [path.name for path in tmp_path.iterdir()] == ["run=1"]
-    publish(pairs(spark, (3, 3)), str(tmp_path))
-    assert_same_rows(spark.read.parquet(latest_run(spark, str(tmp_path))), [(3, 3)])
+    assert_same_rows(stores.publish_copy(pairs(spark, (3, 4)), str(tmp_path), "value"), [(3, 4)])
 
 
 def test_a_second_writer_of_a_batch_is_refused(spark, tmp_path):
