@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -76,6 +77,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("feeledger").setLevel(logging.INFO)
     job, save = options.pop("job"), options.pop("save")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     result = job(build_session(f"feeledger {job.__name__}", settings), **options)

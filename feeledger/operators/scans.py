@@ -74,7 +74,9 @@ class Cuts:
         for level in self.levels:
             turn = F.when(is_passed(F.get(level, node)), 1).otherwise(0)
             rows = rows.withColumn(name, node * 2 + turn)
-        return rows
+        # The optimizer traces join keys back through projections, which here doubles the
+        # expression at every level. It does not look past a generator.
+        return rows.withColumn(name, F.explode(F.array(node)))
 
     def assign(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
         """Add each row's slice: the number of cuts at or before its position."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feeledger.functions.fees import FEE_KEY
 from feeledger.functions.times import seconds_between
 from feeledger.operators.catalogs import listed_fees
+from feeledger.operators.joins import lookup
 from feeledger.operators.numbering import SUBMIT_ORDER, order_lines
 from feeledger.operators.scans import nearest, scan
 from feeledger.operators.validation import (
@@ -65,6 +66,25 @@ def fee_label_repair(
     )
 
 
+def repair_lines(fee_lines: DataFrame, fee_catalog: DataFrame) -> DataFrame:
+    """All lines of the submissions that have a label to repair, with the suggestions applied.
+
+    ``typed_fee`` keeps the label as it was on the lines that changed, and is null on the others.
+    """
+    suggestions = fee_label_repair(fee_lines, fee_catalog).where("suggestion IS NOT NULL")
+    repairs = materialize(suggestions.select(*FEE_KEY, "suggestion"))
+    affected = fee_lines.join(repairs, FEE_KEY, "left_semi").select("submission_id").distinct()
+    own_lines = distinct_lines(lookup(fee_lines, affected, ["submission_id"], "left_semi"))
+    return own_lines.join(repairs, FEE_KEY, "left").selectExpr(
+        "submission_id",
+        "add_seq",
+        "department",
+        "coalesce(suggestion, fee_type) AS fee_type",
+        "quantity",
+        "nvl2(suggestion, fee_type, NULL) AS typed_fee",
+    )
+
+
 def daily_reject_rates(verdicts: DataFrame) -> DataFrame:
     """Submissions and their lines by day and status, with each status's share of the day."""
     day_total = F.sum("submission_count").over(Window.partitionBy("work_date"))

@@ -150,6 +150,22 @@ def fee_label_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return submission_reviews.fee_label_repair(tables.fee_lines, tables.fee_catalog)
 
 
+def repaired_submissions(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Apply the proposed labels, and give each affected submission the verdict it would then get.
+
+    Publishes the corrected lines as ``out_dir/repaired_fee_lines`` for review. Nothing is posted.
+    """
+    tables = Tables(spark, tables_dir)
+    repaired = submission_reviews.repair_lines(tables.fee_lines, tables.fee_catalog)
+    lines = publish(repaired, f"{output_folder(spark, out_dir)}/repaired_fee_lines")
+    repairs = lines.groupBy("submission_id").agg(F.count("typed_fee").alias("repaired_lines"))
+    affected = lookup(tables.submissions, repairs, ["submission_id"])
+    judged = validation.validate_submissions(affected, lines, tables.catalogs)
+    return judged.select("submission_id", "line_count", "repaired_lines", "status")
+
+
 def daily_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watch intake quality: each day's submissions by verdict, with the fee lines at stake."""
     return submission_reviews.daily_reject_rates(verdicts(Tables(spark, tables_dir)))

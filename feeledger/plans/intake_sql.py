@@ -12,6 +12,7 @@ from feeledger.plans.shared_sql import (
     LATEST_UPLOADS,
     QUANTITY_OK,
     VERDICTS,
+    VERDICTS_OF_LINES,
 )
 
 SUBMITTED_ROWS_WITH_SOURCE = f"""
@@ -117,6 +118,16 @@ nearest AS (
 SELECT unlisted.*, suggestion, distance FROM unlisted LEFT JOIN nearest USING (department, fee_type)
 """
 
+VERDICTS_AFTER_REPAIR = f"""
+WITH lines AS (
+    SELECT DISTINCT fee_lines.* REPLACE (coalesce(suggestion, fee_lines.fee_type) AS fee_type),
+           suggestion
+    FROM fee_lines LEFT JOIN ({LABEL_REPAIRS}) USING (department, fee_type)),
+{VERDICTS_OF_LINES}
+SELECT submission_id, line_count, count(*) AS repaired_lines, status
+FROM verdicts JOIN lines USING (submission_id) WHERE suggestion IS NOT NULL GROUP BY ALL
+"""
+
 DAILY_REJECT_RATES = f"""
 WITH {VERDICTS}
 SELECT submitted_at::DATE AS work_date, status, count(*) AS submission_count,

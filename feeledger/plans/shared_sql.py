@@ -38,8 +38,8 @@ EDIT_DISTANCE = f"""levenshtein(
     array_to_string(list_transform(string_split(one, ''), {_ONE_BYTE_EACH}), ''),
     array_to_string(list_transform(string_split(other, ''), {_ONE_BYTE_EACH}), ''))"""
 
-VERDICTS = f"""
-lines AS (SELECT DISTINCT * FROM fee_lines),
+# Judges the submissions by a preceding table of their distinct lines.
+VERDICTS_OF_LINES = f"""
 line_counts AS (
     SELECT submission_id, count(*) AS all_lines,
            count(*) FILTER (NOT {FEE_ALLOWED}) AS disallowed,
@@ -61,6 +61,8 @@ verdicts AS (
                    ELSE 'ok' END AS status
     FROM checks)"""
 
+VERDICTS = f"lines AS (SELECT DISTINCT * FROM fee_lines), {VERDICTS_OF_LINES}"
+
 LATEST_UPLOADS = f"""
 latest_uploads AS (
     SELECT *, {UPLOAD_LINK} AS file_link, count(*) OVER (PARTITION BY submission_id) AS copies

@@ -1,5 +1,6 @@
 """The stored ledger: a Parquet table that only ever grows by whole batches."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -15,6 +16,8 @@ from feeledger.sources import folders
 from feeledger.sources.scratch import scratch_scope
 from feeledger.sources.stores import BatchTable
 
+log = logging.getLogger(__name__)
+
 # How far back to look for the last row before reading the whole ledger, if batches are empty.
 _RECENT_BATCHES = 1_000
 
@@ -96,12 +99,15 @@ class OrderFeed:
         """
         marker = _input_marker(self.name, checksum(identity))
         batch_id = self._batch_for(marker, batch_id)
-        if not (self.ledger.has(batch_id) and self.rejects.has(batch_id)):
-            with scratch_scope(self.ledger.spark):
-                posting = prepare(self.ledger.position(before=batch_id))
-                # The rows go first, because they are what claims the batch ID for this input.
-                self.ledger.append(posting.rows, batch_id, marker)
-                self.rejects.append(posting.rejects, batch_id)
+        if self.ledger.has(batch_id) and self.rejects.has(batch_id):
+            log.info("this input is already batch %d of %s", batch_id, self.ledger.path)
+            return batch_id
+        with scratch_scope(self.ledger.spark):
+            posting = prepare(self.ledger.position(before=batch_id))
+            # The rows go first, because they are what claims the batch ID for this input.
+            self.ledger.append(posting.rows, batch_id, marker)
+            self.rejects.append(posting.rejects, batch_id)
+        log.info("posted %s as batch %d of %s", self.name, batch_id, self.ledger.path)
         return batch_id
 
     def posted(self, position: LedgerPosition) -> DataFrame:

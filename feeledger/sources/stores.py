@@ -171,12 +171,16 @@ class UpsertTable:
         return versions.select(*self.columns)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Replace or insert the changed keys, unless this batch has been applied already."""
-        applied = self.batch_ids()
-        if batch_id in applied:
+        """Replace or insert the changed keys. Repeating the last batch does nothing.
+
+        An earlier batch is refused. It would mean that a stream has lost its checkpoint and is
+        counting from the start again.
+        """
+        last = max(self.batch_ids(), default=batch_id - 1)
+        if batch_id == last:
             return
-        if applied and batch_id < applied[-1]:
-            raise ValueError(f"batch {batch_id} cannot be applied after batch {applied[-1]}")
+        if batch_id < last:
+            raise ValueError(f"batch {batch_id} cannot be applied after batch {last}")
         changed = changed.select(*self.columns)
         if len(self._live_batches(batch_id)[1]) + 1 < self.snapshot_every:
             self._changes.append(changed, batch_id)

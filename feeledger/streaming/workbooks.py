@@ -25,6 +25,7 @@ def stream_workbook_import(
     Each site also has one row with a null ``sheet_row`` that stands for the file itself, so that a
     workbook without rows replaces the earlier ones too.
     """
+    copy_key = list(sheets.COPY_ORDER)
     current = UpsertTable(
         files.sparkSession, f"{checkpoint}/current_files", schemas.SITE_FILES, ["site_id"]
     )
@@ -34,8 +35,8 @@ def stream_workbook_import(
         newest = sheets.newest_copies(
             current.read(before=batch_id, keys_of=arrived).unionByName(arrived)
         )
-        newer = materialize(newest.join(arrived, "source_file", "left_semi"))
-        rows = sheets.ledger_rows(opened).join(newer, "source_file", "left_semi")
+        newer = materialize(newest.join(arrived, copy_key, "left_semi"))
+        rows = sheets.ledger_rows(opened).join(newer, copy_key, "left_semi")
         side_by_side(
             files.sparkSession,
             lambda: site_rows.upsert(rows.unionByName(newer, allowMissingColumns=True), batch_id),
@@ -43,7 +44,7 @@ def stream_workbook_import(
             lambda: skipped.append(sheets.skipped_files(opened), batch_id),
         )
 
-    opened_once = read_sheets(files.dropDuplicates(["source_file", "saved_at"]))
+    opened_once = read_sheets(files.dropDuplicates(copy_key))
     return start_batches(opened_once, handle, checkpoint, interval)
 
 

@@ -63,3 +63,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_dir", "odd_dir", pytest.param("empty_dir", marks=pytest.mark.slow)])
+def tables_dir(request: pytest.FixtureRequest) -> str:
+    """Sample tables, odd tables cut into slices, and empty tables in turn."""
+    if request.param == "odd_dir":
+        request.getfixturevalue("tiny_slices")
+    return request.getfixturevalue(request.param)

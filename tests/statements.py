@@ -29,6 +29,7 @@ STATEMENTS = {
     intake.fee_line_checks: intake_sql.LINE_CHECKS,
     intake.basket_contents: intake_sql.BASKET_CONTENTS,
     intake.fee_label_repair: intake_sql.LABEL_REPAIRS,
+    intake.repaired_submissions: intake_sql.VERDICTS_AFTER_REPAIR,
     intake.daily_reject_rates: intake_sql.DAILY_REJECT_RATES,
     intake.rejected_order_recovery: intake_sql.RECOVERED_REJECTS,
     storage.ledger_init: storage_sql.BATCH_CONTENTS,

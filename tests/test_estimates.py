@@ -12,11 +12,6 @@ from tests.builders import ledger_row, write_tables
 from tests.compare import assert_same_rows, query
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
-def tables_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def test_distinct_references_are_close(spark, tables_dir):
     exact = query(
         tables_dir,

@@ -67,6 +67,7 @@ def test_batches_continue_the_ledger_and_are_posted_once(spark, tmp_path):
     assert_same_rows(stored_rejects(spark, out), REJECTS)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(
     "folder", ["ledger/batch_id=4", "ledger/batch_id=5", "rejected_submissions/batch_id=5"]
 )

@@ -46,11 +46,6 @@ def has_carrier(header: dict) -> bool:
     return header["carrier_type"] in ("SPD", "LTL")
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
-def tables_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def learnable(tables_dir, medium_dir) -> bool:
     """The odd tables are random, so only the form of a result can be checked on them."""

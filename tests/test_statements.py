@@ -13,11 +13,13 @@ def test_on_sample_tables(spark, medium_dir, job):
     assert_matches_sql(job(spark, medium_dir), STATEMENTS[job], medium_dir)
 
 
+@pytest.mark.slow
 @each_job
 def test_on_odd_rows_cut_into_slices(spark, odd_dir, tiny_slices, job):
     assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
 
 
+@pytest.mark.slow
 @each_job
 def test_on_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)

@@ -13,6 +13,7 @@ from tests.spreadsheets import build_workbook
 from tests.statements import STATEMENTS
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(
     ("job", "folder"),
     [

@@ -106,13 +106,6 @@ def merged_orders(tables_dir: str) -> list[tuple]:
     return list(merged.values())
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
-def tables_dir(request) -> str:
-    if request.param == "odd_dir":
-        request.getfixturevalue("tiny_slices")
-    return request.getfixturevalue(request.param)
-
-
 def test_import_reads_every_row_and_names_skipped_files(spark, tables_dir, tmp_path):
     books = books_in(tables_dir)
     assert_same_rows(
