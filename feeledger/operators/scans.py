@@ -76,7 +76,7 @@ class Cuts:
             rows = rows.withColumn(name, node * 2 + turn)
         # The optimizer traces join keys back through projections, which here doubles the
         # expression at every level. It does not look past a generator.
-        return rows.withColumn(name, F.explode(F.array(node)))
+        return _explode(rows, name, F.array(node), [name])
 
     def assign(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
         """Add each row's slice: the number of cuts at or before its position."""
@@ -157,12 +157,10 @@ class Scan:
         if self.cuts is None:
             return self.rows.join(table, list(self.keys))
         group = F.expr(_group(self.keys))
-        spanning = (
-            table.transform(self.cuts.count, "_first", lambda cut: cut["group"] < group)
-            .transform(self.cuts.count, "_last", lambda cut: cut["group"] <= group)
-            .withColumn(_SLICE, F.expr("explode(sequence(_first, _last))"))
-        )
-        return self.sliced.join(spanning, [*self.keys, _SLICE]).drop(_SLICE, "_first", "_last")
+        bounded = self.cuts.count(table, "_first", lambda cut: cut["group"] < group)
+        bounded = self.cuts.count(bounded, "_last", lambda cut: cut["group"] <= group)
+        spanning = _explode(bounded, _SLICE, F.sequence("_first", "_last"), ["_first", "_last"])
+        return self.sliced.join(spanning, [*self.keys, _SLICE]).drop(_SLICE)
 
     def _run(self, folds: dict[str, Fold], forward: bool) -> "Scan":
         window = _passed_rows([*self.keys, _SLICE], self.order, forward)
@@ -247,6 +245,17 @@ def _slice_count(rows: DataFrame, size: int) -> int:
     return min(task_count(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES, size)
 
 
+def _explode(rows: DataFrame, name: str, values: Column, inputs: Sequence[str]) -> DataFrame:
+    """One row per element of ``values``, in place of the ``inputs`` that it is computed from.
+
+    The inputs are moved to the front. Spark 4.1 remembers them by position, and loses track of
+    them if it later splits a struct column that comes before them into its fields.
+    """
+    arranged = rows.selectExpr(*inputs, f"* EXCEPT ({', '.join(inputs)})")
+    exploded = arranged.withColumn("_element", F.explode(values))
+    return exploded.drop(*inputs).withColumnRenamed("_element", name)
+
+
 def _group(keys: Sequence[str]) -> str:
     """SQL for the keys as one value. Inside a struct, null keys equal each other."""
     return f"struct({', '.join(keys)})" if keys else "0"

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feeledger.operators import scans
+from feeledger.sources.scratch import materialize
 from tests.compare import assert_same_rows
 
 ROWS = st.lists(
@@ -51,6 +52,14 @@ def test_cuts_from_other_rows_change_nothing(spark, tiny_slices):
     assert_same_rows(counted.rows, [(n, n % 3, place // 3) for place, n in enumerate(kept)])
 
 
+def test_fields_of_a_joined_struct_can_be_filtered_and_picked(spark, tiny_slices):
+    rows = spark.range(6).selectExpr("id", "id % 2 AS key")
+    table = spark.range(2).selectExpr("id AS key", "struct(id AS a, id + 5 AS b, 0 AS c) AS shared")
+    numbered = scans.scan(rows, ["id"], ["key"]).before(place=scans.row_number())
+    joined = numbered.join(materialize(table)).where("shared.b - place > 2")
+    assert_same_rows(joined.select("id", "shared.a"), [(0, 0), (1, 1), (2, 0), (3, 1), (5, 1)])
+
+
 def test_a_hot_group_with_tied_times_is_spread_evenly(spark, tiny_slices):
     rows = spark.range(96_000).selectExpr(
         "id", "if(id % 3 = 0, -1, id DIV 5) AS key", "TIMESTAMP_NTZ '2024-03-10 02:30:00.000001' ts"
