@@ -11,7 +11,7 @@ class Adam:
     """Moves named arrays, in place, against their gradients."""
 
     def __init__(self, weights: Weights, rate: float) -> None:
-        self._weights, self._rate, self._steps = weights, rate, 0
+        self._weights, self.rate, self._steps = weights, rate, 0
         self._means = {name: np.zeros_like(array) for name, array in weights.items()}
         self._squares = {name: np.zeros_like(array) for name, array in weights.items()}
 
@@ -23,7 +23,7 @@ class Adam:
             mean, square = self._means[name], self._squares[name]
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            self._weights[name] -= self._rate * unbiased * mean / (np.sqrt(square) + 1e-8)
+            self._weights[name] -= self.rate * unbiased * mean / (np.sqrt(square) + 1e-8)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ _REGIONS = (slice(0, BEFORE), slice(BEFORE, BEFORE + INSIDE), slice(BEFORE + INS
 _ALPHABET = 128
 _REGION_OFFSETS = np.repeat(np.arange(3, dtype=np.int16) * _ALPHABET, (BEFORE, INSIDE, AFTER))
 _EMBEDDING, _KERNEL, _FILTERS = 8, 5, 32
-_BATCH = 64
+_BATCH, _RATE = 64, 0.02
 
 # The text before a candidate, the candidate, and the text after it.
 Finding = tuple[str, str, str]
@@ -44,7 +44,7 @@ class CharNetwork:
     weights: Weights
 
     @classmethod
-    def fit(cls, findings: Sequence[Finding], labels: np.ndarray, steps: int = 800) -> "CharNetwork":
+    def fit(cls, findings: Sequence[Finding], labels: np.ndarray, steps: int = 1200) -> "CharNetwork":
         """Train on findings labelled true for a secret. The same input gives the same network."""
         random = np.random.default_rng(0)
         weights = {
@@ -56,8 +56,9 @@ class CharNetwork:
         }
         network = cls({name: array.astype(np.float32) for name, array in weights.items()})
         frames, owners = frames_of(findings)
-        optimiser = Adam(network.weights, 0.01)
-        for _ in range(steps if len(frames) else 0):
+        optimiser = Adam(network.weights, _RATE)
+        for step in range(steps if len(frames) else 0):
+            optimiser.rate = _RATE * (1 - step / steps)
             drawn = random.integers(len(frames), size=_BATCH)
             optimiser.step(network.gradients(frames[drawn], labels[owners[drawn]]))
         return network

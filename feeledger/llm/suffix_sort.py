@@ -117,7 +117,8 @@ def _merge(
     stayers = order[ranges(firsts, np.full(len(firsts), width))]
     places = ranges(firsts, sizes + width)
     order[places] = -1
-    order[left_firsts + passed + ranges(0, sizes)] = movers
+    # The running maximum changes nothing unless a collision would give two suffixes one place.
+    order[np.maximum.accumulate(left_firsts + passed) + ranges(0, sizes)] = movers
     order[places[order[places] < 0]] = stayers
 
 
