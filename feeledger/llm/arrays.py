@@ -85,7 +85,7 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
 
 
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions in ``wanted`` of the values that a sorted array holds, and where it has them."""
+    """The positions in ``wanted`` of the values that a sorted array holds, and their places."""
     if len(ordered) == 0:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     places = np.searchsorted(ordered, wanted)

@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 
 from feeledger.llm.adam import Weights
-from feeledger.llm.arrays import Ragged, ranges
+from feeledger.llm.arrays import Ragged, offsets_of, ranges
 
 # Logits are kept within this bound, which spares the softmax a pass to find their maximum.
 _LOGIT_BOUND = 30.0
@@ -43,7 +43,7 @@ class Batch:
 
 @dataclass
 class AttentionModel:
-    """The weights, and the ``symbols`` that IDs map to. The last ID stands for the end of a text."""
+    """The weights, and the ``symbols`` that IDs map to. The last ID stands for a text's end."""
 
     shape: Shape
     symbols: np.ndarray
@@ -54,7 +54,9 @@ class AttentionModel:
     @classmethod
     def untrained(cls, counts: np.ndarray, shape: Shape) -> "AttentionModel":
         """A model that starts from the add-one frequencies of the counted IDs."""
-        listed = np.argsort(-counts, kind="stable")[: min(shape.shortlist, np.count_nonzero(counts))]
+        listed = np.argsort(-counts, kind="stable")[
+            : min(shape.shortlist, np.count_nonzero(counts))
+        ]
         symbols = np.full(len(counts), len(listed), np.int32)
         symbols[listed] = np.arange(len(listed))
         mass = np.bincount(symbols, counts + 1.0)
@@ -84,9 +86,8 @@ class AttentionModel:
         window, stride, end = self.shape.window, self.shape.stride, self.symbols[-1]
         counts = texts.lengths // stride + 1
         lead = window - stride
-        stream = Ragged.of_lengths(np.empty(0), lead + counts * stride + 1)
-        firsts = stream.offsets[:-1]
-        symbols = np.full(stream.offsets[-1], _NOTHING, np.int32)
+        edges = offsets_of(lead + counts * stride + 1)
+        firsts, symbols = edges[:-1], np.full(edges[-1], _NOTHING, np.int32)
         symbols[firsts + lead] = symbols[firsts + lead + 1 + texts.lengths] = end
         symbols[ranges(firsts + lead + 1, texts.lengths)] = self.symbols[texts.values]
 
@@ -100,7 +101,8 @@ class AttentionModel:
 
     def log10_probabilities(self, texts: Ragged) -> np.ndarray:
         """The probability of each text's IDs followed by its end."""
-        totals = np.bincount(texts.rows, self.log_shares[texts.values], len(texts)) + self.log_shares[-1]
+        within_symbols = np.bincount(texts.rows, self.log_shares[texts.values], len(texts))
+        totals = within_symbols + self.log_shares[-1]
         for batch in self.batches(texts):
             states = _Attention(self.weights, batch).states
             totals += np.bincount(batch.texts, self._predict(states, batch.targets)[0], len(texts))
@@ -130,7 +132,9 @@ class AttentionModel:
         choices = [("classes", slice(None), slice(None), classes)]
         row_edges = np.searchsorted(classes, np.arange(len(self.class_edges)))
         for (first, end), rows in zip(pairwise(self.class_edges), pairwise(row_edges)):
-            choices.append(("members", slice(first, end), slice(*rows), wanted[slice(*rows)] - first))
+            choices.append(
+                ("members", slice(first, end), slice(*rows), wanted[slice(*rows)] - first)
+            )
 
         logs, errors = np.zeros(len(scored)), np.zeros_like(inputs)
         for name, options, rows, right in choices:
@@ -192,7 +196,9 @@ class _Attention:
         query_errors = (score_errors @ self._seen).reshape(-1, width)
         seen_errors = self._shares.transpose(0, 2, 1) @ context_errors
         seen_errors += score_errors.transpose(0, 2, 1) @ self._queries
-        seen_errors[:, -by_window[1] :] += (errors + query_errors @ self._match.T).reshape(by_window)
+        seen_errors[:, -by_window[1] :] += (errors + query_errors @ self._match.T).reshape(
+            by_window
+        )
 
         embedding = np.zeros_like(weights["embedding"])
         cells = self._symbols.reshape(-1, 1) * width + np.arange(width)

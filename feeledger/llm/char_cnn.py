@@ -1,6 +1,6 @@
 """A character convolutional network that judges a string by its look and its surroundings.
 
-A frame holds the characters before a candidate, the candidate, and those after it. Each of the three
+A frame holds the characters before a candidate, the candidate, and those after it. Each of these
 regions has its own character embeddings and is pooled on its own. A candidate longer than a frame
 is read in several, and the most suspicious one counts.
 """
@@ -31,7 +31,9 @@ def frames_of(findings: Sequence[Finding]) -> tuple[np.ndarray, np.ndarray]:
         last = max(len(value) - INSIDE, 0)
         for start in (*range(0, last, INSIDE), last):
             inside = value[start : start + INSIDE].ljust(INSIDE, "\0")
-            frames += [before[-BEFORE:].rjust(BEFORE, "\0"), inside, after[:AFTER].ljust(AFTER, "\0")]
+            frames += [
+                before[-BEFORE:].rjust(BEFORE, "\0"), inside, after[:AFTER].ljust(AFTER, "\0")
+            ]
             owners.append(number)
     codes = np.frombuffer("".join(frames).encode("ascii", "replace"), np.uint8)
     return codes.reshape(-1, len(_REGION_OFFSETS)) + _REGION_OFFSETS, np.array(owners, np.int64)
@@ -44,7 +46,9 @@ class CharNetwork:
     weights: Weights
 
     @classmethod
-    def fit(cls, findings: Sequence[Finding], labels: np.ndarray, steps: int = 1200) -> "CharNetwork":
+    def fit(
+        cls, findings: Sequence[Finding], labels: np.ndarray, steps: int = 1200
+    ) -> "CharNetwork":
         """Train on findings labelled true for a secret. The same input gives the same network."""
         random = np.random.default_rng(0)
         weights = {
@@ -96,7 +100,9 @@ class CharNetwork:
 
     def _forward(self, frames: np.ndarray) -> tuple[np.ndarray, ...]:
         weights = self.weights
-        patches = weights["embedding"].take(_neighbourhoods(frames), axis=0).reshape(frames.size, -1)
+        patches = weights["embedding"].take(_neighbourhoods(frames), axis=0).reshape(
+            frames.size, -1
+        )
         active = np.maximum(patches @ weights["filters"] + weights["filter_bias"], 0)
         active = active.reshape(*frames.shape, _FILTERS)
         parts = (active[:, region] for region in _REGIONS)

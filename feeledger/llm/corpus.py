@@ -89,7 +89,9 @@ def with_merged_spans(rows: DataFrame, name: str) -> DataFrame:
     return (
         rows.withColumn("_starts", F.sort_array(F.col(name)["start"]))
         .withColumn("_ends", F.sort_array(F.col(name)["end"]))
-        .withColumn(name, F.expr(f"zip_with({opening}, {closing}, (s, e) -> (s AS start, e AS end))"))
+        .withColumn(
+            name, F.expr(f"zip_with({opening}, {closing}, (s, e) -> (s AS start, e AS end))")
+        )
         .drop("_starts", "_ends")
     )
 

@@ -33,7 +33,9 @@ from feeledger.llm.arrays import (
 from feeledger.llm.corpus import one_per_id, readable, staged, with_merged_spans
 from feeledger.llm.words import LETTER_OR_DIGIT, Words
 
-_MATCHES = "doc_id long, n_words long, spans array<struct<start long, end long>>, item_ids array<string>"
+_MATCHES = (
+    "doc_id long, n_words long, spans array<struct<start long, end long>>, item_ids array<string>"
+)
 
 # A block's index takes about fifteen times the bytes of its text.
 BLOCK_BYTES = 1 << 22
@@ -72,7 +74,9 @@ class Windows:
         owners = np.repeat(np.arange(len(block)), counts)
         places = ranges(found.offsets[:-1], counts)[:, None] + np.arange(size + 1)
         inside = (places < found.offsets[owners + 1, None]) & (np.arange(size + 1) < size)
-        spelled = np.append(coded.indices.to_numpy(), np.int32(_ABSENT))[np.where(inside, places, -1)]
+        spelled = np.append(coded.indices.to_numpy(), np.int32(_ABSENT))[
+            np.where(inside, places, -1)
+        ]
 
         words, windows = np.unique(spelled, axis=0, return_inverse=True)
         items = Ragged.of_lengths(owners[np.argsort(windows)], np.bincount(windows))
@@ -199,13 +203,16 @@ def find_benchmark_passages(
         .groupBy("doc_id", "n_words")
         .agg(
             F.expr("flatten(collect_list(spans)) AS spans"),
-            F.expr("sort_array(array_distinct(array_compact(flatten(collect_list(item_ids))))) AS item_ids"),
+            F.expr("flatten(collect_list(item_ids)) AS item_ids"),
         )
+        .withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
     )
     return with_merged_spans(merged, "spans")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """The documents, with all columns, in which ``find_benchmark_passages`` finds nothing."""
     docs = one_per_id(docs)
     hit = staged(_matches(docs, benchmark, overlap).where("size(spans) > 0").select("doc_id"))
@@ -228,7 +235,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items, in at least one block. Apart from its longest item, none exceeds ``block_bytes``."""
+    """The items, in one block or more. Without its longest item, none exceeds ``block_bytes``."""
     items = benchmark.select(F.col("item_id").cast("string"), readable()).distinct()
     size, count = F.octet_length("text") + 16, 1
     while True:

@@ -95,8 +95,12 @@ def with_fingerprints(
         fields = {"fingerprint": cells.take(own)}
         for name, theirs in zip(others, rest):
             fields[f"{name}_fingerprint"] = cells.take(theirs)
-            fields[f"near_{name}"] = [containment(prints[a], prints[b]) for a, b in zip(own, theirs)]
+            fields[f"near_{name}"] = [
+                containment(prints[a], prints[b]) for a, b in zip(own, theirs)
+            ]
         return as_struct(**fields)
 
     added = "".join(f", {name}_fingerprint binary, near_{name} double" for name in others)
-    return with_results(rows, compare, f"fingerprint binary{added}", *map(readable, ("text", *others)))
+    return with_results(
+        rows, compare, f"fingerprint binary{added}", *map(readable, ("text", *others))
+    )

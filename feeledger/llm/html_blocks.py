@@ -11,7 +11,9 @@ _BLOCK_TAGS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup li main menu nav ol p pre section summary table td
     th tr ul""".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # The open blocks that a start tag closes, beside a paragraph or heading.
 _CLOSES = {
     "li": {"li"},
@@ -124,7 +126,9 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         """Keep text outside furniture. Of an article's own header, that is only the heading."""
         element = self._stack[-1]
-        if not element.is_furniture and (not element.in_header or self.paths[element.path].tag in HEADINGS):
+        if not element.is_furniture and (
+            not element.in_header or self.paths[element.path].tag in HEADINGS
+        ):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open["a"] else 0
 

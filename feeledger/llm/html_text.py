@@ -35,9 +35,11 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     smoothed = _smoothed(page, measures)
     scores = smoothed.prod(axis=1) ** (1 / smoothed.shape[1])
     least = threshold * scores.max()
-    # A title often stands just outside the region of its paragraphs.
-    scores[[path.tag == "h1" for path in page.paths]] /= _SHARE_KEPT
     chosen = (scores >= least) & ~is_menu
+    titles = [number for number, path in enumerate(page.paths) if path.tag == "h1"]
+    if not chosen[titles].any():
+        # A title often stands just outside the region of its paragraphs.
+        chosen[titles] = scores[titles] >= least * _SHARE_KEPT
     return "\n".join(block.text for block in page.blocks if chosen[block.path])
 
 

@@ -57,7 +57,9 @@ def score(encoded: DataFrame, model: AttentionModel, subwords: Subwords) -> Data
         for batch in small_batches(batches, "ids"):
             texts = Ragged.of_bytes(batch["ids"], dtype)
             scores = model.log10_probabilities(texts)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_subwords": texts.lengths, "score": scores})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_subwords": texts.lengths, "score": scores}
+            )
 
     return encoded.mapInArrow(apply, "doc_id long, n_subwords long, score double")
 

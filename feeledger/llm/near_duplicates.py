@@ -48,7 +48,8 @@ _EVERY_TILE = """concat(
         array()))"""
 _ONE_TILE_PER_PROBE_BLOCK = """CASE
     WHEN is_probe THEN array((block AS lead, block + probe_blocks AS partner))
-    WHEN block < 2 * probe_blocks THEN array((block - probe_blocks AS lead, block AS partner)) END"""
+    WHEN block < 2 * probe_blocks THEN array((block - probe_blocks AS lead, block AS partner))
+    END"""
 
 
 @dataclass(frozen=True)
@@ -128,7 +129,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), readable())
     sketches = staged(
-        texts.mapInArrow(likeness.sketch, "doc_id long, digest binary, size long, buckets array<long>")
+        texts.mapInArrow(
+            likeness.sketch, "doc_id long, digest binary, size long, buckets array<long>"
+        )
     )
     members = staged(_shared_buckets(sketches))
     suspects = members.select("doc_id").distinct().hint("shuffle_hash")
@@ -201,7 +204,11 @@ def _open_circles(members: DataFrame, roots: DataFrame, likeness: Likeness) -> D
     return (
         lookup(known, mixed, ["bucket"])
         .selectExpr(
-            "xxhash64(largest, digest) AS circle", "doc_id", "size", "root", "root <> largest AS is_probe"
+            "xxhash64(largest, digest) AS circle",
+            "doc_id",
+            "size",
+            "root",
+            "root <> largest AS is_probe",
         )
         .distinct()
     )
@@ -217,7 +224,10 @@ def _without_loners(circles: DataFrame, texts: DataFrame, likeness: Likeness) ->
     )
     own = (
         shingles.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "weight")))
+        .agg(
+            F.count("*").alias("holders"),
+            *(F.min(name).alias(name) for name in ("doc_id", "weight")),
+        )
         .where("holders = 1")
         .select("doc_id", "weight")
     )
@@ -242,7 +252,9 @@ def _links(
         .withColumn("block", F.expr(f"{drawn} + if(is_probe, 0, probe_blocks)"))
         .withColumn("blocks", F.expr("probe_blocks + other_blocks"))
         .select("circle", "doc_id", "root", "block", F.inline(F.expr(tiles)))
-        .selectExpr("doc_id", "root", "xxhash64(circle, lead, partner) AS tile", "lead = block AS leads")
+        .selectExpr(
+            "doc_id", "root", "xxhash64(circle, lead, partner) AS tile", "lead = block AS leads"
+        )
     )
     tiled = sorted_by(lookup(seats, texts, ["doc_id"]), "tile")
     return tiled.mapInArrow(likeness.link, "node long, root long")

@@ -23,7 +23,8 @@ from feeledger.llm.corpus import Shards, one_per_id, sorted_by
 from feeledger.llm.subwords import Subwords
 
 PIECES = (
-    "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    "doc_id long, start long, length long, ids binary, doc_tokens long, "
+    "sequence_id long, offset long"
 )
 
 # A token that closes a sentence, perhaps with quotes, brackets or the tokenizer's word-end mark.
@@ -48,8 +49,10 @@ class Packing:
     mid_sentence_penalty: int = 64
     shard_documents: int = 4096
 
-    def boundaries(self, stream: Ragged, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending places where the stream may be cut, from 0 to its end, and their penalties."""
+    def boundaries(
+        self, stream: Ragged, ends_sentence: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places where the stream may be cut, from 0 to its end, and their penalties."""
         penalties = np.full(len(stream.values) + 1, -1, np.int32)
         penalties[1:][ends_sentence[stream.values]] = self.sentence_penalty
         penalties[stream.offsets[1:] - 1] = -1
@@ -57,7 +60,8 @@ class Packing:
         natural = np.flatnonzero(penalties >= 0)
         gaps, step = np.diff(natural), max(self.capacity // 64, 1)
         extra = (gaps > self.capacity // 16) * ((gaps - 1) // step)
-        penalties[np.repeat(natural[:-1], extra) + ranges(1, extra) * step] = self.mid_sentence_penalty
+        inside = np.repeat(natural[:-1], extra) + ranges(1, extra) * step
+        penalties[inside] = self.mid_sentence_penalty
         places = np.flatnonzero(penalties >= 0)
         return places, penalties[places]
 
@@ -89,9 +93,9 @@ def pack_documents(docs: DataFrame, subwords: Subwords, packing: Packing = Packi
     """One row per piece of a document, with its place in a sequence (see ``PIECES``).
 
     A document is its subword IDs and then ``end_id``, so a null or empty text is one token.
-    ``ids`` are little-endian unsigned 32-bit numbers. ``start`` counts the document's IDs before the
-    piece and ``offset`` the sequence's. Sequence IDs rise with ``doc_id`` and jump between ranges.
-    Rows are taken as in ``one_per_id``; other columns are not read.
+    ``ids`` are little-endian unsigned 32-bit numbers. ``start`` counts the document's IDs before
+    the piece and ``offset`` the sequence's. Sequence IDs rise with ``doc_id`` and jump between
+    ranges. Rows are taken as in ``one_per_id``; other columns are not read.
     """
     docs = one_per_id(docs)
     ends_sentence = np.zeros(max(subwords.size, packing.end_id + 1), bool)
@@ -130,7 +134,9 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),
     )
     padded = F.rpad("ids", capacity * 4, F.lit(pad_id.to_bytes(4, "little")))
-    return joined.withColumn("ids", F.when(F.bit_count("n_tokens") > 1, padded).otherwise(F.col("ids")))
+    return joined.withColumn(
+        "ids", F.when(F.bit_count("n_tokens") > 1, padded).otherwise(F.col("ids"))
+    )
 
 
 def _stretches(documents: Iterable[Document]) -> Iterator[list[Document]]:

@@ -42,8 +42,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Found are the ``PATTERNS``, and names that begin with a title or a listed given name. Once a
     document has such a name, its parts are also replaced where they stand alone. Other texts, null
-    included, and other columns are unchanged; an existing ``n_replaced`` is replaced. Rows are taken
-    as in ``one_per_id``.
+    included, and other columns are unchanged; an existing ``n_replaced`` is replaced. Rows are
+    taken as in ``one_per_id``.
     """
     rows = one_per_id(docs).select("doc_id", "text", F.struct("*").alias("row"))
     has_mention = F.coalesce(F.col("text").rlike(_whole(f"{_FORMATTED}|{PERSON}")), F.lit(False))
@@ -61,7 +61,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         "row", _woven(F.col("gaps"), chosen).alias("text"), F.size("mentions").alias("n")
     )
     both = changed.union(rows.where(~has_mention).select("row", "text", F.lit(0)))
-    row = F.col("row").withField("text", F.col("text")).withField("n_replaced", F.col("n").cast("long"))
+    row = F.col("row").withField("text", F.col("text")).withField(
+        "n_replaced", F.col("n").cast("long")
+    )
     return both.select(row.alias("row")).select("row.*")
 
 
@@ -70,10 +72,14 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     taken = entities.select("kind", F.col("identity").alias("surrogate"))
     waiting, settled = entities, []
     for attempt in count():
-        free = waiting.withColumn("seed", _seed(key, attempt)).select(
-            "kind", "identity", _drawn(attempt).alias("surrogate")
-        ).join(taken, ["kind", "surrogate"], "left_anti")
-        settled.append(staged(free.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity"))))
+        free = (
+            waiting.withColumn("seed", _seed(key, attempt))
+            .select("kind", "identity", _drawn(attempt).alias("surrogate"))
+            .join(taken, ["kind", "surrogate"], "left_anti")
+        )
+        settled.append(
+            staged(free.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity")))
+        )
         waiting = staged(waiting.join(settled[-1], ["kind", "identity"], "left_anti"))
         if waiting.isEmpty():
             return reduce(DataFrame.union, settled)
@@ -84,7 +90,9 @@ def given_name_surrogates(key: str) -> dict[str, str]:
     """Each given name's successor in a keyed cycle through those of its script and gender."""
     successors = {}
     for names in GIVEN_NAMES.values():
-        cycle = sorted(names.split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        cycle = sorted(
+            names.split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256")
+        )
         successors |= zip(cycle, cycle[1:] + cycle[:1])
     return successors
 
@@ -98,7 +106,9 @@ def _split_at_mentions(rows: DataFrame) -> DataFrame:
     names = F.array_join(F.regexp_extract_all("text", F.lit(_whole(PERSON)), 0), " ")
     parts = F.array_except(F.split(names, r"\.? "), F.lit(["", *TITLES]))
     choices = F.concat_ws("|", F.lit(_FORMATTED), F.sort_array(parts, asc=False))
-    own = rows.withColumn("pattern", F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}")))
+    own = rows.withColumn(
+        "pattern", F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}"))
+    )
     return own.select(
         "doc_id",
         F.col("row").withField("text", F.lit("")).alias("row"),
@@ -108,9 +118,11 @@ def _split_at_mentions(rows: DataFrame) -> DataFrame:
 
 
 def _replacements(mentions: DataFrame, key: str) -> DataFrame:
-    """Each distinct ``mention`` with its entity's surrogate, laid out like it, as ``replacement``."""
+    """Each distinct ``mention`` and its ``replacement``: a surrogate laid out like it."""
     mention, kind, surrogate = F.col("mention"), F.col("kind"), F.col("surrogate")
-    given = F.from_json(F.lit(json.dumps(given_name_surrogates(key))), "map<string, string>")[mention]
+    given = F.from_json(F.lit(json.dumps(given_name_surrogates(key))), "map<string, string>")[
+        mention
+    ]
     kinds = [F.when(mention.rlike(f"^(?:{pattern})$"), name) for name, pattern in PATTERNS.items()]
     digits = F.regexp_replace(mention, r"\D", "")
     identity = (
@@ -131,13 +143,17 @@ def _replacements(mentions: DataFrame, key: str) -> DataFrame:
         .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(surrogate)
     )
-    drawn = known.join(surrogates(known.select("kind", "identity").distinct(), key), ["kind", "identity"])
+    drawn = known.join(
+        surrogates(known.select("kind", "identity").distinct(), key), ["kind", "identity"]
+    )
     cycled = mentions.where(given.isNotNull()).select("mention", given)
     return drawn.select("mention", laid_out.alias("replacement")).union(cycled)
 
 
 def _woven(gaps: Column, fillings: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
+    return F.array_join(
+        F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), ""
+    )
 
 
 def _seed(key: str, attempt: int) -> Column:
@@ -163,7 +179,9 @@ def _drawn(attempt: int) -> Column:
     stem = F.concat(F.left(identity, F.length(identity) - F.length(ending)), padding)
     swapped = F.array_join(F.transform(F.split(stem, ""), _swapped), "")
 
-    address = F.concat_ws(".", 1 + _random(0, 223), _random(1, 256), _random(2, 256), 1 + _random(3, 254))
+    address = F.concat_ws(
+        ".", 1 + _random(0, 223), _random(1, 256), _random(2, 256), 1 + _random(3, 254)
+    )
     issuer_and_account = F.concat(F.left(identity, F.lit(1)), F.substr(swapped, F.lit(3)))
     return (
         F.when((kind == "ip") & F.lit(extra == 0), address)
@@ -174,7 +192,10 @@ def _drawn(attempt: int) -> Column:
 
 def _swapped(character: Column, place: Column) -> Column:
     choices = (
-        F.when(F.lit(group).contains(character), F.substr(F.lit(group), 1 + _random(place, len(group)), F.lit(1)))
+        F.when(
+            F.lit(group).contains(character),
+            F.substr(F.lit(group), 1 + _random(place, len(group)), F.lit(1)),
+        )
         for group in CHARACTER_GROUPS
     )
     # The unified Han characters are the 20,902 code points from U+4E00.
@@ -184,9 +205,11 @@ def _swapped(character: Column, place: Column) -> Column:
 
 def _with_luhn_digit(number: Column) -> Column:
     """Append the digit that makes a card number pass its check."""
-    weighted = F.transform(
-        F.split(F.reverse(number), ""),
-        lambda digit, place: F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit),
-    )
+
+    def weigh(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit)
+
+    weighted = F.transform(F.split(F.reverse(number), ""), weigh)
     total = F.aggregate(weighted, F.lit(0), lambda so_far, digit: so_far + digit.cast("int"))
     return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))

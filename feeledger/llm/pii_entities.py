@@ -1,4 +1,4 @@
-"""What counts as personal data: patterns, in Java's syntax, and the names that announce a person."""
+"""What counts as personal data: patterns, in Java's syntax, and names that announce a person."""
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
@@ -12,13 +12,31 @@ GIVEN_NAMES = {
         François George Giuseppe Hans Jacques James Javier John Joseph José Juan Jürgen Kevin Klaus
         Luis Matthew Michael Miguel Mohammed Omar Paul Peter Pierre Rahul Richard Robert Stefan
         Steven Thomas William Wolfgang""",
-    ("cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+    (
+        "cyrillic", "female"
+    ): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
+    (
+        "cyrillic", "male"
+    ): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νίκος Παναγιώτης Χρήστος",
 }
 
-TITLES = ("Dr", "Frau", "Herr", "Madame", "Miss", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
+TITLES = (
+    "Dr",
+    "Frau",
+    "Herr",
+    "Madame",
+    "Miss",
+    "Mme",
+    "Monsieur",
+    "Mr",
+    "Mrs",
+    "Ms",
+    "Prof",
+    "Sr",
+    "Sra",
+)
 
 # Endings of surnames that tell a gender. A surrogate keeps them.
 GENDERED_ENDING = "(?<=..)(?:ov[aá]?|eva?|sk[aiy]|[оеё]ва?|ина?|ая|[иы]й|[οηα]ς|ου)$"

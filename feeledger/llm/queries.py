@@ -36,7 +36,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    both = unigram_scores(docs, ~held_out).join(score_documents(docs, ~held_out, Subwords()), "doc_id")
+    both = unigram_scores(docs, ~held_out).join(
+        score_documents(docs, ~held_out, Subwords()), "doc_id"
+    )
     return both.select(
         "doc_id",
         held_out.alias("held_out"),
@@ -68,7 +70,9 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column | str) -> Column:
-        spelled = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        spelled = F.transform(
+            secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
+        )
         return F.array_join(spelled, ",")
 
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -91,11 +95,13 @@ def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's set of content-defined chunks."""
-    return with_fingerprints(read_table(spark, tables_dir, "documents")).select("doc_id", "fingerprint")
+    return with_fingerprints(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "fingerprint"
+    )
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of benchmark items."""
     docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return find_benchmark_passages(docs, benchmark).select(
         "doc_id",
@@ -115,7 +121,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether that makes it ``toxic``."""
-    scored = with_probabilities(read_table(spark, tables_dir, "documents"), toxicity_chain(spark, tables_dir))
+    scored = with_probabilities(
+        read_table(spark, tables_dir, "documents"), toxicity_chain(spark, tables_dir)
+    )
     return scored.select("doc_id", (F.col("p_toxic") >= 0.5).alias("toxic"), "p_toxic", "p_junk")
 
 

@@ -29,8 +29,8 @@ windows AS (
     WHERE len(words) > 0),
 placed AS (
     SELECT doc_id, place, word,
-        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
-            AS ahead
+        list(word) OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)),
 hits AS (
     SELECT doc_id, item_id, unnest(range(place, place + len(words))) AS place

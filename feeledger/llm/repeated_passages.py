@@ -74,7 +74,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, part_segments: int = 5
         pieces = results.where("data IS NOT NULL").select("doc_id", "origin", "data")
         anchors = results.select("doc_id", "origin", F.inline("anchors"))
 
-    spans = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    spans = reduce(DataFrame.union, found).groupBy("doc_id").agg(
+        F.collect_list("span").alias("spans")
+    )
     return (
         texts.join(with_merged_spans(spans, "spans").hint("shuffle_hash"), "doc_id", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
@@ -116,7 +118,9 @@ def _segments(pieces: DataFrame, anchors: DataFrame, depth: int, part_segments:
     )
     wanted = staged(
         lookup(anchors, repeated.hint("shuffle_hash"), ["key"])
-        .withColumn("part", F.expr("xxhash64(key, pmod(xxhash64(doc_id, origin, first, parts), parts))"))
+        .withColumn(
+            "part", F.expr("xxhash64(key, pmod(xxhash64(doc_id, origin, first, parts), parts))")
+        )
         .groupBy("doc_id", "origin")
         .agg(F.expr("collect_list((part, parts > 1 AS is_split, first, suffixes)) AS wanted"))
     )
@@ -139,12 +143,16 @@ def _sort_parts(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         runs = run_offsets(repeated - np.arange(len(repeated)), owners[repeated])
         starts, rows = repeated[runs[:-1]], owners[repeated[runs[:-1]]]
         starts = starts - segments.offsets[rows] + batch["origin"].to_numpy()[rows]
-        spans = as_lists(as_struct(start=starts, end=starts + np.diff(runs) + depth - 1), rows, count)
+        spans = as_lists(
+            as_struct(start=starts, end=starts + np.diff(runs) + depth - 1), rows, count
+        )
 
         passed = distinct[batch["is_split"].to_numpy(zero_copy_only=False)[owners[distinct]]]
         ones, rows = np.ones(len(passed), np.int64), owners[passed]
         keys = PrefixHashes(segments.values).of(passed, depth).view(np.int64)
-        anchors = as_struct(key=keys, first=passed - segments.offsets[rows], suffixes=ones, sightings=ones)
+        anchors = as_struct(
+            key=keys, first=passed - segments.offsets[rows], suffixes=ones, sightings=ones
+        )
         is_settled = np.bincount(rows, minlength=count) == 0
         yield pa.record_batch(
             {

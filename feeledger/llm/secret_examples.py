@@ -122,7 +122,9 @@ def _invent(seed: int) -> tuple[str, str, str, bool]:
     random, is_secret = Random(seed), seed % 2 == 0
 
     def fill(slot: re.Match) -> str:
-        return "".join(random.choices(_ALPHABETS[slot[1]], k=random.randint(int(slot[2]), int(slot[3]))))
+        return "".join(
+            random.choices(_ALPHABETS[slot[1]], k=random.randint(int(slot[2]), int(slot[3])))
+        )
 
     before, after = random.choice(_SURROUNDINGS)
     value = random.choice(_CREDENTIALS if is_secret else _LOOK_ALIKES)

@@ -34,7 +34,9 @@ _SHAPES = {"access": re.compile(r"AKIA[A-Z0-9]{14,}"), "hex": re.compile(r"[0-9a
 _CANDIDATE = re.compile(r"(?<![\w+/-])[\w+/-][\w+/.-]{14,}[\w+/-]={0,2}", re.ASCII)
 
 _SECRETS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}
+    )
 )
 _LOGIT_STEP = 1 / 16
 
@@ -60,11 +62,15 @@ def spans_of(text: str) -> list[Span]:
     found = []
     if ":" in text or "=" in text:
         values = (match.span(1) for match in _ASSIGNMENT.finditer(text))
-        found += [Span("assign", start, end) for start, end in values if end - start >= _SHORTEST_ASSIGNED]
+        found += [
+            Span("assign", start, end) for start, end in values if end - start >= _SHORTEST_ASSIGNED
+        ]
     for candidate in _CANDIDATE.finditer(text):
         found.append(Span("model", *candidate.span()))
         for kind, shape in _SHAPES.items():
-            found += [Span(kind, *match.span()) for match in shape.finditer(text, *candidate.span())]
+            found += [
+                Span(kind, *match.span()) for match in shape.finditer(text, *candidate.span())
+            ]
 
     kept, reached = [], 0
     for span in sorted(found, key=lambda span: (span.start, KINDS.index(span.kind))):
@@ -76,7 +82,7 @@ def spans_of(text: str) -> list[Span]:
 
 @dataclass(frozen=True)
 class Detector:
-    """A network, the line that turns its score into log-odds, and the least probability reported."""
+    """A network, the line that turns its score into log-odds, and a probability threshold."""
 
     network: CharNetwork
     slope: float
@@ -97,18 +103,22 @@ class Detector:
             yield [(*span, p) for span, p in scored if span.kind in RULES or p >= self.threshold]
 
 
-def fit_detector(*findings: DataFrame, recall: float = 0.99, max_examples: int = 16_000) -> Detector:
+def fit_detector(
+    *findings: DataFrame, recall: float = 0.99, max_examples: int = 16_000
+) -> Detector:
     """Train on tables of ``before``, ``value``, ``after`` and ``is_secret``.
 
     A quarter of the values is held out. The network learns from at most ``max_examples`` of the
-    others, drawn by hash in equal parts from each table and label. Calibration and the threshold use
+    others, drawn by hash in equal parts from each table and label. Calibration and threshold use
     all held-out findings: the threshold is one half, or lower if ``recall`` needs that. Repeated
     findings count once, null texts are empty, and findings without a label are ignored. Without
     held-out secrets, the detector reports only what the rules find.
     """
     parts = ("before", "value", "after")
     tables = (
-        table.select(*map(readable, parts), F.col("is_secret").cast("boolean"), F.lit(number).alias("table"))
+        table.select(
+            *map(readable, parts), F.col("is_secret").cast("boolean"), F.lit(number).alias("table")
+        )
         for number, table in enumerate(findings)
     )
     labelled = staged(reduce(DataFrame.union, tables).where("is_secret IS NOT NULL").distinct())
@@ -117,24 +127,30 @@ def fit_detector(*findings: DataFrame, recall: float = 0.99, max_examples: int =
     sample = []
     for number in range(len(findings)):
         for label in (False, True):
-            stratum = labelled.where(~is_held_out).where(f"table = {number} AND is_secret = {label}")
+            stratum = labelled.where(~is_held_out).where(
+                f"table = {number} AND is_secret = {label}"
+            )
             sample += stratum.orderBy(F.xxhash64(*parts)).take(max_examples // (2 * len(findings)))
-    network = CharNetwork.fit([row[:3] for row in sample], np.array([row.is_secret for row in sample]))
+    network = CharNetwork.fit(
+        [row[:3] for row in sample], np.array([row.is_secret for row in sample])
+    )
 
     def score(value: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
         rows = zip(before.to_pylist(), value.to_pylist(), after.to_pylist())
         return as_struct(step=np.floor(network.logits(list(rows)) / _LOGIT_STEP))
 
-    scored = with_results(labelled.where(is_held_out), score, "step double", *map(F.col, ("value", "before", "after")))
-    histogram = scored.groupBy("step").agg(F.count_if("is_secret"), F.count("*")).toArrow().sort_by("step")
-    steps, secrets, totals = (column.to_numpy() for column in histogram.columns)
+    scored = with_results(
+        labelled.where(is_held_out), score, "step double", *map(F.col, ("value", "before", "after"))
+    )
+    histogram = scored.groupBy("step").agg(F.count_if("is_secret"), F.count("*")).toArrow()
+    steps, secrets, totals = (column.to_numpy() for column in histogram.sort_by("step").columns)
     return Detector(network, *calibrate(steps * _LOGIT_STEP, secrets, totals, recall))
 
 
 def calibrate(
     logits: np.ndarray, secrets: np.ndarray, totals: np.ndarray, recall: float
 ) -> tuple[float, float, float]:
-    """Platt's slope and intercept, and the threshold, from counts of findings by ascending score."""
+    """Platt's slope and intercept, and the threshold, from counts of findings by rising score."""
     positives, negatives = secrets.sum(), (totals - secrets).sum()
     if positives == 0:
         return 1.0, 0.0, np.inf
@@ -165,7 +181,7 @@ def with_secrets(docs: DataFrame, detector: Detector) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, detector: Detector, marker: str = "[SECRET]") -> DataFrame:
-    """Replace each stretch of ``text`` that secrets cover. Null stays null, and all else as it is."""
+    """Replace each stretch of ``text`` that secrets cover. Null stays null; all rows stay."""
 
     def redact(column: pa.Array) -> pa.Array:
         texts, redacted = column.to_pylist(), []

@@ -56,7 +56,9 @@ class Speller:
 
     def __init__(self, definition: str, dtype: type, capacity: int = REMEMBERED_WORDS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._dtype, self._capacity = Tokenizer.from_str(definition), dtype, capacity
+        self._tokenizer, self._dtype, self._capacity = Tokenizer.from_str(
+            definition
+        ), dtype, capacity
         self._words = pa.array([], pa.string())
         self._spellings = self._spell(self._words)
         probe = " One, two\n three\t4 "
@@ -95,7 +97,9 @@ class Speller:
     def _spell(self, texts: pa.Array) -> Ragged:
         values, lengths = [np.empty(0, self._dtype)], []
         for part in text_slices(texts, 1 << 18):
-            found = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            found = self._tokenizer.encode_batch_fast(
+                texts[part].to_pylist(), add_special_tokens=False
+            )
             ids = [encoding.ids for encoding in found]
             values.append(np.fromiter(chain.from_iterable(ids), self._dtype))
             lengths += map(len, ids)

@@ -84,7 +84,9 @@ def sort_suffixes(
     raise ArithmeticError("every hash base led to a collision")
 
 
-def _merge_sort(hashes: PrefixHashes, order: np.ndarray, edges: np.ndarray, depth: int) -> np.ndarray:
+def _merge_sort(
+    hashes: PrefixHashes, order: np.ndarray, edges: np.ndarray, depth: int
+) -> np.ndarray:
     """Merge sorted runs of 1, 2, 4, ... suffixes in all buckets side by side."""
     firsts, ends, width = edges[:-1], edges[1:], 1
     while (unsorted := ends - firsts > width).any():
@@ -113,7 +115,9 @@ def _merge(
     passed = np.zeros(len(movers), np.int64)
     for bit in reversed(range(width.bit_length())):
         tried = np.minimum(passed + (1 << bit), width)
-        passed = np.where(hashes.in_order(order[left_firsts + tried - 1], movers, depth), tried, passed)
+        passed = np.where(
+            hashes.in_order(order[left_firsts + tried - 1], movers, depth), tried, passed
+        )
     stayers = order[ranges(firsts, np.full(len(firsts), width))]
     places = ranges(firsts, sizes + width)
     order[places] = -1

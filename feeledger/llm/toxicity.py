@@ -72,7 +72,9 @@ class Link:
     dense_weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: Features, labels: np.ndarray, allowed: np.ndarray, sparsity: float) -> "Link":
+    def fit(
+        cls, features: Features, labels: np.ndarray, allowed: np.ndarray, sparsity: float
+    ) -> "Link":
         """Learn from the rows whose label is not NaN. Only ``allowed`` terms may add evidence.
 
         Each unit of term weight costs ``sparsity``, so that chance companions of a category get
@@ -95,7 +97,9 @@ class Link:
 
     def predict(self, features: Features) -> np.ndarray:
         """The probability of the category for each text."""
-        evidence = np.bincount(features.rows, self.term_weights[features.terms], len(features.dense))
+        evidence = np.bincount(
+            features.rows, self.term_weights[features.terms], len(features.dense)
+        )
         return sigmoid(evidence + features.dense @ self.dense_weights)
 
 
@@ -139,7 +143,9 @@ def fit_chain(
     for number, category in enumerate(categories):
         links[category] = fit(number, left_out=training.folds)
         if category != categories[-1]:
-            unseen = np.stack([fit(number, fold).predict(features) for fold in range(training.folds)])
+            unseen = np.stack(
+                [fit(number, fold).predict(features) for fold in range(training.folds)]
+            )
             features = features.with_input(unseen[folds, np.arange(len(folds))])
     return Chain(vocabulary, links)
 
@@ -156,7 +162,7 @@ def with_probabilities(docs: DataFrame, chain: Chain) -> DataFrame:
 def drop_toxic(
     docs: DataFrame, chain: Chain, category: str = "toxic", threshold: float = 0.5
 ) -> DataFrame:
-    """The rows, with all columns unchanged, whose probability of a category is under a threshold."""
+    """The unchanged rows whose probability of a category is under a threshold."""
     scored = with_probabilities(docs.select(F.struct("*").alias("row"), "text"), chain)
     return scored.where(F.col(f"p_{category}") < threshold).select("row.*")
 
@@ -164,7 +170,7 @@ def drop_toxic(
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training
 ) -> DataFrame:
-    """At most ``max_examples`` distinct texts, each with a ``fold`` and ``label_0``, ``label_1``, ..."""
+    """At most ``max_examples`` distinct texts, each with a ``fold`` and numbered labels."""
     names = [f"label_{number}" for number in range(len(categories))]
     sample = (
         labels.select("doc_id", *(F.col(category).cast("double") for category in categories))

@@ -20,7 +20,9 @@ COMMON_WORD_BYTES = 32
 _SLICE_BYTES = 1 << 23
 
 
-def unigram_scores(docs: DataFrame, is_training: Column, common_words: int = COMMON_WORDS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, is_training: Column, common_words: int = COMMON_WORDS
+) -> DataFrame:
     """Score each document by the counts of its tokens in the training documents.
 
     Tokens are the words between white space, with A to Z in lower case, and then one end. A token

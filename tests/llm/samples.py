@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 _SYLLABLES = "an ble co de é ing ka lo men nu or pa que ri st ta ü ve wo".split()
 
 # Columns that a caller might already have, named like those that the operators make or use.
-CLASHING = ("class_id", "row", "shard", "spans", "secrets", "score", "p_toxic", "fingerprint", "a.b")
+CLASHING = (
+    "class_id", "row", "shard", "spans", "secrets", "score", "p_toxic", "fingerprint", "a.b"
+)
 
 
 def prose(seed: int, words: int) -> str:

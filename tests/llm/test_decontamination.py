@@ -49,13 +49,30 @@ def test_matches_equal_brute_force(spark, overlap):
     ]
     texts = [
         f"{prose(1, 40)} {' - '.join(long_item[2:17])} {prose(2, 5)}",
-        *(" ".join(long_item[:9]), " ".join(long_item[9:18]), " ".join([*long_item[:5], "x", *long_item[6:]])),
-        *("LONE", "alone lonely", "short ÉTÉ item lone", "short été item", "with no id at all", None, ""),
+        *(
+            " ".join(long_item[:9]),
+            " ".join(long_item[9:18]),
+            " ".join([*long_item[:5], "x", *long_item[6:]]),
+        ),
+        *(
+            "LONE",
+            "alone lonely",
+            "short ÉTÉ item lone",
+            "short été item",
+            "with no id at all",
+            None,
+            "",
+        ),
         *few_words[3:],
         f"{prose(3, 4000)} {' '.join(long_item[-10:])}",
     ]
-    rows = by_id(find_benchmark_passages(untidy_documents(spark, texts), benchmark(spark, items), overlap))
-    found = [(row.n_words, [at for span in row.spans for at in range(*span)], row.item_ids) for row in rows]
+    rows = by_id(
+        find_benchmark_passages(untidy_documents(spark, texts), benchmark(spark, items), overlap)
+    )
+    found = [
+        (row.n_words, [at for span in row.spans for at in range(*span)], row.item_ids)
+        for row in rows
+    ]
     assert found == [brute_force(text, items, overlap.containment) for text in texts]
 
 
@@ -67,7 +84,9 @@ def test_only_contaminated_documents_are_dropped(spark):
 
 
 def test_either_table_may_be_empty(spark):
-    assert find_benchmark_passages(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
+    assert find_benchmark_passages(
+        documents(spark, []), benchmark(spark, [(1, "a")])
+    ).collect() == []
     clean = find_benchmark_passages(documents(spark, ["a b"]), benchmark(spark, []))
     assert clean.collect() == [(0, 2, [], [])]
 

@@ -28,7 +28,9 @@ def plain_chunks(text):
 def test_chunks_equal_those_of_the_plain_chunker():
     texts = ["", "short", prose(0, 3000), "", "a" * 1000, "é漢😀" * 99, prose(1, 3), prose(2, 7), ""]
     column = Ragged.of_bytes(pa.array(texts))
-    chunks = [column.values[start:end].tobytes() for start, end in pairwise(Chunking().edges(column))]
+    chunks = [
+        column.values[start:end].tobytes() for start, end in pairwise(Chunking().edges(column))
+    ]
     assert chunks == [chunk for text in texts for chunk in plain_chunks(text)]
 
 
@@ -44,7 +46,9 @@ def test_containment_is_the_share_of_bytes_in_shared_chunks(spark):
 
 
 def test_every_row_is_kept_and_equal_texts_have_equal_fingerprints(spark):
-    docs = untidy_documents(spark, [prose(0, 300_000), ""]).withColumn("other", F.lit(None).cast("string"))
+    docs = untidy_documents(spark, [prose(0, 300_000), ""]).withColumn(
+        "other", F.lit(None).cast("string")
+    )
     long, empty, copy, null, unnamed = with_fingerprints(docs, ("other",)).collect()
     assert long.fingerprint == copy.fingerprint == unnamed.fingerprint and long.near_other == 0
     assert (empty.fingerprint, empty.near_other) == (null.fingerprint, null.near_other) == (b"", 1)

@@ -13,10 +13,13 @@ REMARK = prose(9, 300)
 
 LAYOUTS = {
     "marked up": f"""<!DOCTYPE html><head><title>Site</title><style>p{{{{margin:0}}}}</style>
-        <script>var t="</p>";</script></head><body class="has-sidebar"><header><h1>Site</h1></header>
+        <script>var t="</p>";</script></head><body class="has-sidebar">
+        <header><h1>Site</h1></header>
         <nav>{MENU}</nav><!-- <p>old</p> --><div>{TEASER}</div><main><article>
-        <header><h1>{{title}}</h1><p>By someone</p></header>{{body}}<div class="ad-slot">{TEASER}</div>
-        <form><label>Mail</label></form><section id="comments"><article><p>{REMARK}</article></section>
+        <header><h1>{{title}}</h1><p>By someone</p></header>{{body}}
+        <div class="ad-slot">{TEASER}</div>
+        <form><label>Mail</label></form>
+        <section id="comments"><article><p>{REMARK}</article></section>
         </article></main><aside><p>{REMARK}</p></aside><footer>&copy; Site</footer>""",
     "nameless boxes": f"""<div class="x1">{MENU}</div><div class="k">{TEASER}</div>
         <div class="m"><h1>{{title}}</h1><div class="b">{{body}}</div></div>
@@ -38,13 +41,17 @@ def test_an_article_comes_back_exactly(layout):
     "html, text",
     [
         (f"<div>{TEASER}</div><article><p>Hi</p></article>", "Hi"),
-        ("<p>un<em>broken</em> \t <a href=x>link</a>&nbsp;&#233;&amp;lt; &am", "unbroken link é&lt; &am"),
+        (
+            "<p>un<em>broken</em> \t <a href=x>link</a>&nbsp;&#233;&amp;lt; &am",
+            "unbroken link é&lt; &am",
+        ),
+        ("<div><h1>Site</h1></div><article><h1>Title</h1><p>Hi</article>", "Title\nHi"),
         ("plain text", "plain text"),
         ("</div></p><![odd[ x ]]><p hidden>no</p><p>kept<p class='cut", "kept"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<nav>{MENU}</nav><script>never closed", ""),
     ],
-    ids=["tiny article", "inline", "no markup", "broken", "deep", "no article"],
+    ids=["tiny article", "inline", "site name", "no markup", "broken", "deep", "no article"],
 )
 def test_odd_pages(html, text):
     assert main_text(html) == text

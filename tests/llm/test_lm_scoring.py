@@ -31,7 +31,9 @@ def random_model():
 
 
 def ragged(texts):
-    return Ragged.of_lengths(np.array(sum(texts, []), np.int64), np.array([len(text) for text in texts]))
+    return Ragged.of_lengths(
+        np.array(sum(texts, []), np.int64), np.array([len(text) for text in texts])
+    )
 
 
 def softmax(logits):
@@ -57,7 +59,9 @@ def test_windows_score_each_token_once_from_its_own_past():
     for text, found in zip(texts, model.log10_probabilities(ragged(texts))):
         steps = [next_token_probabilities(model, text[:place]) for place in range(len(text) + 1)]
         assert np.sum(steps, axis=1) == pytest.approx(1)
-        assert found == pytest.approx(sum(np.log10(step[token]) for step, token in zip(steps, [*text, END])))
+        assert found == pytest.approx(
+            sum(np.log10(step[token]) for step, token in zip(steps, [*text, END]))
+        )
 
 
 def test_gradients_match_finite_differences():
@@ -76,7 +80,9 @@ def test_held_out_text_in_the_learned_order_beats_the_same_words_shuffled(spark)
     texts = [" ".join(Random(seed).choices(phrases, k=40)) for seed in range(121)]
     shuffled = " ".join(Random(0).sample(texts[120].split(), 200))
     docs = untidy_documents(spark, [*texts, shuffled, None, "", prose(0, 20_000)])
-    scores = by_id(score_documents(docs, F.col("doc_id") < 120, Subwords(), Shape(batch_tokens=128)))
+    scores = by_id(
+        score_documents(docs, F.col("doc_id") < 120, Subwords(), Shape(batch_tokens=128))
+    )
     ordered, unordered, null, empty, long = (row.score for row in scores[120:])
     assert ordered > 200 * math.log10(1 / 15) / 3 > unordered
     assert null == pytest.approx(empty) and -math.inf < long < empty < 0

@@ -76,10 +76,14 @@ def test_classes_equal_those_of_all_pairs(spark, likeness):
 
 
 def test_the_first_of_each_class_stays_with_all_its_columns(spark):
-    docs = untidy_documents(spark, [prose(0, 200), prose(1, 200), edited(prose(0, 200), 1, 0), None])
+    docs = untidy_documents(
+        spark, [prose(0, 200), prose(1, 200), edited(prose(0, 200), 1, 0), None]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id, row.class_id) for row in kept.collect()) == [(n, "mine") for n in (0, 1, 3)]
+    assert sorted((row.doc_id, row.class_id) for row in kept.collect()) == [
+        (n, "mine") for n in (0, 1, 3)
+    ]
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -29,7 +29,9 @@ def test_cuts_cost_no_more_than_any_other_choice(steps):
     penalty_at = dict(zip(places, [0, *(penalty for _, penalty in steps)]))
 
     def cost(cuts):
-        return sum(10 - (b - a) + penalty_at[b] if b - a <= 10 else np.inf for a, b in pairwise(cuts))
+        return sum(
+            10 - (b - a) + penalty_at[b] if b - a <= 10 else np.inf for a, b in pairwise(cuts)
+        )
 
     choices = (inner for size in range(len(steps)) for inner in combinations(places[1:-1], size))
     least = min(cost([0, *inner, places[-1]]) for inner in choices)
@@ -38,16 +40,24 @@ def test_cuts_cost_no_more_than_any_other_choice(steps):
 
 @pytest.mark.parametrize("name", [DEFAULT_FILE, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_tokenizers_own_ids(name):
-    speller, tokenizer = Speller(definition(name), np.uint16, capacity=50), Tokenizer.from_str(definition(name))
+    speller, tokenizer = Speller(definition(name), np.uint16, capacity=50), Tokenizer.from_str(
+        definition(name)
+    )
     for seed in range(3):
         texts = [*ODD_TEXTS, prose(seed, 200)]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [row.tolist() for row in speller.encode(pa.array(["skipped", *texts])[1:])] == expected
+        assert [
+            row.tolist() for row in speller.encode(pa.array(["skipped", *texts])[1:])
+        ] == expected
 
 
 def test_pieces_rebuild_every_document_in_order(spark):
-    texts = [*(prose(seed, seed * 7 % 900) for seed in range(1, 300)), prose(0, 30_000), None, *ODD_TEXTS]
-    packed = pack_documents(untidy_documents(spark, texts), Subwords(), Packing(shard_documents=100))
+    texts = [
+        *(prose(seed, seed * 7 % 900) for seed in range(1, 300)), prose(0, 30_000), None, *ODD_TEXTS
+    ]
+    packed = pack_documents(
+        untidy_documents(spark, texts), Subwords(), Packing(shard_documents=100)
+    )
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
 
     tokenizer, rebuilt = Tokenizer.from_str(definition()), []
@@ -58,7 +68,9 @@ def test_pieces_rebuild_every_document_in_order(spark):
             ids += np.frombuffer(piece.ids, "<u4").tolist()
         assert piece.doc_tokens == len(ids)
         rebuilt.append(ids)
-    assert rebuilt == [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+    assert rebuilt == [
+        tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts
+    ]
 
     contents = {}
     for piece in pieces:
@@ -68,14 +80,18 @@ def test_pieces_rebuild_every_document_in_order(spark):
     assert sum(map(len, contents.values())) > 0.97 * 2048 * 4 * len(contents)
     for row in assemble_sequences(packed).collect():
         filled = contents[row.sequence_id]
-        assert row.ids == (filled if len(filled).bit_count() == 1 else filled.ljust(2048 * 4, b"\0"))
+        assert row.ids == (
+            filled if len(filled).bit_count() == 1 else filled.ljust(2048 * 4, b"\0")
+        )
 
 
 def test_cuts_fall_between_documents_or_else_between_sentences(spark):
     sentence = "one two three four. "
     docs = documents(spark, [sentence * 20, sentence * 20, sentence * 40])
     pieces = pack_documents(docs, Subwords(), Packing(capacity=128)).orderBy("doc_id", "start")
-    assert [(row.doc_id, row.length) for row in pieces.collect()] == [(0, 101), (1, 101), (2, 125), (2, 76)]
+    assert [(row.doc_id, row.length) for row in pieces.collect()] == [
+        (0, 101), (1, 101), (2, 125), (2, 76)
+    ]
 
 
 def test_an_empty_table_gives_no_pieces(spark):

@@ -10,7 +10,9 @@ from feeledger.llm.pii_entities import GIVEN_NAMES
 from tests.llm.samples import by_id, documents, prose, untidy_documents
 
 LONG = prose(0, 100_000)
-CLEAN = [None, "", "Version 2.0.1.4.7 of 2024-01-31 costs 3.14159265358979, says Maria.", "x" * 200_000]
+CLEAN = [
+    None, "", "Version 2.0.1.4.7 of 2024-01-31 costs 3.14159265358979, says Maria.", "x" * 200_000
+]
 TEXTS = [
     "jo.ann7@mail.example.com | JO.ANN7@MAIL.EXAMPLE.COM | jo.ann8@mail.example.com",
     "+1 (017) 555-7713 | 017-555-7713 | +33 1 23 45 67 89",
@@ -54,10 +56,16 @@ def test_numbers_keep_their_layout_and_stay_valid(texts):
 
     spaced, card, ssn, address, iban = texts[2].split(" | ")
     doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(card)))
-    assert spaced.replace(" ", "") == card and sum(sum(divmod(value, 10)) for value in doubled) % 10 == 0
-    assert (len(card), layout(ssn), layout(iban)) == (16, "999-99-9999", "AA99 9999 9999 9999 9999 99")
+    assert spaced.replace(" ", "") == card and sum(
+        sum(divmod(value, 10)) for value in doubled
+    ) % 10 == 0
+    assert (len(card), layout(ssn), layout(iban)) == (
+        16, "999-99-9999", "AA99 9999 9999 9999 9999 99"
+    )
     assert ipaddress.ip_address(address).version == 4
-    assert set(f"{texts[1]} | {texts[2]}".split(" | ")).isdisjoint(f"{TEXTS[1]} | {TEXTS[2]}".split(" | "))
+    assert set(f"{texts[1]} | {texts[2]}".split(" | ")).isdisjoint(
+        f"{TEXTS[1]} | {TEXTS[2]}".split(" | ")
+    )
 
 
 def test_names_keep_gender_script_and_reference(texts):
@@ -83,13 +91,20 @@ def test_the_key_decides_the_surrogates(spark, texts):
     assert replace_personal_data(docs, "test key").first().text == texts[0]
     assert replace_personal_data(docs, "another key").first().text != texts[0]
     successors = given_name_surrogates("test key")
-    assert set(successors) == set(successors.values()) and successors != given_name_surrogates("another key")
+    assert set(successors) == set(successors.values()) and successors != given_name_surrogates(
+        "another key"
+    )
 
 
 def test_entities_stay_distinct_when_their_layout_runs_out_of_room(spark):
     identities = [str(number) for number in range(7)]
-    entities = spark.createDataFrame([("ssn", one) for one in identities], "kind string, identity string")
-    drawn = {row.identity: row.surrogate for row in surrogates(entities.coalesce(1), "test key").collect()}
+    entities = spark.createDataFrame(
+        [("ssn", one) for one in identities], "kind string, identity string"
+    )
+    drawn = {
+        row.identity: row.surrogate
+        for row in surrogates(entities.coalesce(1), "test key").collect()
+    }
     assert sorted(drawn) == identities and len({*drawn, *drawn.values()}) == 14
 
 

@@ -32,12 +32,16 @@ def results(removed):
 
 
 @settings(deadline=None)
-@given(st.text("abc", min_size=9, max_size=120), st.integers(1, 9), st.integers(1, 3), st.booleans())
+@given(
+    st.text("abc", min_size=9, max_size=120), st.integers(1, 9), st.integers(1, 3), st.booleans()
+)
 def test_suffixes_are_sorted_even_if_the_first_hash_collides(text, depth, buckets, collides):
     data, starts = text.encode(), np.arange(len(text) - depth + 1)
     # With a base of 1, all anagrams have the same hash.
     bases = chain([1] * collides, hash_bases())
-    order, common = sort_suffixes(np.frombuffer(data, np.uint8), starts, starts % buckets, depth, bases)
+    order, common = sort_suffixes(
+        np.frombuffer(data, np.uint8), starts, starts % buckets, depth, bases
+    )
     keys = [(start % buckets, data[start : start + depth]) for start in order]
     assert sorted(order) == list(starts) and keys == sorted(keys)
     shared = [len(commonprefix([a[1], b[1]])) * (a[0] == b[0]) for a, b in pairwise(keys)]
@@ -49,7 +53,10 @@ def test_removal_equals_brute_force(spark, part_segments):
     passage, just_enough = prose(0, 60), prose(1, 80).encode("ascii", "ignore").decode()[:200]
     texts = [
         prose(2, 300),
-        *(f"{prose(seed, 20)} {passage} {prose(seed + 50, seed % 3 * 10)}" for seed in range(10, 40)),
+        *(
+            f"{prose(seed, 20)} {passage} {prose(seed + 50, seed % 3 * 10)}"
+            for seed in range(10, 40)
+        ),
         *(prose(3, 400), edited(prose(3, 400), 5, 0), prose(3, 400)),
         *(f"<{just_enough}>", f"({just_enough})", f"[{just_enough[:199]}]"),
         *(just_enough[:120], just_enough[120:]),

@@ -27,9 +27,13 @@ TEXTS, TRUTH = zip(*map(example, range(700)))
 
 @pytest.fixture(scope="module")
 def chain(spark):
-    odd_labels = [TRUTH[0], (None, 1, 1, 1), (1, None, None, None), (2, None, *TRUTH[2][2:]), (9999, 1, 1, 1)]
+    odd_labels = [
+        TRUTH[0], (None, 1, 1, 1), (1, None, None, None), (2, None, *TRUTH[2][2:]), (9999, 1, 1, 1)
+    ]
     labels = spark.createDataFrame([*TRUTH[:500], *odd_labels], LABELS)
-    return fit_chain(untidy_documents(spark, list(TEXTS)), labels, CATEGORIES, Training(max_examples=450))
+    return fit_chain(
+        untidy_documents(spark, list(TEXTS)), labels, CATEGORIES, Training(max_examples=450)
+    )
 
 
 def test_each_category_is_right_on_held_out_texts(spark, chain):
@@ -46,16 +50,22 @@ def test_a_link_that_only_memorised_its_labels_is_not_trusted(spark):
     coin_flips = [(doc_id, *[Random(-doc_id).random() < 0.1] * 2) for doc_id in range(1000, 1200)]
     texts = [(doc_id, prose(doc_id + 5000, 30)) for doc_id, _, _ in coin_flips]
     labels = spark.createDataFrame(coin_flips, "doc_id long, first boolean, second boolean")
-    learned = fit_chain(spark.createDataFrame(texts, "doc_id long, text string"), labels, ("first", "second"))
+    learned = fit_chain(
+        spark.createDataFrame(texts, "doc_id long, text string"), labels, ("first", "second")
+    )
     assert learned.links["second"].dense_weights[-1] < 2
 
 
 def test_only_toxic_rows_are_dropped(spark, chain):
     long = prose(1, 3000)
-    docs = untidy_documents(spark, [prose(2, 80), "", long * 80, f"{long * 80} you DOLT, you buffoon"])
+    docs = untidy_documents(
+        spark, [prose(2, 80), "", long * 80, f"{long * 80} you DOLT, you buffoon"]
+    )
     kept = drop_toxic(docs, chain)
     assert kept.columns == docs.columns
-    assert [(row.doc_id, row.p_toxic) for row in kept.collect()] == [(n, "mine") for n in (0, 1, 2, 0, 0, None)]
+    assert [(row.doc_id, row.p_toxic) for row in kept.collect()] == [
+        (n, "mine") for n in (0, 1, 2, 0, 0, None)
+    ]
 
 
 def test_without_labels_nothing_is_toxic(spark):
