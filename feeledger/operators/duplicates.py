@@ -1,6 +1,6 @@
 """Orders that may be one piece of work entered twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.functions.times import seconds_between
@@ -79,28 +79,43 @@ def mistyped_references(ledger: DataFrame) -> DataFrame:
 def _near_spellings(orders: DataFrame) -> DataFrame:
     """The pairs of a customer's spellings, on the same or adjacent days, that are one edit apart.
 
-    Each spelling is listed whole (at place 0) and with each character left out. Two spellings
-    differ by a replacement if they are equal without the same place, and by an insertion if one
-    equals the other whole. So a variant is shared by no more spellings than there are characters
-    to put in each place, however many orders use them.
+    Such spellings are equal before and after one place, where both have a character or one has a
+    gap. Each spelling therefore lists what surrounds each of its characters and gaps, by running
+    hashes from both ends. That is linear in its length, and a surrounding is shared by no more
+    spellings than there are characters to put into it, however many orders use them.
     """
-    without_place = "left(reference_number, place - 1) || substr(reference_number, place + 1)"
-    variants = (
+    spelled = Window.partitionBy("spelling", "day")
+    passed = spelled.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    characters = (
         orders.select("customer", "day", "reference_number", "spelling")
-        .distinct()
-        .selectExpr("*", "explode(sequence(0, length(reference_number))) AS place")
-        .selectExpr("spelling", "day", "place", f"xxhash64(customer, {without_place}) AS variant")
+        .dropDuplicates(["spelling", "day"])
+        .selectExpr("*", "length(reference_number) AS size", "xxhash64(customer) AS owner")
+        .selectExpr(
+            "*", "posexplode(array_append(split(reference_number, ''), '')) AS (place, mark)"
+        )
+        .selectExpr(
+            "*", "xxhash64(mark, place) AS ahead", "xxhash64(mark, place - size - 1) AS behind"
+        )
+    )
+    # Up to and including a character, its hash from the front takes the place of that from the end.
+    swapped = F.bit_xor(F.expr("ahead ^ behind")).over(passed)
+    variants = characters.withColumns(
+        {"swapped": swapped, "whole": F.bit_xor("behind").over(spelled)}
+    ).selectExpr(
+        "spelling",
+        "day",
+        "owner ^ whole ^ swapped ^ ahead AS around",
+        "explode(if(place < size, array(0L, behind), array(behind))) AS kept",
     )
+    variants = materialize(variants.selectExpr("spelling", "day", "around ^ kept AS variant"))
     others = variants.selectExpr(
         "variant",
         "spelling AS other_spelling",
         "day AS other_day",
-        "place AS other_place",
         "explode(array(day, day - 1)) AS day",
     )
     return (
         variants.join(others, ["variant", "day"])
-        .where("place = other_place OR place = 0 OR other_place = 0")
         .where("spelling <> other_spelling AND (day < other_day OR spelling < other_spelling)")
         .select("spelling", "day", "other_spelling", "other_day")
         .distinct()

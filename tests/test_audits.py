@@ -61,6 +61,21 @@ def test_one_keystroke_within_exactly_a_day(spark, tmp_path):
     )
 
 
+def test_edits_anywhere_in_a_very_long_run_are_found(spark, tmp_path):
+    half = "x" * 16_000
+    typed = {
+        "base": half * 2,
+        "start": "y" + half[1:] + half,
+        "middle": half + "z" + half,
+        "end": half * 2 + "w",
+        "two edits": "vv" + half * 2,
+    }
+    orders = {name: [{"reference_number": text}] for name, text in typed.items()}
+    pairs = audits.mistyped_references(spark, ledger_of(tmp_path, orders))
+    expected = [("base", name) for name in ("start", "middle", "end")]
+    assert_same_rows(pairs.select("first_id", "second_id"), expected)
+
+
 def test_a_rule_at_exactly_ninety_percent_whose_misses_are_the_shortest_orders(spark, tmp_path):
     orders = {f"pair {n}": holding("A", "B", *map(str, range(n))) for n in range(18)}
     orders |= {"alone 1": holding("A"), "alone 2": holding("A", "A")}
