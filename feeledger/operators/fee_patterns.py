@@ -101,8 +101,16 @@ def _candidate_rules(held: DataFrame, min_orders: int, min_percent: int) -> Data
         .select("work_order_id", "fee_type", "orders")
     )
     probed = probes.groupBy("fee_type").agg(F.count("*").alias("probed"))
+    # A label is paired only in orders where it is common enough to accompany some probing fee.
+    rarest = probes.groupBy("work_order_id").agg(F.min("orders").alias("rarest"))
+    companions = (
+        lookup(held, held.groupBy("fee_type").count(), ["fee_type"])
+        .transform(lookup, rarest, ["work_order_id"])
+        .where(f"count * 100 >= rarest * {min_percent}")
+        .selectExpr("work_order_id", "fee_type AS missing_fee")
+    )
     found = (
-        probes.join(held.withColumnRenamed("fee_type", "missing_fee"), "work_order_id")
+        probes.join(companions, "work_order_id")
         .where("fee_type <> missing_fee")
         .groupBy("fee_type", "missing_fee", "orders")
         .agg(F.count("*").alias("found"))
