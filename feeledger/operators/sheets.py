@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from feeledger.functions.cells import ledger_values
 from feeledger.functions.fees import total_quantity
@@ -11,16 +12,13 @@ from feeledger.functions.ids import format_id, next_number
 from feeledger.operators.joins import lookup
 from feeledger.operators.scans import nearest, scan
 from feeledger.operators.validation import OK, accepted, rejected
-from feeledger.schemas import LEDGER_VALUES, SHEET_HEADINGS, SHEET_RECORD
+from feeledger.schemas import LEDGER_VALUES, LONG, SHEET_HEADINGS, SHEET_RECORD, TEXT, record
 
 # Of two copies of a site's workbook, the later in this order is the newer.
 COPY_ORDER = ("saved_at", "source_file")
 
 SITE_ORDER_KEY = ("site_id", "work_order_id")
 
-# As many columns as one sheet can have.
-MAX_HEADING_COLUMNS = 16_384
-
 
 def _file_columns(sheets: DataFrame) -> list[str]:
     return [name for name in sheets.columns if name not in SHEET_RECORD.names]
@@ -72,6 +70,14 @@ def intake_report(sheets: DataFrame) -> DataFrame:
     )
 
 
+def longest_current_ledger(sheets: DataFrame) -> str | None:
+    """Of the sites' newest ledger workbooks that can issue a next ID, the one with most rows."""
+    usable = intake_report(sheets).where("next_id IS NOT NULL")
+    candidates = newest_copies(ledger_files(sheets)).join(usable, "source_file")
+    best = candidates.orderBy(F.desc("row_count"), "site_id").first()
+    return best.source_file if best else None
+
+
 def copy_changes(sheets: DataFrame) -> DataFrame:
     """The row positions at which each copy of a site's workbook differs from the copy before."""
     copies = scan(ledger_files(sheets), COPY_ORDER, by=["site_id"])
@@ -159,32 +165,26 @@ def heading_usage(sheets: DataFrame) -> DataFrame:
     )
 
 
-def union_by_heading(
-    sheets: DataFrame, usage: DataFrame, max_columns: int = MAX_HEADING_COLUMNS
-) -> DataFrame:
-    """All rows with one text column per heading of a ``heading_usage``, the commonest first.
-
-    Should there be more headings than a table can sensibly have columns, the cells of the rarest
-    stay together in a map column ``other_cells``.
-    """
+def union_by_heading(sheets: DataFrame, usage: DataFrame) -> DataFrame:
+    """All rows with one text column per heading of a ``heading_usage``, the commonest first."""
     commonest = usage.orderBy(F.desc("file_count"), "heading").select("heading")
-    headings = [row.heading for row in commonest.take(max_columns + 1)]
-    columns = _heading_columns(headings[:max_columns])
-    if len(headings) > max_columns:
-        others = F.map_filter("cells", lambda heading, _: ~heading.isin(headings[:max_columns]))
-        columns.append(others.alias("other_cells"))
-    return sheets.where("sheet_row IS NOT NULL").select("source_file", "sheet_row", *columns)
+    headings = [row.heading for row in commonest.collect()]
+    # One expression for all columns is parsed far faster than thousands are built one by one.
+    lookups = (f"cells[string(X'{heading.encode().hex()}')]" for heading in headings)
+    row = F.expr(f"struct({', '.join(['source_file', 'sheet_row', *lookups])})")
+    rows = sheets.where("sheet_row IS NOT NULL")
+    return rows.select(F.inline(F.array(row.cast(_heading_schema(headings)))))
 
 
-def _heading_columns(headings: Sequence[str]) -> list[Column]:
+def _heading_schema(headings: Sequence[str]) -> StructType:
     """Column names ignore case, so a clash gets a number. The exact heading is in the metadata."""
-    taken, columns = {"source_file", "sheet_row", "other_cells"}, []
+    fields = list(record(source_file=TEXT, sheet_row=LONG))
+    taken = {field.name for field in fields}
     for heading in headings:
         name, repeat = heading, 1
         while name.upper().lower() in taken:
             repeat += 1
             name = f"{heading} ({repeat})"
         taken.add(name.upper().lower())
-        cell = F.try_element_at("cells", F.lit(heading))
-        columns.append(cell.alias(name, metadata={"heading": heading}))
-    return columns
+        fields.append(StructField(name, TEXT, metadata={"heading": heading}))
+    return StructType(fields)

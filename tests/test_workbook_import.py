@@ -15,8 +15,6 @@ from feeledger.plans import streams, workbooks
 from feeledger.schemas import SHEET_HEADINGS
 from feeledger.sources import xlsx
 from feeledger.sources.stores import latest_run
-from feeledger.sources.tables import Tables
-from feeledger.sources.workbooks import read_sheets
 from tests.builders import ledger_row, write_tables
 from tests.compare import assert_same_rows, query
 from tests.spreadsheets import build_workbook, pack_workbook, read_grid
@@ -206,14 +204,15 @@ def test_union_by_heading_keeps_every_cell(spark, tables_dir, tmp_path):
     assert_same_rows(combined, [(*key, *map(cells.get, headings)) for key, cells in rows.items()])
 
 
-def test_headings_beyond_the_column_limit_stay_in_a_map(spark, odd_dir):
-    opened = read_sheets(Tables(spark, odd_dir).workbook_files)
-    combined = sheets.union_by_heading(opened, sheets.heading_usage(opened), max_columns=3)
-    kept = sum(
-        len(row.other_cells) + sum(value is not None for value in row[2:5])
-        for row in combined.collect()
+def test_every_heading_gets_a_column(spark):
+    count = 16_385
+    headings = f"transform(sequence(1, {count}), n -> 'Heading ' || n)"
+    opened = spark.sql(
+        f"SELECT 'a' AS source_file, 2L AS sheet_row, {headings} AS headings, "
+        f"map('Heading {count}', 'kept') AS cells"
     )
-    assert kept == sum(len(cells) for book in books_in(odd_dir) for cells in book.cells.values())
+    combined = sheets.union_by_heading(opened, sheets.heading_usage(opened))
+    assert sorted(combined.columns[2:]) == sorted(f"Heading {n + 1}" for n in range(count))
 
 
 def site_summaries(tables_dir: str) -> list[tuple]:
