@@ -18,11 +18,13 @@ from feeledger.plans import (
     storage,
     streams,
     workbooks,
+    workflows,
 )
 from feeledger.session import build_session
 
 JOB_MODULES = (
     intake,
+    workflows,
     sessions,
     streams,
     storage,

@@ -1,12 +1,10 @@
 """What the free-text notes of orders say about their fees."""
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.fees import FEE_KEY
 from feeledger.models.inputs import hold_out_latest, numbered_fees
-from feeledger.operators.fee_patterns import fees_held
 from feeledger.operators.joins import lookup
 from feeledger.operators.register import fold_orders
 from feeledger.sources.scratch import materialize
@@ -14,13 +12,6 @@ from feeledger.sources.scratch import materialize
 # Added to a term's orders, so that a term seen once cannot outweigh one seen often.
 TERM_DOUBT = 3
 
-# Typed notes separate remarks by punctuation, and dictated ones by spoken connectives.
-_REMARK_BREAK = r"[.,;:!?\n\r。、，]+|\b(?:and then|and also|after that)\b"
-
-# A theme is billed if this share of its orders hold one fee, this much more often than usual.
-BILLED_SHARE = 0.5
-BILLED_LIFT = 1.5
-
 
 def words(text: Column) -> Column:
     """The lower-case words of a text in any script, without numbers and punctuation."""
@@ -79,66 +70,3 @@ def _with_terms(orders: DataFrame) -> DataFrame:
         .withColumn("term", F.expr(f"explode(array_distinct(concat(array(''), words, {pairs})))"))
         .drop("notes", "words")
     )
-
-
-def notes_themes(ledger: DataFrame, min_orders: int = 5) -> DataFrame:
-    """The remarks that recur in at least ``min_orders`` orders, and the fee that goes with each.
-
-    Remarks are one theme if they have the same words, whatever their order, numbers, case and
-    filler words. ``closest_fee`` is the fee whose share rises most on the theme's orders. Where
-    even that one is not typical, ``has_fee`` is false: the theme may be work that nobody bills.
-    """
-    orders = materialize(fold_orders(ledger, ["customer", "notes"]))
-    mentions = materialize(_mentions(orders))
-    wordings = mentions.groupBy("theme_key", "wording").count()
-    names = wordings.groupBy("theme_key").agg(
-        F.expr("min(struct(-count, wording)).wording AS theme"), F.sum("count").alias("order_count")
-    )
-    reach = mentions.groupBy("theme_key").agg(
-        F.count_distinct("customer").alias("customer_count"),
-        F.min_by("work_order_id", "position").alias("example_order_id"),
-    )
-    themes = materialize(names.where(F.col("order_count") >= min_orders).join(reach, "theme_key"))
-    closest = _closest_fees(ledger, orders.count(), mentions, themes)
-    return themes.join(closest, "theme_key", "left").selectExpr(
-        "theme",
-        "order_count",
-        "customer_count",
-        "example_order_id",
-        "fee.fee_type AS closest_fee",
-        "fee.share AS fee_share",
-        "fee.lift AS fee_lift",
-        f"nvl(fee.share >= {BILLED_SHARE} AND fee.lift >= {BILLED_LIFT}, false) AS has_fee",
-    )
-
-
-def _closest_fees(
-    ledger: DataFrame, all_orders: int, mentions: DataFrame, themes: DataFrame
-) -> DataFrame:
-    """For each theme, the ``fee`` whose share of its orders most exceeds that of all orders."""
-    held = fees_held(ledger).where("fee_type IS NOT NULL")
-    usual = held.groupBy("fee_type").agg(F.expr(f"try_divide(count(*), {all_orders}) AS usual"))
-    recurring = lookup(mentions, themes.select("theme_key", "order_count"), ["theme_key"])
-    shares = (
-        recurring.join(held, "work_order_id")
-        .groupBy("theme_key", "order_count", "fee_type")
-        .agg(F.expr("count(*) / order_count AS share"))
-    )
-    return (
-        lookup(shares, usual, ["fee_type"])
-        .groupBy("theme_key")
-        .agg(F.expr("max(struct(share - usual, fee_type, share, share / usual AS lift)) AS fee"))
-    )
-
-
-def _mentions(orders: DataFrame) -> DataFrame:
-    """Each order's distinct themes, with the wording that it uses."""
-    remarks = orders.withColumn("remark", F.explode(F.split(F.lower("notes"), _REMARK_BREAK)))
-    fillers = StopWordsRemover(inputCol="words", outputCol="content", caseSensitive=True)
-    return (
-        fillers.transform(remarks.withColumn("words", words(F.col("remark"))))
-        .where("size(content) > 0")
-        .withColumn("theme_key", F.xxhash64(F.sort_array(F.array_distinct("content"))))
-        .groupBy("work_order_id", "position", "customer", "theme_key")
-        .agg(F.min(F.array_join("words", " ")).alias("wording"))
-    )

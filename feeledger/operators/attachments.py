@@ -42,6 +42,12 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def latest_upload_ids(uploads: DataFrame) -> DataFrame:
+    """The ``upload_id`` of each of the ``latest_uploads``, found without reading any bytes."""
+    times = uploads.select("submission_id", "upload_id", "uploaded_at")
+    return latest_uploads(times).select("upload_id")
+
+
 def link_attachment(orders: DataFrame, uploads: DataFrame) -> DataFrame:
     """Add ``file_link``: the link of each order's latest upload, or '' if it has none."""
     names = uploads.select("submission_id", "upload_id", "uploaded_at", "file_name")

@@ -106,6 +106,15 @@ def work_order_id_collisions(ledger: DataFrame) -> DataFrame:
     )
 
 
+def work_order_renumbering(ledger: DataFrame) -> DataFrame:
+    """Each later claim to a shared ID, with a ``new_work_order_id`` above every number in use."""
+    later = materialize(work_order_id_collisions(ledger).where("claim_rank > 1"))
+    highest_number = ledger.agg(F.zeroifnull(F.max(parse_id("work_order_id")))).scalar()
+    number = F.col("place").cast("decimal(20,0)") + highest_number
+    placed = scan(later, ["first_ledger_seq"]).before(place=row_number()).rows
+    return placed.withColumn("new_work_order_id", format_id(number)).drop("place")
+
+
 def ledger_row_audit(ledger: DataFrame, catalogs: Catalogs) -> DataFrame:
     """One row per stored row and rule of the form that it breaks."""
     checked = (

@@ -54,14 +54,19 @@ def ledger_position(ledger: DataFrame) -> LedgerPosition:
 
 
 def assign_work_order_ids(
-    orders: DataFrame, position: LedgerPosition, order: Sequence[str] = SUBMIT_ORDER
+    orders: DataFrame,
+    position: LedgerPosition,
+    order: Sequence[str] = SUBMIT_ORDER,
+    size: int | None = None,
 ) -> DataFrame:
     """Give accepted orders consecutive IDs after ``position``, and room for their lines.
 
     Adds ``work_order_id`` and ``first_ledger_seq``. Both come from one scan of the orders and
-    their ``line_count``, so the far more numerous lines never need a global sort.
+    their ``line_count``, so the far more numerous lines never need a global sort. ``size`` is the
+    number of orders, if it is known.
     """
-    counted = scan(orders, order).before(_orders=row_number(), _lines=total(F.col("line_count")))
+    arranged = scan(orders, order, size=size)
+    counted = arranged.before(_orders=row_number(), _lines=total(F.col("line_count")))
     number = F.col("_orders").cast("decimal(20,0)") + position.last_number
     return counted.rows.withColumns(
         {

@@ -1,6 +1,7 @@
 """From submissions to ledger rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,15 +19,13 @@ from feeledger.operators.numbering import (
     assign_work_order_ids,
     order_lines,
 )
+from feeledger.operators.selection import Selection
 from feeledger.operators.validation import accepted, distinct_lines, rejected, validate_submissions
 from feeledger.schemas import LEDGER_VALUES
 from feeledger.sources.scratch import materialize
 
 LEDGER_ROW = ("ledger_seq", *LEDGER_VALUES.names)
 
-# About 64 MB as a hash table.
-MAX_BROADCAST_IDS = 1_000_000
-
 
 class Posting(NamedTuple):
     """What one batch of input comes to: new ledger rows, and rejects with their ``status``."""
@@ -35,6 +34,19 @@ class Posting(NamedTuple):
     rejects: DataFrame
 
 
+@dataclass(frozen=True)
+class Intake:
+    """Input that has been judged but not numbered.
+
+    ``orders`` are the accepted ones, with ``submission_id``, ``submitted_at`` and ``line_count``.
+    ``expand`` turns any of them, once numbered, into ledger rows.
+    """
+
+    orders: DataFrame
+    rejects: DataFrame
+    expand: Callable[[DataFrame], DataFrame]
+
+
 def submit_work_orders(
     submissions: DataFrame,
     fee_lines: DataFrame,
@@ -44,52 +56,48 @@ def submit_work_orders(
     order: Sequence[str] = SUBMIT_ORDER,
 ) -> Posting:
     """The rows that entering the submissions one by one, in ``order``, would add to a ledger."""
+    intake = judge_submissions(submissions, fee_lines, uploads, catalogs)
+    numbered = assign_work_order_ids(intake.orders, position, order)
+    return Posting(intake.expand(numbered), intake.rejects)
+
+
+def judge_submissions(
+    submissions: DataFrame, fee_lines: DataFrame, uploads: DataFrame, catalogs: Catalogs
+) -> Intake:
+    """Validate submissions against their lines, and link their documents."""
     # Headers, line counts and links all meet in one partitioning by submission.
     verdicts = materialize(
         link_attachment(validate_submissions(submissions, fee_lines, catalogs), uploads)
     )
-    orders = assign_work_order_ids(accepted(verdicts), position, order)
-    expanded = expand_lines(orders, distinct_lines(fee_lines), like=fee_lines)
-    return Posting(project_ledger_rows(expanded), rejected(verdicts))
 
+    def expand(orders: DataFrame) -> DataFrame:
+        lines = Selection(accepted(verdicts), "submission_id").narrow(fee_lines)
+        return project_ledger_rows(expand_lines(orders, materialize(distinct_lines(lines))))
 
-def submit_selection(
-    selected: DataFrame,
-    fee_lines: DataFrame,
-    uploads: DataFrame,
-    catalogs: Catalogs,
-    position: LedgerPosition,
-    order: Sequence[str] = SUBMIT_ORDER,
-) -> Posting:
-    """``submit_work_orders`` for a small part of the submissions that the other tables cover.
+    return Intake(accepted(verdicts), rejected(verdicts), expand)
 
-    The selection's range of IDs reaches the Parquet scans of lines and uploads, so that most of
-    them are skipped. If the IDs are few enough to broadcast, they filter out the rest as well.
-    """
-    size, low, high = selected.selectExpr(
-        "count(*)", "min(submission_id)", "max(submission_id)"
-    ).first()
-    in_range = F.col("submission_id").between(low, high)
-    fee_lines, uploads = fee_lines.where(in_range), uploads.where(in_range)
-    if size <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(selected.select("submission_id"))
-        fee_lines = materialize(fee_lines.join(ids, "submission_id", "left_semi"))
-        uploads = uploads.join(ids, "submission_id", "left_semi")
-    return submit_work_orders(selected, fee_lines, uploads, catalogs, position, order)
-
-
-def submit_nested_baskets(
-    basket_orders: DataFrame, catalogs: Catalogs, position: LedgerPosition = EMPTY_LEDGER
-) -> Posting:
-    """Like ``submit_work_orders``, for orders that carry their baskets and document link.
+
+def judge_selection(
+    selected: DataFrame, fee_lines: DataFrame, uploads: DataFrame, catalogs: Catalogs
+) -> Intake:
+    """``judge_submissions`` for a small part of the submissions that the other tables cover."""
+    wanted = Selection(selected, "submission_id")
+    return judge_submissions(selected, wanted.narrow(fee_lines), wanted.narrow(uploads), catalogs)
+
+
+def judge_nested_baskets(basket_orders: DataFrame, catalogs: Catalogs) -> Intake:
+    """Like ``judge_submissions``, for orders that carry their baskets and document link.
 
     The nested lists are already in ledger order, so the rows need no join and no sort of lines.
     """
     lines = unnest_baskets(basket_orders.select("submission_id", *BASKET_COLUMNS.values()))
     fee_lines = lines.withColumnRenamed("line_no", "add_seq")
     verdicts = materialize(validate_submissions(basket_orders, fee_lines, catalogs))
-    orders = assign_work_order_ids(accepted(verdicts), position)
-    return Posting(project_ledger_rows(unnest_baskets(orders)), rejected(verdicts))
+
+    def expand(orders: DataFrame) -> DataFrame:
+        return project_ledger_rows(unnest_baskets(orders))
+
+    return Intake(accepted(verdicts), rejected(verdicts), expand)
 
 
 def expand_lines(

@@ -1,6 +1,6 @@
 """Summaries of the ledger for billing and staffing. Equal rows always count separately."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.functions.fees import DEPARTMENTS, FEE_KEY
@@ -28,13 +28,14 @@ def billing_status(ledger: DataFrame, catalogs: Catalogs) -> DataFrame:
     )
 
 
-def customer_fee_statement(billable: DataFrame) -> DataFrame:
-    """Lines, orders and quantity per customer, month and fee."""
+def customer_fee_statement(billable: DataFrame, *measures: Column) -> DataFrame:
+    """Lines, orders, quantity and any further ``measures`` per customer, month and fee."""
     month = month_start(F.col("ts")).alias("month_start")
     return billable.groupBy("customer", month, *FEE_KEY).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("work_order_id").alias("order_count"),
         F.sum("quantity").alias("total_quantity"),
+        *measures,
     )
 
 

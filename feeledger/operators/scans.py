@@ -211,16 +211,21 @@ class Scan:
 
 
 def scan(
-    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), like: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    by: Sequence[str] = (),
+    like: DataFrame | None = None,
+    size: int | None = None,
 ) -> Scan:
     """Arrange rows for running values in ``order``, starting afresh for each value of ``by``.
 
     ``order`` must tell the rows of a group apart. Choosing the cuts reads the ``by`` and ``order``
-    columns twice. If ``rows`` is costly to compute, pass a cheap superset of it as ``like``.
+    columns, after counting the rows unless their ``size`` is given. If ``rows`` is costly to
+    compute, pass a cheap superset of it as ``like``.
     """
     keys, order = tuple(by), tuple(order)
     source = rows if like is None else like
-    size = source.count()
+    size = source.count() if size is None else size
     slices = _slice_count(source, size)
     if slices < 2:
         return Scan(rows.withColumn(_SLICE, F.lit(0)), keys, order, None)

@@ -29,7 +29,7 @@ def abandoned_baskets(events: DataFrame, catalogs: Catalogs) -> DataFrame:
     typed = F.expr(f"if({IS_EDIT}, reference_number, NULL)")
     is_submit = F.expr(IS_SUBMIT)
     sessions = (
-        scan(kept_events(events, catalogs), ["event_seq"], by=["session_id"], like=events)
+        scan(kept_events(events, catalogs), ["event_seq"], by=["session_id"])
         .before(reference=nearest(typed))
         .after(
             emptied=total(is_submit & has_text("reference")),

@@ -10,13 +10,11 @@ over tasks like any other rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.functions.fees import PARCEL, department_rank, total_quantity
+from feeledger.functions.fees import PARCEL, department_rank
 from feeledger.functions.text import has_text
 from feeledger.operators.baskets import basket_text
 from feeledger.operators.catalogs import Catalogs, default_customer
-from feeledger.operators.joins import lookup
-from feeledger.operators.numbering import LedgerPosition, assign_work_order_ids
-from feeledger.operators.orders import expand_lines, project_ledger_rows
+from feeledger.operators.orders import Intake, expand_lines, project_ledger_rows
 from feeledger.operators.scans import Fold, highest, nearest, scan, total
 from feeledger.operators.validation import (
     OK,
@@ -28,6 +26,7 @@ from feeledger.operators.validation import (
     first_failure,
     rejected,
 )
+from feeledger.sources.scratch import materialize
 
 HEADER_FIELDS = ("customer", "reference_number", "carrier_type", "notes", "file_link")
 LINE_FIELDS = ("department", "fee_type", "quantity")
@@ -35,6 +34,9 @@ LINE_FIELDS = ("department", "fee_type", "quantity")
 # A basket is named by its session and the number of lines in the session's earlier orders.
 BASKET_KEY = ("session_id", "lines_ordered")
 
+# A submit's event_seq is its order's submission_id.
+SUBMIT_EVENT_ORDER = ("submission_id",)
+
 IS_EDIT = "action = 'set_header'"
 IS_LINE = "action = 'add_fee'"
 IS_SUBMIT = "action = 'submit'"
@@ -54,7 +56,7 @@ _BAD_EVENTS = {
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """Each event once, however often it was delivered."""
-    return events.dropDuplicates(["event_seq", "session_id"])
+    return events.distinct()
 
 
 def screen_events(events: DataFrame, catalogs: Catalogs) -> DataFrame:
@@ -64,14 +66,14 @@ def screen_events(events: DataFrame, catalogs: Catalogs) -> DataFrame:
     return check_quantity(check_carrier(checked)).select(*events.columns, status)
 
 
-def kept_events(events: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """The distinct events that pass screening."""
-    return accepted(screen_events(distinct_events(events), catalogs)).drop("status")
+def screened_log(events: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """The distinct events with their ``status``. This is the only pass over a raw log."""
+    return materialize(screen_events(distinct_events(events), catalogs))
 
 
-def invalid_events(events: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """The distinct events that fail screening, with their ``status``."""
-    return distinct_events(rejected(screen_events(events, catalogs)))
+def kept_events(events: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """The distinct events that pass screening."""
+    return accepted(screened_log(events, catalogs)).drop("status")
 
 
 def sticky_header(events: DataFrame, customer_catalog: DataFrame) -> DataFrame:
@@ -80,27 +82,33 @@ def sticky_header(events: DataFrame, customer_catalog: DataFrame) -> DataFrame:
         "event_seq", "session_id", "action", *HEADER_FIELDS
     )
     checked = check_carrier(check_customer(distinct_events(relevant), customer_catalog))
-    valid = checked.where(first_failure(_BAD_EDITS) == OK)
-    sessions = scan(valid, ["event_seq"], by=["session_id"], like=relevant)
+    valid = materialize(checked.where(first_failure(_BAD_EDITS) == OK).select(*relevant.columns))
+    sessions = scan(valid, ["event_seq"], by=["session_id"])
     submits = sessions.before(**_header_folds()).rows.where(IS_SUBMIT)
     filled = _with_default_header(submits, default_customer(customer_catalog))
     return filled.select("event_seq", "session_id", *HEADER_FIELDS)
 
 
-def replay(kept: DataFrame, first_customer: str | None, like: DataFrame | None = None) -> DataFrame:
+def replay(kept: DataFrame, first_customer: str | None, size: int | None = None) -> DataFrame:
     """Every screened event with the state of its session just before it.
 
     The header columns of a submit become the header in force, and ``status`` is its verdict; on
     other events ``status`` is null. ``lines_added`` counts the session's lines so far,
-    ``lines_ordered`` those that orders have taken, and ``line_count`` those in the basket.
+    ``lines_ordered`` those that orders have taken, and ``line_count`` those in the basket. A
+    session is resumed by putting its row from ``as_edits`` among the events.
     """
     is_submit = F.expr(IS_SUBMIT)
     has_reference = has_text("_reference_number")
+    added = F.expr(f"bigint({IS_LINE})")
+    ordered = F.when(is_submit & has_reference, F.col("lines_added"))
+    if "closed_lines" in kept.columns:
+        added = F.coalesce(F.col("closed_lines") + F.col("open_lines"), added)
+        ordered = F.coalesce("closed_lines", ordered)
     in_force = {f"_{field}": fold for field, fold in _header_folds().items()}
     states = (
-        scan(kept, ["event_seq"], by=["session_id"], like=like)
-        .before(**in_force, lines_added=total(F.expr(IS_LINE)))
-        .before(lines_ordered=highest(F.when(is_submit & has_reference, F.col("lines_added"))))
+        scan(kept, ["event_seq"], by=["session_id"], size=size)
+        .before(**in_force, lines_added=total(added))
+        .before(lines_ordered=highest(ordered))
         .rows.fillna(0, ["lines_ordered"])
         .withColumn("line_count", F.expr("lines_added - lines_ordered"))
     )
@@ -118,7 +126,7 @@ def replay(kept: DataFrame, first_customer: str | None, like: DataFrame | None =
 
 def replay_log(events: DataFrame, catalogs: Catalogs) -> DataFrame:
     """``replay`` for a raw log, in which events may be repeated or invalid."""
-    return replay(kept_events(events, catalogs), catalogs.default_customer, like=events)
+    return replay(kept_events(events, catalogs), catalogs.default_customer)
 
 
 def submitted(replayed: DataFrame) -> DataFrame:
@@ -132,19 +140,27 @@ def submitted(replayed: DataFrame) -> DataFrame:
     )
 
 
-def session_rows(orders: DataFrame, replayed: DataFrame, position: LedgerPosition) -> DataFrame:
-    """The ledger rows of ``submitted`` orders, numbered in the order of their submits."""
-    numbered = assign_work_order_ids(orders, position, ["submission_id"])
-    lines = replayed.where(IS_LINE).selectExpr(*BASKET_KEY, *LINE_FIELDS, "event_seq AS add_seq")
-    return project_ledger_rows(expand_lines(numbered, lines, BASKET_KEY))
+def judge_log(events: DataFrame, catalogs: Catalogs) -> Intake:
+    """The orders and the rejects of a raw log."""
+    screened = screened_log(events, catalogs)
+    replayed = materialize(
+        replay(accepted(screened), catalogs.default_customer).where(f"NOT {IS_EDIT}")
+    )
+    return session_intake(rejected(screened), replayed, replayed.where(IS_LINE))
+
+
+def session_intake(invalid: DataFrame, replayed: DataFrame, lines: DataFrame) -> Intake:
+    """The ``submitted`` orders, with the invalid events and the refused submits as rejects."""
+    fees = lines.selectExpr(*BASKET_KEY, *LINE_FIELDS, "event_seq AS add_seq")
 
+    def expand(orders: DataFrame) -> DataFrame:
+        return project_ledger_rows(expand_lines(orders, fees, BASKET_KEY))
 
-def with_refused_submits(invalid: DataFrame, replayed: DataFrame) -> DataFrame:
-    """The invalid events followed by the submits that were refused, all with their ``status``."""
-    return invalid.unionByName(rejected(replayed).select(*invalid.columns))
+    refused = rejected(replayed).select(*invalid.columns)
+    return Intake(submitted(replayed), invalid.unionByName(refused), expand)
 
 
-def submits_with_lines(replayed: DataFrame) -> DataFrame:
+def submits_with_lines(replayed: DataFrame, lines: DataFrame) -> DataFrame:
     """Every submit with its verdict, its header and the ``lines`` then in the basket.
 
     A refused submit keeps the basket, so a line can belong to many submits. Each submit asks for
@@ -157,9 +173,7 @@ def submits_with_lines(replayed: DataFrame) -> DataFrame:
     line = F.struct(
         department_rank(F.col("department")), "event_seq", F.struct(*LINE_FIELDS).alias("fee")
     )
-    added = replayed.where(IS_LINE).select(
-        "session_id", F.col("lines_added").alias("number"), line.alias("line")
-    )
+    added = lines.select("session_id", F.col("lines_added").alias("number"), line.alias("line"))
     baskets = (
         wanted.join(added, ["session_id", "number"])
         .groupBy("event_seq")
@@ -182,49 +196,38 @@ def describe_submits(submits: DataFrame) -> DataFrame:
     return submits.select("event_seq", "session_id", "status", "line_count", basket)
 
 
-def open_lines(replayed: DataFrame) -> DataFrame:
-    """The added lines that no order has taken."""
-    orders = accepted(replayed).select(*BASKET_KEY)
-    return lookup(replayed.where(IS_LINE), orders, BASKET_KEY, "left_anti")
-
+def as_edits(states: DataFrame) -> DataFrame:
+    """Each of the ``final_states`` as a screened event that sets its session's whole header."""
+    edit = {"action": F.lit("set_header"), "status": F.lit(OK)}
+    return states.withColumnRenamed("last_event_seq", "event_seq").withColumns(edit)
 
-def condense(replayed: DataFrame, first_customer: str | None) -> DataFrame:
-    """The fewest events that bring each session to its final state, to resume from later.
 
-    These are the open lines and one edit that sets the whole header. The edit has the session's
-    last ``event_seq``, and its ``order_count`` so far, which ``replayed`` carries in from the
-    previous condensed state.
-    """
+def final_states(replayed: DataFrame, first_customer: str | None, batch_id: int) -> DataFrame:
+    """One row for each session of a resumed replay: all that is needed to resume it again."""
     latest = (
-        F.expr(f"max_by({field}, nvl2({field}, event_seq, NULL)) AS {field}")
+        F.expr(
+            f"max_by({field}, if({IS_EDIT} AND {field} IS NOT NULL, event_seq, NULL)) AS {field}"
+        )
         for field in HEADER_FIELDS
     )
+    closed = f"if(status = '{OK}', lines_added, closed_lines)"
     progress = replayed.groupBy("session_id").agg(
-        F.max("event_seq").alias("event_seq"),
-        F.lit("set_header").alias("action"),
-        F.expr(f"count_if(status = '{OK}') + coalesce(sum(order_count), 0) AS order_count"),
-    )
-    edited = replayed.where(IS_EDIT).groupBy("session_id").agg(*latest)
-    headers = progress.join(edited, "session_id", "left")
-    lines = open_lines(replayed).select("session_id", "event_seq", "action", *LINE_FIELDS)
-    return _with_default_header(headers, first_customer).unionByName(
-        lines, allowMissingColumns=True
+        F.max("event_seq").alias("last_event_seq"),
+        *latest,
+        F.expr(f"count_if(status = '{OK}') + nvl(sum(order_count), 0) AS order_count"),
+        F.expr(f"nvl(max({closed}), 0) AS closed_lines"),
     )
-
-
-def session_snapshot(condensed: DataFrame) -> DataFrame:
-    """One row per session of a condensed state: its header, orders made and open basket."""
     baskets = (
-        condensed.where(IS_LINE)
-        .groupBy("session_id")
-        .agg(F.count("*").alias("open_lines"), total_quantity().alias("open_quantity"))
-    )
-    return (
-        condensed.where(IS_EDIT)
-        .selectExpr("session_id", "event_seq AS last_event_seq", *HEADER_FIELDS, "order_count")
-        .join(baskets, "session_id", "left")
-        .fillna(0, ["open_lines", "open_quantity"])
+        replayed.where(f"{IS_LINE} OR open_lines > 0")
+        .groupBy("session_id", F.expr("nvl(closed_lines, lines_ordered) AS closed_lines"))
+        .agg(
+            F.expr("sum(nvl(open_lines, 1)) AS open_lines"),
+            F.expr("try_sum(nvl(open_quantity, quantity)) AS open_quantity"),
+            F.expr(f"nvl(min(opened_in), {batch_id}) AS opened_in"),
+        )
     )
+    states = progress.join(baskets, ["session_id", "closed_lines"], "left")
+    return _with_default_header(states, first_customer).fillna(0, ["open_lines", "open_quantity"])
 
 
 def _header_folds() -> dict[str, Fold]:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feeledger import schemas
 from feeledger.operators import attachments, validation
+from feeledger.operators.selection import Selection
 from feeledger.sources.documents import read_upload_folder
+from feeledger.sources.scratch import materialize, scratch_scope
 from feeledger.sources.stores import BatchTable, output_folder, publish
 from feeledger.sources.tables import Tables
 
@@ -19,8 +21,11 @@ def attachment_ingest(
     """
     path = f"{output_folder(spark, out_dir)}/attachments"
     store = BatchTable(spark, path, schemas.ATTACHMENTS)
-    latest = attachments.latest_uploads(Tables(spark, tables_dir).uploads)
-    store.append_unseen(attachments.with_link(latest), "upload_id")
+    uploads = Tables(spark, tables_dir).uploads
+    with scratch_scope(spark):
+        new = materialize(store.unseen(attachments.latest_upload_ids(uploads), "upload_id"))
+        documents = attachments.with_link(Selection(new, "upload_id").pick(uploads))
+        store.append(documents, store.next_batch_id())
     stored = attachments.latest_uploads(attachments.with_digest(store.read()).drop("content"))
     return stored.select("submission_id", "upload_id", "file_link", "size_bytes", "sha256")
 

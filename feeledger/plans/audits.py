@@ -1,60 +1,96 @@
-"""Audits of the ``ledger`` table, to be reviewed before it is billed."""
+"""Audits of the ledger, to be reviewed before it is billed.
+
+Each reads the ``ledger`` table, or the stored ledger at ``ledger_dir`` if that is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feeledger.operators import duplicates, fee_patterns, ledger_audits
+from feeledger.sources.scratch import materialize
+from feeledger.sources.stores import output_folder, publish_copy
 from feeledger.sources.tables import Tables
 
 
-def next_work_order_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+def next_work_order_id(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Find the ID that the next order gets, and warn if it was issued before.
 
     Numbering follows the last row and not the highest ID, so a re-sorted sheet can repeat IDs.
     """
-    return ledger_audits.next_work_order_id(Tables(spark, tables_dir).ledger)
+    return ledger_audits.next_work_order_id(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def parse_work_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_work_order_ids(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Read the number in every stored ID and give its standard spelling, exposing hand edits."""
-    return ledger_audits.parse_work_order_ids(Tables(spark, tables_dir).ledger)
+    return ledger_audits.parse_work_order_ids(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def work_order_id_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def work_order_id_gaps(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """List the ranges of missing order numbers, which point to lost or deleted orders."""
-    return ledger_audits.work_order_id_gaps(Tables(spark, tables_dir).ledger)
+    return ledger_audits.work_order_id_gaps(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def work_order_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def work_order_id_collisions(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Find IDs given to different orders, as happens when two clerks submit at the same moment."""
-    return ledger_audits.work_order_id_collisions(Tables(spark, tables_dir).ledger)
+    return ledger_audits.work_order_id_collisions(Tables(spark, tables_dir, ledger_dir).ledger)
+
+
+def work_order_renumbering(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, ledger_dir: str | None = None
+) -> DataFrame:
+    """Give fresh IDs to the orders that share an earlier order's ID, leaving the ledger as it is.
+
+    Publishes ``out_dir/id_corrections``, unless the same corrections are there already.
+    """
+    corrections = ledger_audits.work_order_renumbering(Tables(spark, tables_dir, ledger_dir).ledger)
+    return publish_copy(materialize(corrections), f"{output_folder(spark, out_dir)}/id_corrections")
 
 
-def ledger_numbering_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_numbering_breaks(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Find the places in the ledger's row order where numbering jumps ahead or falls back."""
-    return ledger_audits.ledger_numbering_breaks(Tables(spark, tables_dir).ledger)
+    return ledger_audits.ledger_numbering_breaks(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def ledger_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_row_audit(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Check every stored row against the form's rules and today's catalogs."""
-    tables = Tables(spark, tables_dir)
+    tables = Tables(spark, tables_dir, ledger_dir)
     return ledger_audits.ledger_row_audit(tables.ledger, tables.catalogs)
 
 
-def double_entered_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def double_entered_orders(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Find orders that were entered again under a new ID and would be billed twice."""
-    return duplicates.double_entered_orders(Tables(spark, tables_dir).ledger)
+    return duplicates.double_entered_orders(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def mistyped_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mistyped_references(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Find a customer's orders within a day whose references differ by one keystroke."""
-    return duplicates.mistyped_references(Tables(spark, tables_dir).ledger)
+    return duplicates.mistyped_references(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def quantity_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quantity_outliers(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Flag quantities of at least 20 times their fee's median, since the form sets no maximum."""
-    return fee_patterns.quantity_outliers(Tables(spark, tables_dir).ledger)
+    return fee_patterns.quantity_outliers(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def missing_companion_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
+def missing_companion_fees(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Find likely unbilled work: orders that lack the usual companion of a fee they have."""
-    return fee_patterns.missing_companion_fees(Tables(spark, tables_dir).ledger)
+    return fee_patterns.missing_companion_fees(Tables(spark, tables_dir, ledger_dir).ledger)

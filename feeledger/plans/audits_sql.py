@@ -45,6 +45,12 @@ GROUP BY work_order_id, customer, reference_number, carrier_type
 QUALIFY count(*) OVER (PARTITION BY work_order_id) > 1
 """
 
+ID_CORRECTIONS = f"""
+SELECT *, printf('WO-%06d', (SELECT coalesce(max({ID_NUMBER}), 0)::HUGEINT FROM ledger)
+                            + row_number() OVER (ORDER BY first_ledger_seq)) AS new_work_order_id
+FROM ({ID_COLLISIONS}) WHERE claim_rank > 1
+"""
+
 NUMBERING_BREAKS = f"""
 SELECT ledger_seq, id_number, lag(ledger_seq) OVER in_turn AS previous_seq,
        lag(id_number) OVER in_turn AS previous_number,

@@ -1,19 +1,56 @@
 """Where the jobs that post orders keep things. Feeds under one ``out_dir`` share its ledger."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from feeledger import schemas
+from feeledger.operators.numbering import SUBMIT_ORDER
+from feeledger.operators.orders import Intake, judge_submissions
+from feeledger.session import side_by_side
 from feeledger.sources.ledger import Ledger, OrderFeed
+from feeledger.sources.scratch import scratch_scope
 from feeledger.sources.stores import BatchTable
+from feeledger.sources.tables import Tables
 
+# The columns of each input table's rejects, and the one that identifies them.
 _REJECTS = {
-    "submissions": schemas.REJECTED_SUBMISSIONS,
-    "basket_orders": schemas.REJECTED_BASKET_ORDERS,
-    "form_events": schemas.SCREENED_EVENTS,
+    "submissions": (schemas.REJECTED_SUBMISSIONS, "submission_id"),
+    "basket_orders": (schemas.REJECTED_BASKET_ORDERS, "submission_id"),
+    "form_events": (schemas.SCREENED_EVENTS, "event_seq"),
 }
 
 
-def order_feed(spark: SparkSession, out_dir: str, table: str) -> OrderFeed:
-    """The feed from an input table to ``out_dir/ledger`` and ``out_dir/rejected_<table>``."""
-    rejects = BatchTable(spark, f"{out_dir}/rejected_{table}", _REJECTS[table])
-    return OrderFeed(table, Ledger(spark, f"{out_dir}/ledger"), rejects)
+def order_feed(
+    spark: SparkSession, out_dir: str, table: str, ledger_dir: str | None = None
+) -> OrderFeed:
+    """The feed from an input table to a ledger and to ``out_dir/rejected_<table>``.
+
+    The ledger is ``out_dir/ledger`` unless ``ledger_dir`` names another.
+    """
+    schema, id_column = _REJECTS[table]
+    rejects = BatchTable(spark, f"{out_dir}/rejected_{table}", schema)
+    return OrderFeed(table, Ledger(spark, ledger_dir or f"{out_dir}/ledger"), rejects, id_column)
+
+
+def post_after_history(
+    feed: OrderFeed,
+    history: DataFrame,
+    judge: Callable[[], Intake],
+    order: Sequence[str] = SUBMIT_ORDER,
+) -> DataFrame:
+    """Adopt the history unless that is done, and post what ``judge`` accepts. Returns the batch."""
+    ledger = feed.ledger
+    with scratch_scope(ledger.spark):
+        _, intake = side_by_side(ledger.spark, lambda: ledger.adopt(history), judge)
+        return ledger.read(feed.post(intake, order))
+
+
+def judge_all_submissions(tables: Tables) -> Intake:
+    """The verdicts on the whole ``submissions`` table."""
+    return judge_submissions(tables.submissions, tables.fee_lines, tables.uploads, tables.catalogs)
+
+
+def post_submissions(tables: Tables, feed: OrderFeed) -> DataFrame:
+    """Post the ``submissions`` table after the ``ledger`` table. Returns the batch."""
+    return post_after_history(feed, tables.ledger, lambda: judge_all_submissions(tables))

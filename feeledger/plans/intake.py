@@ -1,16 +1,14 @@
 """Taking in submitted work orders: validation, numbering and posting to the ledger."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.functions.times import month_number
 from feeledger.operators import baskets, catalogs, orders, submission_reviews, validation
 from feeledger.operators.joins import lookup
-from feeledger.operators.numbering import SUBMIT_ORDER, LedgerPosition
-from feeledger.plans.feeds import order_feed
+from feeledger.plans.feeds import order_feed, post_submissions
 from feeledger.sources.ledger import OrderFeed
+from feeledger.sources.scratch import scratch_scope
 from feeledger.sources.stores import output_folder, publish
 from feeledger.sources.tables import Tables
 
@@ -22,22 +20,12 @@ def submit_work_orders(
 
     Orders are numbered by time of submission, continuing from the ledger's last row, and give one
     row per fee line with the link of their latest upload. The first run copies the ``ledger`` table
-    to ``out_dir/ledger``. Each new input then adds one batch there, and its rejects to
-    ``out_dir/rejected_submissions``. Returns the batch's rows. Running the same input again adds
-    nothing, and input that overlaps an earlier batch adds only the orders that are new.
+    to ``out_dir/ledger``. Each run then adds the accepted orders that are not there yet, corrected
+    ones included, as one batch, and its new rejects to ``out_dir/rejected_submissions``. Returns
+    that batch or, if there was nothing to add, the latest that holds one of these orders.
     """
-    tables = Tables(spark, tables_dir)
     feed = order_feed(spark, output_folder(spark, out_dir), "submissions")
-
-    def prepare(position: LedgerPosition) -> orders.Posting:
-        fresh = lookup(tables.submissions, feed.posted(position), ["submission_id"], "left_anti")
-        return orders.submit_work_orders(
-            fresh, tables.fee_lines, tables.uploads, tables.catalogs, position
-        )
-
-    feed.ledger.adopt(tables.ledger)
-    batch_id = feed.post(_identity(tables.submissions), prepare)
-    return feed.ledger.read([batch_id]).select(*orders.LEDGER_ROW)
+    return post_submissions(Tables(spark, tables_dir), feed).select(*orders.LEDGER_ROW)
 
 
 def submit_nested_baskets(
@@ -50,14 +38,10 @@ def submit_nested_baskets(
     """
     tables = Tables(spark, tables_dir)
     feed = order_feed(spark, output_folder(spark, out_dir), "basket_orders")
-
-    def prepare(position: LedgerPosition) -> orders.Posting:
-        fresh = lookup(tables.basket_orders, feed.posted(position), ["submission_id"], "left_anti")
-        return orders.submit_nested_baskets(fresh, tables.catalogs, position)
-
     feed.ledger.create()
-    batch_id = feed.post(_identity(tables.basket_orders), prepare)
-    return feed.ledger.read([batch_id]).select(*orders.LEDGER_ROW)
+    with scratch_scope(spark):
+        batch = feed.post(orders.judge_nested_baskets(tables.basket_orders, tables.catalogs))
+    return feed.ledger.read(batch).select(*orders.LEDGER_ROW)
 
 
 def submit_in_batches(
@@ -77,6 +61,7 @@ def submit_in_batches(
         submit_month(tables, month, order_feed(spark, out_dir, "submissions"))
     return (
         ledger.read()
+        .where("feed = 'submissions'")
         .groupBy("submission_id", "batch_id", "work_order_id")
         .agg(F.min("ledger_seq").alias("first_ledger_seq"), F.count("*").alias("line_count"))
     )
@@ -88,14 +73,9 @@ def submit_month(tables: Tables, month: int, feed: OrderFeed) -> None:
     arrived = tables.submissions.where(
         f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 1 MONTH"
     )
-    prepare = partial(
-        orders.submit_selection, arrived, tables.fee_lines, tables.uploads, tables.catalogs
-    )
-    feed.post(_identity(arrived), prepare, batch_id=month)
-
-
-def _identity(submissions: DataFrame) -> DataFrame:
-    return submissions.select(*SUBMIT_ORDER).distinct()
+    with scratch_scope(tables.spark):
+        intake = orders.judge_selection(arrived, tables.fee_lines, tables.uploads, tables.catalogs)
+        feed.post(intake, batch_id=month)
 
 
 def validate_submissions(

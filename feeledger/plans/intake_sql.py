@@ -30,7 +30,7 @@ WHERE status = 'ok'
 
 SUBMITTED_ROWS = f"SELECT * EXCLUDE (submission_id) FROM ({SUBMITTED_ROWS_WITH_SOURCE})"
 
-NESTED_BASKET_ROWS = f"""
+NESTED_BASKET_ROWS_WITH_SOURCE = f"""
 WITH headers AS (SELECT DISTINCT * FROM basket_orders),
 lists AS (
     SELECT submission_id, 'Receiving' AS department, receiving_fees AS fees FROM headers
@@ -47,11 +47,13 @@ SELECT row_number() OVER (
        date_trunc('second', submitted_at) AS ts,
        printf('WO-%06d', dense_rank() OVER (ORDER BY submitted_at, submission_id)) AS work_order_id,
        reference_number, department, customer, carrier_type, fee_type, quantity,
-       coalesce(notes, '') AS notes, coalesce(file_link, '') AS file_link
+       coalesce(notes, '') AS notes, coalesce(file_link, '') AS file_link, submission_id
 FROM headers JOIN sound USING (submission_id) JOIN lines USING (submission_id)
 WHERE {HAS_REFERENCE} AND {CUSTOMER_KNOWN} AND {CARRIER_OK}
 """
 
+NESTED_BASKET_ROWS = f"SELECT * EXCLUDE (submission_id) FROM ({NESTED_BASKET_ROWS_WITH_SOURCE})"
+
 MONTHLY_BATCH_ORDERS = f"""
 WITH {VERDICTS},
 accepted AS (

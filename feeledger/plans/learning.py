@@ -1,4 +1,4 @@
-"""Jobs that learn from the ``ledger`` table.
+"""Jobs that learn from the ``ledger`` table, or from the stored ledger at ``ledger_dir``.
 
 Those that predict learn from the earlier orders and return their answers for the latest ones, so
 that the result shows how well they would do on new orders.
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.functions.fees import is_valid_carrier
-from feeledger.models import carrier, forecast, notes, segments, suggestions, unusual_orders
+from feeledger.models import carrier, forecast, notes, segments, suggestions, themes, unusual_orders
 from feeledger.models.inputs import hold_out_latest
 from feeledger.sources.scratch import materialize
 from feeledger.sources.stores import next_run, output_folder, publish
@@ -16,26 +16,26 @@ from feeledger.sources.tables import Tables
 
 
 def customer_fee_mix_segments(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, ledger_dir: str | None = None
 ) -> DataFrame:
     """Group customers into six segments by the mix of services they use.
 
     Publishes each segment's mean mix as ``out_dir/segment_mixes``.
     """
-    tables = Tables(spark, tables_dir)
+    tables = Tables(spark, tables_dir, ledger_dir)
     segmentation = segments.segment_customers(tables.ledger, tables.catalogs)
     publish(segmentation.mean_mixes, f"{output_folder(spark, out_dir)}/segment_mixes")
     return segmentation.customers
 
 
 def carrier_type_prediction(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, ledger_dir: str | None = None
 ) -> DataFrame:
     """Tell parcel from freight by an order's fees, to catch orders left on the form's default.
 
     Saves the model under ``out_dir/carrier_model`` for scoring new orders.
     """
-    traits = carrier.order_traits(Tables(spark, tables_dir).ledger)
+    traits = carrier.order_traits(Tables(spark, tables_dir, ledger_dir).ledger)
     known = materialize(traits.where(is_valid_carrier(F.col("carrier_type"))))
     earlier, latest = hold_out_latest(known)
     if earlier.isEmpty():
@@ -46,28 +46,41 @@ def carrier_type_prediction(
     return carrier.predict_carrier(model, latest)
 
 
-def fee_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fee_suggestions(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Suggest the three fees a clerk is likeliest to add, given the customer and the basket."""
-    tables = Tables(spark, tables_dir)
+    tables = Tables(spark, tables_dir, ledger_dir)
     return suggestions.fee_suggestions(tables.ledger, tables.fee_catalog)
 
 
-def fees_from_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fees_from_notes(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Tell which fee an order's notes describe, and flag the orders that did not record it."""
-    tables = Tables(spark, tables_dir)
+    tables = Tables(spark, tables_dir, ledger_dir)
     return notes.fees_from_notes(tables.ledger, tables.fee_catalog)
 
 
-def notes_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def notes_themes(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Find the themes that recur in typed and dictated notes, and those that no fee covers."""
-    return notes.notes_themes(Tables(spark, tables_dir).ledger)
+    return themes.notes_themes(Tables(spark, tables_dir, ledger_dir).ledger)
+
 
+def dictated_notes_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the themes, and the unbilled work, in the notes of the ``dictated_ledger`` table."""
+    return themes.notes_themes(Tables(spark, tables_dir).dictated_ledger)
 
-def department_workload_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def department_workload_forecast(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Forecast each department's daily lines four weeks ahead, tested on the last four weeks."""
-    return forecast.department_workload_forecast(Tables(spark, tables_dir).ledger)
+    return forecast.department_workload_forecast(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def unusual_order_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unusual_order_scores(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Rank all orders by how unusual their fees, quantities and timing are for the customer."""
-    return unusual_orders.unusual_order_scores(Tables(spark, tables_dir).ledger)
+    return unusual_orders.unusual_order_scores(Tables(spark, tables_dir, ledger_dir).ledger)

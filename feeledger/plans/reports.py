@@ -1,93 +1,124 @@
-"""Reports on the ``ledger`` table for billing, staffing and catalog upkeep."""
+"""Reports on the ledger for billing, staffing and catalog upkeep.
 
-from pyspark.sql import DataFrame, SparkSession
+Each reads the ``ledger`` table, or the stored ledger at ``ledger_dir`` if that is given.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from feeledger.operators import estimates, fee_patterns, register, related_orders, reports
+from feeledger.operators.catalogs import Catalogs
 from feeledger.operators.validation import accepted, rejected
 from feeledger.sources.stores import gathered, output_folder, publish
 from feeledger.sources.tables import Tables
 
 
-def work_order_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+def work_order_register(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Fold the ledger into one row per order, with its header and its lines per department."""
-    return register.work_order_register(Tables(spark, tables_dir).ledger)
+    return register.work_order_register(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
 def customer_fee_statement(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, ledger_dir: str | None = None
 ) -> DataFrame:
     """Give billing each customer's monthly quantities per fee.
 
     Publishes ``out_dir/statements`` by month. Rows that cannot be billed go to
     ``out_dir/unbillable_rows`` with the reason, so that none is dropped silently.
     """
-    tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
-    judged = reports.billing_status(tables.ledger, tables.catalogs)
+    tables, out_dir = Tables(spark, tables_dir, ledger_dir), output_folder(spark, out_dir)
+    return publish_statements(tables.ledger, tables.catalogs, out_dir)
+
+
+def publish_statements(
+    ledger: DataFrame, catalogs: Catalogs, out_dir: str, *measures: Column
+) -> DataFrame:
+    """Store a ledger's statements, with further ``measures``, and its unbillable rows."""
+    judged = reports.billing_status(ledger, catalogs)
     publish(rejected(judged), f"{out_dir}/unbillable_rows")
-    statements = reports.customer_fee_statement(accepted(judged))
+    statements = reports.customer_fee_statement(accepted(judged), *measures)
     stored = publish(gathered(statements, "month_start"), f"{out_dir}/statements", ["month_start"])
     return stored.select(*statements.columns)
 
 
-def department_carrier_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def department_carrier_subtotals(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Count lines, orders and customers by month, department and carrier, with every subtotal."""
-    return reports.department_carrier_subtotals(Tables(spark, tables_dir).ledger)
+    return reports.department_carrier_subtotals(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def top_fees_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_fees_per_customer(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Show the five fees recorded most often for each customer."""
-    return reports.top_fees_per_customer(Tables(spark, tables_dir).ledger)
+    return reports.top_fees_per_customer(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def daily_department_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_department_workload(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Give each department's daily lines and orders with a weekly average, for staffing."""
-    return reports.daily_department_workload(Tables(spark, tables_dir).ledger)
+    return reports.daily_department_workload(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def customer_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_monthly_change(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Follow each customer's orders from month to month, to spot growth and silence."""
-    return reports.customer_monthly_change(Tables(spark, tables_dir).ledger)
+    return reports.customer_monthly_change(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def catalog_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_usage(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Find fees that are listed but never used, and fees that are used but not listed."""
-    tables = Tables(spark, tables_dir)
+    tables = Tables(spark, tables_dir, ledger_dir)
     return reports.catalog_usage(tables.ledger, tables.fee_catalog)
 
 
-def receipt_to_shipment_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def receipt_to_shipment_time(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Measure how long goods waited between their receiving order and their shipping order."""
-    return related_orders.receipt_to_shipment_time(Tables(spark, tables_dir).ledger)
+    return related_orders.receipt_to_shipment_time(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def linked_order_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def linked_order_groups(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Group the orders of one piece of business, through shared references and documents."""
-    return related_orders.linked_order_groups(Tables(spark, tables_dir).ledger)
+    return related_orders.linked_order_groups(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def frequent_fee_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def frequent_fee_bundles(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Find sets of fees that 1% of orders or more hold together, as candidates for templates."""
-    return fee_patterns.frequent_fee_bundles(Tables(spark, tables_dir).ledger)
+    return fee_patterns.frequent_fee_bundles(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
 def approx_distinct_references(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, ledger_dir: str | None = None
 ) -> DataFrame:
     """Estimate each customer's distinct references per month and overall.
 
     Publishes ``out_dir/reference_sketches``, from which any range of months can be estimated later
     without the ledger.
     """
-    sketches = estimates.reference_sketches(Tables(spark, tables_dir).ledger)
+    sketches = estimates.reference_sketches(Tables(spark, tables_dir, ledger_dir).ledger)
     stored = publish(sketches, f"{output_folder(spark, out_dir)}/reference_sketches")
     return estimates.monthly_and_overall_references(stored)
 
 
-def approx_quantity_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_quantity_percentiles(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Estimate every fee's typical and high quantities, as a basis for entry limits."""
-    return estimates.quantity_percentiles(Tables(spark, tables_dir).ledger)
+    return estimates.quantity_percentiles(Tables(spark, tables_dir, ledger_dir).ledger)
 
 
-def approx_frequent_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_frequent_references(
+    spark: SparkSession, tables_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Spot the placeholders that clerks type only to get past the required reference field."""
-    return estimates.frequent_references(Tables(spark, tables_dir).ledger)
+    return estimates.frequent_references(Tables(spark, tables_dir, ledger_dir).ledger)

@@ -1,13 +1,14 @@
 """Batch jobs on a stored log of form events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.operators import session_reviews, sessions
-from feeledger.operators.numbering import LedgerPosition
-from feeledger.operators.orders import LEDGER_ROW, Posting
+from feeledger.operators.orders import LEDGER_ROW
 from feeledger.operators.validation import OK
-from feeledger.plans.feeds import order_feed
+from feeledger.plans.feeds import order_feed, post_after_history
 from feeledger.sources.scratch import materialize
 from feeledger.sources.stores import output_folder, publish
 from feeledger.sources.tables import Tables
@@ -24,22 +25,10 @@ def replay_sessions_to_ledger(
     and a log that has grown adds only its new orders.
     """
     tables = Tables(spark, tables_dir)
-    events, catalogs = tables.form_events, tables.catalogs
     feed = order_feed(spark, output_folder(spark, out_dir), "form_events")
-
-    def prepare(position: LedgerPosition) -> Posting:
-        replayed = materialize(sessions.replay_log(events, catalogs))
-        fresh = sessions.submitted(replayed).join(
-            feed.posted(position), "submission_id", "left_anti"
-        )
-        return Posting(
-            sessions.session_rows(fresh, replayed, position),
-            sessions.with_refused_submits(sessions.invalid_events(events, catalogs), replayed),
-        )
-
-    feed.ledger.adopt(tables.ledger)
-    batch_id = feed.post(events.select("event_seq", "event_ts").distinct(), prepare)
-    return feed.ledger.read([batch_id]).select(*LEDGER_ROW)
+    judge = partial(sessions.judge_log, tables.form_events, tables.catalogs)
+    posted = post_after_history(feed, tables.ledger, judge, sessions.SUBMIT_EVENT_ORDER)
+    return posted.select(*LEDGER_ROW)
 
 
 def screen_form_events(
@@ -69,7 +58,8 @@ def basket_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show every logged submit with its verdict and the lines that its basket held."""
     tables = Tables(spark, tables_dir)
     replayed = materialize(sessions.replay_log(tables.form_events, tables.catalogs))
-    return sessions.describe_submits(sessions.submits_with_lines(replayed))
+    lines = replayed.where(sessions.IS_LINE)
+    return sessions.describe_submits(sessions.submits_with_lines(replayed, lines))
 
 
 def abandoned_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 Nothing here writes to a ledger.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,11 +65,16 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered.select(*LINE_KEY, "department", "line_no")
 
 
-def tag_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stamp each nested line with its basket's department and its place in the order."""
+def tag_department(
+    spark: SparkSession, tables_dir: str, departments: Sequence[str] = DEPARTMENTS
+) -> DataFrame:
+    """Stamp the feeds of nested lines with their department, and count each one's lines by fee."""
     nested = validation.distinct_submissions(Tables(spark, tables_dir).basket_orders)
-    lines = baskets.unnest_baskets(nested)
-    return lines.select("submission_id", "line_no", "department", "fee_type", "quantity")
+    feeds = (
+        baskets.tag_department(baskets.department_feed(nested, name), name) for name in departments
+    )
+    tagged = reduce(DataFrame.union, feeds)
+    return tagged.groupBy("department", "fee_type").agg(F.count("*").alias("line_count"))
 
 
 def union_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:

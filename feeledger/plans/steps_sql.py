@@ -46,11 +46,7 @@ FROM (SELECT *, unnest(fees) AS fee, generate_subscripts(fees, 1) AS add_seq FRO
 """
 
 TAGGED_LINES = f"""
-SELECT submission_id,
-       row_number() OVER (
-           PARTITION BY submission_id ORDER BY {DEPARTMENT_RANK}, add_seq) AS line_no,
-       department, fee_type, quantity
-FROM ({FLATTENED_BASKETS})
+SELECT department, fee_type, count(*) AS line_count FROM ({FLATTENED_BASKETS}) GROUP BY ALL
 """
 
 UPLOAD_LINKS = f"SELECT upload_id, {UPLOAD_LINK} AS file_link FROM uploads"

@@ -14,12 +14,14 @@ from feeledger.sources.tables import Tables
 
 
 def ledger_init(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set up ``out_dir/ledger`` with the ``ledger`` table as its history, unless that is done.
+    """Create the empty ledger ``out_dir/ledger`` if it is absent, and leave an existing one alone.
 
-    Streams that post there afterwards continue its numbering. Returns what each batch holds.
+    Returns each batch of the ``ledger`` table with its rows, and how many the stored ledger holds.
     """
-    ledger = Ledger(spark, f"{output_folder(spark, out_dir)}/ledger")
-    return _batch_contents(ledger.adopt(Tables(spark, tables_dir).ledger).scan())
+    ledger = Ledger(spark, f"{output_folder(spark, out_dir)}/ledger").create()
+    stored = ledger.scan().groupBy("batch_id").agg(F.count("*").alias("stored_rows"))
+    waiting = _batch_contents(Tables(spark, tables_dir).ledger)
+    return waiting.join(stored, "batch_id", "left").fillna(0, ["stored_rows"])
 
 
 def ledger_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,9 +35,15 @@ def ledger_append(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return _batch_contents(ledger.scan(sorted(set(ledger.batch_ids()) - stored)))
 
 
-def ledger_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the whole ledger with its declared columns and types."""
-    return Tables(spark, tables_dir).ledger
+def ledger_scan(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Read the whole stored ledger at ``ledger_dir`` with its declared columns and types.
+
+    A trial run first stores the ``ledger`` table, and reads that.
+    """
+    ledger = Ledger(spark, output_folder(spark, ledger_dir))
+    if ledger_dir is None:
+        ledger.append_batches(Tables(spark, tables_dir).ledger)
+    return ledger.scan()
 
 
 def ledger_append_and_scan(
@@ -55,14 +63,16 @@ def ledger_append_and_scan(
 
 
 def ledger_compaction(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, ledger_dir: str | None = None
 ) -> DataFrame:
     """Rewrite a ledger of many small batches by month, so that billing reads one month only.
 
     The copy in ``out_dir/monthly_ledger`` becomes visible only if its rows match the source, which
     is never changed. An unchanged ledger is not copied again. Returns what each month holds.
     """
-    dated = Tables(spark, tables_dir).ledger.withColumn("month_start", month_start(F.col("ts")))
+    dated = Tables(spark, tables_dir, ledger_dir).ledger.withColumn(
+        "month_start", month_start(F.col("ts"))
+    )
     path = f"{output_folder(spark, out_dir)}/monthly_ledger"
     monthly = publish_copy(dated, path, "month_start")
     return monthly.groupBy("month_start").agg(
@@ -75,7 +85,11 @@ def ledger_compaction(
 
 
 def fee_totals_upsert(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, runs: int = 3
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    runs: int = 3,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Keep daily quantities per fee current in ``out_dir/fee_totals`` as the ledger grows.
 
@@ -84,7 +98,7 @@ def fee_totals_upsert(
     """
     path = f"{output_folder(spark, out_dir)}/fee_totals"
     totals = UpsertTable(spark, path, schemas.FEE_TOTALS, reports.FEE_DAY_KEY)
-    pending = Tables(spark, tables_dir).ledger
+    pending = Tables(spark, tables_dir, ledger_dir).ledger
     if merged := totals.batch_ids():
         pending = pending.where(F.col("batch_id") > merged[-1])
     for first, last in batch_ranges(pending, runs):

@@ -8,6 +8,8 @@ SELECT batch_id, count(*) AS row_count, min(ledger_seq) AS first_ledger_seq,
 FROM ledger GROUP BY batch_id
 """
 
+UNSTORED_BATCHES = f"SELECT *, 0::BIGINT AS stored_rows FROM ({BATCH_CONTENTS})"
+
 MONTHLY_CONTENTS = """
 SELECT date_trunc('month', ts)::DATE AS month_start, count(*) AS row_count,
        count(DISTINCT batch_id) AS batch_count, min(ledger_seq) AS first_ledger_seq,

@@ -1,8 +1,9 @@
 """The streaming jobs, run over the stored tables.
 
-Each job here hands its table to ``out_dir/inbox`` in several ``deliveries``, and stops and resumes
-the stream between them. Afterwards the same stream can go live on that inbox and on
-``out_dir/checkpoint``; see ``feeledger.streaming``. Every job needs an ``out_dir`` of its own.
+Each job here hands its table to ``out_dir/inbox`` in several ``deliveries``, one per micro-batch,
+and stops and resumes the stream between them. Afterwards the same stream can go live on that inbox
+and on ``out_dir/checkpoint``; see ``feeledger.streaming``. Every job needs an ``out_dir`` of its
+own. Those that post orders can share a ledger with other jobs, in turns, through ``ledger_dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feeledger import schemas
 from feeledger.operators.numbering import ARRIVAL_ORDER
-from feeledger.operators.orders import LEDGER_ROW
-from feeledger.operators.sessions import describe_submits, session_snapshot
+from feeledger.operators.orders import LEDGER_ROW, Intake, judge_selection
+from feeledger.operators.sessions import describe_submits
 from feeledger.operators.sheets import COPY_ORDER
 from feeledger.plans.feeds import order_feed
+from feeledger.sources.scratch import materialize, scratch_scope
 from feeledger.sources.stores import BatchTable, GroupUpsertTable, UpsertTable, output_folder
 from feeledger.sources.tables import Tables
 from feeledger.streaming import monitors, sessions, submissions, workbooks
@@ -31,28 +33,34 @@ def follow_form_events(
     out_dir: str,
     checkpoint_dir: str,
     interval: str | None = None,
+    batch_bytes: int = 0,
 ) -> DataFrame:
     """Post orders live from the Parquet files of form events that appear under ``source_dir``.
 
     Only the catalogs are read from ``tables_dir``. The ledger is ``out_dir/ledger``, and the stream
     resumes from ``checkpoint_dir``. With an ``interval`` such as "1 minute" it runs until it is
-    stopped; without one it takes what has arrived and returns the ledger.
+    stopped; without one it takes what has arrived and returns the ledger. ``batch_bytes`` limits a
+    micro-batch, and needs files that were written in the order of their events.
     """
-    events = read_inbox(spark, source_dir, schemas.FORM_EVENTS)
+    events = read_inbox(spark, source_dir, schemas.FORM_EVENTS, batch_bytes)
     catalogs, feed = Tables(spark, tables_dir).catalogs, order_feed(spark, out_dir, "form_events")
     sessions.stream_to_ledger(events, catalogs, feed, checkpoint_dir, interval).awaitTermination()
     return feed.ledger.scan()
 
 
 def stream_to_ledger(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Turn the form events of all sessions into numbered rows of ``out_dir/ledger``.
 
     Invalid events and refused submits go to ``out_dir/rejected_form_events``. Returns the ledger.
     """
     tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
-    catalogs, feed = tables.catalogs, order_feed(spark, out_dir, "form_events")
+    catalogs, feed = tables.catalogs, order_feed(spark, out_dir, "form_events", ledger_dir)
 
     def start(events: DataFrame) -> StreamingQuery:
         return sessions.stream_to_ledger(events, catalogs, feed, _checkpoint(out_dir))
@@ -83,16 +91,17 @@ def stream_session_snapshot(
 ) -> DataFrame:
     """Keep each session's current header, number of orders and open basket up to date.
 
-    The sessions that a micro-batch changes are upserted into ``out_dir/checkpoint/sessions``.
+    The sessions that a micro-batch changes are upserted into ``out_dir/sessions``.
     """
     tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
     catalogs = tables.catalogs
+    snapshots = UpsertTable(spark, f"{out_dir}/sessions", schemas.SESSION_SNAPSHOT, ["session_id"])
 
     def start(events: DataFrame) -> StreamingQuery:
-        return sessions.track_sessions(events, catalogs, _checkpoint(out_dir))
+        return sessions.stream_snapshots(events, catalogs, snapshots, _checkpoint(out_dir))
 
     backfill(start, [Backlog(tables.form_events, ["event_seq"], _inbox(out_dir))], deliveries)
-    return session_snapshot(sessions.session_table(spark, _checkpoint(out_dir)).read())
+    return snapshots.read()
 
 
 def stream_late_events(
@@ -144,7 +153,11 @@ def stream_session_bursts(
 
 
 def stream_submissions_to_ledger(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Number and append submissions to ``out_dir/ledger`` as they arrive, each exactly once.
 
@@ -152,12 +165,20 @@ def stream_submissions_to_ledger(
     Returns the ledger.
     """
     tables, out_dir = Tables(spark, tables_dir), output_folder(spark, out_dir)
-    feed = order_feed(spark, out_dir, "submissions")
+    feed = order_feed(spark, out_dir, "submissions", ledger_dir)
+    with scratch_scope(spark):
+        # Sorted by ID, these copies let a micro-batch skip all but the parts that concern it.
+        lines = materialize(tables.fee_lines.orderBy("submission_id"))
+        uploads = materialize(tables.uploads.drop("content").orderBy("submission_id"))
 
-    def start(arrived: DataFrame) -> StreamingQuery:
-        return submissions.stream_submissions_to_ledger(arrived, tables, feed, _checkpoint(out_dir))
+        def judge(batch: DataFrame) -> Intake:
+            return judge_selection(batch, lines, uploads, tables.catalogs)
 
-    backfill(start, [Backlog(tables.submissions, ARRIVAL_ORDER, _inbox(out_dir))], deliveries)
+        def start(arrived: DataFrame) -> StreamingQuery:
+            checkpoint = _checkpoint(out_dir)
+            return submissions.stream_submissions_to_ledger(arrived, judge, feed, checkpoint)
+
+        backfill(start, [Backlog(tables.submissions, ARRIVAL_ORDER, _inbox(out_dir))], deliveries)
     return feed.ledger.read().select(*LEDGER_ROW)
 
 

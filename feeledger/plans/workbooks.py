@@ -13,7 +13,7 @@ from feeledger import schemas
 from feeledger.functions.cells import as_stored_in_cells
 from feeledger.functions.times import month_label
 from feeledger.operators import sheets
-from feeledger.operators.checksums import checksum, row_hash
+from feeledger.operators.checksums import checksum, row_hash, rows_digest
 from feeledger.operators.numbering import sequence_ledger
 from feeledger.operators.orders import union_ledgers
 from feeledger.sources import workbooks
@@ -43,12 +43,13 @@ def workbook_export(
     tables_dir: str,
     out_dir: str | None = None,
     by: Sequence[str] = ("customer",),
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Write each customer's ledger rows as workbooks, and return the manifest of the files.
 
     ``by`` chooses other grouping columns. A group too long for one sheet gives several files.
     """
-    ledger = Tables(spark, tables_dir).ledger
+    ledger = Tables(spark, tables_dir, ledger_dir).ledger
     return workbooks.export_workbooks(ledger, output_folder(spark, out_dir), by)
 
 
@@ -57,6 +58,7 @@ def workbook_monthly_archive(
     tables_dir: str,
     out_dir: str | None = None,
     rows_per_sheet: int = workbooks.ROWS_PER_SHEET,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Archive the ledger as monthly workbooks, and prove the archive by reading every cell back.
 
@@ -65,16 +67,18 @@ def workbook_monthly_archive(
     out_dir = output_folder(spark, out_dir)
     period = F.coalesce(month_label(F.col("ts")), F.lit("undated"))
     values = row_hash(schemas.LEDGER_VALUES.names).alias("values")
-    ledger = Tables(spark, tables_dir).ledger.withColumns(as_stored_in_cells())
+    ledger = Tables(spark, tables_dir, ledger_dir).ledger.withColumns(as_stored_in_cells())
     dated = ledger.select("*", period.alias("period"), values)
     placed = workbooks.place_rows(dated, ["period"], rows_per_sheet)
-    manifest = workbooks.write_workbooks(placed, out_dir, ["period"])
+    digest = rows_digest(["sheet_row", "values"]).alias("digest")
+    manifest = workbooks.write_workbooks(placed, out_dir, ["period"], digest)
 
     files = workbooks.read_exported(spark, out_dir, manifest.select("period", "chunk", "path"))
     rows = sheets.ledger_rows(workbooks.read_sheets(files, keep_empty_rows=True))
     place = ["period", "chunk", "sheet_row"]
     archived = materialize(rows.select(*place, *schemas.LEDGER_VALUES.names))
-    if checksum(archived.select(*place, values)) != checksum(placed.select(*place, "values")):
+    found = archived.select(*place, values).groupBy("period", "chunk").agg(digest)
+    if checksum(found) != checksum(manifest.select(*found.columns)):
         raise ValueError(f"the archive in {out_dir} does not match the ledger")
     return archived
 

@@ -94,8 +94,8 @@ LEDGER_VALUES = record(
 # A table has no row order, so ledger_seq records it. batch_id names the append that stored a row.
 LEDGER = record(StructField("ledger_seq", LONG), *LEDGER_VALUES, batch_id=LONG)
 
-# Posted rows also name the submission they came from. Adopted history has none.
-STORED_LEDGER = record(*LEDGER, submission_id=LONG)
+# Posted rows also name the submission they came from, and adopted sheet rows their place.
+STORED_LEDGER = record(*LEDGER, feed=TEXT, submission_id=LONG, source_file=TEXT, sheet_row=LONG)
 
 # The heading of each ledger column in a workbook, in sheet order.
 SHEET_HEADINGS = {
@@ -162,8 +162,30 @@ MIGRATED_LEDGER = record(
 
 # State and results of streams
 
-SESSION_STATE = record(
-    *(field for field in FORM_EVENTS if field.dataType != TIME), order_count=LONG
+SESSION_SNAPSHOT = record(
+    session_id=LONG,
+    last_event_seq=LONG,
+    customer=TEXT,
+    reference_number=TEXT,
+    carrier_type=TEXT,
+    notes=TEXT,
+    file_link=TEXT,
+    order_count=LONG,
+    open_lines=LONG,
+    open_quantity=LONG,
+)
+
+# opened_in is the micro-batch that brought the oldest line of the open basket.
+SESSION_STATE = record(*SESSION_SNAPSHOT, closed_lines=LONG, opened_in=LONG)
+
+SESSION_JOURNAL = record(
+    event_seq=LONG,
+    session_id=LONG,
+    lines_ordered=LONG,
+    lines_added=LONG,
+    department=TEXT,
+    fee_type=TEXT,
+    quantity=LONG,
 )
 
 SESSION_POSITIONS = record(session_id=LONG, event_seq=LONG)

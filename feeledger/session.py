@@ -1,8 +1,12 @@
-"""Starting a Spark session, and reading and changing its settings."""
+"""Starting a Spark session, changing its settings, and running several jobs in it at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -63,3 +67,18 @@ def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run independent jobs at once, since one seldom fills the cluster. Returns their results.
+
+    Waits for all of them, then raises the first failure. They keep the caller's job group, so
+    stopping a stream cancels them.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as threads:
+        running = [
+            threads.submit(
+                copy_context().run, inheritable_thread_target(spark)(job)
+            ) for job in jobs
+        ]
+    return [job.result() for job in running]

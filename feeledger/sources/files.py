@@ -4,15 +4,22 @@ Spark's ``binaryFile`` source silently skips empty files and names that start wi
 and it has no counterpart for writing. Both directions go through Arrow's file systems instead.
 """
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
+from itertools import batched
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feeledger.session import task_count
 from feeledger.sources import folders
+from feeledger.sources.scratch import materialize
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -20,6 +27,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
 
+FileOpener = Callable[[str], AbstractContextManager[pa.NativeFile]]
+
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """A Spark path in the form that ``pyarrow.fs.FileSystem.from_uri`` takes on any executor."""
@@ -33,19 +42,45 @@ def spread(files: DataFrame, name: str) -> DataFrame:
     return files.repartition(task_count(files.sparkSession), name)
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder, with its ``name`` relative to the folder and its ``content``.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name`` of every file under a folder, relative to it.
 
-    A folder can only be listed from its start, so one task lists the names. They are then dealt
-    out over the cluster, which reads the bytes.
+    The subfolders of each depth are dealt out over the cluster. One folder can only be listed from
+    its start, by one task; on a mounted file system that task passes the names on as it reads them.
     """
     uri = arrow_uri(spark, folder)
 
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(parents: Iterator[str]) -> Iterator[dict]:
         files, root = fs.FileSystem.from_uri(uri)
-        entries = files.get_file_info(fs.FileSelector(root, recursive=True))
-        names = (entry.path[len(root) :].lstrip("/") for entry in entries if entry.is_file)
-        yield from pa.table({"name": pa.array(names, pa.string())}).to_batches(_NAMES_PER_BATCH)
+        for parent in parents:
+            path = f"{root}/{parent}"
+            if isinstance(files, fs.LocalFileSystem):
+                found = ((item.name, item.is_file(), item.is_dir()) for item in os.scandir(path))
+            else:
+                infos = files.get_file_info(fs.FileSelector(path))
+                found = ((info.base_name, info.is_file, not info.is_file) for info in infos)
+            for name, is_file, is_folder in found:
+                if is_file or is_folder:
+                    yield {"name": parent + name + "/" * is_folder}
+
+    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = (name for batch in batches for name in batch["name"].to_pylist())
+        return map(
+            pa.RecordBatch.from_pylist, map(list, batched(entries(parents), _NAMES_PER_BATCH))
+        )
+
+    is_folder, levels = F.col("name").endswith("/"), []
+    parents = spark.sql("SELECT '' AS name")
+    while True:
+        levels.append(materialize(parents.mapInArrow(list_level, "name string")))
+        if levels[-1].where(is_folder).isEmpty():
+            return reduce(DataFrame.union, levels).where(~is_folder)
+        parents = spread(levels[-1].where(is_folder), "name")
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under a folder, with its ``name`` relative to the folder and its ``content``."""
+    uri = arrow_uri(spark, folder)
 
     def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(uri)
@@ -60,5 +95,71 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         if read:
             yield pa.RecordBatch.from_pylist(read)
 
-    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "name string")
-    return spread(names, "name").mapInArrow(read_contents, "name string, content binary")
+    names = spread(list_folder(spark, folder), "name")
+    return names.mapInArrow(read_contents, "name string, content binary")
+
+
+class ExportFolder:
+    """The files ``out_dir/<name>/<prefix>_<group>_<digest><suffix>`` that a job keeps current."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, name: str, prefix: str, suffix: str):
+        self.spark, self.out_dir, self.path = spark, out_dir, f"{out_dir}/{name}"
+        self._prefix, self._suffix = prefix, suffix
+        self._is_new = not folders.exists(spark, self.path)
+
+    def file_name(self, group: Sequence[str]) -> Column:
+        """A readable name. The digest separates groups that differ only in case or punctuation."""
+        label = F.concat_ws(
+            "_", F.lit(self._prefix), *(F.col(name).cast("string") for name in group)
+        )
+        readable = F.left(F.regexp_replace(label, "[^A-Za-z0-9-]+", "_"), F.lit(90))
+        return F.concat(
+            readable, F.lit("_"), F.md5(F.to_json(F.struct(*group))), F.lit(self._suffix)
+        )
+
+    @contextmanager
+    def writing(self) -> Iterator[FileOpener]:
+        """A function for tasks that opens a file by name.
+
+        A file is written under a temporary name and then takes the place of any earlier version, so
+        a failed or repeated task leaves no partial file.
+        """
+        folders.make_folder(self.spark, self.path)
+        with folders.own_folder(self.spark, self.out_dir) as drafts:
+            folders.make_folder(self.spark, drafts)
+            drafts_uri, folder_uri = arrow_uri(self.spark, drafts), arrow_uri(self.spark, self.path)
+
+            @contextmanager
+            def open_file(name: str) -> Iterator[pa.NativeFile]:
+                files, parent = fs.FileSystem.from_uri(drafts_uri)
+                draft = f"{parent}/{uuid4().hex}"
+                with files.open_output_stream(draft, buffer_size=1 << 16) as stream:
+                    yield stream
+                files.move(draft, f"{fs.FileSystem.from_uri(folder_uri)[1]}/{name}")
+
+            yield open_file
+
+    def retire_others(self, paths: DataFrame) -> None:
+        """Set aside the files of earlier runs that are not among these paths.
+
+        They are kept, as ``out_dir/_superseded/<name>.old``. Foreign files are not touched.
+        """
+        if self._is_new:
+            return
+        own_name = rf"^{self._prefix}[\w-]*_[0-9a-f]{{32}}\{self._suffix}\z"
+        current = paths.select(F.substring_index(paths.columns[0], "/", -1).alias("name"))
+        found = list_folder(self.spark, self.path).where(F.col("name").rlike(own_name))
+        folder_uri = arrow_uri(self.spark, self.path)
+        shelf_uri = arrow_uri(self.spark, f"{self.out_dir}/_superseded")
+
+        def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (files, folder), (_, shelf) = map(fs.FileSystem.from_uri, (folder_uri, shelf_uri))
+            for batch in batches:
+                files.create_dir(shelf)
+                for name in batch["name"].to_pylist():
+                    if files.get_file_info(f"{folder}/{name}").is_file:
+                        files.move(f"{folder}/{name}", f"{shelf}/{name}.old")
+                yield batch
+
+        stale = found.join(current, "name", "left_anti")
+        stale.mapInArrow(shelve, "name string").write.format("noop").mode("append").save()

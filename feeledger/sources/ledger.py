@@ -1,25 +1,37 @@
-"""The stored ledger: a Parquet table that only ever grows by whole batches."""
+"""The stored ledger: a Parquet table that only ever grows by whole batches.
+
+Every job that posts orders goes through ``post_orders``. An order is known by its feed and its
+submission ID, which are stored on its rows, so it is posted once whichever job offers it, however
+often, and whatever else is offered with it.
+"""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.operators.checksums import checksum
-from feeledger.operators.numbering import EMPTY_LEDGER, LedgerPosition, ledger_position
-from feeledger.operators.orders import Posting
+from feeledger.operators.numbering import (
+    EMPTY_LEDGER,
+    SUBMIT_ORDER,
+    LedgerPosition,
+    assign_work_order_ids,
+    ledger_position,
+)
+from feeledger.operators.orders import Intake
+from feeledger.operators.selection import Selection
 from feeledger.schemas import LEDGER, STORED_LEDGER
+from feeledger.session import side_by_side
 from feeledger.sources import folders
-from feeledger.sources.scratch import scratch_scope
+from feeledger.sources.scratch import materialize, scratch_scope
 from feeledger.sources.stores import BatchTable
 
 log = logging.getLogger(__name__)
 
-# How far back to look for the last row before reading the whole ledger, if batches are empty.
-_RECENT_BATCHES = 1_000
+# A posted batch notes under this name where numbering stands after it.
+_POSITION = "position"
 
 
 class Ledger(BatchTable):
@@ -27,7 +39,6 @@ class Ledger(BatchTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_LEDGER)
-        self._positions: dict[tuple[int, ...], LedgerPosition] = {(): EMPTY_LEDGER}
 
     def create(self) -> "Ledger":
         """Create the ledger with its columns and no rows. An existing one is left alone."""
@@ -38,97 +49,178 @@ class Ledger(BatchTable):
 
     def scan(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The ledger columns of all rows, or of the given batches."""
+        if not folders.exists(self.spark, self.path):
+            raise FileNotFoundError(f"there is no ledger at {self.path}")
         return self.read(batch_ids).select(*LEDGER.names)
 
+    def has_history(self) -> bool:
+        """Whether an earlier ledger has been adopted in full."""
+        return folders.exists(self.spark, f"{self.path}/_adopted")
+
     def adopt(self, history: DataFrame) -> "Ledger":
         """Start from a copy of an earlier ledger. Once the copy is complete this does nothing.
 
-        Raises before writing anything if numbering could not continue from the history.
+        Raises before writing anything if numbering could not continue from the history, or if the
+        ledger already holds other rows.
         """
-        done = f"{self.path}/_adopted"
-        if folders.exists(self.spark, done):
+        if self.has_history():
             return self
-        if self._posted_batches():
-            raise ValueError(f"{self.path} has issued IDs of its own, so no history can precede it")
+        if self.batch_ids():
+            offered = history.select("batch_id").distinct()
+            if any(self.notes().values()) or self.read().join(offered, "batch_id", "anti").head():
+                raise ValueError(f"{self.path} has rows of its own, so no history can precede it")
         position = ledger_position(history)
-        was_empty = not self.batch_ids()
         self.create().append_batches(history)
-        folders.make_marker(self.spark, done)
-        if was_empty:
-            self._positions[tuple(self.batch_ids())] = position
+        folders.make_marker(self.spark, f"{self.path}/_adopted")
+        if notes := self.notes():
+            notes[max(notes)][_POSITION] = (position.last_number, position.last_seq)
         return self
 
-    def position(self, before: int) -> LedgerPosition:
-        """Where numbering stood before a batch.
-
-        In adopted history the last row can be in any batch. A posted batch continues everything
-        before it, so once one with rows ends the ledger, the rest need not be read.
-        """
-        earlier = [batch for batch in self.batch_ids() if batch < before]
-        posted = self._posted_batches()
-        latest = list(takewhile(lambda batch: batch in posted, reversed(earlier)))
-        for batches in (latest[:1], latest[1:_RECENT_BATCHES], earlier):
-            position = self._positions.get(tuple(batches)) or ledger_position(self.read(batches))
-            if position is not EMPTY_LEDGER:
-                return position
-        return EMPTY_LEDGER
-
-    def _posted_batches(self) -> set[int]:
-        return set(self.batch_ids(_input_marker("*", "*")))
+    def position(self) -> LedgerPosition:
+        """Where numbering stands. Only history, whose last row can be in any batch, is read."""
+        if not (notes := self.notes()):
+            return EMPTY_LEDGER
+        noted = next(reversed(notes.values())).get(_POSITION)
+        return LedgerPosition(*noted) if noted else ledger_position(self.read())
 
 
 @dataclass(frozen=True)
 class OrderFeed:
-    """One source of a ledger's orders, with its own submission IDs and its own table of rejects."""
+    """One source of a ledger's orders, with its own IDs and its own table of rejects.
+
+    ``id_column`` is the column of the rejects that an accepted order has as ``submission_id``.
+    """
 
     name: str
     ledger: Ledger
     rejects: BatchTable
+    id_column: str = "submission_id"
 
     def post(
-        self,
-        identity: DataFrame,
-        prepare: Callable[[LedgerPosition], Posting],
-        batch_id: int | None = None,
-    ) -> int:
-        """Append one batch of orders and store its rejects, exactly once. Returns the batch's ID.
-
-        ``identity`` holds the distinct IDs and times of the batch's input. Their checksum is stored
-        with the batch, so the same input is recognised when it is posted again, even after other
-        batches. ``prepare`` numbers the orders from the position it is given.
-        """
-        marker = _input_marker(self.name, checksum(identity))
-        batch_id = self._batch_for(marker, batch_id)
-        if self.ledger.has(batch_id) and self.rejects.has(batch_id):
-            log.info("this input is already batch %d of %s", batch_id, self.ledger.path)
-            return batch_id
-        with scratch_scope(self.ledger.spark):
-            posting = prepare(self.ledger.position(before=batch_id))
-            # The rows go first, because they are what claims the batch ID for this input.
-            self.ledger.append(posting.rows, batch_id, marker)
-            self.rejects.append(posting.rejects, batch_id)
-        log.info("posted %s as batch %d of %s", self.name, batch_id, self.ledger.path)
-        return batch_id
-
-    def posted(self, position: LedgerPosition) -> DataFrame:
-        """The ``submission_id`` of each order that this feed had posted by that position."""
-        batches = self.ledger.batch_ids(_input_marker(self.name, "*"))
-        rows = self.ledger.read(batches).where(F.col("ledger_seq") <= position.last_seq)
-        return rows.select("submission_id").distinct()
-
-    def _batch_for(self, marker: str, wanted: int | None) -> int:
-        if posted := self.ledger.batch_ids(marker):
-            return posted[0]
-        if wanted is None:
-            return self.ledger.next_batch_id()
-        stored = self.ledger.batch_ids()
-        if stored and wanted <= stored[-1]:
-            raise ValueError(
-                f"batch {wanted} holds input that was never posted, but {self.ledger.path} is "
-                f"already closed through batch {stored[-1]}"
-            )
-        return wanted
+        self, intake: Intake, order: Sequence[str] = SUBMIT_ORDER, batch_id: int | None = None
+    ) -> list[int]:
+        """``post_orders`` for this feed alone."""
+        return post_orders(self.ledger, {self: intake}, order, batch_id)
 
+    def sift(self, intake: Intake) -> Intake:
+        """Add the batch that each order was ``posted_in``, and keep only the rejects that are news.
 
-def _input_marker(feed: str, digest: str) -> str:
-    return f"_input-{feed}@{digest}"
+        Only the stored batches whose range of IDs meets the intake's are read.
+        """
+        rejects = intake.rejects.withColumnRenamed(self.id_column, "submission_id")
+        ids = intake.orders.select("submission_id").union(rejects.select("submission_id"))
+        offered = Selection(ids, "submission_id")
+        orders = intake.orders.withColumn("posted_in", F.lit(None).cast("long"))
+        if batches := self.ledger.batches_meeting(self.name, offered):
+            posted = self._posted(offered.within_ranges(self.ledger.read(batches)))
+            orders = intake.orders.join(posted, "submission_id", "left")
+            rejects = rejects.join(posted, "submission_id", "left_anti")
+        if batches := self.rejects.batches_meeting(self.name, offered):
+            stored = self.rejects.read(batches).withColumnRenamed(self.id_column, "submission_id")
+            rejects = rejects.join(
+                offered.within_ranges(stored), ["submission_id", "status"], "anti"
+            )
+        rejects = rejects.withColumnRenamed("submission_id", self.id_column)
+        return Intake(orders.withColumn("feed", F.lit(self.name)), rejects, intake.expand)
+
+    def still_refused(self) -> DataFrame:
+        """Each reject that has not been posted since, once, with its latest status."""
+        latest = F.max_by(F.struct("*"), "batch_id").alias("latest")
+        refused = self.rejects.read().groupBy(self.id_column).agg(latest).select("latest.*")
+        posted = self._posted(self.ledger.read()).withColumnRenamed("submission_id", self.id_column)
+        return refused.join(posted, self.id_column, "left_anti").drop("batch_id")
+
+    def _posted(self, rows: DataFrame) -> DataFrame:
+        own = rows.where(F.col("feed") == self.name)
+        return own.groupBy("submission_id").agg(F.max("batch_id").alias("posted_in"))
+
+
+def post_orders(
+    ledger: Ledger,
+    offers: Mapping[OrderFeed, Intake],
+    order: Sequence[str],
+    batch_id: int | None = None,
+) -> list[int]:
+    """Append the offered orders that are not posted yet as one batch, and store the new rejects.
+
+    Returns the latest batch that holds any of the offered orders, as a list of at most one ID. A
+    batch that is asked for by ``batch_id`` must follow all stored ones, unless it brings nothing.
+    """
+    with scratch_scope(ledger.spark):
+        offers = {feed: feed.sift(intake) for feed, intake in offers.items()}
+        tallies = _tallies(offers)
+        new = [tally for tally in tallies if tally.outcome == "new"]
+        refused = {tally.feed: tally for tally in tallies if tally.outcome == "refused"}
+        refusing = [feed for feed in offers if feed.name in refused]
+        for table in [ledger] * bool(new) + [feed.rejects for feed in refusing]:
+            if batch_id is not None and batch_id < table.next_batch_id():
+                raise ValueError(
+                    f"batch {batch_id} holds input that was never posted, but {table.path} is "
+                    f"already closed through batch {table.next_batch_id() - 1}"
+                )
+
+        batches = sorted(tally.posted_in for tally in tallies if tally.outcome == "known")[-1:]
+        writes = []
+        if new:
+            batches = [batch_id or ledger.next_batch_id()]
+            writes.append(partial(_append_orders, ledger, offers, new, order, batches[0]))
+        for feed in refusing:
+            own_batch = max(batch_id or 0, feed.rejects.next_batch_id(), *batches)
+            notes = {feed.name: (refused[feed.name].low, refused[feed.name].high)}
+            writes.append(partial(feed.rejects.append, offers[feed].rejects, own_batch, notes))
+        side_by_side(ledger.spark, *writes)
+    return batches
+
+
+def _tallies(offers: Mapping[OrderFeed, Intake]) -> list[Row]:
+    """For each feed, the totals of its new orders, of those it knows and of its new rejects."""
+    parts = []
+    for feed, intake in offers.items():
+        outcome = "nvl2(posted_in, 'known', 'new') AS outcome"
+        parts += [
+            intake.orders.selectExpr("feed", outcome, "submission_id", "line_count", "posted_in"),
+            intake.rejects.selectExpr(f"'{feed.name}'", "'refused'", feed.id_column, "0", "NULL"),
+        ]
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("feed", "outcome")
+        .agg(
+            F.expr("count(*) AS orders"),
+            F.expr("sum(line_count) AS lines"),
+            F.expr("min(submission_id) AS low"),
+            F.expr("max(submission_id) AS high"),
+            F.expr("max(posted_in) AS posted_in"),
+        )
+        .collect()
+    )
+
+
+def _append_orders(
+    ledger: Ledger,
+    offers: Mapping[OrderFeed, Intake],
+    new: list[Row],
+    order: Sequence[str],
+    batch_id: int,
+) -> None:
+    """Number the new orders of all feeds together, and let each feed turn its own into rows."""
+    position, count = ledger.position(), sum(tally.orders for tally in new)
+    notes = {tally.feed: (tally.low, tally.high) for tally in new}
+    offers = {feed: intake for feed, intake in offers.items() if feed.name in notes}
+    notes[_POSITION] = (
+        position.last_number + count,
+        position.last_seq + sum(tally.lines for tally in new),
+    )
+
+    combine = partial(DataFrame.unionByName, allowMissingColumns=True)
+    orders = reduce(combine, (intake.orders for intake in offers.values()))
+    numbered = assign_work_order_ids(orders.where("posted_in IS NULL"), position, order, count)
+    if len(offers) > 1:
+        numbered = materialize(numbered)
+    rows = (
+        intake.expand(numbered.where(F.col("feed") == feed.name)).withColumn(
+            "feed", F.lit(feed.name)
+        )
+        for feed, intake in offers.items()
+    )
+    ledger.append(reduce(combine, rows), batch_id, notes)
+    log.info("posted %d orders as batch %d of %s", count, batch_id, ledger.path)

@@ -5,7 +5,8 @@ by one rename, so readers see all of it or none. Like a streaming checkpoint, th
 system with atomic rename and one writer per table.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feeledger.operators.checksums import checksum
+from feeledger.operators.joins import lookup
+from feeledger.operators.selection import Selection
 from feeledger.schemas import LONG, record
 from feeledger.sources import folders
 from feeledger.sources.scratch import scratch_folder
@@ -31,8 +34,8 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return spark.read.schema(rows.schema).parquet(latest_run(spark, path))
 
 
-def publish_copy(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Like ``publish``, for a large table that is only rearranged.
+def publish_copy(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Like ``publish``, for rows that are cheap to read twice.
 
     The copy becomes visible only if it matches the rows, and none is made if the latest run does.
     """
@@ -41,15 +44,15 @@ def publish_copy(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
     has_run = bool(_partition_values(spark, path, "run"))
     if not has_run or checksum(read(latest_run(spark, path))) != expected:
         with next_run(spark, path) as draft:
-            gathered(rows, partition_by).write.partitionBy(partition_by).parquet(draft)
+            gathered(rows, *partition_by).write.partitionBy(*partition_by).parquet(draft)
             if checksum(read(draft)) != expected:
                 raise ValueError(f"{path} does not match its source")
     return read(latest_run(spark, path))
 
 
-def gathered(rows: DataFrame, column: str) -> DataFrame:
+def gathered(rows: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows for a partitioned write: one file per small partition, many per large one."""
-    return rows.hint("rebalance", column)
+    return rows.hint("rebalance", *columns)
 
 
 def next_run(spark: SparkSession, path: str) -> AbstractContextManager[str]:
@@ -66,28 +69,48 @@ def latest_run(spark: SparkSession, path: str) -> str:
     return f"{path}/run={runs[-1]}"
 
 
-def _partition_values(spark: SparkSession, path: str, column: str, holding: str = "") -> list[int]:
-    pattern = f"{column}=*/{holding}" if holding else f"{column}=*"
-    found = folders.matching(spark, path, pattern)
-    names = (match.split("/")[-2 if holding else -1] for match in found)
-    return sorted(int(name.removeprefix(f"{column}=")) for name in names)
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    found = folders.matching(spark, path, f"{column}=*")
+    return sorted(int(match.rpartition("=")[2]) for match in found)
 
 
 class BatchTable:
-    """An append-only table partitioned by ``batch_id``, in which each batch is written once."""
+    """An append-only table partitioned by ``batch_id``, in which each batch is written once.
+
+    A batch can carry notes: named pairs of numbers, such as the range of the IDs that it holds.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema if "batch_id" in schema.names else record(*schema, batch_id=LONG)
+        self._notes: dict[int, dict[str, tuple[int, int]]] = {}
+
+    def notes(self) -> dict[int, dict[str, tuple[int, int]]]:
+        """The notes of every stored batch, in rising order.
+
+        The folders are listed once, and again only if someone else has stored the next batch.
+        """
+        if not self._notes or self.has(next(reversed(self._notes)) + 1):
+            notes = {batch: {} for batch in _partition_values(self.spark, self.path, "batch_id")}
+            for path in folders.matching(self.spark, self.path, "batch_id=*/_note@*"):
+                batch, name, *pair = path.rpartition("=")[2].replace("/_note", "").split("@")
+                notes.setdefault(int(batch), {})[name] = tuple(map(int, pair))
+            self._notes = notes
+        return self._notes
+
+    def batch_ids(self) -> list[int]:
+        """The stored batches in rising order."""
+        return list(self.notes())
 
-    def batch_ids(self, marker: str = "") -> list[int]:
-        """The stored batches in rising order, or only those appended with a marker."""
-        return _partition_values(self.spark, self.path, "batch_id", marker)
+    def batches_meeting(self, name: str, wanted: Selection) -> list[int]:
+        """The batches whose range of IDs, noted under ``name``, may hold a wanted one."""
+        noted = ((batch, notes[name]) for batch, notes in self.notes().items() if name in notes)
+        return [batch for batch, extent in noted if wanted.overlaps(*extent)]
 
     def next_batch_id(self) -> int:
         """The ID after the highest stored one."""
-        return max(self.batch_ids(), default=0) + 1
+        return next(reversed(self.notes()), 0) + 1
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is stored."""
@@ -101,20 +124,37 @@ class BatchTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/batch_id={batch_id}" for batch_id in chosen))
 
-    def append(self, rows: DataFrame, batch_id: int, marker: str = "") -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int, notes: Mapping[str, tuple[int, int]] | None = None
+    ) -> None:
         """Store rows as one batch, unless that batch is already there."""
         if self.has(batch_id):
             return
+        notes = dict(notes or {})
         with folders.committed(self.spark, self.path, f"batch_id={batch_id}") as draft:
             rows.drop("batch_id").write.parquet(draft)
-            if marker:
-                folders.make_marker(self.spark, f"{draft}/{marker}")
+            for name, (one, other) in notes.items():
+                folders.make_marker(self.spark, f"{draft}/_note@{name}@{one}@{other}")
+        if batch_id - 1 == next(reversed(self._notes), None):
+            self._notes[batch_id] = notes
+        else:
+            self._notes = {}
 
     def append_batches(self, rows: DataFrame) -> None:
-        """Store rows under their own ``batch_id`` in one pass, skipping stored batches."""
-        stored = self.batch_ids()
-        if stored:
-            rows = rows.where(f"batch_id NOT IN ({', '.join(map(str, stored))})")
+        """Store rows under their own ``batch_id`` in one pass.
+
+        A batch that is stored already is skipped if it has the same rows. If it has others, this
+        raises before writing anything.
+        """
+        if stored := set(self.batch_ids()):
+            offered = (row.batch_id for row in rows.select("batch_id").distinct().collect())
+            if repeated := sorted(stored.intersection(offered)):
+                is_repeated = F.expr(f"batch_id IN ({', '.join(map(str, repeated))})")
+                known = self.read(repeated).select(*rows.columns)
+                if checksum(rows.where(is_repeated)) != checksum(known):
+                    raise ValueError(f"{self.path} holds other rows under one of these batch IDs")
+                rows = rows.where(~is_repeated)
+        self._notes = {}
         with folders.own_folder(self.spark, self.path) as draft:
             gathered(rows, "batch_id").write.partitionBy("batch_id").parquet(draft)
             for batch_id in _partition_values(self.spark, draft, "batch_id"):
@@ -133,8 +173,9 @@ class BatchTable:
 class UpsertTable:
     """A table with one row per non-null key, kept current by numbered batches of changes.
 
-    A batch writes only the rows it changes, and readers take each key's latest. Every
-    ``snapshot_every`` batches the whole table is written instead, which bounds what readers merge.
+    A batch writes only the rows it changes, and readers take each key's latest. With
+    ``merge_every`` at 8, every 8th batch also takes in the 7 before it, every 64th the 63 before
+    it, and so on. Readers then need few batches, and a row is rewritten only a few times.
     """
 
     def __init__(
@@ -143,32 +184,31 @@ class UpsertTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        snapshot_every: int = 32,
+        merge_every: int = 8,
     ):
         self.key = list(key)
         self.columns = schema.names
-        self.snapshot_every = snapshot_every
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        self.merge_every = max(merge_every, 2)
         self._changes = BatchTable(spark, f"{path}/changes", schema)
 
     def batch_ids(self) -> list[int]:
         """The batches applied so far, in rising order."""
-        return sorted(self._snapshots.batch_ids() + self._changes.batch_ids())
+        return self._changes.batch_ids()
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with a key that occurs in ``keys_of``.
 
         A batch reads the table as it was ``before`` itself, so that a retry computes the same.
         """
-        snapshot, changes = self._live_batches(before)
-        versions = self._changes.read(changes)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read(snapshot))
+        batches = self.batch_ids()
+        count = len(batches) if before is None else bisect_left(batches, before)
+        live = self._covering(batches, count)
+        versions = self._changes.read(live)
         if keys_of is not None:
-            versions = versions.join(keys_of.select(*self.key).distinct(), self.key, "left_semi")
-        if len(snapshot) + len(changes) > 1:
-            versions = self._latest(versions)
-        return versions.select(*self.columns)
+            if count >= self.merge_every and versions.schema[self.key[0]].dataType == LONG:
+                versions = Selection(keys_of, self.key[0]).within_ranges(versions)
+            versions = lookup(versions, keys_of.select(*self.key).distinct(), self.key, "left_semi")
+        return (self._latest(versions) if len(live) > 1 else versions).select(*self.columns)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Replace or insert the changed keys. Repeating the last batch does nothing.
@@ -176,27 +216,32 @@ class UpsertTable:
         An earlier batch is refused. It would mean that a stream has lost its checkpoint and is
         counting from the start again.
         """
-        last = max(self.batch_ids(), default=batch_id - 1)
-        if batch_id == last:
+        batches = self.batch_ids()
+        if batches and batch_id == batches[-1]:
             return
-        if batch_id < last:
-            raise ValueError(f"batch {batch_id} cannot be applied after batch {last}")
-        changed = changed.select(*self.columns)
-        if len(self._live_batches(batch_id)[1]) + 1 < self.snapshot_every:
-            self._changes.append(changed, batch_id)
-        else:
-            kept = self.read().join(changed.select(*self.key).distinct(), self.key, "left_anti")
-            self._snapshots.append(changed.unionByName(kept), batch_id)
-
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the changes since."""
-
-        def earlier(table: BatchTable) -> list[int]:
-            return [batch for batch in table.batch_ids() if before is None or batch < before]
-
-        snapshot = earlier(self._snapshots)[-1:]
-        changes = [batch for batch in earlier(self._changes) if not snapshot or batch > snapshot[0]]
-        return snapshot, changes
+        if batches and batch_id < batches[-1]:
+            raise ValueError(f"batch {batch_id} cannot be applied after batch {batches[-1]}")
+        changed, count = changed.select(*self.columns), len(batches)
+        if absorbed := self._covering(batches, count, count + 1 - self._reach(count + 1)):
+            own = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            merged = self._latest(own.unionByName(self._changes.read(absorbed)))
+            changed = merged.orderBy(*self.key)
+        self._changes.append(changed, batch_id)
+
+    def _reach(self, place: int) -> int:
+        """How many batches the one at this place, counted from 1, stands for."""
+        reach = 1
+        while place % (reach * self.merge_every) == 0:
+            reach *= self.merge_every
+        return reach
+
+    def _covering(self, batches: list[int], last: int, after: int = 0) -> list[int]:
+        """The few batches that stand for all those in the places ``after`` one, up to ``last``."""
+        covering = []
+        while last > after:
+            covering.append(batches[last - 1])
+            last -= self._reach(last)
+        return covering
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct("*"), "batch_id").alias("latest")
@@ -208,4 +253,4 @@ class GroupUpsertTable(UpsertTable):
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = versions.groupBy(*self.key).agg(F.max("batch_id").alias("batch_id"))
-        return versions.join(latest, [*self.key, "batch_id"], "left_semi")
+        return lookup(versions, latest, [*self.key, "batch_id"], "left_semi")

@@ -7,14 +7,19 @@ from pyspark.sql.types import StructType
 
 from feeledger import schemas
 from feeledger.operators.catalogs import Catalogs
+from feeledger.sources.ledger import Ledger
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with one Parquet file or dataset per table, named ``<table>.parquet``."""
+    """A folder with one Parquet file or dataset per table, named ``<table>.parquet``.
+
+    With a ``ledger_dir``, the ledger is the stored one that jobs post to, not the folder's own.
+    """
 
     spark: SparkSession
     folder: str
+    ledger_dir: str | None = None
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
@@ -62,8 +67,15 @@ class Tables:
     @property
     def ledger(self) -> DataFrame:
         """The ledger so far: one row per fee line, with the order's header repeated."""
+        if self.ledger_dir:
+            return Ledger(self.spark, self.ledger_dir).scan()
         return self._read("ledger", schemas.LEDGER)
 
+    @property
+    def dictated_ledger(self) -> DataFrame:
+        """The ledger of a warehouse whose clerks dictate notes on most orders."""
+        return self._read("dictated_ledger", schemas.LEDGER)
+
     @property
     def workbook_files(self) -> DataFrame:
         """The bytes of the spreadsheets collected from sites."""

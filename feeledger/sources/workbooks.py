@@ -3,10 +3,8 @@
 from collections.abc import Iterator, Sequence
 from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from feeledger.functions.cells import heading_markup, row_markup
 from feeledger.functions.fees import total_quantity
 from feeledger.operators.scans import row_count, scan
-from feeledger.schemas import SHEET_HEADINGS, SHEET_RECORD, record
-from feeledger.sources import folders, xlsx
-from feeledger.sources.files import arrow_uri, read_folder, spread
+from feeledger.schemas import LEDGER, SHEET_HEADINGS, SHEET_RECORD, record
+from feeledger.sources import xlsx
+from feeledger.sources.files import ExportFolder, FileOpener, read_folder, spread
 from feeledger.sources.stores import publish
 
 # Tasks get this module with their code, so executors need not have the package installed.
@@ -85,34 +83,29 @@ def place_rows(
     )
 
 
-def _file_name(by: Sequence[str]) -> Column:
-    """A readable name. The digest keeps apart groups that differ only in case or punctuation."""
-    label = F.concat_ws("_", F.lit("ledger"), *(F.col(name).cast("string") for name in by))
-    readable = F.left(F.regexp_replace(label, "[^A-Za-z0-9-]+", "_"), F.lit(80))
-    digest = F.md5(F.to_json(F.struct("chunk", *by)))
-    return F.concat(F.concat_ws("_", readable, "chunk", digest), F.lit(".xlsx"))
-
-
-def write_workbooks(placed: DataFrame, out_dir: str, by: Sequence[str]) -> DataFrame:
+def write_workbooks(
+    placed: DataFrame, out_dir: str, by: Sequence[str], *measures: Column
+) -> DataFrame:
     """Write placed rows to ``out_dir/workbooks``, then publish and return ``out_dir/manifest``.
 
-    A file is written under a temporary name and then takes the place of any earlier version, so a
-    failed or repeated task leaves no partial workbook.
+    The manifest is summed up from the rows as they are written; ``measures`` may aggregate columns
+    beyond the ledger's own. Workbooks of groups that no longer exist are set aside.
     """
-    spark = placed.sparkSession
-    folder = f"{out_dir}/workbooks"
-    folders.make_folder(spark, folder)
-    contents = placed.groupBy(*by, "chunk").agg(
-        F.count("*").alias("row_count"),
-        F.min("ledger_seq").alias("first_ledger_seq"),
-        F.max("ledger_seq").alias("last_ledger_seq"),
-        total_quantity().alias("total_quantity"),
-    )
-    with folders.own_folder(spark, out_dir) as drafts:
-        folders.make_folder(spark, drafts)
-        _save_files(_sheet_markup(placed, by), arrow_uri(spark, drafts), arrow_uri(spark, folder))
-    path = F.concat(F.lit(f"{folder}/"), _file_name(by))
-    return publish(contents.withColumn("path", path), f"{out_dir}/manifest")
+    folder = ExportFolder(placed.sparkSession, out_dir, "workbooks", "ledger", ".xlsx")
+    file_name = folder.file_name([*by, "chunk"])
+    with folder.writing() as open_file:
+        written = _save_files(_sheet_markup(placed, by, file_name), open_file)
+        contents = written.groupBy(*by, "chunk").agg(
+            F.count("*").alias("row_count"),
+            F.min("ledger_seq").alias("first_ledger_seq"),
+            F.max("ledger_seq").alias("last_ledger_seq"),
+            total_quantity().alias("total_quantity"),
+            F.concat(F.lit(f"{folder.path}/"), file_name).alias("path"),
+            *measures,
+        )
+        manifest = publish(contents, f"{out_dir}/manifest")
+    folder.retire_others(manifest.select("path"))
+    return manifest
 
 
 def export_workbooks(
@@ -122,43 +115,44 @@ def export_workbooks(
     return write_workbooks(place_rows(ledger, by, rows_per_sheet), out_dir, by)
 
 
-def _sheet_markup(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+def _sheet_markup(placed: DataFrame, by: Sequence[str], file_name: Column) -> DataFrame:
     """The rows as XML, each file's together and in order. A file's first row has its name."""
-    sheet_row = F.col("sheet_row")
+    sheet_row, unused = F.col("sheet_row"), set(LEDGER.names) - {"ledger_seq", "quantity", *by}
     return (
         placed.repartition(*by, "chunk")
         .sortWithinPartitions(*by, "chunk", "sheet_row")
         .select(
-            F.when(sheet_row == FIRST_DATA_ROW, _file_name(by)).alias("file_name"),
+            F.when(sheet_row == FIRST_DATA_ROW, file_name).alias("file_name"),
             row_markup(sheet_row).cast("binary").alias("markup"),
+            *(name for name in placed.columns if name not in unused),
         )
     )
 
 
-def _save_files(markup: DataFrame, drafts_uri: str, folder_uri: str) -> None:
+def _save_files(markup: DataFrame, open_file: FileOpener) -> DataFrame:
+    """Write the sheets, and pass on the other columns of their rows."""
     headings = heading_markup(list(SHEET_HEADINGS.values())).encode()
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    def pieces(batches: Iterator[pa.RecordBatch], passed: list) -> Iterator[tuple[str, bytes]]:
         """The markup of runs of rows, each with the name of its file."""
         current = None
         for batch in batches:
-            names, rows = batch.to_pydict().values()
+            passed.append(batch.drop_columns(["file_name", "markup"]))
+            names, rows = batch["file_name"].to_pylist(), batch["markup"].to_pylist()
             starts = [place for place, name in enumerate(names) if name or place == 0]
             for start, end in pairwise([*starts, len(rows)]):
                 current = names[start] or current
                 yield current, b"".join(rows[start:end])
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, drafts = fs.FileSystem.from_uri(drafts_uri)
-        _, folder = fs.FileSystem.from_uri(folder_uri)
-        for name, sheet in groupby(pieces(batches), itemgetter(0)):
-            draft = f"{drafts}/{uuid4().hex}"
-            with files.open_output_stream(draft) as stream:
+        passed = []
+        for name, sheet in groupby(pieces(batches, passed), itemgetter(0)):
+            with open_file(name) as stream:
                 stream.write(xlsx.write_workbook(chain([headings], map(itemgetter(1), sheet))))
-            files.move(draft, f"{folder}/{name}")
-            yield pa.record_batch({"file_name": [name]})
+            yield from passed
+            passed.clear()
 
-    markup.mapInArrow(save, "file_name string").write.format("noop").mode("append").save()
+    return markup.mapInArrow(save, markup.drop("file_name", "markup").schema)
 
 
 def read_exported(spark: SparkSession, out_dir: str, manifest: DataFrame) -> DataFrame:

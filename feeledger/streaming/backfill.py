@@ -21,7 +21,10 @@ class Backlog:
     inbox: str
 
     def stream(self) -> DataFrame:
-        """What has been delivered to the inbox, and whatever is added to it later."""
+        """What has been delivered to the inbox, and whatever is added to it later.
+
+        The files of one delivery are in no order, so they must all go into one micro-batch.
+        """
         return read_inbox(self.rows.sparkSession, self.inbox, self.rows.schema)
 
     def pending(self, deliveries: int) -> list[str]:

@@ -15,9 +15,10 @@ from feeledger.operators.catalogs import Catalogs
 from feeledger.operators.scans import highest, scan
 from feeledger.operators.sessions import IS_LINE, IS_SUBMIT, screen_events
 from feeledger.operators.validation import OK, accepted, rejected
+from feeledger.session import side_by_side
 from feeledger.sources.scratch import materialize
 from feeledger.sources.stores import BatchTable, GroupUpsertTable, UpsertTable
-from feeledger.streaming.runner import side_by_side, start_batches
+from feeledger.streaming.runner import start_batches
 from feeledger.streaming.sessions import LATE
 
 EVENT_ARRIVAL_ORDER = ("arrived_at", "event_seq")

@@ -1,10 +1,7 @@
 """Reading folders as streams and handling their micro-batches."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,12 +11,15 @@ from feeledger.sources.scratch import materialize, scratch_scope
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = 0
 ) -> DataFrame:
-    """The Parquet files that appear under a folder, oldest first, as a stream."""
+    """The Parquet files that appear under a folder, oldest first, as a stream.
+
+    A micro-batch takes whole files up to ``batch_bytes``, or with 0 all that are waiting.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder)
 
 
@@ -50,18 +50,3 @@ def start_batches(
     # The first start fixes the number of state stores for as long as the checkpoint is used.
     with changed_settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return writer.trigger(**trigger).foreachBatch(run).start()
-
-
-def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
-    """Run a micro-batch's independent writes at once, since one alone seldom fills the cluster.
-
-    Waits for all of them, then raises the first failure. They keep the caller's job group, so
-    stopping the stream cancels them.
-    """
-    with ThreadPoolExecutor(len(writes)) as threads:
-        running = [
-            threads.submit(copy_context().run, inheritable_thread_target(spark)(write))
-            for write in writes
-        ]
-    for write in running:
-        write.result()

@@ -1,18 +1,19 @@
 """Form sessions on a stream: headers, baskets and the orders they make.
 
-Between micro-batches a session is kept as the few events that restore it. A batch puts these in
-front of its new events and runs the same replay as the batch jobs. State that is handed to one
-task per session would let a single busy session hold up the whole stream; this does not.
+Between micro-batches a session is one small row: its header and how many lines it has added and
+ordered. A batch puts that row in front of its new events and runs the same replay as the batch
+jobs, so one busy session cannot hold up the stream. Lines are written once, to a journal, and read
+again only if their basket is submitted in a later batch.
 
 Events must reach the stream in ``event_seq`` order within each session. One that comes after a
-later event of its session has been applied is rejected as ``late_event``. Sessions never expire,
-since that would discard unsubmitted fees.
+later event of its session is looked up in the journal: a repeat is ignored, and any other is
+rejected as ``late_event``. Sessions never expire, since that would discard unsubmitted fees.
 """
 
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,56 +21,82 @@ from feeledger import schemas
 from feeledger.operators import sessions
 from feeledger.operators.catalogs import Catalogs
 from feeledger.operators.joins import lookup
-from feeledger.operators.numbering import LedgerPosition
-from feeledger.operators.orders import Posting
+from feeledger.operators.selection import Selection
 from feeledger.operators.validation import OK, accepted, rejected
+from feeledger.session import side_by_side
 from feeledger.sources.ledger import OrderFeed
 from feeledger.sources.scratch import materialize
-from feeledger.sources.stores import BatchTable, GroupUpsertTable
-from feeledger.streaming.runner import side_by_side, start_batches
+from feeledger.sources.stores import BatchTable, UpsertTable
+from feeledger.streaming.runner import start_batches
 
 LATE = "late_event"
 
+_LINE_COLUMNS = [name for name in schemas.SESSION_JOURNAL.names if name != "event_seq"]
+
 
 class SessionBatch(NamedTuple):
-    """One micro-batch: its events, the invalid and late ones, and the replay of the rest."""
+    """One micro-batch.
+
+    ``invalid`` holds its invalid and late events, and ``replayed`` all others. ``lines`` are those
+    that its submits can refer to, and ``states`` the sessions that it changed.
+    """
 
     batch_id: int
-    events: DataFrame
     invalid: DataFrame
     replayed: DataFrame
-
-
-def session_table(spark: SparkSession, checkpoint: str) -> GroupUpsertTable:
-    """The condensed state of every session, which is kept with the stream's checkpoint."""
-    return GroupUpsertTable(spark, f"{checkpoint}/sessions", schemas.SESSION_STATE, ["session_id"])
+    lines: DataFrame
+    states: DataFrame
 
 
 def track_sessions(
     events: DataFrame,
     catalogs: Catalogs,
     checkpoint: str,
-    interval: str | None = None,
-    sink: Callable[[SessionBatch], None] = lambda batch: None,
+    interval: str | None,
+    sink: Callable[[SessionBatch], None],
 ) -> StreamingQuery:
-    """Keep the ``session_table`` current from a stream of events, passing each batch to a sink."""
+    """Follow all sessions, with their state beside the checkpoint. Pass each batch to a sink."""
     spark, first_customer = events.sparkSession, catalogs.default_customer
-    state = session_table(spark, checkpoint)
+    states = UpsertTable(spark, f"{checkpoint}/sessions", schemas.SESSION_STATE, ["session_id"])
+    journal = BatchTable(spark, f"{checkpoint}/journal", schemas.SESSION_JOURNAL)
+
+    def with_states(batch: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct screened events, and as an edit without a time each session's state."""
+        restored = states.read(before=batch_id, keys_of=batch)
+        reached = restored.select("session_id", "last_event_seq")
+        status = F.expr(f"if(status = '{OK}' AND event_seq <= last_event_seq, '{LATE}', status)")
+        screened = sessions.screen_events(sessions.distinct_events(batch), catalogs)
+        marked = lookup(screened, reached, ["session_id"], "left").withColumn("status", status)
+        return marked.drop("last_event_seq").unionByName(
+            sessions.as_edits(restored), allowMissingColumns=True
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        restored = materialize(state.read(before=batch_id, keys_of=batch))
-        screened = _reject_late(batch, restored)
-        resumed = restored.unionByName(accepted(screened), allowMissingColumns=True)
-        unscreened = restored.unionByName(batch, allowMissingColumns=True)
-        replayed = materialize(sessions.replay(resumed, first_customer, like=unscreened))
+        marked = materialize(with_states(batch, batch_id))
+        summary = marked.selectExpr(
+            f"count_if(status = '{OK}') AS kept",
+            f"count_if(status = '{LATE}') AS overtaken",
+            "min(nvl2(event_ts, event_seq, NULL)) AS low",
+            "max(event_seq) AS high",
+        ).first()
+        replayed = materialize(sessions.replay(accepted(marked), first_customer, summary.kept))
+
+        invalid = rejected(marked).select(*schemas.SCREENED_EVENTS.names)
+        if summary.overtaken:
+            invalid = _without_repeats(invalid, journal, batch_id)
+        changed = sessions.final_states(replayed, first_customer, batch_id)
+        result = SessionBatch(
+            batch_id, invalid, replayed, _lines(replayed, journal, batch_id), changed
+        )
+        notes = {"events": (summary.low, summary.high)} if summary.kept else {}
         side_by_side(
             spark,
-            lambda: sink(SessionBatch(batch_id, batch, rejected(screened), replayed)),
-            lambda: state.upsert(sessions.condense(replayed, first_customer), batch_id),
+            lambda: sink(result),
+            lambda: states.upsert(changed, batch_id),
+            lambda: journal.append(_journal_entries(replayed), batch_id, notes),
         )
 
-    screened_once = sessions.screen_events(events.dropDuplicates(["event_seq"]), catalogs)
-    return start_batches(screened_once, handle, checkpoint, interval)
+    return start_batches(events, handle, checkpoint, interval)
 
 
 def stream_to_ledger(
@@ -83,13 +110,8 @@ def stream_to_ledger(
     feed.ledger.create()
 
     def post(batch: SessionBatch) -> None:
-        def prepare(position: LedgerPosition) -> Posting:
-            return Posting(
-                sessions.session_rows(sessions.submitted(batch.replayed), batch.replayed, position),
-                sessions.with_refused_submits(batch.invalid, batch.replayed),
-            )
-
-        feed.post(batch.events.select("event_seq", "event_ts"), prepare)
+        intake = sessions.session_intake(batch.invalid, batch.replayed, batch.lines)
+        feed.post(intake, sessions.SUBMIT_EVENT_ORDER)
 
     return track_sessions(events, catalogs, checkpoint, interval, post)
 
@@ -104,13 +126,51 @@ def stream_submits(
     """Append every submit to ``submits`` with its verdict and its basket's lines nested."""
 
     def append(batch: SessionBatch) -> None:
-        submits.append(sessions.submits_with_lines(batch.replayed), batch.batch_id)
+        submits.append(sessions.submits_with_lines(batch.replayed, batch.lines), batch.batch_id)
 
     return track_sessions(events, catalogs, checkpoint, interval, append)
 
 
-def _reject_late(screened: DataFrame, restored: DataFrame) -> DataFrame:
-    applied = restored.where(sessions.IS_EDIT).selectExpr("session_id", "event_seq AS applied_seq")
-    status = F.expr(f"if(status = '{OK}' AND event_seq <= applied_seq, '{LATE}', status)")
-    marked = lookup(screened, applied, ["session_id"], "left").withColumn("status", status)
-    return marked.drop("applied_seq")
+def stream_snapshots(
+    events: DataFrame,
+    catalogs: Catalogs,
+    snapshots: UpsertTable,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep each session's header, orders made and open basket current in ``snapshots``."""
+
+    def upsert(batch: SessionBatch) -> None:
+        snapshots.upsert(batch.states, batch.batch_id)
+
+    return track_sessions(events, catalogs, checkpoint, interval, upsert)
+
+
+def _journal_entries(replayed: DataFrame) -> DataFrame:
+    """The number of every event applied, and in full those that add a line."""
+    applied = replayed.where("event_ts IS NOT NULL")
+    line = (f"if({sessions.IS_LINE}, {name}, NULL) AS {name}" for name in _LINE_COLUMNS)
+    return applied.selectExpr("event_seq", *line)
+
+
+def _without_repeats(invalid: DataFrame, journal: BatchTable, batch_id: int) -> DataFrame:
+    overtaken = Selection(invalid.where(F.col("status") == LATE), "event_seq")
+    earlier = [batch for batch in journal.batches_meeting("events", overtaken) if batch < batch_id]
+    return invalid.join(overtaken.narrow(journal.read(earlier)), "event_seq", "left_anti")
+
+
+def _lines(replayed: DataFrame, journal: BatchTable, batch_id: int) -> DataFrame:
+    """The batch's own lines, and the earlier ones of the baskets that it submits."""
+    own = replayed.where(sessions.IS_LINE).select(*schemas.SESSION_JOURNAL.names)
+    if batch_id == 0:
+        return own
+    resumed = (
+        replayed.groupBy("session_id", F.expr("nvl(closed_lines, lines_ordered) AS lines_ordered"))
+        .agg(F.expr("min(opened_in) AS opened_in"), F.expr(f"any({sessions.IS_SUBMIT}) AS is_due"))
+        .where("is_due AND opened_in IS NOT NULL")
+    )
+    since = resumed.agg(F.min("opened_in")).first()[0]
+    if since is None:
+        return own
+    waiting = journal.read(range(since, batch_id)).where("session_id IS NOT NULL").drop("batch_id")
+    return own.union(lookup(waiting, resumed, sessions.BASKET_KEY, "left_semi"))

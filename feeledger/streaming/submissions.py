@@ -1,6 +1,6 @@
 """Jobs on a stream of submissions. A submission counts once, however much later it is repeated."""
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feeledger.functions.text import has_text
 from feeledger.operators.attachments import with_link
-from feeledger.operators.numbering import ARRIVAL_ORDER, SUBMIT_ORDER
-from feeledger.operators.orders import submit_selection
+from feeledger.operators.numbering import ARRIVAL_ORDER
+from feeledger.operators.orders import Intake
 from feeledger.operators.scans import row_count, scan
 from feeledger.sources.ledger import OrderFeed
 from feeledger.sources.stores import BatchTable, UpsertTable
-from feeledger.sources.tables import Tables
 from feeledger.streaming.runner import start_batches
 
 REFERENCE_KEY = ("customer", "reference_number")
@@ -21,25 +20,22 @@ REFERENCE_KEY = ("customer", "reference_number")
 
 def stream_submissions_to_ledger(
     submissions: DataFrame,
-    tables: Tables,
+    judge: Callable[[DataFrame], Intake],
     feed: OrderFeed,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Validate, number and append submissions in their order of arrival.
 
-    Lines, uploads and catalogs are read from ``tables`` afresh for each micro-batch, so a
-    submission's lines must be there by the time it arrives.
+    ``judge`` finds the lines of a micro-batch, as ``orders.judge_selection`` does, so these must be
+    there by the time a submission arrives. The stream keeps no state: the ledger knows the repeats.
     """
     feed.ledger.create()
 
     def handle(batch: DataFrame, _: int) -> None:
-        details = (tables.fee_lines, tables.uploads, tables.catalogs)
-        prepare = partial(submit_selection, batch, *details, order=ARRIVAL_ORDER)
-        feed.post(batch.select(*SUBMIT_ORDER), prepare)
+        feed.post(judge(batch), ARRIVAL_ORDER)
 
-    distinct = submissions.dropDuplicates(["submission_id"])
-    return start_batches(distinct, handle, checkpoint, interval)
+    return start_batches(submissions, handle, checkpoint, interval)
 
 
 def stream_reference_reuse(

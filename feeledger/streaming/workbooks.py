@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from feeledger import schemas
 from feeledger.functions.fees import total_quantity
 from feeledger.operators import sheets
+from feeledger.session import side_by_side
 from feeledger.sources.scratch import materialize
 from feeledger.sources.stores import BatchTable, GroupUpsertTable, UpsertTable
 from feeledger.sources.workbooks import read_sheets
-from feeledger.streaming.runner import side_by_side, start_batches
+from feeledger.streaming.runner import start_batches
 
 
 def stream_workbook_import(

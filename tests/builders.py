@@ -19,6 +19,7 @@ SCHEMAS = {
     "basket_orders": schemas.BASKET_ORDERS,
     "form_events": schemas.FORM_EVENTS,
     "ledger": schemas.LEDGER,
+    "dictated_ledger": schemas.LEDGER,
     "workbook_files": schemas.WORKBOOK_FILES,
 }
 

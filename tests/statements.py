@@ -17,6 +17,8 @@ from feeledger.plans import (
     storage_sql,
     streams,
     streams_sql,
+    workflows,
+    workflows_sql,
 )
 
 STATEMENTS = {
@@ -32,7 +34,10 @@ STATEMENTS = {
     intake.repaired_submissions: intake_sql.VERDICTS_AFTER_REPAIR,
     intake.daily_reject_rates: intake_sql.DAILY_REJECT_RATES,
     intake.rejected_order_recovery: intake_sql.RECOVERED_REJECTS,
-    storage.ledger_init: storage_sql.BATCH_CONTENTS,
+    workflows.submit_and_bill: workflows_sql.STATEMENTS_AFTER_POSTING,
+    workflows.post_repaired_submissions: workflows_sql.REPAIRED_ROWS,
+    workflows.all_feeds_to_ledger: workflows_sql.ROWS_OF_ALL_FEEDS,
+    storage.ledger_init: storage_sql.UNSTORED_BATCHES,
     storage.ledger_append: storage_sql.BATCH_CONTENTS,
     storage.ledger_scan: storage_sql.WHOLE_LEDGER,
     storage.ledger_append_and_scan: storage_sql.WHOLE_LEDGER,
@@ -62,6 +67,7 @@ STATEMENTS = {
     audits.parse_work_order_ids: audits_sql.PARSED_IDS,
     audits.work_order_id_gaps: audits_sql.ID_GAPS,
     audits.work_order_id_collisions: audits_sql.ID_COLLISIONS,
+    audits.work_order_renumbering: audits_sql.ID_CORRECTIONS,
     audits.ledger_numbering_breaks: audits_sql.NUMBERING_BREAKS,
     audits.ledger_row_audit: audits_sql.ROW_PROBLEMS,
     audits.double_entered_orders: audits_sql.DOUBLE_ENTRIES,

@@ -246,6 +246,29 @@ def test_themes_tell_billed_work_from_work_without_a_fee(spark, tmp_path):
     )
 
 
+def test_paraphrases_of_unbilled_work_are_one_theme_above_location_remarks(spark, tmp_path):
+    # These notes are made up for the test. The remark is more frequent than any kind of work.
+    work = [
+        *(
+            f"{verb} a {mess}"
+            for verb in ("mopped", "wiped", "cleaned")
+            for mess in ("spill", "leak")
+        ),
+        *(f"{verb} the {item}" for verb in ("ironed", "steamed") for item in ("shirts", "coats")),
+    ]
+    notes = [f"{text} left at door {n}" if n % 9 == 0 else text for n, text in enumerate(work * 9)]
+    notes += [f"left at door {n}" for n in range(100)] + [None] * 100
+    rows = [
+        ledger_row(n, f"WO-{n}", notes=text, fee_type=f"Fee {n % 7}")
+        for n, text in enumerate(notes)
+    ]
+    themes = learning.dictated_notes_themes(spark, write_tables(tmp_path, dictated_ledger=rows))
+    assert_same_rows(
+        themes.select("rank", "kind", "order_count"),
+        [(1, "unbilled_work", 54), (2, "unbilled_work", 36), (3, "remark", 110)],
+    )
+
+
 def test_themes_are_distinct_and_recur(spark, tables_dir, learnable):
     themes = learning.notes_themes(spark, tables_dir).collect()
     assert len({row.theme for row in themes}) == len(themes)

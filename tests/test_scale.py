@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.operators import orders
+from feeledger.operators import attachments, orders, selection
 from feeledger.operators.joins import lookup
 from feeledger.operators.scans import UNSLICED_ROWS_SETTING
+from feeledger.operators.sessions import judge_log
 from feeledger.plans import audits, intake, intake_sql, sessions, steps
 from feeledger.session import changed_settings
+from feeledger.sources.scratch import materialize
+from feeledger.sources.tables import Tables
 from tests.compare import assert_matches_sql
 
 ROWS = 90_000
@@ -68,7 +71,7 @@ def test_a_lookup_splits_a_hot_key(spark, hot_lines):
 
 
 def test_a_selection_too_large_to_broadcast_gives_the_same_rows(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(orders, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", 0)
     posted = intake.submit_in_batches(spark, odd_dir)
     assert_matches_sql(posted, intake_sql.MONTHLY_BATCH_ORDERS, odd_dir)
 
@@ -83,5 +86,33 @@ def test_linking_documents_never_reads_their_bytes(spark, small_dir, plan_of):
     assert len(scanned) == 2 and "content" not in "".join(scanned)
 
 
+def test_a_replay_scans_and_deduplicates_the_log_once(
+    spark, small_dir, tiny_slices, plan_of, monkeypatch
+):
+    plans, tables = [], Tables(spark, small_dir)
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("feeledger.operators.sessions.materialize", recorded)
+    judged = judge_log(tables.form_events, tables.catalogs)
+    everything = "".join([*plans, plan_of(judged.orders), plan_of(judged.rejects)])
+    assert everything.count("form_events.parquet") == 1
+    assert len(re.findall(r"hashpartitioning\(.*arrived_at", everything)) == 1
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, selection.MAX_BROADCAST_IDS])
+def test_picking_documents_never_sorts_their_bytes(
+    spark, small_dir, plan_of, monkeypatch, broadcast_ids
+):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", broadcast_ids)
+    uploads = Tables(spark, small_dir).uploads
+    latest = attachments.latest_upload_ids(uploads)
+    picked = selection.Selection(materialize(latest), "upload_id").pick(uploads)
+    assert "content" not in plan_of(latest) and "Sort" not in plan_of(picked)
+    assert picked.count() == latest.count()
+
+
 def test_small_quantities_are_skipped_in_the_scan(spark, small_dir, plan_of):
     assert "GreaterThanOrEqual(quantity,20)" in plan_of(audits.quantity_outliers(spark, small_dir))

@@ -67,7 +67,7 @@ def enter_one_by_one(events: list[dict]) -> tuple[list[tuple], list[tuple]]:
 
 
 @pytest.mark.parametrize("job", [sessions.replay_sessions_to_ledger, streams.stream_to_ledger])
-def test_ledger_and_rejects_equal_those_of_the_form(spark, tmp_path, job):
+def test_ledger_and_rejects_equal_those_of_the_form(spark, tmp_path, tiny_slices, job):
     events = odd_tables(seed=2)["form_events"]
     rows, refused = enter_one_by_one(events)
     tables = write_tables(tmp_path / "in", form_events=events)
@@ -84,6 +84,8 @@ def test_a_log_that_has_grown_adds_only_its_new_orders(spark, tmp_path):
         tables = write_tables(tmp_path / name, form_events=log)
         added = sessions.replay_sessions_to_ledger(spark, tables, f"{tmp_path}/out")
     assert_same_rows(added, enter_one_by_one(events)[0][len(enter_one_by_one(early)[0]) :])
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejected_form_events")
+    assert_same_rows(rejects.select("event_seq", "status"), enter_one_by_one(events)[1])
 
 
 def test_following_a_folder_posts_what_has_arrived(spark, empty_dir, tmp_path):
@@ -118,7 +120,7 @@ def test_a_live_stream_continues_a_ledger_through_repeats_and_late_events(spark,
         for number, delivery in enumerate(deliveries):
             write_rows(tmp_path / "next.parquet", schemas.FORM_EVENTS, delivery)
             (tmp_path / "next.parquet").rename(tmp_path / "inbox" / f"{number}.parquet")
-            while len(rejects.batch_ids()) <= number:
+            while not (tmp_path / "checkpoint" / "commits" / str(number)).exists():
                 running.processAllAvailable()
     finally:
         running.stop()

@@ -9,7 +9,13 @@ each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name
 
 
 @each_job
-def test_on_sample_tables(spark, medium_dir, job):
+def test_on_sample_tables_cut_into_slices(spark, medium_dir, tiny_slices, job):
+    assert_matches_sql(job(spark, medium_dir), STATEMENTS[job], medium_dir)
+
+
+@pytest.mark.slow
+@each_job
+def test_on_sample_tables_in_one_piece(spark, medium_dir, job):
     assert_matches_sql(job(spark, medium_dir), STATEMENTS[job], medium_dir)
 
 

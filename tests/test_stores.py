@@ -72,9 +72,9 @@ def test_a_second_writer_of_a_batch_is_refused(spark, tmp_path):
         (tmp_path / "batch").mkdir()
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 3, 32])
-def test_upserts_give_the_latest_rows_as_of_any_batch(spark, tmp_path, snapshot_every):
-    table = UpsertTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every)
+@pytest.mark.parametrize("merge_every", [2, 3, 32])
+def test_upserts_give_the_latest_rows_as_of_any_batch(spark, tmp_path, merge_every):
+    table = UpsertTable(spark, str(tmp_path), PAIR, ["key"], merge_every)
     states, current = {}, {}
     for batch_id in range(5):
         states[batch_id] = dict(current)
@@ -89,7 +89,7 @@ def test_upserts_give_the_latest_rows_as_of_any_batch(spark, tmp_path, snapshot_
 
 
 def test_a_group_is_replaced_whole(spark, tmp_path):
-    table = GroupUpsertTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=2)
+    table = GroupUpsertTable(spark, str(tmp_path), PAIR, ["key"], merge_every=2)
     table.upsert(pairs(spark, (1, 1), (1, 1), (2, 1), (2, 2), (3, 1)), 1)
     table.upsert(pairs(spark, (2, 3)), 2)
     table.upsert(pairs(spark, (3, 4), (3, 5)), 7)

@@ -12,20 +12,25 @@ from tests.failures import stopped_before_commit
 from tests.spreadsheets import build_workbook
 from tests.statements import STATEMENTS
 
+# One of each kind of stream: with state in tables, without state, and with state in Spark's store.
+FAILURES = [
+    (streams.stream_to_ledger, "sessions/changes/batch_id=1"),
+    (streams.stream_submissions_to_ledger, "rejected_submissions/batch_id=2"),
+    (streams.stream_hourly_fee_activity, "hours/changes/batch_id=1"),
+]
+FURTHER_FAILURES = [
+    (streams.stream_to_ledger, "journal/batch_id=0"),
+    (streams.stream_basket_state, "submits/batch_id=1"),
+    (streams.stream_late_events, "late_events/batch_id=1"),
+    (streams.stream_session_bursts, "bursts/changes/batch_id=1"),
+    (streams.stream_reference_reuse, "warnings/batch_id=1"),
+    (streams.stream_link_attachments, "links/changes/batch_id=1"),
+]
+
 
-@pytest.mark.slow
 @pytest.mark.parametrize(
     ("job", "folder"),
-    [
-        (streams.stream_to_ledger, "sessions/changes/batch_id=1"),
-        (streams.stream_basket_state, "submits/batch_id=1"),
-        (streams.stream_late_events, "late_events/batch_id=1"),
-        (streams.stream_hourly_fee_activity, "hours/changes/batch_id=1"),
-        (streams.stream_session_bursts, "bursts/changes/batch_id=1"),
-        (streams.stream_submissions_to_ledger, "rejected_submissions/batch_id=2"),
-        (streams.stream_reference_reuse, "warnings/batch_id=1"),
-        (streams.stream_link_attachments, "links/changes/batch_id=1"),
-    ],
+    [*FAILURES, *(pytest.param(*case, marks=pytest.mark.slow) for case in FURTHER_FAILURES)],
     ids=lambda value: getattr(value, "__name__", "stop"),
 )
 def test_a_failed_micro_batch_is_repeated_without_a_trace(spark, odd_dir, tmp_path, job, folder):
@@ -34,6 +39,21 @@ def test_a_failed_micro_batch_is_repeated_without_a_trace(spark, odd_dir, tmp_pa
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), STATEMENTS[job], odd_dir)
 
 
+def test_a_growing_basket_is_not_written_again_by_each_batch(spark, tmp_path):
+    fee = {"department": "Shipping", "fee_type": "Carton", "quantity": 2}
+    tables = write_tables(
+        tmp_path / "in", form_events=[event(n, "add_fee", **fee) for n in range(90)]
+    )
+    streams.stream_session_snapshot(spark, tables, f"{tmp_path}/out", deliveries=3)
+    for table, rows in {"sessions/changes": 1, "journal": 30}.items():
+        written = spark.read.parquet(f"{tmp_path}/out/checkpoint/{table}").groupBy(
+            "batch_id"
+        ).count()
+        assert_same_rows(written, [(batch, rows) for batch in range(3)])
+    stored = spark.read.parquet(f"{tmp_path}/out/sessions/changes/batch_id=2")
+    assert_same_rows(stored, [(1, 89, "MID200", "", "SPD", "", "", 0, 90, 180)])
+
+
 def after_late_input(spark, tmp_path, job, inbox: str, schema, late: list[dict], **tables):
     """Run a job over the tables, put more rows into its inbox, and resume it."""
     folder = write_tables(tmp_path / "in", **tables)

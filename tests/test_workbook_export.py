@@ -70,6 +70,20 @@ def test_a_rerun_replaces_its_files_and_leaves_others(spark, tmp_path):
     assert {path.name for path in out.iterdir()} == {"workbooks", "manifest"}
 
 
+def test_a_vanished_group_or_chunk_leaves_no_workbook(spark, tmp_path):
+    foreign = tmp_path / "out" / "workbooks" / "ledger_mine.xlsx"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep")
+    for run, customers in enumerate((["ACE100", "ACE100", "Typo"], ["ACE100", "ZED300"])):
+        rows = [ledger_row(n, "WO-000001", customer=name) for n, name in enumerate(customers)]
+        ledger = Tables(spark, write_tables(tmp_path / str(run), ledger=rows)).ledger
+        manifest = workbook_files.export_workbooks(ledger, f"{tmp_path}/out", ["customer"], 1)
+    assert set(tmp_path.rglob("*.xlsx")) == {
+        foreign, *(Path(row.path) for row in manifest.collect())
+    }
+    assert len(list(tmp_path.rglob("*.xlsx.old"))) == 2
+
+
 @pytest.mark.parametrize(
     ("tables", "size"), [("medium_dir", 1_048_575), ("odd_dir", 100), ("empty_dir", 100)]
 )
