@@ -85,26 +85,25 @@ class CharNetwork:
             part = active[:, region]
             np.put_along_axis(pulls[:, region], part.argmax(axis=1)[:, None], of_highest, axis=1)
             pulls[:, region] += of_mean / part.shape[1]
-        pulls = (pulls * (active > 0) * errors[:, None, None]).reshape(-1, _FILTERS)
+        pulls *= (active > 0) * errors[:, None, None]
 
         embedding = np.zeros_like(self.weights["embedding"])
         cells = _neighbourhoods(frames).reshape(-1, 1) * _EMBEDDING + np.arange(_EMBEDDING)
         np.add.at(embedding.reshape(-1), cells.ravel(), (pulls @ self.weights["filters"].T).ravel())
         return {
             "embedding": embedding,
-            "filters": patches.T @ pulls,
-            "filter_bias": pulls.sum(axis=0),
+            "filters": (patches.transpose(0, 2, 1) @ pulls).sum(axis=0),
+            "filter_bias": pulls.sum(axis=0).sum(axis=0),
             "output": np.einsum("rpnf,n->rpf", pooled, errors),
             "output_bias": errors.sum(keepdims=True),
         }
 
     def _forward(self, frames: np.ndarray) -> tuple[np.ndarray, ...]:
         weights = self.weights
-        patches = weights["embedding"].take(_neighbourhoods(frames), axis=0).reshape(
-            frames.size, -1
-        )
+        embedded = weights["embedding"].take(_neighbourhoods(frames), axis=0)
+        # One small product per frame keeps BLAS on one thread, which a busy machine needs.
+        patches = embedded.reshape(*frames.shape, -1)
         active = np.maximum(patches @ weights["filters"] + weights["filter_bias"], 0)
-        active = active.reshape(*frames.shape, _FILTERS)
         parts = (active[:, region] for region in _REGIONS)
         pooled = np.array([(part.max(axis=1), part.mean(axis=1)) for part in parts])
         logits = np.einsum("rpnf,rpf->n", pooled, weights["output"]) + weights["output_bias"]

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from feeledger.llm.corpus import covered, read_table
 from feeledger.llm.decontamination import find_benchmark_passages
-from feeledger.llm.fingerprints import with_fingerprints
 from feeledger.llm.html_text import with_main_text
 from feeledger.llm.lm_scoring import score_documents
 from feeledger.llm.near_duplicates import duplicate_classes
@@ -93,13 +92,6 @@ def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_personal_data(docs, spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY))
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's set of content-defined chunks."""
-    return with_fingerprints(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "fingerprint"
-    )
-
-
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items."""
     docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
