@@ -1,7 +1,7 @@
 """Themes in the notes of orders, and the recurring work among them that no fee covers.
 
-Dictated notes run several remarks together, so the unit here is the phrase: two neighbouring words
-that meet far more often than chance would have it. A phrase that predicts a fee belongs to that
+Dictated notes run several remarks together, so the unit here is the phrase: two words that are
+neighbours, in either order, unusually often. A phrase that predicts a fee belongs to that
 fee's theme. The others are joined through their shared words, which puts "mopped a spill", "cleaned
 a spill" and "cleaned a leak" into one theme although the first and last have no word in common.
 """
@@ -107,15 +107,16 @@ def _remarks(orders: DataFrame) -> DataFrame:
 
 def _phrase_uses(remarks: DataFrame, all_orders: int, min_orders: int) -> DataFrame:
     """Every use of a phrase, and whether it stands where a passing remark would."""
-    placed = remarks.selectExpr("*", "posexplode(content) AS (place, one)")
+    placed = remarks.selectExpr("*", "posexplode(content) AS (place, word)")
     pairs = placed.selectExpr(
         "* EXCEPT (content)",
-        "get(content, place + 1) AS other",
+        "least(word, get(content, place + 1)) AS one",
+        "greatest(word, get(content, place + 1)) AS other",
         "ends_in_number AND place + 2 = size(content) OR follows_number AND place = 0 AS by_number",
         "opens_note AND place = 0 AND size(content) > 2 AS leads_in",
     ).where("one <> other")
     in_orders = F.count_distinct("work_order_id")
-    word_counts = placed.groupBy("one").agg(in_orders.alias("of_one"))
+    word_counts = placed.groupBy(F.col("word").alias("one")).agg(in_orders.alias("of_one"))
     chance = f"greatest(of_one, of_other) / {all_orders}"
     phrases = (
         pairs.groupBy(*_PHRASE)
