@@ -7,7 +7,7 @@ All but the last return documents with the same columns.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.llm.corpus import read_table, staged
+from feeledger.llm.corpus import read_table
 from feeledger.llm.decontamination import drop_contaminated
 from feeledger.llm.near_duplicates import drop_near_duplicates
 from feeledger.llm.packing import pack_documents
@@ -15,6 +15,7 @@ from feeledger.llm.queries import secret_detector, toxicity_chain
 from feeledger.llm.secret_scan import redact_secrets
 from feeledger.llm.subwords import Subwords
 from feeledger.llm.toxicity import drop_toxic
+from feeledger.sources.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +56,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark)}/{name}"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
