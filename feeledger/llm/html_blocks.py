@@ -103,7 +103,7 @@ class Page(HTMLParser):
             path = self._number(Path(path, tag, " ".join(words), in_article or is_article))
         is_header = tag == "header" or "header" in words
         is_furniture = (
-            outer.is_furniture
+            (outer.is_furniture and tag != "main")
             or tag in _FURNITURE_TAGS
             or not (_FURNITURE_WORDS.isdisjoint(words) or tag in HEADINGS and "class" not in given)
             or (is_header and not in_article)

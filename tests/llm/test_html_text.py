@@ -46,12 +46,13 @@ def test_an_article_comes_back_exactly(layout):
             "unbroken link é&lt; &am",
         ),
         ("<div><h1>Site</h1></div><article><h1>Title</h1><p>Hi</article>", "Title\nHi"),
+        ("<div class='sidebar-left'>Menu<main><p>Hi</main>More</div>", "Hi"),
         ("plain text", "plain text"),
         ("</div></p><![odd[ x ]]><p hidden>no</p><p>kept<p class='cut", "kept"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<nav>{MENU}</nav><script>never closed", ""),
     ],
-    ids=["tiny article", "inline", "site name", "no markup", "broken", "deep", "no article"],
+    ids=["tiny article", "inline", "site name", "wrapper", "no markup", "broken", "deep", "no article"],
 )
 def test_odd_pages(html, text):
     assert main_text(html) == text
