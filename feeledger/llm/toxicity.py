@@ -23,13 +23,13 @@ from feeledger.llm.arrays import Ragged, as_struct, find
 from feeledger.llm.corpus import readable, staged, with_results
 from feeledger.llm.words import LETTER_OR_DIGIT, NOT_SPACE, Words
 
-# A term is a whole word, or its first four or five bytes, which catches forms never seen.
-_TERM_BYTES = (None, 4, 5)
+# A term is a whole word, or so many of its first bytes, which catches forms never seen.
+_TERM_BYTES = (None, 4, 5, 6, 7, 8, 10)
 _STYLE_MEASURES = 5
 
 # A term must occur with a category this many standard errors more often than by chance.
 _LEAST_EVIDENCE = 2.5
-_STEPS, _RATE = 150, 0.3
+_STEPS, _RATE = 300, 0.3
 
 
 @dataclass(frozen=True)
