@@ -49,16 +49,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     has_mention = F.coalesce(F.col("text").rlike(_whole(f"{_FORMATTED}|{PERSON}")), F.lit(False))
     marked = staged(_split_at_mentions(rows.where(has_mention)))
 
-    mentions = marked.select("doc_id", F.explode(F.array_distinct("mentions")).alias("mention"))
+    mentions = marked.select("doc_id", F.posexplode("mentions").alias("place", "mention"))
     replacements = staged(_replacements(mentions.select("mention").distinct(), key))
     by_document = (
         lookup(mentions, replacements, ["mention"])
         .groupBy("doc_id")
-        .agg(F.expr("map_from_entries(collect_list((mention, replacement))) AS replacements"))
+        .agg(F.expr("sort_array(collect_list((place, replacement))).replacement AS chosen"))
     )
-    chosen = F.transform("mentions", lambda mention: F.col("replacements")[mention])
     changed = marked.join(by_document, "doc_id").select(
-        "row", _woven(F.col("gaps"), chosen).alias("text"), F.size("mentions").alias("n")
+        "row", _woven(F.col("gaps"), F.col("chosen")).alias("text"), F.size("chosen").alias("n")
     )
     both = changed.union(rows.where(~has_mention).select("row", "text", F.lit(0)))
     row = F.col("row").withField("text", F.col("text")).withField(
@@ -105,10 +104,9 @@ def _split_at_mentions(rows: DataFrame) -> DataFrame:
     """Each text as its ``mentions`` and the ``gaps`` around them."""
     names = F.array_join(F.regexp_extract_all("text", F.lit(_whole(PERSON)), 0), " ")
     parts = F.array_except(F.split(names, r"\.? "), F.lit(["", *TITLES]))
-    choices = F.concat_ws("|", F.lit(_FORMATTED), F.sort_array(parts, asc=False))
-    own = rows.withColumn(
-        "pattern", F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}"))
-    )
+    any_part = F.array_join(F.sort_array(F.array_append(parts, "(?!)"), asc=False), "|")
+    opening, closing = rf"{WORD_START}(?:{_FORMATTED}|(?=\p{{Lu}})(?:", f")){WORD_END}"
+    own = rows.withColumn("pattern", F.concat(F.lit(opening), any_part, F.lit(closing)))
     return own.select(
         "doc_id",
         F.col("row").withField("text", F.lit("")).alias("row"),

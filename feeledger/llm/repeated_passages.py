@@ -26,7 +26,7 @@ from feeledger.llm.arrays import (
     small_batches,
     whole_groups,
 )
-from feeledger.llm.corpus import one_per_id, sorted_by, staged, with_merged_spans
+from feeledger.llm.corpus import one_per_id, sorted_by, staged, with_merged_spans, with_results
 from feeledger.llm.suffix_sort import PrefixHashes, anchor_runs, sort_suffixes
 from feeledger.operators.joins import lookup
 
@@ -41,12 +41,6 @@ _SORTED = (
 # Periodic text meets one anchor again and again. About this many of its suffixes share a segment.
 _PERIODIC_SUFFIXES = 512
 
-# Joining strings is linear where appending to a binary value is not, and neither alters a byte.
-_KEPT = """CAST(array_join(zip_with(
-    array_prepend(spans.end, 0L), array_append(spans.start, n_bytes),
-    (first, end) -> CAST(substring(data, int(first) + 1, int(end - first)) AS STRING)
-), '') AS BINARY)"""
-
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, part_segments: int = 512) -> DataFrame:
     """Cut out each byte covered by a string of ``min_bytes`` that also starts somewhere else.
@@ -77,12 +71,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, part_segments: int = 5
     spans = reduce(DataFrame.union, found).groupBy("doc_id").agg(
         F.collect_list("span").alias("spans")
     )
-    return (
+    marked = (
         texts.join(with_merged_spans(spans, "spans").hint("shuffle_hash"), "doc_id", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .withColumn("n_bytes", F.octet_length("data").cast("long"))
-        .select("doc_id", "n_bytes", "spans", F.expr(_KEPT).alias("kept"))
     )
+    cut = with_results(marked, _without_spans, "kept binary", F.col("data"), F.col("spans"))
+    return cut.select("doc_id", "n_bytes", "spans", "kept")
+
+
+def _without_spans(data: pa.Array, spans: pa.Array) -> pa.Array:
+    texts, rows = Ragged.of_bytes(data), spans.value_parent_indices().to_numpy()
+    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
+    removed = ranges(texts.offsets[rows] + starts, ends - starts)
+    offsets = texts.offsets - np.searchsorted(removed, texts.offsets)
+    return as_struct(kept=Ragged(np.delete(texts.values, removed), offsets).to_binary())
 
 
 def _anchors(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
