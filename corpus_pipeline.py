@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents with the same columns.
+All but the last return documents with the same columns, whatever these are named.
+
+Texts are read whole, however long. A null text counts as empty and stays null. The stages for
+toxicity and secrets judge each row by itself; the others leave out rows without an ID and take one
+row per ID. An empty table gives an empty table, and without labels or benchmark items the stages
+that need them drop nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest ID of each group of near duplicates."""
+    """Keep the document with the lowest ID of each group; texts without words are one group."""
     return drop_near_duplicates(docs)
 
 
@@ -34,9 +39,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret with a marker, and count the characters anew."""
-    redacted = redact_secrets(docs, secret_detector(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace each secret with a marker, and correct ``n_chars`` by what that changes."""
+    length = F.zeroifnull(F.length("text"))
+    without_text = docs.withColumn("n_chars", F.col("n_chars") - length)
+    redacted = redact_secrets(without_text, secret_detector(docs))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
