@@ -196,7 +196,8 @@ def find_benchmark_passages(
     Words are runs of letters, digits and characters beyond ASCII, with A to Z in lower case. An
     item shorter than a window is one window. A null text has no words, on either side. Item IDs are
     distinct and sorted as strings; an item without an ID hits words but is not listed. Documents
-    are taken as in ``one_per_id``; other columns are not read.
+    are taken as in ``one_per_id``; other columns are not read. An empty benchmark hits nothing, and
+    repeated items count once. An empty table gives no rows.
     """
     merged = (
         _matches(one_per_id(docs), benchmark, overlap)

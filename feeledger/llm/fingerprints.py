@@ -84,7 +84,7 @@ def with_fingerprints(
 
     For each further text column ``x`` in ``others``, also add ``x_fingerprint`` and ``near_x``, the
     ``containment`` of the text in ``x``. Null is empty, and has an empty fingerprint. Every row is
-    kept, repeated or not; columns with the new names are replaced.
+    kept, repeated or not; columns with the new names are replaced. An empty table gives no rows.
     """
 
     def compare(*columns: pa.Array) -> pa.Array:

@@ -47,6 +47,7 @@ def with_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add the ``main_text`` of each whole ``html`` as ``text``, replacing a column of that name.
 
     A null page, or one without an article, gives an empty text. Every row is kept, repeated or not.
+    Paths that tie for the best score are all kept. An empty table gives no rows.
     """
 
     def extract(column: pa.Array) -> pa.Array:

@@ -112,9 +112,10 @@ class Likeness:
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Each ``doc_id`` with its ``class_id``: the lowest ID that a chain of links leads to.
 
-    Two texts are linked if the weighted Jaccard similarity of their shingles reaches the
-    threshold. Letter case and the kind of white space are ignored. All texts without words, null
-    included, form one class. Rows are taken as in ``one_per_id``; other columns are not read.
+    Two texts are linked if the weighted Jaccard similarity of their shingles reaches the threshold.
+    Letter case and the kind of white space are ignored. All texts without words, null included,
+    form one class. Rows are taken as in ``one_per_id``; other columns are not read. Texts of any
+    length are compared whole. An empty table gives no rows.
     """
     return _classes(one_per_id(docs), likeness)
 

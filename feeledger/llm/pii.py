@@ -43,7 +43,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Found are the ``PATTERNS``, and names that begin with a title or a listed given name. Once a
     document has such a name, its parts are also replaced where they stand alone. Other texts, null
     included, and other columns are unchanged; an existing ``n_replaced`` is replaced. Rows are
-    taken as in ``one_per_id``.
+    taken as in ``one_per_id``. Where two entities draw one surrogate, the lesser keeps it. An empty
+    table gives no rows.
     """
     rows = one_per_id(docs).select("doc_id", "text", F.struct("*").alias("row"))
     has_mention = F.coalesce(F.col("text").rlike(_whole(f"{_FORMATTED}|{PERSON}")), F.lit(False))

@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, part_segments: int = 5
     exclusive) and the ``kept`` bytes, in which a character may be cut. All occurrences go, the
     first and those within one document included; a match never crosses documents. Null is empty.
     Rows are taken as in ``one_per_id``; other columns are not read. An anchor is split beyond
-    ``part_segments`` segments, which affects cost only.
+    ``part_segments`` segments, which affects cost only. An empty table gives no rows.
     """
     if min_bytes < 1 or part_segments < 2:
         raise ValueError("min_bytes must be at least 1 and part_segments at least 2")

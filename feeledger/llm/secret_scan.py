@@ -170,7 +170,8 @@ def with_secrets(docs: DataFrame, detector: Detector) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``probability`` of each in ``text``.
 
     The rules' spans stay whatever their probability, and may overlap. Null is empty. Every row is
-    kept, repeated or not; an existing column ``secrets`` is replaced.
+    kept, repeated or not; an existing column ``secrets`` is replaced. Texts and candidates of any
+    length are read whole. An empty table gives no rows.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

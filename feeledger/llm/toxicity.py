@@ -153,7 +153,8 @@ def fit_chain(
 def with_probabilities(docs: DataFrame, chain: Chain) -> DataFrame:
     """Add ``p_<category>`` for each whole ``text``; null is empty.
 
-    Every row is kept, repeated or not; columns with the new names are replaced.
+    Every row is kept, repeated or not; columns with the new names are replaced. An empty table
+    gives no rows.
     """
     fields = ", ".join(f"`p_{category}` double" for category in chain.links)
     return with_results(docs, chain.predict, fields, readable())
