@@ -5,6 +5,7 @@ time without posting anything twice.
 """
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,7 +136,9 @@ def all_feeds_to_ledger(
     }
     with scratch_scope(spark):
         intakes = dict(zip(judges, side_by_side(spark, *judges.values())))
-        first, last = tables.submissions.agg(F.min("submitted_at"), F.max("submitted_at")).first()
+        times = (intake.orders.select("submitted_at") for intake in intakes.values())
+        extremes = F.min("submitted_at"), F.max("submitted_at")
+        first, last = reduce(DataFrame.union, times).agg(*extremes).first()
         limits = [first + (last - first) * run / runs for run in range(1, runs) if first]
         for due in [*(f"submitted_at <= TIMESTAMP_NTZ '{limit}'" for limit in limits), "true"]:
             offers = {

@@ -142,7 +142,7 @@ class ExportFolder:
     def retire_others(self, paths: DataFrame) -> None:
         """Set aside the files of earlier runs that are not among these paths.
 
-        They are kept, as ``out_dir/_superseded/<name>.old``. Foreign files are not touched.
+        They are kept as ``<name>.old`` under ``out_dir/_superseded``. Foreign files stay put.
         """
         if self._is_new:
             return
@@ -150,7 +150,7 @@ class ExportFolder:
         current = paths.select(F.substring_index(paths.columns[0], "/", -1).alias("name"))
         found = list_folder(self.spark, self.path).where(F.col("name").rlike(own_name))
         folder_uri = arrow_uri(self.spark, self.path)
-        shelf_uri = arrow_uri(self.spark, f"{self.out_dir}/_superseded")
+        shelf_uri = arrow_uri(self.spark, f"{self.out_dir}/_superseded/{uuid4().hex}")
 
         def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (files, folder), (_, shelf) = map(fs.FileSystem.from_uri, (folder_uri, shelf_uri))

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feeledger.session import is_local
 from feeledger.sources import folders
 
+# Where a local session without a checkpoint folder remembers the one made for it.
+_LOCAL_ROOT = "spark.feeledger.localScratchRoot"
+
 _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -22,8 +25,9 @@ def scratch_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feeledger-"))
-    return context.getCheckpointDir()
+    if not spark.conf.get(_LOCAL_ROOT, None):
+        spark.conf.set(_LOCAL_ROOT, folders.session_folder(spark, tempfile.gettempdir()))
+    return spark.conf.get(_LOCAL_ROOT)
 
 
 def scratch_folder(spark: SparkSession) -> str:

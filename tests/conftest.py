@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feeledger.operators.scans import UNSLICED_ROWS_SETTING
-from feeledger.session import build_session, changed_settings
+from feeledger.session import SHUFFLE_PARTITIONS, build_session, changed_settings
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
@@ -41,7 +41,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make scans cut even a handful of rows into slices, as they cut large tables."""
-    with changed_settings(spark, {UNSLICED_ROWS_SETTING: "0"}):
+    with changed_settings(spark, {UNSLICED_ROWS_SETTING: "0", SHUFFLE_PARTITIONS: "2"}):
         yield
 
 
