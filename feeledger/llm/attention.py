@@ -6,9 +6,10 @@ Each window scores only its last ``stride`` tokens and sees the rest as context,
 scored exactly once, and never with the help of another text.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 
@@ -19,10 +20,28 @@ from feeledger.llm.arrays import Ragged, offsets_of, ranges
 _LOGIT_BOUND = 30.0
 _NOTHING = -1
 
+Exp = Callable[[np.ndarray], np.ndarray]
+
+
+def bounded_exp(logits: np.ndarray) -> np.ndarray:
+    """The exponential, in place."""
+    return np.exp(logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits), out=logits)
+
+
+def rough_exp(logits: np.ndarray) -> np.ndarray:
+    """The exponential of 32-bit floats to within 4%, in place, which is close enough for training.
+
+    It writes the scaled logit into the float's exponent bits (Schraudolph, 1999).
+    """
+    logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits)
+    logits *= 2**23 / math.log(2)
+    np.add(logits.astype(np.int32), int(126.945 * 2**23), out=logits.view(np.int32))
+    return logits
+
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of a model. IDs beyond the ``shortlist`` most frequent share one embedding."""
+    """The size of a model. ``width`` is even. IDs beyond the ``shortlist`` share one embedding."""
 
     width: int = 16
     window: int = 32
@@ -104,115 +123,174 @@ class AttentionModel:
         within_symbols = np.bincount(texts.rows, self.log_shares[texts.values], len(texts))
         totals = within_symbols + self.log_shares[-1]
         for batch in self.batches(texts):
-            states = _Attention(self.weights, batch).states
-            totals += np.bincount(batch.texts, self._predict(states, batch.targets)[0], len(texts))
+            states = _Attention(self.weights, batch, bounded_exp).states
+            output = _Output(self, states, batch.targets, bounded_exp)
+            totals += np.bincount(batch.texts, output.window_logs(), len(texts))
         return totals / np.log(10)
 
-    def gradients(self, batch: Batch) -> Weights:
+    def gradients(self, batch: Batch, exp: Exp = bounded_exp) -> Weights:
         """The gradient of the mean negative log probability of a batch's tokens."""
-        attention = _Attention(self.weights, batch)
-        gradients = {name: np.zeros_like(self.weights[name]) for name in ("classes", "members")}
-        _, state_errors = self._predict(attention.states, batch.targets, gradients)
+        attention = _Attention(self.weights, batch, exp)
+        gradients, state_errors = _Output(self, attention.states, batch.targets, exp).gradients()
         gradients |= attention.gradients(state_errors)
         tokens = np.count_nonzero(batch.targets != _NOTHING)
         return {name: gradient / float(tokens) for name, gradient in gradients.items()}
 
-    def _predict(
-        self, states: np.ndarray, targets: np.ndarray, gradients: Weights | None = None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each window's log probability. With ``gradients`` to fill, also each state's error."""
-        class_of = np.repeat(np.arange(len(self.class_edges) - 1), np.diff(self.class_edges))
-        flat = targets.ravel()
-        scored = np.flatnonzero(flat != _NOTHING)
-        scored = scored[np.argsort(class_of.astype(np.uint16)[flat[scored]], kind="stable")]
-        wanted, classes = flat[scored], class_of[flat[scored]]
-        inputs = np.ones((len(scored), states.shape[1] + 1), states.dtype)
-        inputs[:, :-1] = states.take(scored, axis=0)
-
-        choices = [("classes", slice(None), slice(None), classes)]
-        row_edges = np.searchsorted(classes, np.arange(len(self.class_edges)))
-        for (first, end), rows in zip(pairwise(self.class_edges), pairwise(row_edges)):
-            choices.append(
-                ("members", slice(first, end), slice(*rows), wanted[slice(*rows)] - first)
-            )
-
-        logs, errors = np.zeros(len(scored)), np.zeros_like(inputs)
-        for name, options, rows, right in choices:
-            layer, cells = self.weights[name][options], (right, np.arange(len(right)))
-            odds = _bounded_exp(layer @ inputs[rows].T)
-            totals = odds.sum(axis=0)
-            logs[rows] += np.log(odds[cells] / totals)
-            if gradients is not None:
-                odds /= totals
-                odds[cells] -= 1
-                gradients[name][options] = odds @ inputs[rows]
-                errors[rows] += odds.T @ layer
-
-        by_window = np.bincount(scored // targets.shape[1], logs, len(targets))
-        if gradients is None:
-            return by_window, None
-        state_errors = np.zeros_like(states)
-        state_errors[scored] = errors[:, :-1]
-        return by_window, state_errors
-
 
 class _Attention:
     """The masked attention of one batch, kept for the backward pass."""
 
-    def __init__(self, weights: Weights, batch: Batch) -> None:
-        window, stride = batch.inputs.shape[1], batch.targets.shape[1]
-        self._weights, self._width = weights, weights["embedding"].shape[1]
-        self._symbols = np.maximum(batch.inputs, 0)
-        self._seen = weights["embedding"].take(self._symbols, axis=0)
-        self._own = self._seen[:, -stride:].reshape(-1, self._width)
+    def __init__(self, weights: Weights, batch: Batch, exp: Exp) -> None:
+        (count, window), stride = batch.inputs.shape, batch.targets.shape[1]
+        embedding, symbols = weights["embedding"], np.maximum(batch.inputs, 0)
+        width = embedding.shape[1]
+        self._weights, self._symbols = weights, symbols
+        self._seen = embedding.take(symbols, axis=0)
+        self._own = embedding.take(symbols[:, -stride:].ravel(), axis=0)
         # Applying the key projection to the queries gives the same scores from fewer rows.
-        self._match = weights["query"] @ weights["key"].T * self._width**-0.5
-        self._queries = (self._own @ self._match).reshape(-1, stride, self._width)
+        self._match = weights["query"] @ weights["key"].T * width**-0.5
+        self._queries = (self._own @ self._match).reshape(count, stride, width)
 
         distances = np.arange(window - stride, window)[:, None] - np.arange(window)
         self._distances = np.maximum(distances, 0)
-        shares = _bounded_exp(self._queries @ self._seen.transpose(0, 2, 1))
-        shares *= _bounded_exp(weights["distance"][self._distances]) * (distances >= 0)
+        self._odds = exp(self._queries @ self._seen.transpose(0, 2, 1))
+        self._odds *= bounded_exp(weights["distance"][self._distances]) * (distances >= 0)
         opening = np.flatnonzero(batch.inputs[:, 0] == _NOTHING)
-        shares[opening] *= batch.inputs[opening, None, :] != _NOTHING
-        rows = shares.reshape(-1, window)
-        rows /= rows @ np.ones((window, 1), rows.dtype)
-
-        self._shares = shares
-        self._context = (shares @ self._seen).reshape(-1, self._width)
-        self.states = np.tanh(self._own + self._context @ weights["value"])
-
-    def gradients(self, state_errors: np.ndarray) -> Weights:
-        """Carry the errors of the states back to the weights."""
-        weights, width, by_window = self._weights, self._width, self._queries.shape
-        errors = state_errors * (1 - self.states * self.states)
+        self._odds[opening] *= batch.inputs[opening, None, :] != _NOTHING
+
+        totals = self._odds.reshape(-1, window) @ np.ones(window, embedding.dtype)
+        self._scale = np.repeat(1 / totals, width).reshape(-1, width)
+        self._context = (self._odds @ self._seen).reshape(-1, width)
+        self._context *= self._scale
+        self.states = self._context @ weights["value"]
+        self.states += self._own
+        # Softsign keeps the states between -1 and 1.
+        self._squeeze = 1 / (1 + np.abs(self.states))
+        self.states *= self._squeeze
+
+    def gradients(self, errors: np.ndarray) -> Weights:
+        """Carry the errors of the states back to the weights. The errors are used up."""
+        weights, by_window = self._weights, self._queries.shape
+        count, stride, width = by_window
+        errors *= self._squeeze * self._squeeze
         context_errors = errors @ weights["value"].T
+        context_errors *= self._scale
         expected = np.einsum("ij,ij->i", context_errors, self._context)
         context_errors = context_errors.reshape(by_window)
         score_errors = context_errors @ self._seen.transpose(0, 2, 1)
-        score_errors -= expected.reshape(*by_window[:2], 1)
-        score_errors *= self._shares
+        score_errors -= expected.reshape(count, stride, 1)
+        score_errors *= self._odds
 
         query_errors = (score_errors @ self._seen).reshape(-1, width)
-        seen_errors = self._shares.transpose(0, 2, 1) @ context_errors
+        seen_errors = self._odds.transpose(0, 2, 1) @ context_errors
         seen_errors += score_errors.transpose(0, 2, 1) @ self._queries
-        seen_errors[:, -by_window[1] :] += (errors + query_errors @ self._match.T).reshape(
-            by_window
-        )
+        seen_errors[:, -stride:] += (query_errors @ self._match.T + errors).reshape(by_window)
 
-        embedding = np.zeros_like(weights["embedding"])
-        cells = self._symbols.reshape(-1, 1) * width + np.arange(width)
-        np.add.at(embedding.reshape(-1), cells.ravel(), seen_errors.ravel())
         match = self._own.T @ query_errors * width**-0.5
         distance = np.bincount(self._distances.ravel(), score_errors.sum(axis=0).ravel())
         return {
-            "embedding": embedding,
+            "embedding": _sum_rows(seen_errors, self._symbols, len(weights["embedding"])),
             "query": match @ weights["key"],
             "key": match.T @ weights["query"],
             "value": self._context.T @ errors,
-            "distance": distance.astype(embedding.dtype),
+            "distance": distance.astype(errors.dtype),
         }
 
 
-def _bounded_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits), out=logits)
+class _Output:
+    """The two-level softmax of one batch. Tokens are sorted by class, so a class is one block."""
+
+    def __init__(
+        self, model: AttentionModel, states: np.ndarray, targets: np.ndarray, exp: Exp
+    ) -> None:
+        edges, flat = model.class_edges, targets.ravel()
+        count = len(edges) - 1
+        # Padding indexes the last entry, which puts it after all classes.
+        class_of = np.repeat(np.arange(count + 1, dtype=np.uint16), [*np.diff(edges), 1])
+        order = np.argsort(class_of[flat], kind="stable")
+        row_edges = np.searchsorted(class_of[flat[order]], np.arange(count + 1))
+        self._order, self._scored, self._targets = order, order[: row_edges[-1]], targets
+
+        wanted, size = flat[self._scored], row_edges[-1]
+        inputs = np.ones((size, states.shape[1] + 1), states.dtype)
+        inputs[:, :-1] = states.take(self._scored, axis=0)
+        weights, whole = model.weights, (np.array([0, count]), np.array([0, size]))
+        self._levels = {
+            "classes": _Softmax(weights["classes"], inputs, class_of[wanted], *whole, exp),
+            "members": _Softmax(weights["members"], inputs, wanted, edges, row_edges, exp),
+        }
+
+    def window_logs(self) -> np.ndarray:
+        """The natural log probability of each window's tokens."""
+        logs = sum(level.logs() for level in self._levels.values())
+        return np.bincount(self._scored // self._targets.shape[1], logs, len(self._targets))
+
+    def gradients(self) -> tuple[Weights, np.ndarray]:
+        """The gradients of both layers, and the error of each state."""
+        layers, errors = zip(
+            *(level.gradients(len(self._order)) for level in self._levels.values())
+        )
+        places = np.empty_like(self._order)
+        places[self._order] = np.arange(len(places))
+        return dict(zip(self._levels, layers)), np.add(*errors).take(places, axis=0)
+
+
+class _Softmax:
+    """Blocks of inputs that each choose among their own block of a layer's rows.
+
+    All blocks lie in one array, so that only the matrix products are done block by block.
+    """
+
+    def __init__(
+        self,
+        layer: np.ndarray,
+        inputs: np.ndarray,
+        right: np.ndarray,
+        option_edges: np.ndarray,
+        row_edges: np.ndarray,
+        exp: Exp,
+    ) -> None:
+        heights, widths = np.diff(option_edges), np.diff(row_edges)
+        starts = offsets_of(heights * widths)
+        corners = starts[:-1] - option_edges[:-1] * widths
+        self._layer, self._inputs = layer, inputs
+        self._right = ranges(corners, widths) + right * np.repeat(widths, widths)
+        self._odds, self._totals = np.empty(starts[-1], layer.dtype), np.empty_like(inputs[:, 0])
+        self._blocks = [
+            (options, rows, self._odds[cells].reshape(options.stop - options.start, -1))
+            for options, rows, cells in zip(*map(_slices, (option_edges, row_edges, starts)))
+        ]
+        for options, rows, odds in self._blocks:
+            np.dot(layer[options], inputs[rows].T, out=odds)
+        exp(self._odds)
+        ones = np.ones(len(layer), layer.dtype)
+        for options, rows, odds in self._blocks:
+            np.dot(ones[options], odds, out=self._totals[rows])
+
+    def logs(self) -> np.ndarray:
+        """The natural log probability of each input's right choice."""
+        return np.log(self._odds[self._right] / self._totals)
+
+    def gradients(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The layer's gradient, and the inputs' errors padded to ``size``. The odds are used up."""
+        gradient, slopes = np.empty_like(self._layer), self._layer[:, :-1].copy()
+        errors, scale = np.zeros((size, slopes.shape[1]), slopes.dtype), 1 / self._totals
+        self._odds[self._right] -= self._totals
+        for options, rows, odds in self._blocks:
+            odds *= scale[rows]
+            np.dot(odds, self._inputs[rows], out=gradient[options])
+            np.dot(odds.T, slopes[options], out=errors[rows])
+        return gradient, errors
+
+
+def _slices(edges: np.ndarray) -> Iterator[slice]:
+    return starmap(slice, pairwise(edges.tolist()))
+
+
+def _sum_rows(rows: np.ndarray, keys: np.ndarray, count: int) -> np.ndarray:
+    """The total of the rows with each key. Columns are added in pairs, as complex numbers."""
+    pairs = rows.view(np.result_type(rows, 1j))
+    totals = np.zeros((count, pairs.shape[-1]), pairs.dtype)
+    cells = np.arange(totals.size).reshape(totals.shape).take(keys, axis=0)
+    np.add.at(totals.reshape(-1), cells.ravel(), pairs.ravel())
+    return totals.view(rows.dtype)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feeledger.llm.adam import Adam
 from feeledger.llm.arrays import Ragged, small_batches
-from feeledger.llm.attention import AttentionModel, Shape
+from feeledger.llm.attention import AttentionModel, Shape, rough_exp
 from feeledger.llm.corpus import one_per_id, staged
 from feeledger.llm.subwords import Subwords
 
@@ -33,11 +33,8 @@ def score_documents(
     null or empty text scores the probability of ending at once. Without training documents all
     IDs are equally likely. Rows are taken as in ``one_per_id``.
     """
-    docs = one_per_id(docs)
-    learns = F.coalesce(is_training, F.lit(False))
-    training = staged(subwords.encode(docs.where(learns)))
-    model = train(training, subwords, shape)
-    return score(training.union(staged(subwords.encode(docs.where(~learns)))), model, subwords)
+    encoded = staged(subwords.encode(one_per_id(docs), is_training.alias("is_training")))
+    return score(encoded, train(encoded.where("is_training"), subwords, shape), subwords)
 
 
 def train(encoded: DataFrame, subwords: Subwords, shape: Shape = Shape()) -> AttentionModel:
@@ -87,7 +84,7 @@ def _phase(model: AttentionModel, encoded: DataFrame, dtype: type, rate: float)
             texts = Ragged.of_bytes(batch["ids"], dtype)
             tokens += len(texts.values) + len(texts)
             for windows in own.batches(texts):
-                optimiser.step(own.gradients(windows))
+                optimiser.step(own.gradients(windows, rough_exp))
         yield _entries(np.concatenate([*own.weights.values(), [1.0]], axis=None) * tokens)
 
     sizes = [array.size for array in model.weights.values()]

@@ -2,13 +2,13 @@
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
 from feeledger.llm.arrays import Ragged, small_batches, text_slices
@@ -17,7 +17,10 @@ from feeledger.llm.corpus import readable
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # The number of spelled words that one Python worker remembers.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 21
+
+# A word that texts hardly ever hold. If they do, their words are spelled one by one.
+_SEPARATOR = "\x01"
 
 
 class Subwords:
@@ -33,8 +36,11 @@ class Subwords:
         self.size = max(self.vocabulary.values()) + 1
         self.dtype = np.uint16 if self.size <= 1 << 16 else np.uint32
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with its ``ids``, packed as ``dtype``. No special token is added."""
+    def encode(self, docs: DataFrame, *carried: Column) -> DataFrame:
+        """Each ``doc_id`` with the ``carried`` columns and its ``ids``, packed as ``dtype``.
+
+        No special token is added.
+        """
         shared = docs.sparkSession.sparkContext.broadcast({"definition": self._definition})
         dtype = self.dtype
 
@@ -45,10 +51,10 @@ class Subwords:
                 kept["speller"] = Speller(kept["definition"], dtype)
             for batch in small_batches(batches, limit=1 << 22):
                 ids = kept["speller"].encode(batch["text"])
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_binary()})
+                yield batch.drop_columns("text").append_column("ids", ids.to_binary())
 
-        texts = docs.select(docs.doc_id.cast("long"), readable())
-        return texts.mapInArrow(encode, "doc_id long, ids binary")
+        texts = docs.select(docs.doc_id.cast("long"), *carried, readable())
+        return texts.mapInArrow(encode, texts.drop("text").schema.toNullable().add("ids", "binary"))
 
 
 class Speller:
@@ -61,20 +67,30 @@ class Speller:
         ), dtype, capacity
         self._words = pa.array([], pa.string())
         self._spellings = self._spell(self._words)
-        probe = " One, two\n three\t4 "
-        whole, parts = self._spell(pa.array([probe])), self._spell(pa.array(probe.split()))
-        self._drops_space = np.array_equal(whole.values, parts.values)
+        whole = self._spell(pa.array([" One, two\n three.\t4 "]))
+        parts = self._spell(pa.array(["One", ",", "two", "three", ".", "4"]))
+        self._is_wordwise = np.array_equal(whole.values, parts.values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The IDs of each text, exactly as the tokenizer gives them for the whole of it."""
-        if not self._drops_space:
+        if not self._is_wordwise:
             return self._spell(texts)
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        places = self._remember(words.dictionary)
-        spelled = self._spellings.take(places[words.indices.to_numpy()])
+        spelled = self._spell_distinct(words.dictionary).take(words.indices.to_numpy())
         return Ragged(spelled.values, spelled.offsets[split.offsets.to_numpy()])
 
+    def _spell_distinct(self, words: pa.Array) -> Ragged:
+        """Spell each word as two parts, the second a comma or full stop after a letter, if any."""
+        has_mark = pc.match_substring_regex(words, r"\pL[.,]$").to_numpy(zero_copy_only=False)
+        letters = Ragged.of_bytes(words)
+        edges = np.repeat(letters.offsets, 2)[1:]
+        edges[1::2] -= has_mark
+        parts = Ragged(letters.values, edges).to_binary().view(pa.string()).dictionary_encode()
+        places = self._remember(parts.dictionary)
+        spelled = self._spellings.take(places[parts.indices.to_numpy()])
+        return Ragged(spelled.values, spelled.offsets[::2].copy())
+
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Spell those of the distinct words that are new, and give the place of each."""
         if len(self._words) > self._capacity:
@@ -86,7 +102,7 @@ class Speller:
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        old, added = self._spellings, self._spell(new)
+        old, added = self._spellings, self._spell_words(new)
         self._words = pa.concat_arrays([self._words, new])
         self._spellings = Ragged(
             np.concatenate([old.values, added.values]),
@@ -94,6 +110,16 @@ class Speller:
         )
         return places
 
+    def _spell_words(self, words: pa.Array) -> Ragged:
+        """Like ``_spell``, but in lines of many words, which spares the tokenizer half its work."""
+        lines = (f" {_SEPARATOR} ".join([*line, ""]) for line in batched(words.to_pylist(), 200))
+        ids = self._spell(pa.array(lines, pa.string())).values
+        separator = self._spell(pa.array([_SEPARATOR])).values
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(words):
+            return self._spell(words)
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _spell(self, texts: pa.Array) -> Ragged:
         values, lengths = [np.empty(0, self._dtype)], []
         for part in text_slices(texts, 1 << 18):

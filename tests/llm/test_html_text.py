@@ -52,7 +52,16 @@ def test_an_article_comes_back_exactly(layout):
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<nav>{MENU}</nav><script>never closed", ""),
     ],
-    ids=["tiny article", "inline", "site name", "wrapper", "no markup", "broken", "deep", "no article"],
+    ids=[
+        "tiny article",
+        "inline",
+        "site name",
+        "wrapper",
+        "no markup",
+        "broken",
+        "deep",
+        "no article",
+    ],
 )
 def test_odd_pages(html, text):
     assert main_text(html) == text

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feeledger.llm import queries, queries_sql
 from feeledger.llm.arrays import Ragged
-from feeledger.llm.attention import AttentionModel, Shape
+from feeledger.llm.attention import AttentionModel, Shape, rough_exp
 from feeledger.llm.lm_scoring import score_documents
 from feeledger.llm.subwords import Subwords
 from feeledger.llm.unigram import unigram_scores
@@ -47,7 +47,8 @@ def next_token_probabilities(model, history):
     seen = weights["embedding"][model.symbols[[END, *history][first:]]]
     scores = (seen @ weights["key"]) @ (seen[-1] @ weights["query"]) / math.sqrt(TINY.width)
     context = softmax(scores + weights["distance"][: len(seen)][::-1]) @ seen
-    state = np.append(np.tanh(seen[-1] + context @ weights["value"]), 1)
+    mixed = seen[-1] + context @ weights["value"]
+    state = np.append(mixed / (1 + np.abs(mixed)), 1)
     classes = zip(softmax(weights["classes"] @ state), np.split(weights["members"], edges[1:-1]))
     by_symbol = np.concatenate([share * softmax(members @ state) for share, members in classes])
     return by_symbol[model.symbols] * np.exp(model.log_shares)
@@ -75,6 +76,11 @@ def test_gradients_match_finite_differences():
             assert gradient[place] == pytest.approx(-rise * math.log(10) / 8, abs=1e-4)
 
 
+def test_the_rough_exponential_is_within_its_stated_error():
+    logits = np.linspace(-30, 30, 10_001, dtype=np.float32)
+    assert rough_exp(logits.copy()) / np.exp(logits) == pytest.approx(1, abs=0.04)
+
+
 def test_held_out_text_in_the_learned_order_beats_the_same_words_shuffled(spark):
     phrases = ["the red fox runs home", "a cold wind blows north", "we ship ten boxes today"]
     texts = [" ".join(Random(seed).choices(phrases, k=40)) for seed in range(121)]

@@ -15,7 +15,7 @@ from feeledger.llm.packing import Packing, assemble_sequences, best_cuts, pack_d
 from feeledger.llm.subwords import DEFAULT_FILE, Speller, Subwords
 from tests.llm.samples import documents, prose, untidy_documents
 
-ODD_TEXTS = ["", " \t\n", "It's 12,5% — é ́ ΟΔΟΣ İ 漢字😀 <|endoftext|>!\x00", "x" * 9000]
+ODD_TEXTS = ["", " \t\n", "It's. o', a.. é, 12,5% — é ́ ΟΔΟΣ İ 漢字😀 <|endoftext|>!\x00", "x" * 9000]
 
 
 def definition(name=DEFAULT_FILE):
@@ -44,7 +44,7 @@ def test_remembered_words_give_the_tokenizers_own_ids(name):
         definition(name)
     )
     for seed in range(3):
-        texts = [*ODD_TEXTS, prose(seed, 200)]
+        texts = [*ODD_TEXTS, prose(seed, 200), "a \x01 b" * (seed == 1)]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [
             row.tolist() for row in speller.encode(pa.array(["skipped", *texts])[1:])
