@@ -2,6 +2,7 @@
 
 import pytest
 
+from feeledger.session import SHUFFLE_PARTITIONS, changed_settings
 from tests.compare import assert_matches_sql
 from tests.statements import STATEMENTS
 
@@ -10,7 +11,8 @@ each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name
 
 @each_job
 def test_on_sample_tables_cut_into_slices(spark, medium_dir, tiny_slices, job):
-    assert_matches_sql(job(spark, medium_dir), STATEMENTS[job], medium_dir)
+    with changed_settings(spark, {SHUFFLE_PARTITIONS: "2"}):
+        assert_matches_sql(job(spark, medium_dir), STATEMENTS[job], medium_dir)
 
 
 @pytest.mark.slow
