@@ -18,12 +18,21 @@ class Adam:
     def step(self, gradients: Weights) -> None:
         """Apply one update."""
         self._steps += 1
+        # The moments are kept as decayed sums. Their scales go into the rate, not over the arrays.
+        root = (1 - _SQUARE_DECAY) ** 0.5
         unbiased = (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
+        rate = self.rate * unbiased * (1 - _MEAN_DECAY) / root
         for name, gradient in gradients.items():
-            mean, square = self._means[name], self._squares[name]
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            self._weights[name] -= self.rate * unbiased * mean / (np.sqrt(square) + 1e-8)
+            mean, square, move = self._means[name], self._squares[name], np.square(gradient)
+            mean *= _MEAN_DECAY
+            mean += gradient
+            square *= _SQUARE_DECAY
+            square += move
+            np.sqrt(square, out=move)
+            move += 1e-8 / root
+            np.divide(mean, move, out=move)
+            move *= rate
+            self._weights[name] -= move
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

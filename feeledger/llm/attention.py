@@ -9,6 +9,7 @@ scored exactly once, and never with the help of another text.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise, starmap
 
 import numpy as np
@@ -16,27 +17,35 @@ import numpy as np
 from feeledger.llm.adam import Weights
 from feeledger.llm.arrays import Ragged, offsets_of, ranges
 
-# Logits are kept within this bound, which spares the softmax a pass to find their maximum.
-_LOGIT_BOUND = 30.0
 _NOTHING = -1
 
-Exp = Callable[[np.ndarray], np.ndarray]
+# Logits are scaled to bits, since a power of two costs half as much as a power of e.
+_BITS = 1 / math.log(2)
+_MOST_BITS = 43.0
 
+# Attention takes this many windows at a time, so that its arrays stay in the processor's cache.
+_CACHED_WINDOWS = 96
 
-def bounded_exp(logits: np.ndarray) -> np.ndarray:
-    """The exponential, in place."""
-    return np.exp(logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits), out=logits)
+# Scores do not depend on the size of a batch, so scoring takes larger ones than training.
+_SCORED_TOKENS = 1 << 15
 
+Power = Callable[[np.ndarray], np.ndarray]
 
-def rough_exp(logits: np.ndarray) -> np.ndarray:
-    """The exponential of 32-bit floats to within 4%, in place, which is close enough for training.
 
-    It writes the scaled logit into the float's exponent bits (Schraudolph, 1999).
-    """
-    logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits)
-    logits *= 2**23 / math.log(2)
-    np.add(logits.astype(np.int32), int(126.945 * 2**23), out=logits.view(np.int32))
-    return logits
+def _power(bits: np.ndarray) -> np.ndarray:
+    return np.exp2(bits, out=bits)
+
+
+def _bounded_power(bits: np.ndarray) -> np.ndarray:
+    return _power(bits.clip(-_MOST_BITS, _MOST_BITS, out=bits))
+
+
+def _are_moderate(*totals: np.ndarray) -> bool:
+    return all(4**-_MOST_BITS < odds.min() and odds.max() < 4**_MOST_BITS for odds in totals)
+
+
+# A batch is done a second time, with bounded logits, only if its odds came near overflow.
+_POWERS = (_power, _bounded_power)
 
 
 @dataclass(frozen=True)
@@ -100,7 +109,7 @@ class AttentionModel:
         weights = {name: array.astype(np.float32) for name, array in weights.items()}
         return cls(shape, symbols, np.log((counts + 1.0) / mass[symbols]), edges, weights)
 
-    def batches(self, texts: Ragged) -> Iterator[Batch]:
+    def batches(self, texts: Ragged, tokens: int | None = None) -> Iterator[Batch]:
         """Windows that cover each text and its end. Every batch draws on all of the texts."""
         window, stride, end = self.shape.window, self.shape.stride, self.symbols[-1]
         counts = texts.lengths // stride + 1
@@ -108,189 +117,238 @@ class AttentionModel:
         edges = offsets_of(lead + counts * stride + 1)
         firsts, symbols = edges[:-1], np.full(edges[-1], _NOTHING, np.int32)
         symbols[firsts + lead] = symbols[firsts + lead + 1 + texts.lengths] = end
-        symbols[ranges(firsts + lead + 1, texts.lengths)] = self.symbols[texts.values]
+        symbols[ranges(firsts + lead + 1, texts.lengths)] = self.symbols.take(texts.values)
 
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = firsts[owners] + ranges(0, counts) * stride
         spans = np.lib.stride_tricks.sliding_window_view(symbols, window + 1)
-        count = -(-len(starts) // max(self.shape.batch_tokens // stride, 1))
+        count = -(-len(starts) // max((tokens or self.shape.batch_tokens) // stride, 1))
         for number in range(count):
             chosen = spans[starts[number::count]]
             yield Batch(owners[number::count], chosen[:, :-1], chosen[:, -stride:])
 
     def log10_probabilities(self, texts: Ragged) -> np.ndarray:
         """The probability of each text's IDs followed by its end."""
-        within_symbols = np.bincount(texts.rows, self.log_shares[texts.values], len(texts))
-        totals = within_symbols + self.log_shares[-1]
-        for batch in self.batches(texts):
-            states = _Attention(self.weights, batch, bounded_exp).states
-            output = _Output(self, states, batch.targets, bounded_exp)
-            totals += np.bincount(batch.texts, output.window_logs(), len(texts))
+        totals, is_filled = np.full(len(texts), self.log_shares[-1]), texts.lengths > 0
+        within_symbols = self.log_shares.take(texts.values)
+        totals[is_filled] += np.add.reduceat(within_symbols, texts.offsets[:-1][is_filled])
+        for batch in self.batches(texts, _SCORED_TOKENS):
+            totals += np.bincount(batch.texts, self._window_logs(batch), len(texts))
         return totals / np.log(10)
 
-    def gradients(self, batch: Batch, exp: Exp = bounded_exp) -> Weights:
+    def gradients(self, batch: Batch) -> Weights:
         """The gradient of the mean negative log probability of a batch's tokens."""
-        attention = _Attention(self.weights, batch, exp)
-        gradients, state_errors = _Output(self, attention.states, batch.targets, exp).gradients()
-        gradients |= attention.gradients(state_errors)
-        tokens = np.count_nonzero(batch.targets != _NOTHING)
-        return {name: gradient / float(tokens) for name, gradient in gradients.items()}
+        for power in _POWERS:
+            with np.errstate(all="ignore"):
+                attention = _Attention(self.weights, batch, power, is_training=True)
+                output = _Output(self, attention.states, batch.targets, power)
+                gradients, state_errors = output.gradients()
+            if _are_moderate(attention.totals, output.totals):
+                break
+        return gradients | attention.gradients(state_errors)
+
+    def _window_logs(self, batch: Batch) -> np.ndarray:
+        for power in _POWERS:
+            with np.errstate(all="ignore"):
+                attention = _Attention(self.weights, batch, power, is_training=False)
+                output = _Output(self, attention.states, batch.targets, power)
+                logs = output.window_logs()
+            if _are_moderate(attention.totals, output.totals) and np.isfinite(logs).all():
+                break
+        return logs
+
+    @cached_property
+    def choices(self) -> "_Choices":
+        """The layout of the output layer."""
+        return _Choices(self.class_edges)
 
 
 class _Attention:
-    """The masked attention of one batch, kept for the backward pass."""
+    """The masked attention of one batch. In training it keeps what the backward pass needs."""
 
-    def __init__(self, weights: Weights, batch: Batch, exp: Exp) -> None:
+    def __init__(self, weights: Weights, batch: Batch, power: Power, is_training: bool) -> None:
         (count, window), stride = batch.inputs.shape, batch.targets.shape[1]
-        embedding, symbols = weights["embedding"], np.maximum(batch.inputs, 0)
-        width = embedding.shape[1]
-        self._weights, self._symbols = weights, symbols
-        self._seen = embedding.take(symbols, axis=0)
-        self._own = embedding.take(symbols[:, -stride:].ravel(), axis=0)
+        embedding, self._symbols = weights["embedding"], np.maximum(batch.inputs, 0)
+        width, dtype = embedding.shape[1], embedding.dtype
+        self._weights, self._kept = weights, []
         # Applying the key projection to the queries gives the same scores from fewer rows.
         self._match = weights["query"] @ weights["key"].T * width**-0.5
-        self._queries = (self._own @ self._match).reshape(count, stride, width)
-
         distances = np.arange(window - stride, window)[:, None] - np.arange(window)
         self._distances = np.maximum(distances, 0)
-        self._odds = exp(self._queries @ self._seen.transpose(0, 2, 1))
-        self._odds *= bounded_exp(weights["distance"][self._distances]) * (distances >= 0)
-        opening = np.flatnonzero(batch.inputs[:, 0] == _NOTHING)
-        self._odds[opening] *= batch.inputs[opening, None, :] != _NOTHING
-
-        totals = self._odds.reshape(-1, window) @ np.ones(window, embedding.dtype)
-        self._scale = np.repeat(1 / totals, width).reshape(-1, width)
-        self._context = (self._odds @ self._seen).reshape(-1, width)
-        self._context *= self._scale
-        self.states = self._context @ weights["value"]
-        self.states += self._own
-        # Softsign keeps the states between -1 and 1.
-        self._squeeze = 1 / (1 + np.abs(self.states))
-        self.states *= self._squeeze
-
-    def gradients(self, errors: np.ndarray) -> Weights:
-        """Carry the errors of the states back to the weights. The errors are used up."""
-        weights, by_window = self._weights, self._queries.shape
-        count, stride, width = by_window
-        errors *= self._squeeze * self._squeeze
-        context_errors = errors @ weights["value"].T
-        context_errors *= self._scale
-        expected = np.einsum("ij,ij->i", context_errors, self._context)
-        context_errors = context_errors.reshape(by_window)
-        score_errors = context_errors @ self._seen.transpose(0, 2, 1)
-        score_errors -= expected.reshape(count, stride, 1)
-        score_errors *= self._odds
-
-        query_errors = (score_errors @ self._seen).reshape(-1, width)
-        seen_errors = self._odds.transpose(0, 2, 1) @ context_errors
-        seen_errors += score_errors.transpose(0, 2, 1) @ self._queries
-        seen_errors[:, -stride:] += (query_errors @ self._match.T + errors).reshape(by_window)
-
-        match = self._own.T @ query_errors * width**-0.5
-        distance = np.bincount(self._distances.ravel(), score_errors.sum(axis=0).ravel())
+        nearness = _bounded_power(weights["distance"] * _BITS)[self._distances] * (distances >= 0)
+        match, ones = self._match * _BITS, np.ones(window, dtype)
+
+        self.states = np.empty((count, stride, width), dtype)
+        self.totals = np.empty((count, stride), dtype)
+        for first in range(0, count, _CACHED_WINDOWS):
+            part = slice(first, first + _CACHED_WINDOWS)
+            seen = embedding.take(self._symbols[part], axis=0)
+            own, keys = seen[:, -stride:].copy(), _columns(seen, last_row=-1)
+            queries = _project(own, match)
+            odds = power(queries @ keys[:, :-1])
+            odds *= nearness
+            opening = np.flatnonzero(batch.inputs[part, 0] == _NOTHING)
+            odds[opening] *= batch.inputs[first + opening, None, :] != _NOTHING
+            totals = np.dot(_flat(odds), ones, out=self.totals[part].ravel())
+            scale = (1 / totals).repeat(width).reshape(queries.shape)
+            context = odds @ seen
+            context *= scale
+            mixed = _project(context, weights["value"])
+            mixed += own
+            # Softsign keeps the states between -1 and 1.
+            size = np.abs(mixed)
+            size += 1
+            np.divide(mixed, size, out=self.states[part])
+            if is_training:
+                self._kept.append((part, seen, own, keys, queries, odds, scale, context, size))
+
+    def gradients(self, state_errors: np.ndarray) -> Weights:
+        """Carry the errors of the states back to the weights. This uses up what was kept."""
+        weights, (_, stride, width) = self._weights, self.states.shape
+        from_value, from_match = weights["value"].T.copy(), self._match.T.copy()
+        embedding, match, value, nearness = _RowTotals(weights["embedding"]), 0, 0, 0
+        for part, seen, own, keys, queries, odds, scale, context, size in reversed(self._kept):
+            size *= size
+            errors = np.divide(state_errors[part], size, out=size)
+            value += _flat(context).T @ _flat(errors)
+            # The softmax takes each row's expected error off it, here by the keys' last row.
+            widened = np.empty((len(seen), stride, width + 1), seen.dtype)
+            context_errors = widened[..., :-1]
+            scale *= errors
+            np.matmul(_flat(scale), from_value, out=_flat(widened)[:, :-1])
+            context *= context_errors
+            _flat(widened)[:, -1] = _flat(context) @ np.ones(width, seen.dtype)
+            score_errors = widened @ keys
+            score_errors *= odds
+            nearness += np.ones(len(odds), odds.dtype) @ score_errors.reshape(len(odds), -1)
+
+            query_errors = score_errors @ seen
+            match += _flat(own).T @ _flat(query_errors)
+            errors += _project(query_errors, from_match)
+            queries *= 1 / _BITS
+            seen_errors = odds.mT @ context_errors
+            seen_errors += score_errors.mT @ queries
+            seen_errors[:, -stride:] += errors
+            embedding.add(self._symbols[part], seen_errors)
         return {
-            "embedding": _sum_rows(seen_errors, self._symbols, len(weights["embedding"])),
-            "query": match @ weights["key"],
-            "key": match.T @ weights["query"],
-            "value": self._context.T @ errors,
-            "distance": distance.astype(errors.dtype),
+            "embedding": embedding.totals,
+            "query": match @ weights["key"] * width**-0.5,
+            "key": match.T @ weights["query"] * width**-0.5,
+            "value": value,
+            "distance": np.bincount(self._distances.ravel(), nearness).astype(value.dtype),
         }
 
 
+class _Choices:
+    """What a token of each class is chosen among: all classes, then the members of its own.
+
+    ``rows`` lists these, class after class, as rows of the two output layers stacked.
+    ``right_rows`` gives each symbol's two places within the block of its class.
+    """
+
+    def __init__(self, class_edges: np.ndarray) -> None:
+        count, sizes = len(class_edges) - 1, np.diff(class_edges)
+        members = np.split(count + np.arange(class_edges[-1]), class_edges[1:-1])
+        self.rows = np.concatenate([np.append(np.arange(count), own) for own in members])
+        self.levels = np.stack([self.rows < count, self.rows >= count])
+        self.count, self.blocks = count, list(_slices(offsets_of(count + sizes)))
+        self.right_rows = np.stack([np.arange(count).repeat(sizes), ranges(count, sizes)])
+        # Padding indexes the last entry, which puts it after all classes.
+        self.class_of = np.arange(count + 1, dtype=np.min_scalar_type(count)).repeat([*sizes, 1])
+
+
 class _Output:
-    """The two-level softmax of one batch. Tokens are sorted by class, so a class is one block."""
+    """The two-level softmax of one batch.
+
+    Tokens are sorted by class, so one matrix product gives both levels for all tokens of a class.
+    A class is finished, forwards and backwards, while its odds are in the processor's cache.
+    """
 
     def __init__(
-        self, model: AttentionModel, states: np.ndarray, targets: np.ndarray, exp: Exp
+        self, model: AttentionModel, states: np.ndarray, targets: np.ndarray, power: Power
     ) -> None:
-        edges, flat = model.class_edges, targets.ravel()
-        count = len(edges) - 1
-        # Padding indexes the last entry, which puts it after all classes.
-        class_of = np.repeat(np.arange(count + 1, dtype=np.uint16), [*np.diff(edges), 1])
-        order = np.argsort(class_of[flat], kind="stable")
-        row_edges = np.searchsorted(class_of[flat[order]], np.arange(count + 1))
-        self._order, self._scored, self._targets = order, order[: row_edges[-1]], targets
-
-        wanted, size = flat[self._scored], row_edges[-1]
-        inputs = np.ones((size, states.shape[1] + 1), states.dtype)
-        inputs[:, :-1] = states.take(self._scored, axis=0)
-        weights, whole = model.weights, (np.array([0, count]), np.array([0, size]))
-        self._levels = {
-            "classes": _Softmax(weights["classes"], inputs, class_of[wanted], *whole, exp),
-            "members": _Softmax(weights["members"], inputs, wanted, edges, row_edges, exp),
-        }
+        choices = self._choices = model.choices
+        classes = choices.class_of.take(targets.ravel())
+        self._order = np.argsort(classes, kind="stable")
+        classes = classes.take(self._order)
+        edges = classes.searchsorted(np.arange(choices.count + 1, dtype=classes.dtype))
+        sizes, self._scored = np.diff(edges), self._order[: edges[-1]]
+        self._blocks = list(zip(choices.blocks, _slices(edges)))
+        self._shape, self._power = states.shape, power
+
+        self._inputs = _flat(states).take(self._scored, axis=0)
+        layers = np.concatenate([model.weights["classes"], model.weights["members"]])
+        self._layer = layers.take(choices.rows, axis=0)
+        self._levels = choices.levels.astype(states.dtype)
+        self.totals = np.empty((2, edges[-1]), states.dtype)
+        right_rows = choices.right_rows.take(targets.take(self._scored), axis=1)
+        self._right = right_rows * sizes.repeat(sizes) + ranges(0, sizes)
 
     def window_logs(self) -> np.ndarray:
         """The natural log probability of each window's tokens."""
-        logs = sum(level.logs() for level in self._levels.values())
-        return np.bincount(self._scored // self._targets.shape[1], logs, len(self._targets))
+        right = [odds.take(self._right[:, tokens]) for _, tokens, odds in self._odds()]
+        by_class, by_member = np.log(np.concatenate(right, axis=1) / self.totals)
+        count, stride, _ = self._shape
+        return np.bincount(self._scored // stride, by_class + by_member, count)
 
     def gradients(self) -> tuple[Weights, np.ndarray]:
         """The gradients of both layers, and the error of each state."""
-        layers, errors = zip(
-            *(level.gradients(len(self._order)) for level in self._levels.values())
-        )
+        slopes, share = self._layer[:, :-1].copy(), 1 / len(self._scored)
+        gradient, ones = np.empty_like(self._layer), np.ones_like(self.totals[0])
+        errors = np.empty((len(self._order), slopes.shape[1]), slopes.dtype)
+        errors[len(self._scored) :] = 0
+        for options, tokens, odds in self._odds():
+            odds *= self._levels[:, options].T @ (share / self.totals[:, tokens])
+            odds.ravel()[self._right[:, tokens].ravel()] -= share
+            np.matmul(odds, self._inputs[tokens], out=gradient[options, :-1])
+            gradient[options, -1] = odds.dot(ones[tokens])
+            np.matmul(odds.T, slopes[options], out=errors[tokens])
+
+        count = self._choices.count
+        classes, members = (gradient.compress(level, axis=0) for level in self._choices.levels)
+        layers = {"classes": classes.reshape(count, count, -1).sum(axis=0), "members": members}
         places = np.empty_like(self._order)
         places[self._order] = np.arange(len(places))
-        return dict(zip(self._levels, layers)), np.add(*errors).take(places, axis=0)
+        return layers, errors.take(places, axis=0).reshape(self._shape)
 
+    def _odds(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Each class's options, its tokens, and the odds of these. This fills ``totals``."""
+        layer = self._layer * _BITS
+        for options, tokens in self._blocks:
+            odds = self._power(layer[options] @ _columns(self._inputs[tokens], last_row=1))
+            np.matmul(self._levels[:, options], odds, out=self.totals[:, tokens])
+            yield options, tokens, odds
 
-class _Softmax:
-    """Blocks of inputs that each choose among their own block of a layer's rows.
 
-    All blocks lie in one array, so that only the matrix products are done block by block.
-    """
+class _RowTotals:
+    """A total for each row of a table. Columns are added in pairs, as complex numbers."""
 
-    def __init__(
-        self,
-        layer: np.ndarray,
-        inputs: np.ndarray,
-        right: np.ndarray,
-        option_edges: np.ndarray,
-        row_edges: np.ndarray,
-        exp: Exp,
-    ) -> None:
-        heights, widths = np.diff(option_edges), np.diff(row_edges)
-        starts = offsets_of(heights * widths)
-        corners = starts[:-1] - option_edges[:-1] * widths
-        self._layer, self._inputs = layer, inputs
-        self._right = ranges(corners, widths) + right * np.repeat(widths, widths)
-        self._odds, self._totals = np.empty(starts[-1], layer.dtype), np.empty_like(inputs[:, 0])
-        self._blocks = [
-            (options, rows, self._odds[cells].reshape(options.stop - options.start, -1))
-            for options, rows, cells in zip(*map(_slices, (option_edges, row_edges, starts)))
-        ]
-        for options, rows, odds in self._blocks:
-            np.dot(layer[options], inputs[rows].T, out=odds)
-        exp(self._odds)
-        ones = np.ones(len(layer), layer.dtype)
-        for options, rows, odds in self._blocks:
-            np.dot(ones[options], odds, out=self._totals[rows])
-
-    def logs(self) -> np.ndarray:
-        """The natural log probability of each input's right choice."""
-        return np.log(self._odds[self._right] / self._totals)
-
-    def gradients(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The layer's gradient, and the inputs' errors padded to ``size``. The odds are used up."""
-        gradient, slopes = np.empty_like(self._layer), self._layer[:, :-1].copy()
-        errors, scale = np.zeros((size, slopes.shape[1]), slopes.dtype), 1 / self._totals
-        self._odds[self._right] -= self._totals
-        for options, rows, odds in self._blocks:
-            odds *= scale[rows]
-            np.dot(odds, self._inputs[rows], out=gradient[options])
-            np.dot(odds.T, slopes[options], out=errors[rows])
-        return gradient, errors
+    def __init__(self, table: np.ndarray) -> None:
+        self.totals = np.zeros_like(table)
+        self._pairs = self.totals.view(np.result_type(table, 1j)).ravel()
+        self._cells = np.arange(len(self._pairs)).reshape(len(table), -1)
 
+    def add(self, keys: np.ndarray, rows: np.ndarray) -> None:
+        """Add each row to the total of its key."""
+        cells = self._cells.take(keys, axis=0).ravel()
+        np.add.at(self._pairs, cells, rows.view(self._pairs.dtype).ravel())
 
-def _slices(edges: np.ndarray) -> Iterator[slice]:
-    return starmap(slice, pairwise(edges.tolist()))
 
+def _flat(vectors: np.ndarray) -> np.ndarray:
+    return vectors.reshape(-1, vectors.shape[-1])
 
-def _sum_rows(rows: np.ndarray, keys: np.ndarray, count: int) -> np.ndarray:
-    """The total of the rows with each key. Columns are added in pairs, as complex numbers."""
-    pairs = rows.view(np.result_type(rows, 1j))
-    totals = np.zeros((count, pairs.shape[-1]), pairs.dtype)
-    cells = np.arange(totals.size).reshape(totals.shape).take(keys, axis=0)
-    np.add.at(totals.reshape(-1), cells.ravel(), pairs.ravel())
-    return totals.view(rows.dtype)
+
+def _project(vectors: np.ndarray, square: np.ndarray) -> np.ndarray:
+    return (_flat(vectors) @ square).reshape(vectors.shape)
+
+
+def _columns(vectors: np.ndarray, last_row: float) -> np.ndarray:
+    """Rows turned into columns above a constant row. Products are fastest in this layout."""
+    *stacks, count, width = vectors.shape
+    columns = np.empty((*stacks, width + 1, count), vectors.dtype)
+    columns[..., :-1, :], columns[..., -1, :] = vectors.mT, last_row
+    return columns
+
+
+def _slices(edges: np.ndarray) -> Iterator[slice]:
+    return starmap(slice, pairwise(edges.tolist()))

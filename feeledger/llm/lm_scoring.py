@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feeledger.llm.adam import Adam
 from feeledger.llm.arrays import Ragged, small_batches
-from feeledger.llm.attention import AttentionModel, Shape, rough_exp
+from feeledger.llm.attention import AttentionModel, Shape
 from feeledger.llm.corpus import one_per_id, staged
 from feeledger.llm.subwords import Subwords
 
@@ -23,6 +23,10 @@ from feeledger.llm.subwords import Subwords
 # are short, so that tasks agree on what the embedding's directions mean before they drift apart.
 PHASES = ((range(0, 1), 0.03), (range(1, 4), 0.03), (range(4, 9), 0.02), (range(9, 16), 0.01))
 
+# Tasks hand over a vector in rows of several values, since Spark's work grows with the rows.
+_VALUES = [f"value_{number}" for number in range(16)]
+_VECTOR_ROWS = ", ".join(["place long", *(f"{name} double" for name in _VALUES)])
+
 
 def score_documents(
     docs: DataFrame, is_training: Column, subwords: Subwords, shape: Shape = Shape()
@@ -71,7 +75,7 @@ def _id_counts(encoded: DataFrame, size: int, dtype: type) -> np.ndarray:
             counts[size] += len(batch)
         yield _entries(counts)
 
-    return _total(encoded.mapInArrow(count, "place long, value double"), size + 1)
+    return _total(encoded.mapInArrow(count, _VECTOR_ROWS), size + 1)
 
 
 def _phase(model: AttentionModel, encoded: DataFrame, dtype: type, rate: float) -> AttentionModel:
@@ -84,11 +88,11 @@ def _phase(model: AttentionModel, encoded: DataFrame, dtype: type, rate: float)
             texts = Ragged.of_bytes(batch["ids"], dtype)
             tokens += len(texts.values) + len(texts)
             for windows in own.batches(texts):
-                optimiser.step(own.gradients(windows, rough_exp))
+                optimiser.step(own.gradients(windows))
         yield _entries(np.concatenate([*own.weights.values(), [1.0]], axis=None) * tokens)
 
     sizes = [array.size for array in model.weights.values()]
-    totals = _total(encoded.mapInArrow(learn, "place long, value double"), sum(sizes) + 1)
+    totals = _total(encoded.mapInArrow(learn, _VECTOR_ROWS), sum(sizes) + 1)
     if totals[-1] == 0:
         return model
     means = Ragged.of_lengths((totals / totals[-1]).astype(np.float32), np.array(sizes))
@@ -97,10 +101,14 @@ def _phase(model: AttentionModel, encoded: DataFrame, dtype: type, rate: float)
 
 
 def _entries(vector: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"place": np.flatnonzero(vector), "value": vector[vector != 0]})
+    rows = np.pad(vector, (0, -len(vector) % len(_VALUES))).reshape(-1, len(_VALUES))
+    places = np.flatnonzero(rows.any(axis=1))
+    return pa.record_batch([places, *rows[places].T], ["place", *_VALUES])
 
 
 def _total(entries: DataFrame, size: int) -> np.ndarray:
     """The sum of the tasks' vectors. Only that one vector leaves the executors."""
-    places, values = entries.groupBy("place").sum("value").toArrow().columns
-    return np.bincount(places.to_numpy(), values.to_numpy(), size)
+    places, *values = entries.groupBy("place").sum(*_VALUES).toArrow().columns
+    rows = np.zeros((size // len(_VALUES) + 1, len(_VALUES)))
+    rows[places.to_numpy()] = np.column_stack([column.to_numpy() for column in values])
+    return rows.ravel()[:size]

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.llm.arrays import as_lists, small_batches
+from feeledger.llm.arrays import small_batches
 from feeledger.llm.corpus import one_per_id, readable, staged
 from feeledger.operators.joins import lookup
 
@@ -39,9 +39,9 @@ def unigram_scores(
     tokens, kinds = words + ends, kinds + (ends > 0)
 
     begun = staged(_score_common(docs, _most_common(counts, common_words)))
-    rest = (
-        lookup(begun.select("doc_id", F.explode("rare").alias("word")), counts, ["word"])
-        .selectExpr("doc_id", "0L AS n_words", "1L AS n_known", "log10(seen + 1) AS evidence")
+    rare = begun.select("doc_id", F.explode("rare").alias("word"))
+    rest = lookup(rare, counts.hint("shuffle_hash"), ["word"]).selectExpr(
+        "doc_id", "0L AS n_words", "1L AS n_known", "log10(seen + 1) AS evidence"
     )
     n_tokens = F.sum("n_words") + 1
     evidence = F.sum("evidence") + log10(ends + 1)
@@ -53,17 +53,15 @@ def unigram_scores(
     )
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, and the row of each."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = lists.flatten()
-    is_word = pc.not_equal(words, "")
-    return words.filter(is_word), pc.list_parent_indices(lists).filter(is_word).to_numpy()
+def _split(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, with an empty one where it has no word at its start or end."""
+    return pc.ascii_split_whitespace(pc.ascii_lower(texts))
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, limit=_SLICE_BYTES):
-        yield pa.record_batch(_split(batch["text"])[0].value_counts().flatten(), ["word", "seen"])
+        words, seen = _split(batch["text"]).flatten().value_counts().flatten()
+        yield pa.record_batch({"word": words, "seen": seen}).filter(pc.not_equal(words, ""))
 
 
 def _most_common(counts: DataFrame, limit: int) -> pa.Table:
@@ -79,20 +77,25 @@ def _most_common(counts: DataFrame, limit: int) -> pa.Table:
 
 def _score_common(docs: DataFrame, common: pa.Table) -> DataFrame:
     """What the common words add to each document, and the ``rare`` words that are left."""
-    known, logs = common["word"].combine_chunks(), np.log10(common["seen"].to_numpy() + 1)
+    known = pa.concat_arrays([pa.array([""]), *common["word"].chunks])
+    # The empty word, in first place, and rare words, at -1, add nothing.
+    logs = np.pad(np.log10(common["seen"].to_numpy() + 1), 1)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=_SLICE_BYTES):
-            words, rows = _split(batch["text"])
+            lists = _split(batch["text"])
+            words, starts = lists.flatten(), lists.offsets.to_numpy()
             places = pc.index_in(words, known).fill_null(-1).to_numpy()
-            rare, count = places < 0, len(batch)
+            rare = np.flatnonzero(places < 0)
+            rare_starts = np.searchsorted(rare, starts).astype(np.int32)
+            n_known = np.add.reduceat(places > 0, starts[:-1])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_words": np.bincount(rows, minlength=count),
-                    "n_known": np.bincount(rows[~rare], minlength=count),
-                    "evidence": np.bincount(rows[~rare], logs[places[~rare]], count).astype(float),
-                    "rare": as_lists(words.filter(rare), rows[rare], count),
+                    "n_words": n_known + np.diff(rare_starts),
+                    "n_known": n_known,
+                    "evidence": np.add.reduceat(logs.take(places), starts[:-1]),
+                    "rare": pa.ListArray.from_arrays(rare_starts, words.take(rare)),
                 }
             )
 

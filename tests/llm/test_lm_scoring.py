@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feeledger.llm import queries, queries_sql
 from feeledger.llm.arrays import Ragged
-from feeledger.llm.attention import AttentionModel, Shape, rough_exp
+from feeledger.llm.attention import AttentionModel, Shape
 from feeledger.llm.lm_scoring import score_documents
 from feeledger.llm.subwords import Subwords
 from feeledger.llm.unigram import unigram_scores
@@ -76,9 +76,26 @@ def test_gradients_match_finite_differences():
             assert gradient[place] == pytest.approx(-rise * math.log(10) / 8, abs=1e-4)
 
 
-def test_the_rough_exponential_is_within_its_stated_error():
-    logits = np.linspace(-30, 30, 10_001, dtype=np.float32)
-    assert rough_exp(logits.copy()) / np.exp(logits) == pytest.approx(1, abs=0.04)
+def test_many_texts_in_one_batch_give_the_scores_and_gradients_of_each_alone():
+    model, random = random_model(), Random(0)
+    texts = [random.choices(range(END), k=random.randrange(30)) for _ in range(60)]
+    alone = [model.log10_probabilities(ragged([text]))[0] for text in texts]
+    assert model.log10_probabilities(ragged(texts)) == pytest.approx(alone)
+
+    def total_gradient(some):
+        (batch,) = model.batches(ragged(some), tokens=10_000)
+        tokens = sum(len(text) + 1 for text in some)
+        return np.concatenate([*model.gradients(batch).values()], axis=None) * tokens
+
+    assert total_gradient(texts) == pytest.approx(sum(total_gradient([text]) for text in texts))
+
+
+def test_logits_that_would_overflow_give_finite_scores_and_gradients():
+    model, texts = random_model(), ragged([[0, 4, 2, 4, 1], [5]])
+    model.weights = {name: np.float32(100 * array) for name, array in model.weights.items()}
+    (batch,) = model.batches(texts)
+    assert np.isfinite(model.log10_probabilities(texts)).all()
+    assert all(np.isfinite(gradient).all() for gradient in model.gradients(batch).values())
 
 
 def test_held_out_text_in_the_learned_order_beats_the_same_words_shuffled(spark):
@@ -115,6 +132,13 @@ def test_word_scores_worked_by_hand(spark, common_words):
     assert [10**row.base_score for row in rows] == pytest.approx(expected)
 
 
+def test_white_space_at_the_edges_of_a_text_is_no_word(spark):
+    docs = documents(spark, ["a b", " \ta  b\r\n", " ", "", "b"])
+    rows = by_id(unigram_scores(docs, F.lit(True)))
+    assert [row[1:4] for row in rows] == [(size, size, 10) for size in (3, 3, 1, 1, 2)]
+    assert rows[0].base_score == rows[1].base_score and rows[2].base_score == rows[3].base_score
+
+
 def test_the_query_matches_its_sql(spark, small_dir):
     database = duckdb.connect()
     database.sql(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
