@@ -43,6 +43,10 @@ class Ragged:
     def __iter__(self) -> Iterator[np.ndarray]:
         return (self.values[start:end] for start, end in pairwise(self.offsets.tolist()))
 
+    def __add__(self, other: "Ragged") -> "Ragged":
+        offsets = np.concatenate([self.offsets, self.offsets[-1] + other.offsets[1:]])
+        return Ragged(np.concatenate([self.values, other.values]), offsets)
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of values in each row."""
@@ -55,9 +59,9 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The chosen rows, in the given order."""
-        starts = self.offsets[rows]
-        lengths = self.offsets[rows + 1] - starts
-        return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
+        starts = self.offsets.take(rows)
+        lengths = self.offsets[1:].take(rows) - starts
+        return Ragged.of_lengths(self.values.take(ranges(starts, lengths), axis=0), lengths)
 
     def to_binary(self) -> pa.Array:
         """Each row's bytes as one cell."""

@@ -25,20 +25,19 @@ SCHEMAS = {
 MAX_SHARDS = 65_536
 MARKS_PER_SHARD = 32
 
-_STAGE_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the corpus tables, stored as ``<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, codec: str = "zstd") -> DataFrame:
     """Write rows to the shared scratch folder, then free the shuffle files that led to them."""
-    with changed_settings(rows.sparkSession, _STAGE_SETTINGS):
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.parquet.compression.codec": codec,
+    }
+    with changed_settings(rows.sparkSession, settings):
         return materialize(rows)
 
 

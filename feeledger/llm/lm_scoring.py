@@ -37,16 +37,21 @@ def score_documents(
     null or empty text scores the probability of ending at once. Without training documents all
     IDs are equally likely. Rows are taken as in ``one_per_id``.
     """
-    encoded = staged(subwords.encode(one_per_id(docs), is_training.alias("is_training")))
-    return score(encoded, train(encoded.where("is_training"), subwords, shape), subwords)
+    sixteenth = F.when(is_training, F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(16)))
+    encoded = subwords.encode(one_per_id(docs), sixteenth.alias("sixteenth"))
+    # In this order, a phase can skip the Parquet pages of the others. IDs compress too little to
+    # repay the time.
+    encoded = staged(encoded.sortWithinPartitions("sixteenth", "doc_id"), codec="uncompressed")
+    model = train(encoded.where("sixteenth IS NOT NULL"), subwords, shape)
+    return score(encoded, model, subwords)
 
 
 def train(encoded: DataFrame, subwords: Subwords, shape: Shape = Shape()) -> AttentionModel:
-    """Learn from all rows of ``Subwords.encode``, which are read once per phase."""
+    """Learn from all rows of ``Subwords.encode``, each with a ``sixteenth`` from 0 to 15."""
     model = AttentionModel.untrained(_id_counts(encoded, subwords.size, subwords.dtype), shape)
-    sixteenth = F.pmod(F.xxhash64("doc_id"), F.lit(16))
     for sixteenths, rate in PHASES:
-        model = _phase(model, encoded.where(sixteenth.isin(*sixteenths)), subwords.dtype, rate)
+        own = encoded.where(F.col("sixteenth").between(sixteenths[0], sixteenths[-1]))
+        model = _phase(model, own, subwords.dtype, rate)
     return model
 
 

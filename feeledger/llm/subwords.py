@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ REMEMBERED_WORDS = 1 << 21
 # A word that texts hardly ever hold. If they do, their words are spelled one by one.
 _SEPARATOR = "\x01"
 
+# The cased letters of Latin-1, which no normalisation combines with each other.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
 
 class Subwords:
     """A tokenizer that is read once from ``path`` and broadcast to the executors.
@@ -49,7 +53,7 @@ class Subwords:
             kept = shared.value
             if "speller" not in kept:
                 kept["speller"] = Speller(kept["definition"], dtype)
-            for batch in small_batches(batches, limit=1 << 22):
+            for batch in small_batches(batches, limit=1 << 23):
                 ids = kept["speller"].encode(batch["text"])
                 yield batch.drop_columns("text").append_column("ids", ids.to_binary())
 
@@ -62,15 +66,21 @@ class Speller:
 
     def __init__(self, definition: str, dtype: type, capacity: int = REMEMBERED_WORDS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._dtype, self._capacity = Tokenizer.from_str(
-            definition
-        ), dtype, capacity
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._dtype, self._capacity = dtype, capacity
         self._words = pa.array([], pa.string())
         self._spellings = self._spell(self._words)
         whole = self._spell(pa.array([" One, two\n three.\t4 "]))
         parts = self._spell(pa.array(["One", ",", "two", "three", ".", "4"]))
         self._is_wordwise = np.array_equal(whole.values, parts.values)
 
+        self._letters = [self._prepared(chr(code)) for code in range(0x100)]
+        trial = pa.array([*_LETTERS, _LETTERS, _LETTERS[::-1]])
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._is_letterwise = not any(token.content.isalpha() for token in added) and (
+            np.array_equal(self._spell_letters(trial).values, self._spell(trial).values)
+        )
+
     def encode(self, texts: pa.Array) -> Ragged:
         """The IDs of each text, exactly as the tokenizer gives them for the whole of it."""
         if not self._is_wordwise:
@@ -100,16 +110,32 @@ class Speller:
         matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        old, added = self._spellings, self._spell_words(new)
-        self._words = pa.concat_arrays([self._words, new])
-        self._spellings = Ragged(
-            np.concatenate([old.values, added.values]),
-            np.concatenate([old.offsets, old.offsets[-1] + added.offsets[1:]]),
-        )
+        new = np.flatnonzero(places < 0)
+        only_letters = pc.match_substring_regex(words.take(new), f"^[{_LETTERS}]+$")
+        is_plain = only_letters.to_numpy(zero_copy_only=False) & self._is_letterwise
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, plain, other])
+        self._spellings += self._spell_letters(plain) + self._spell_words(other)
         return places
 
+    def _prepared(self, letter: str) -> str:
+        """A letter as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            letter = normalizer.normalize_str(letter)
+        if splitter is None:
+            return letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
+    def _spell_letters(self, words: pa.Array) -> Ragged:
+        """Like ``_spell`` for words of ``_LETTERS``, which need no splitting before the model."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in words.to_pylist():
+            ids += [token.id for token in tokenize(word.translate(self._letters))]
+            ends.append(len(ids))
+        return Ragged(np.array(ids, self._dtype), np.array(ends))
+
     def _spell_words(self, words: pa.Array) -> Ragged:
         """Like ``_spell``, but in lines of many words, which spares the tokenizer half its work."""
         lines = (f" {_SEPARATOR} ".join([*line, ""]) for line in batched(words.to_pylist(), 200))

@@ -38,11 +38,18 @@ def test_cuts_cost_no_more_than_any_other_choice(steps):
     assert cost(best_cuts(places, list(penalty_at.values()), 10)) == least
 
 
+def test_words_of_any_two_latin_characters_get_the_tokenizers_own_ids():
+    characters = [chr(code) for code in range(0x21, 0x100)]
+    texts = [" ".join(first + second for second in characters) for first in characters]
+    expected = Tokenizer.from_str(definition()).encode_batch(texts, add_special_tokens=False)
+    found = Speller(definition(), np.uint16).encode(pa.array(texts))
+    assert [row.tolist() for row in found] == [encoding.ids for encoding in expected]
+
+
 @pytest.mark.parametrize("name", [DEFAULT_FILE, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_tokenizers_own_ids(name):
-    speller, tokenizer = Speller(definition(name), np.uint16, capacity=50), Tokenizer.from_str(
-        definition(name)
-    )
+    speller = Speller(definition(name), np.uint16, capacity=50)
+    tokenizer = Tokenizer.from_str(definition(name))
     for seed in range(3):
         texts = [*ODD_TEXTS, prose(seed, 200), "a \x01 b" * (seed == 1)]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
