@@ -12,7 +12,7 @@ from feeledger.llm.packing import pack_documents
 from feeledger.llm.pii import replace_personal_data
 from feeledger.llm.repeated_passages import remove_repeats
 from feeledger.llm.secret_examples import made_up_findings, rule_labelled_findings
-from feeledger.llm.secret_scan import RULES, Detector, fit_detector, with_secrets
+from feeledger.llm.secret_scan import KINDS, RULES, Detector, fit_detector, with_secrets
 from feeledger.llm.subwords import Subwords
 from feeledger.llm.toxicity import Chain, fit_chain, with_probabilities
 from feeledger.llm.unigram import unigram_scores
@@ -63,15 +63,25 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' own."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' own.
+
+    A span is a whole match, so an assignment's starts at its keyword. Spans are listed by start,
+    then by kind.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    def listed(secrets: Column | str) -> Column:
-        spelled = F.transform(
-            secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
+    def placed(secret: Column) -> Column:
+        kind, start = secret["kind"], secret["match_start"]
+        return F.struct(
+            start.alias("start"),
+            F.array_position(F.lit(list(KINDS)), kind).alias("rank"),
+            F.concat_ws(":", kind, start, secret["end"]).alias("spelled"),
         )
+
+    def listed(secrets: Column | str) -> Column:
+        spelled = F.sort_array(F.transform(secrets, placed))["spelled"]
         return F.array_join(spelled, ",")
 
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
