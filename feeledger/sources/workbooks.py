@@ -1,7 +1,7 @@
 """Ledger workbooks in bulk: one task per file, any number of files."""
 
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby, islice, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -28,6 +28,7 @@ FIRST_DATA_ROW = 2
 ID_HEADING = SHEET_HEADINGS["work_order_id"]
 
 _RECORDS_PER_BATCH = 5_000
+_ROWS_PER_WRITE = 2_000
 
 
 def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,24 +134,24 @@ def _save_files(markup: DataFrame, open_file: FileOpener) -> DataFrame:
     """Write the sheets, and pass on the other columns of their rows."""
     headings = heading_markup(list(SHEET_HEADINGS.values())).encode()
 
-    def pieces(batches: Iterator[pa.RecordBatch], passed: list) -> Iterator[tuple[str, bytes]]:
-        """The markup of runs of rows, each with the name of its file."""
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+        """Short runs of rows, each with the name of its file."""
         current = None
         for batch in batches:
-            passed.append(batch.drop_columns(["file_name", "markup"]))
-            names, rows = batch["file_name"].to_pylist(), batch["markup"].to_pylist()
-            starts = [place for place, name in enumerate(names) if name or place == 0]
-            for start, end in pairwise([*starts, len(rows)]):
+            names = batch["file_name"].to_pylist()
+            starts = [at for at, name in enumerate(names) if name or at % _ROWS_PER_WRITE == 0]
+            for start, end in pairwise([*starts, len(names)]):
                 current = names[start] or current
-                yield current, b"".join(rows[start:end])
+                yield current, batch[start:end]
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passed = []
-        for name, sheet in groupby(pieces(batches, passed), itemgetter(0)):
-            with open_file(name) as stream:
-                stream.write(xlsx.write_workbook(chain([headings], map(itemgetter(1), sheet))))
-            yield from passed
-            passed.clear()
+        for name, sheet in groupby(pieces(batches), itemgetter(0)):
+            with open_file(name) as stream, xlsx.sheet_writer(stream) as write:
+                write(headings)
+                for _, rows in sheet:
+                    write(b"".join(rows["markup"].to_pylist()))
+                    # Passed on at once: a column that is kept holds on to its whole Arrow batch.
+                    yield rows.drop_columns(["file_name", "markup"])
 
     return markup.mapInArrow(save, markup.drop("file_name", "markup").schema)
 

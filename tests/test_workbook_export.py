@@ -1,9 +1,12 @@
 """Exported workbooks, read back by an independent reader."""
 
+import tracemalloc
 from collections import defaultdict
 from itertools import batched
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -132,3 +135,36 @@ def test_a_sheet_too_large_for_plain_zip_is_still_whole(monkeypatch):
     monkeypatch.setattr(xlsx, "_PLAIN_ZIP_BYTES", 500)
     rows = (f'<row r="{n}"><c r="A{n}"><v>{n}</v></c></row>'.encode() for n in range(1, 100))
     assert read_grid(xlsx.write_workbook(rows)) == {n: {0: n} for n in range(1, 100)}
+
+
+def long_rows(numbers: range) -> list[bytes]:
+    row = '<row r="{0}"><c r="A{0}" t="inlineStr"><is><t>{0:01000}</t></is></c></row>'
+    return [row.format(number).encode() for number in numbers]
+
+
+def with_peak_bytes(work) -> tuple:
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_writing_a_long_sheet_holds_neither_its_markup_nor_its_batches(tmp_path):
+    markup, taken = Mock(), []
+    workbook_files._save_files(markup, lambda name: open(tmp_path / name, "wb"))
+    save = markup.mapInArrow.call_args.args[0]
+
+    def batches():
+        for first in range(2, 30_002, 500):
+            taken.append(first)
+            numbers = range(first, first + 500)
+            names = ["long.xlsx" if number == 2 else None for number in numbers]
+            yield pa.record_batch(
+                {"file_name": names, "markup": long_rows(numbers), "sheet_row": numbers}
+            )
+
+    progress, peak = with_peak_bytes(lambda: [(len(taken), len(rows)) for rows in save(batches())])
+    assert peak < 10 << 20
+    assert progress == [(count, 500) for count in range(1, 61)]
+    assert list(read_grid((tmp_path / "long.xlsx").read_bytes())) == list(range(1, 30_002))
