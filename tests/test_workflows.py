@@ -7,6 +7,7 @@ import pytest
 
 from feeledger.operators.numbering import UnnumberedLedgerError
 from feeledger.plans import audits, intake, reports, workbooks, workflows, workflows_sql
+from feeledger.sources import xlsx
 from feeledger.sources.stores import latest_run
 from tests.builders import at, ledger_row, line, submission, upload, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -54,6 +55,18 @@ def test_billing_again_bills_nothing_twice(spark, tmp_path):
     assert len(read_grid(file.read_bytes())) == 3
 
 
+def test_billing_writes_a_workbook_piece_by_piece(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feeledger.sources.workbooks._ROWS_PER_WRITE", 3)
+    monkeypatch.setattr(xlsx, "_HELD_BYTES", 100)
+    monkeypatch.setattr(xlsx, "_PLAIN_ZIP_BYTES", 5_000)
+    ids = [f"WO-{number:06}" for number in range(1, 22)]
+    history = [ledger_row(seq, order) for seq, order in enumerate(ids[:-1], start=1)]
+    tables = write_tables(tmp_path / "in", ledger=history, **ONE_ORDER)
+    workflows.submit_and_bill(spark, tables, f"{tmp_path}/out")
+    [file] = tmp_path.rglob("*.xlsx")
+    assert [row[1] for row in read_grid(file.read_bytes()).values()] == ["Work Order ID", *ids]
+
+
 def test_repairs_are_posted_once_and_the_rest_stay_refused(spark, tmp_path):
     misspelled = {"department": "Receiving", "fee_type": "Unlod"}
     tables = write_tables(
