@@ -5,12 +5,14 @@ meet in one part of the array. Neighbouring suffixes mostly share an anchor and
 one segment of text. An anchor that occurs once proves its suffixes unique, and they never travel.
 
 A frequent anchor is split over many tasks. Each then passes on one suffix for each distinct
-beginning, anchored by the hash of that whole beginning, and these are sorted in the same way until
-nothing is split any more.
+beginning. These too travel in runs, anchored by the bytes that a block of neighbours has in common,
+which is most of a beginning. Only where that is frequent as well do they go on singly, anchored by
+their whole beginning, until nothing is split any more.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +65,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, part_segments: int = 5
     found = []
     while not found or not pieces.isEmpty():
         segments = sorted_by(_segments(pieces, anchors, min_bytes, part_segments), "part")
-        results = staged(segments.mapInArrow(partial(_sort_parts, min_bytes), _SORTED))
+        block = 1 if found else isqrt(min_bytes // 2) + 1
+        results = staged(segments.mapInArrow(partial(_sort_parts, min_bytes, block), _SORTED))
         found.append(results.select("doc_id", F.explode("spans").alias("span")))
         pieces = results.where("data IS NOT NULL").select("doc_id", "origin", "data")
         anchors = results.select("doc_id", "origin", F.inline("anchors"))
@@ -136,12 +139,16 @@ def _segments(pieces: DataFrame, anchors: DataFrame, depth: int, part_segments:
     )
 
 
-def _sort_parts(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_parts(
+    depth: int, block: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each segment, the spans repeated within its part and the suffixes to pass on."""
     for batch in whole_groups(small_batches(batches, "data", 1 << 18), "part"):
         segments, count = Ragged.of_bytes(batch["data"]), len(batch)
         owners = segments.rows
-        repeated, distinct = _compare_suffixes(batch, segments, depth)
+        edges, places, _ = anchor_runs(segments.values, depth)
+        to_anchor = np.repeat(places, np.diff(edges)) - np.arange(edges[-1])
+        repeated, distinct = _compare_suffixes(batch, segments, to_anchor, depth)
 
         runs = run_offsets(repeated - np.arange(len(repeated)), owners[repeated])
         starts, rows = repeated[runs[:-1]], owners[repeated[runs[:-1]]]
@@ -151,10 +158,16 @@ def _sort_parts(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
         passed = distinct[batch["is_split"].to_numpy(zero_copy_only=False)[owners[distinct]]]
-        ones, rows = np.ones(len(passed), np.int64), owners[passed]
-        keys = PrefixHashes(segments.values).of(passed, depth).view(np.int64)
+        # Blocks are counted from the anchor, so equal beginnings have the same core.
+        cores = passed + to_anchor[passed] % block
+        runs = run_offsets(cores, passed - np.arange(len(passed)))
+        firsts, cores = passed[runs[:-1]], cores[runs[:-1]]
+        rows = owners[firsts]
         anchors = as_struct(
-            key=keys, first=passed - segments.offsets[rows], suffixes=ones, sightings=ones
+            key=PrefixHashes(segments.values).of(cores, depth - block + 1).view(np.int64),
+            first=firsts - segments.offsets[rows],
+            suffixes=np.diff(runs),
+            sightings=np.ones(len(rows), np.int64),
         )
         is_settled = np.bincount(rows, minlength=count) == 0
         yield pa.record_batch(
@@ -169,15 +182,13 @@ def _sort_parts(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _compare_suffixes(
-    batch: pa.RecordBatch, segments: Ragged, depth: int
+    batch: pa.RecordBatch, segments: Ragged, to_anchor: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes that begin like another of their part, and one for each distinct beginning."""
     counts = batch["suffixes"].to_numpy()
     suffixes = ranges(segments.offsets[:-1], counts)
-    edges, places, _ = anchor_runs(segments.values, depth)
-    to_anchor = np.repeat(places, np.diff(edges))[suffixes] - suffixes
     parts = Ragged(counts, run_offsets(batch["part"].to_numpy())).rows
-    buckets = np.repeat(parts, counts) * depth + to_anchor
+    buckets = np.repeat(parts, counts) * depth + to_anchor[suffixes]
 
     order, common = sort_suffixes(segments.values, suffixes, buckets, depth)
     like_previous = common == depth

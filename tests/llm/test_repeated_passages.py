@@ -1,6 +1,7 @@
 """The hash-compared suffix sort and the removal of repeats, against plain Python."""
 
 from collections import Counter
+from hashlib import sha512
 from itertools import chain, groupby, pairwise
 from os.path import commonprefix
 
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feeledger.llm import repeated_passages
 from feeledger.llm.repeated_passages import remove_repeats
 from feeledger.llm.suffix_sort import hash_bases, sort_suffixes
 from tests.llm.samples import by_id, documents, edited, prose, untidy_documents
@@ -67,6 +69,21 @@ def test_removal_equals_brute_force(spark, part_segments):
     assert results(removed) == list(brute_force(texts, 200))
 
 
+def test_suffixes_around_a_frequent_passage_are_passed_on_in_runs(spark, monkeypatch):
+    passage, counts, segments = prose(0, 60), [], repeated_passages._segments
+    surroundings = (sha512(bytes([seed])).hexdigest() for seed in range(100))
+    texts = [f"{own}{passage}{own}" for own in surroundings]
+
+    def counted(pieces, anchors, *settings):
+        counts.append(anchors.count())
+        return segments(pieces, anchors, *settings)
+
+    monkeypatch.setattr(repeated_passages, "_segments", counted)
+    removed = remove_repeats(documents(spark, texts), part_segments=32)
+    assert results(removed) == list(brute_force(texts, 200))
+    assert 0 < sum(counts[1:]) < 50 * len(texts)
+
+
 def test_short_strings_may_cut_a_character(spark):
     texts = ["xé1234", "yè1234", "1234é", "1234è"]
     assert results(remove_repeats(documents(spark, texts), 5)) == list(brute_force(texts, 5))
