@@ -1,10 +1,14 @@
 """Ledger workbooks in bulk: one task per file, any number of files."""
 
+import io
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +19,7 @@ from feeledger.functions.fees import total_quantity
 from feeledger.operators.scans import row_count, scan
 from feeledger.schemas import LEDGER, SHEET_HEADINGS, SHEET_RECORD, record
 from feeledger.sources import xlsx
-from feeledger.sources.files import ExportFolder, FileOpener, read_folder, spread
+from feeledger.sources.files import ExportFolder, FileOpener, arrow_uri, read_folder, spread
 from feeledger.sources.stores import publish
 
 # Tasks get this module with their code, so executors need not have the package installed.
@@ -29,6 +33,7 @@ ID_HEADING = SHEET_HEADINGS["work_order_id"]
 
 _RECORDS_PER_BATCH = 5_000
 _ROWS_PER_WRITE = 2_000
+_BYTES_PER_READ = 1 << 20
 
 
 def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,24 +47,41 @@ def read_sheets(files: DataFrame, keep_empty_rows: bool = False) -> DataFrame:
     Each file gives one record with its ``status`` (ok, not_a_ledger or unreadable) and, if it is
     ok, its distinct ``headings``. It then gives one record per non-empty row, with ``sheet_row``,
     its rank ``row_pos``, and its ``cells`` by heading. A file damaged halfway gives no rows.
+
+    In place of ``content`` the table may have ``folder_uri``, the ``arrow_uri`` of each file's
+    folder. Tasks then read the files from there, piece by piece.
     """
-    schema = record(*files.drop("content").schema, *SHEET_RECORD)
+    source = "content" if "content" in files.columns else "folder_uri"
+    schema = record(*files.drop(source).schema, *SHEET_RECORD)
     arrow_schema = to_arrow_schema(schema)
 
+    def open_source(file: dict) -> BinaryIO:
+        if source == "content":
+            return io.BytesIO(file.pop(source))
+        store, folder = fs.FileSystem.from_uri(file.pop(source))
+        stored = store.open_input_file(f"{folder}/{file['source_file']}")
+        return io.BufferedReader(stored, _BYTES_PER_READ)
+
     def records(file: dict) -> Iterator[dict]:
-        try:
-            rows = xlsx.read_first_sheet(file.pop("content"))
-        except xlsx.READ_ERRORS as error:
-            yield {**file, "status": "unreadable", "problem": f"{type(error).__name__}: {error}"}
-            return
+        with ExitStack() as held:
+            try:
+                rows = held.enter_context(xlsx.sheet_rows(held.enter_context(open_source(file))))
+            except xlsx.READ_ERRORS as error:
+                problem = f"{type(error).__name__}: {error}"
+                yield {**file, "status": "unreadable", "problem": problem}
+                return
+            yield from sheet_records(file, rows)
+
+    def sheet_records(file: dict, rows: Iterator[tuple[int, dict[int, str]]]) -> Iterator[dict]:
+        number, first_row = next(rows, (1, {}))
         columns = {}
-        for column, heading in sorted(rows.pop(1, {}).items()):
+        for column, heading in sorted(first_row.items() if number == 1 else ()):
             columns.setdefault(heading, column)
         if ID_HEADING not in columns:
             yield {**file, "status": "not_a_ledger", "problem": f"row 1 lacks {ID_HEADING!r}"}
             return
         yield {**file, "status": "ok", "headings": list(columns)}
-        kept = ((number, row) for number, row in sorted(rows.items()) if row or keep_empty_rows)
+        kept = ((number, row) for number, row in rows if row or keep_empty_rows)
         for rank, (number, row) in enumerate(kept, start=1):
             cells = [(heading, row[column]) for heading, column in columns.items() if column in row]
             yield {**file, "sheet_row": number, "row_pos": rank, "cells": cells}
@@ -157,7 +179,7 @@ def _save_files(markup: DataFrame, open_file: FileOpener) -> DataFrame:
 
 
 def read_exported(spark: SparkSession, out_dir: str, manifest: DataFrame) -> DataFrame:
-    """The manifest's columns with the ``source_file`` and ``content`` of each file it lists."""
-    files = spark.read.format("binaryFile").load(f"{out_dir}/workbooks")
+    """The manifest's columns with the ``source_file`` and ``folder_uri`` of each file it lists."""
     name = F.substring_index("path", "/", -1).alias("source_file")
-    return files.select(name, "content").join(manifest.select("*", name), "source_file")
+    folder = F.lit(arrow_uri(spark, f"{out_dir}/workbooks")).alias("folder_uri")
+    return manifest.select(name, folder, "*")

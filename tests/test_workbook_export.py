@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from feeledger.functions.cells import heading_markup
 from feeledger.plans import workbooks
 from feeledger.schemas import SHEET_HEADINGS
 from feeledger.sources import workbooks as workbook_files
@@ -168,3 +169,22 @@ def test_writing_a_long_sheet_holds_neither_its_markup_nor_its_batches(tmp_path)
     assert peak < 10 << 20
     assert progress == [(count, 500) for count in range(1, 61)]
     assert list(read_grid((tmp_path / "long.xlsx").read_bytes())) == list(range(1, 30_002))
+
+
+def test_reading_a_long_sheet_does_not_hold_its_rows(spark, monkeypatch):
+    headings = heading_markup([workbook_files.ID_HEADING]).encode()
+    content = xlsx.write_workbook([headings, *long_rows(range(2, 40_002))])
+    spread = Mock()
+    monkeypatch.setattr(workbook_files, "spread", spread)
+    workbook_files.read_sheets(spark.createDataFrame([], "source_file string, content binary"))
+    open_files = spread.return_value.mapInArrow.call_args.args[0]
+    files = pa.record_batch({"source_file": ["long.xlsx"], "content": [content]})
+    records, peak = with_peak_bytes(lambda: sum(map(len, open_files([files]))))
+    assert records == 40_001 and peak < 25 << 20
+
+
+def test_rows_stored_out_of_order_come_back_sorted_and_once():
+    stored = enumerate([3, 1, 3, 2])
+    rows = (f'<row r="{n}"><c><v>{value}</v></c></row>'.encode() for value, n in stored)
+    found = xlsx.read_first_sheet(xlsx.write_workbook(rows))
+    assert list(found.items()) == [(1, {1: "1"}), (2, {1: "3"}), (3, {1: "2"})]
