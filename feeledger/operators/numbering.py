@@ -86,7 +86,8 @@ def order_lines(
     rank = department_rank(F.col("department"))
     sample = None if like is None else like.withColumn("department_rank", rank)
     ranked = lines.withColumn("department_rank", rank)
-    return scan(ranked, ["department_rank", "add_seq"], key, sample).before(line_no=row_number())
+    arranged = scan(ranked, ["department_rank", "add_seq"], key, sample, large_only=True)
+    return arranged.before(line_no=row_number())
 
 
 def sequence_ledger(rows: DataFrame, last_seq: int, order: Sequence[str]) -> DataFrame:

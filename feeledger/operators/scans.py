@@ -9,6 +9,7 @@ The cuts are sampled once and then fixed in the plan, so a task that is run agai
 sees the same slices. They decide only how evenly work is spread, never the result.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -44,8 +45,13 @@ class Cuts:
     group_hashes: set[int]
 
     @classmethod
-    def sample(cls, rows: DataFrame, position: Column, size: int, slices: int) -> "Cuts":
-        """Pick evenly spaced positions from a sample of the ``size`` rows."""
+    def sample(
+        cls, rows: DataFrame, position: Column, size: int, slices: int, least: int = 1
+    ) -> "Cuts":
+        """Pick evenly spaced positions from a sample of the ``size`` rows.
+
+        A group in which fewer than ``least`` of them fall is left whole.
+        """
         positions = rows.select(position.alias(_POSITION))
         evenly_spaced = f"cut -> get(drawn, int(cut / {slices} * size(drawn)))"
         cuts = (
@@ -56,6 +62,8 @@ class Cuts:
             .toDF("json", "hash")
             .collect()
         )
+        per_group = Counter(cut.hash for cut in cuts)
+        cuts = [cut for cut in cuts if per_group[cut.hash] >= least]
         kind = ArrayType(positions.schema[_POSITION].dataType)
         levels = []
         for height in reversed(range(len(cuts).bit_length())):
@@ -79,7 +87,7 @@ class Cuts:
         return _explode(rows, name, F.array(node), [name])
 
     def assign(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
-        """Add each row's slice: the number of cuts at or before its position."""
+        """Add each row's slice: the number of cuts at or before its position; 0 without one."""
         placed, own = rows.withColumn(_POSITION, position), F.col(_POSITION)
         return self.count(placed, name, lambda cut: cut <= own).drop(_POSITION)
 
@@ -135,6 +143,7 @@ class Scan:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts | None
+    large_only: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -157,13 +166,19 @@ class Scan:
         if self.cuts is None:
             return self.rows.join(table, list(self.keys))
         group = F.expr(_group(self.keys))
+        if self.large_only:
+            # A hash depends on the type of the key, which may be another in the table.
+            types = dict(self.sliced.dtypes)
+            keys = [f"try_cast({key} AS {types[key]})" for key in self.keys]
+            group = F.when(self.cuts.divides(keys), group)
         bounded = self.cuts.count(table, "_first", lambda cut: cut["group"] < group)
         bounded = self.cuts.count(bounded, "_last", lambda cut: cut["group"] <= group)
         spanning = _explode(bounded, _SLICE, F.sequence("_first", "_last"), ["_first", "_last"])
         return self.sliced.join(spanning, [*self.keys, _SLICE]).drop(_SLICE)
 
     def _run(self, folds: dict[str, Fold], forward: bool) -> "Scan":
-        window = _passed_rows([*self.keys, _SLICE], self.order, forward)
+        parts = self.keys if self.keys and self.cuts is None else (*self.keys, _SLICE)
+        window = _passed_rows(parts, self.order, forward)
         here = {name: fold.reduce(fold.value).over(window) for name, fold in folds.items()}
         if self.cuts is None:
             nothing = F.lit(None)
@@ -216,22 +231,28 @@ def scan(
     by: Sequence[str] = (),
     like: DataFrame | None = None,
     size: int | None = None,
+    large_only: bool = False,
 ) -> Scan:
     """Arrange rows for running values in ``order``, starting afresh for each value of ``by``.
 
     ``order`` must tell the rows of a group apart. Choosing the cuts reads the ``by`` and ``order``
     columns, after counting the rows unless their ``size`` is given. If ``rows`` is costly to
     compute, pass a cheap superset of it as ``like``.
+
+    With ``large_only``, just the groups that fill a slice are cut. The others are spread by their
+    keys, and their rows neither search the cuts nor need carries. That suits many small groups.
     """
     keys, order = tuple(by), tuple(order)
     source = rows if like is None else like
     size = source.count() if size is None else size
     slices = _slice_count(source, size)
-    if slices < 2:
-        return Scan(rows.withColumn(_SLICE, F.lit(0)), keys, order, None)
-    position = _position(keys, order)
-    cuts = Cuts.sample(source, position, size, slices)
-    return Scan(cuts.assign(rows, position, _SLICE), keys, order, cuts)
+    if slices >= 2:
+        position = _position(keys, order)
+        cuts = Cuts.sample(source, position, size, slices, least=2 if large_only else 1)
+        if cuts.levels:
+            searched = F.when(cuts.divides(keys), position) if large_only else position
+            return Scan(cuts.assign(rows, searched, _SLICE), keys, order, cuts, large_only)
+    return Scan(rows.withColumn(_SLICE, F.lit(0)), keys, order, None)
 
 
 def split_in_order(rows: DataFrame, order: Sequence[str], parts: int, name: str) -> DataFrame:

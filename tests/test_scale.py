@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feeledger.operators import attachments, orders, selection
 from feeledger.operators.joins import lookup
-from feeledger.operators.scans import UNSLICED_ROWS_SETTING
+from feeledger.operators.scans import UNSLICED_ROWS_SETTING, row_count, scan
 from feeledger.operators.sessions import judge_log
 from feeledger.plans import audits, intake, intake_sql, sessions, steps
 from feeledger.session import changed_settings
@@ -64,6 +64,30 @@ def test_a_huge_order_is_numbered_and_joined_by_many_tasks(spark, hot_lines):
     assert sorted(numbers) == list(range(1, len(numbers) + 1))
 
 
+def test_small_orders_are_numbered_and_joined_in_one_shuffle_of_each_side(spark, plan_of):
+    lines = spark.range(ROWS).selectExpr(
+        "id DIV 6 AS submission_id", "id % 6 + 1 AS add_seq", "'Shipping' AS department"
+    )
+    headers = spark.range(ROWS // 6).toDF("submission_id")
+    with changed_settings(spark, AS_IF_LARGE):
+        expanded = orders.expand_lines(headers, lines)
+        assert len(re.findall(r"\(\d+\) \w*Exchange", plan_of(expanded))) == 2
+        assert busiest_task_share(expanded.where("line_no = add_seq")) < 0.1
+
+
+def test_only_a_busy_session_is_sliced(spark):
+    events = spark.range(ROWS).selectExpr(
+        "if(id < 30000, 0, id DIV 6) AS session_id", "if(id < 30000, id, id % 6) AS event_seq"
+    )
+    owners = spark.range(ROWS // 6).selectExpr("int(id) AS session_id")
+    with changed_settings(spark, AS_IF_LARGE):
+        arranged = scan(events, ["event_seq"], ["session_id"], large_only=True)
+        counted = arranged.before(earlier=row_count())
+        sliced = counted.sliced.where("_slice > 0").select("session_id").distinct()
+        assert sliced.collect() == [(0,)]
+        assert busiest_task_share(counted.join(owners).where("earlier = event_seq")) < 0.1
+
+
 def test_a_lookup_splits_a_hot_key(spark, hot_lines):
     totals = hot_lines.groupBy("submission_id").count()
     with changed_settings(spark, AS_IF_LARGE):
