@@ -106,7 +106,7 @@ def replay(kept: DataFrame, first_customer: str | None, size: int | None = None)
         ordered = F.coalesce("closed_lines", ordered)
     in_force = {f"_{field}": fold for field, fold in _header_folds().items()}
     states = (
-        scan(kept, ["event_seq"], by=["session_id"], size=size)
+        scan(kept, ["event_seq"], by=["session_id"], size=size, large_only=True)
         .before(**in_force, lines_added=total(added))
         .before(lines_ordered=highest(ordered))
         .rows.fillna(0, ["lines_ordered"])

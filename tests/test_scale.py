@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feeledger.operators import attachments, orders, selection
 from feeledger.operators.joins import lookup
 from feeledger.operators.scans import UNSLICED_ROWS_SETTING, row_count, scan
-from feeledger.operators.sessions import judge_log
+from feeledger.operators.sessions import HEADER_FIELDS, judge_log, replay
 from feeledger.plans import audits, intake, intake_sql, sessions, steps
 from feeledger.session import changed_settings
 from feeledger.sources.scratch import materialize
@@ -88,6 +88,19 @@ def test_only_a_busy_session_is_sliced(spark):
         assert busiest_task_share(counted.join(owners).where("earlier = event_seq")) < 0.1
 
 
+def test_short_sessions_are_replayed_in_one_shuffle(spark, plan_of):
+    events = spark.range(ROWS).selectExpr(
+        "id DIV 6 AS session_id",
+        "id AS event_seq",
+        "CASE id % 6 WHEN 0 THEN 'set_header' WHEN 5 THEN 'submit' ELSE 'add_fee' END AS action",
+        *(f"string(id) AS {field}" for field in HEADER_FIELDS),
+    )
+    with changed_settings(spark, AS_IF_LARGE):
+        replayed = replay(events, "ACE100")
+        assert len(re.findall(r"\(\d+\) \w*Exchange", plan_of(replayed))) == 1
+        assert replayed.where("status = 'ok' AND line_count = 4").count() == ROWS // 6
+
+
 def test_a_lookup_splits_a_hot_key(spark, hot_lines):
     totals = hot_lines.groupBy("submission_id").count()
     with changed_settings(spark, AS_IF_LARGE):
